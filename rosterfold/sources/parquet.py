@@ -1,0 +1,28 @@
+"""Parquet files read under a declared schema."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rosterfold.runtime import files
+from rosterfold.schemas import Table
+
+
+def read_parquet(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    """The rows at `paths` with the table's columns and comments. No paths give an empty table."""
+    if not paths:
+        return spark.range(0).select().limit(0).to(table.schema)
+    return spark.read.schema(table.schema).parquet(*paths)
+
+
+def table_locations(spark: SparkSession, folder: str, tables: Sequence[Table]) -> dict[Table, str]:
+    """The path `<table>.parquet` for each of the tables that a data folder holds."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    paths = {table: f"{folder}/{table.name}.parquet" for table in tables}
+    return {table: path for table, path in paths.items() if files.exists(spark, path)}
+
+
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A table of a data folder; empty if the folder does not hold it yet."""
+    return read_parquet(spark, table, list(table_locations(spark, folder, [table]).values()))
