@@ -44,7 +44,9 @@ def group_designations(uses: DataFrame) -> DataFrame:
     spellings = materialize(uses.withColumn("node", _title(F.col("designation"))))
     titles = spellings.groupBy("node").agg(F.sum("uses").alias("uses"))
     titles = materialize(titles.withColumn("words", F.split("node", " ")))
-    variants = _typos(titles).union(_abbreviations(titles)).union(_decorated(titles))
+    respelt = materialize(_typos(titles).union(_abbreviations(titles)))
+    # Without this, "listing" would pass for a decoration of every misspelling of "agent".
+    variants = respelt.union(_decorated(titles.join(respelt, "node", "left_anti"), titles))
     parents = first_per_key(variants, ["node"], [F.desc("other_uses"), "other"])
     grouped = materialize(connected_components(spellings, parents))
     roles = grouped.groupBy("component").agg(
@@ -98,9 +100,9 @@ def _abbreviations(titles: DataFrame) -> DataFrame:
     return _with_parent(keyed, keyed).where(f"{in_order} >= length(word) OR {extended}").selectExpr(*_LINK)
 
 
-def _decorated(titles: DataFrame) -> DataFrame:
-    """Titles that are another title with a decoration before or after it."""
-    keyed = titles.where("size(words) > 1").selectExpr(
+def _decorated(unexplained: DataFrame, titles: DataFrame) -> DataFrame:
+    """Unexplained titles that are another title with a decoration before or after it."""
+    keyed = unexplained.where("size(words) > 1").selectExpr(
         "node",
         "uses",
         """stack(2, words[0], substring_index(node, ' ', 1 - size(words)),

@@ -1,178 +1,115 @@
 """What the learned matcher knows about a member and an agent.
 
-A person is described by *clues*, texts such as `initial:n lee`. A pair agrees on a level of a field
-when both have the same clue of that level, and an agreement says more the fewer agents of the team
-have that clue. Because every feature is an equality, the best agent can be found by equi-joins.
+A person is described by *clues*, such as "initial and surname are n lee". A pair agrees on a level
+of a field when both have the same clue of that level, and an agreement says more the fewer agents
+of the team have that clue. Because every feature is an equality, equi-joins find the best agent.
 """
 
-import unicodedata
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterfold.learning.clues import FIELDS, LEVELS, agent_clues, level_of, member_clues
 from rosterfold.operators.joins import lookup
-from rosterfold.operators.matching import agent_people, member_people
-from rosterfold.operators.windows import top_per_key
 from rosterfold.runtime.scratch import materialize
 
-# The levels of agreement in each field, strongest first.
-LEVELS = {
-    "email": ("address", "mailbox"),
-    "phone": ("number",),
-    "name": ("full", "close", "initial", "incomparable", "given"),
-}
-# A clue is rare if at most this many agents of the team have it, as when one is entered twice.
-RARE_HOLDERS = 3
-FEATURES = tuple(
-    f"{level}_{grade}"
-    for levels in LEVELS.values()
-    for level in levels
-    for grade in ("or_better", "rare", "sole")
-)
-
-# Words in a name that say nothing about who it is: generations, credentials and particles.
-_FILLER_WORDS = "jr sr ii iii iv pa llc assn licensed broker realtor de la van von".split()
-# Latin letters with a mark, and the letters without it.
-_MARKED = "".join(
-    letter for letter in map(chr, range(0xE0, 0x250)) if unicodedata.normalize("NFD", letter)[0].isascii()
-)
-_UNMARKED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _MARKED)
-
-
-def _described(people: DataFrame) -> DataFrame:
-    """People with their `given` name, `surnames`, `script`, email `addresses` and phone `numbers`."""
-    plain = F.translate(F.lower("name"), _MARKED, _UNMARKED)
-    bare = F.regexp_replace(plain, rf"""\p{{M}}|'|["(].*?[")]|\b({"|".join(_FILLER_WORDS)})\b""", "")
-    given_first = F.regexp_replace(bare, r"(?s)\A([^,]*),(.*)", "$2 $1")
-    return people.select(
-        "person_id",
-        "team_id",
-        F.regexp_extract_all(given_first, F.lit(r"\p{L}+"), 0).alias("words"),
-        F.expr(r"regexp_extract_all(lower(concat_ws(' ', emails)), r'[^\s:@]+@[^\s:@]+', 0) AS addresses"),
-        F.expr(
-            r"""regexp_extract_all(regexp_replace(concat_ws(',', phones), '[^0-9,]', ''),
-            r'(?!(\d)\1{9})\d{10}\b', 0) AS numbers"""
-        ),
-    ).selectExpr(
-        "*",
-        "get(words, 0) AS given",
-        "filter(words, (word, place) -> place > 0 AND length(word) > 1) AS surnames",
-        "CASE WHEN get(words, 0) RLIKE '[a-z]' THEN 'latin' WHEN size(words) > 0 THEN 'other' "
-        "ELSE 'none' END AS script",
-    )
-
-
-_BOTH_SIDES = {
-    "address": "addresses",
-    "mailbox": "transform(addresses, a -> regexp_replace(a, r'@.*|\\P{L}', ''))",
-    "number": "numbers",
-    "full": "transform(surnames, s -> given || ' ' || s)",
-    # One name whole and one end of the other: this survives a typo or a shortened given name.
-    "close": """flatten(transform(surnames, s -> array(
-        given || ' ' || left(s, 3) || '-', given || ' -' || right(s, 3),
-        left(given, 3) || '- ' || s, '-' || right(given, 3) || ' ' || s)))""",
-    "given": "array(given)",
-}
-_MEMBER_CLUES = _BOTH_SIDES | {
-    "initial": f"IF(length(given) = 1, {_BOTH_SIDES['full']}, NULL)",
-    "incomparable": "array(script)",
-}
-_AGENT_CLUES = _BOTH_SIDES | {
-    "mailbox": f"""concat({_BOTH_SIDES["mailbox"]}, array(given, given || get(surnames, 0),
-        left(given, 1) || get(surnames, 0), given || left(get(surnames, 0), 1)))""",
-    "initial": "transform(surnames, s -> left(given, 1) || ' ' || s)",
-    "incomparable": "array_append(array_remove(array('latin', 'other'), script), 'none')",
-}
-
-
-def _with_clues(people: DataFrame, values: dict[str, str]) -> DataFrame:
-    tagged = (f"transform(coalesce({sql}, array()), v -> '{level}:' || v)" for level, sql in values.items())
-    clues = f"array_distinct(array_compact(concat({', '.join(tagged)}))) AS clues"
-    return materialize(_described(people).selectExpr("person_id", "team_id", clues))
+# An agreement is on this level or a stronger one of its field; on a clue that at most two agents
+# of the team have, as when one is entered twice; or on a clue that only this agent has.
+GRADES = ("or_better", "rare", "sole")
+# The bits of a pair's `evidence`, lowest first.
+FEATURES = tuple(f"{level}_{grade}" for grade in GRADES for level in LEVELS)
 
+_CLUE = ["clue", "team_id"]
 
-def _each_clue(people: DataFrame) -> DataFrame:
-    return people.selectExpr("person_id", "team_id", "explode(clues) AS clue")
 
+def implied_levels(level: str) -> int:
+    """The bits of a level and of the weaker levels of its field."""
+    levels = next(levels for levels in FIELDS.values() if level in levels)
+    return sum(1 << LEVELS.index(weaker) for weaker in levels[levels.index(level) :])
 
-def profiles(members: DataFrame, agents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The profiles of members and of agents.
 
-    A profile has `person_id`, `team_id` and `clues`, of which the `shared` ones belong to several
-    agents of the team and the `common` ones to more than `RARE_HOLDERS`.
+@dataclass(frozen=True)
+class Profiles:
+    """The clues of members and agents.
+
+    Of a member's `clues`, the `shared` ones belong to several agents of its team and the `common`
+    ones to more than two. Its `holders` are the agents with a rare clue of its own, and the lowest
+    agent with each common one.
     """
-    member_clues = _with_clues(member_people(members), _MEMBER_CLUES)
-    agent_clues = _with_clues(agent_people(agents), _AGENT_CLUES)
-    holders = materialize(_each_clue(agent_clues).groupBy("clue", "team_id").count().where("count > 1"))
-
-    def profile(people: DataFrame) -> DataFrame:
-        graded = (
-            lookup(_each_clue(people), holders, ["clue", "team_id"])
-            .groupBy("person_id")
+
+    members: DataFrame
+    agents: DataFrame
+
+    @classmethod
+    def of(cls, members: DataFrame, agents: DataFrame) -> Profiles:
+        known = materialize(agent_clues(agents))
+        held = _each_clue(known).groupBy(*_CLUE).agg(
+            F.count("*").alias("agents"),
+            F.expr("array(min(person_id), IF(count(*) = 2, max(person_id), NULL)) AS holders"),
+        )
+        profiles = (
+            lookup(_each_clue(member_clues(members)), held, _CLUE, "left")
+            .groupBy("person_id", "team_id")
             .agg(
-                F.collect_list("clue").alias("shared"),
-                F.expr(f"collect_list(IF(count > {RARE_HOLDERS}, clue, NULL)) AS common"),
+                F.collect_list("clue").alias("clues"),
+                F.expr("collect_list(IF(agents > 1, clue, NULL)) AS shared"),
+                F.expr("collect_list(IF(agents > 2, clue, NULL)) AS common"),
+                F.expr("array_compact(array_distinct(flatten(collect_list(holders)))) AS holders"),
             )
         )
-        filled = {name: F.coalesce(name, F.array()) for name in ("shared", "common")}
-        return materialize(people.join(graded, "person_id", "left").withColumns(filled))
-
-    return profile(member_clues), profile(agent_clues)
-
-
-def _of_levels(clues: str, levels: tuple[str, ...]) -> str:
-    return f"filter({clues}, c -> {' OR '.join(f"startswith(c, '{level}:')" for level in levels)})"
-
-
-def _search_keys(people: DataFrame) -> DataFrame:
-    """Each clue that is not common, and each choice of at most one common clue per field."""
-    choices = "array(array())"
-    for levels in LEVELS.values():
-        options = f"array_append({_of_levels('common', levels)}, '')"
-        choices = f"flatten(transform({choices}, chosen -> transform({options}, o -> chosen || array(o))))"
-    keys = f"transform(array_except(clues, common), c -> array(c)) || {choices}"
-    return people.selectExpr("person_id", "team_id", f"explode({keys}) AS key").where("array_max(key) != ''")
-
+        return cls(materialize(profiles), known)
+
+    def only(self, members: DataFrame) -> Profiles:
+        """The same, for just the given members."""
+        wanted = members.selectExpr("id AS person_id")
+        return replace(self, members=materialize(self.members.join(wanted, "person_id", "left_semi")))
+
+    def contenders(self) -> DataFrame:
+        """Pairs of `member_id` and `agent_uuid`, some repeated, that include each member's best.
+
+        That holds for any model in which no agreement lowers the probability. An agent who agrees
+        on a rare clue is among the holders. One who agrees only on common clues does no better
+        than the lowest agent with the same best clue in each field, who is found through that
+        combination. So a few pairs per member suffice, however many share a name or a hotline.
+        """
+        sought = _combinations(self.members).withColumnRenamed("person_id", "member_id")
+        wanted = sought.selectExpr("explode(combination) AS clue", "team_id").distinct()
+        holding = (
+            lookup(_each_clue(self.agents), wanted, _CLUE, "left_semi")
+            .groupBy("person_id", "team_id")
+            .agg(F.collect_list("clue").alias("common"))
+        )
+        key = ["combination", "team_id"]
+        lowest = _combinations(holding).groupBy(*key).agg(F.min("person_id").alias("agent_uuid"))
+        by_one_clue = self.members.selectExpr("person_id AS member_id", "explode(holders) AS agent_uuid")
+        return by_one_clue.unionByName(lookup(sought, lowest, key).select(by_one_clue.columns))
+
+    def with_evidence(self, pairs: DataFrame) -> DataFrame:
+        """Add `evidence`, with one bit for each of `FEATURES`. Pairs with an unknown id go."""
+        members = self.members.selectExpr("person_id AS member_id", "clues", "shared", "common")
+        agents = self.agents.selectExpr("person_id AS agent_uuid", "clues AS agent_clues")
+        level, implied = level_of("clue"), ", ".join(str(implied_levels(name)) for name in LEVELS)
+        evidence = f"""aggregate(array_intersect(clues, agent_clues), 0, (bits, clue) -> bits
+            | array({implied})[{level}]
+            | IF(array_contains(common, clue), 0, shiftleft(1, {level} + {len(LEVELS)}))
+            | IF(array_contains(shared, clue), 0, shiftleft(1, {level} + {2 * len(LEVELS)})))"""
+        joined = lookup(lookup(pairs, members, ["member_id"]), agents, ["agent_uuid"])
+        return joined.selectExpr(*pairs.columns, f"{evidence} AS evidence")
 
-def contenders(member_profiles: DataFrame, agent_profiles: DataFrame) -> DataFrame:
-    """Pairs of `member_id` and `agent_uuid` that are sure to include each member's best agent.
 
-    That holds for any model in which no agreement lowers the probability. An agent who agrees on a
-    rare clue is found through it. One who agrees only on common clues does no better than the
-    lowest agent with the same best clue in each field, who is found through that combination. So
-    a few agents per key suffice, however many share a name or a hotline.
-    """
-    key = ["key", "team_id"]
-    agents = _search_keys(agent_profiles).withColumnRenamed("person_id", "agent_uuid")
-    members = _search_keys(member_profiles).withColumnRenamed("person_id", "member_id")
-    holders = top_per_key(agents, key, ["agent_uuid"], RARE_HOLDERS, "rank")
-    return lookup(members, holders, key).select("member_id", "agent_uuid").distinct()
-
-
-def _evidence() -> Column:
-    def any_of(found: str, levels: tuple[str, ...]) -> str:
-        return f"int(arrays_overlap({found}, array({', '.join(map(repr, levels))})))"
-
-    features = (
-        test
-        for levels in LEVELS.values()
-        for place, level in enumerate(levels)
-        for test in (any_of("agreed", levels[: place + 1]), any_of("rare", (level,)), any_of("sole", (level,)))
-    )
-    return F.expr(f"array({', '.join(features)})")
-
-
-def with_evidence(pairs: DataFrame, member_profiles: DataFrame, agent_profiles: DataFrame) -> DataFrame:
-    """Add `evidence`, a 0 or 1 for each of `FEATURES`. Pairs with an unknown id are dropped."""
-    members = member_profiles.selectExpr("person_id AS member_id", "clues AS member_clues")
-    agents = agent_profiles.selectExpr("person_id AS agent_uuid", "clues", "shared", "common")
-    graded = {"agreed": "both", "rare": "array_except(both, common)", "sole": "array_except(both, shared)"}
-    return (
-        lookup(lookup(pairs, members, ["member_id"]), agents, ["agent_uuid"])
-        .withColumn("both", F.array_intersect("member_clues", "clues"))
-        .selectExpr(
-            *pairs.columns,
-            *(f"transform({clues}, c -> substring_index(c, ':', 1)) AS {name}" for name, clues in graded.items()),
-        )
-        .select(*pairs.columns, _evidence().alias("evidence"))
-    )
+def _each_clue(people: DataFrame) -> DataFrame:
+    return people.selectExpr("person_id", "team_id", "explode_outer(clues) AS clue")
+
+
+def _combinations(people: DataFrame) -> DataFrame:
+    """Each `combination` of `common` clues from two or more fields, with one clue per field."""
+    chosen = "array(array())"
+    for levels in FIELDS.values():
+        in_field = f"{level_of('clue')} IN ({', '.join(str(LEVELS.index(name)) for name in levels)})"
+        options = f"transform(filter(common, clue -> {in_field}), clue -> array(clue))"
+        chosen = f"flatten(transform({chosen}, c -> array(c) || transform({options}, o -> c || o)))"
+    combinations = f"explode(filter({chosen}, c -> size(c) > 1)) AS combination"
+    return people.where("size(common) > 1").selectExpr("person_id", "team_id", combinations)

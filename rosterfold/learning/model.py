@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices, Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterfold.learning.evidence import FEATURES, LEVELS, contenders, with_evidence
+from rosterfold.learning.evidence import FEATURES, Profiles, implied_levels
 from rosterfold.learning.labels import PAIR
 from rosterfold.operators.joins import lookup
 from rosterfold.operators.windows import first_per_key, top_per_key
@@ -29,101 +30,105 @@ def split_by_time(settled: DataFrame, cutoff: datetime) -> tuple[DataFrame, Data
     return settled.where(earlier), settled.where(~earlier)
 
 
-def _prior_examples() -> str:
-    def example(features: set[str]) -> str:
-        evidence = ", ".join(str(int(feature in features)) for feature in FEATURES)
-        return f"(array({evidence}), {bool(features)}, {_PRIOR_PAIRS}L)"
+def _prior_patterns() -> pa.Table:
+    def sole_agreement(level: str) -> int:
+        grades = (1 << FEATURES.index(f"{level}_{grade}") for grade in ("rare", "sole"))
+        return implied_levels(level) + sum(grades)
 
-    agreements = [
-        {f"{level}_rare", f"{level}_sole", *(f"{weaker}_or_better" for weaker in levels[place:])}
-        for levels in LEVELS.values()
-        for place, level in enumerate(levels)
-        if level in _PRIOR_LEVELS
-    ]
-    return f"VALUES {', '.join(map(example, [*agreements, set()]))}"
+    return pa.Table.from_pylist(
+        [
+            {"evidence": evidence, "same_person": evidence > 0, "count": _PRIOR_PAIRS}
+            for evidence in (0, *map(sole_agreement, _PRIOR_LEVELS))
+        ]
+    )
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to pairs with `evidence` and `same_person`.
 
     No weight may be negative and a pair without evidence must stay below even odds, which is what
-    `contenders` relies on. Pairs are first counted per pattern of evidence. There are at most
-    2 * 4**8 patterns, and fitting them in a fixed order makes the model reproducible to the bit.
+    `Profiles.contenders` relies on. Pairs are first counted per pattern of evidence. Each level is
+    in one of four states, which bounds the patterns, and fitting them in a fixed order makes the
+    model reproducible.
     """
     counted = examples.groupBy("evidence", "same_person").count()
-    patterns = materialize(counted.union(examples.sparkSession.sql(_prior_examples())))
-    pairs = patterns.agg(F.sum("count")).first()[0]
+    prior = examples.sparkSession.createDataFrame(_prior_patterns())
+    patterns = materialize(counted.unionByName(prior))
     regression = LogisticRegression(
         weightCol="count",
-        regParam=_RIDGE / pairs,
+        regParam=_RIDGE / patterns.agg(F.sum("count")).first()[0],
         standardization=False,
         tol=1e-5,
         lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES)),
         upperBoundsOnIntercepts=Vectors.dense([-0.1]),
     )
-    ordered = patterns.coalesce(1).sortWithinPartitions(*patterns.columns)
+    bits = F.expr(f"transform(sequence(0, {len(FEATURES) - 1}), i -> double(getbit(evidence, i)))")
     return regression.fit(
-        ordered.select(
-            array_to_vector(F.col("evidence")).alias("features"), F.expr("int(same_person) AS label"), "count"
-        )
+        patterns.coalesce(1)
+        .sortWithinPartitions(*patterns.columns)
+        .withColumns({"features": array_to_vector(bits), "label": F.expr("int(same_person)")})
     )
 
 
 def predict(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:
-    """Add `match_probability` to pairs with `evidence`."""
-    scored = model.transform(pairs.withColumn("features", array_to_vector(F.col("evidence"))))
-    probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(*pairs.columns, probability.alias("match_probability"))
+    """Add `match_probability` to pairs with `evidence`, as one plain expression."""
+    terms = (f"{weight}D * getbit(evidence, {bit})" for bit, weight in enumerate(model.coefficients))
+    margin = " + ".join([f"{model.intercept}D", *terms])
+    return pairs.withColumn("match_probability", F.expr(f"1 / (1 + exp(-({margin})))"))
 
 
-def likeliest_agents(
-    model: LogisticRegressionModel, member_profiles: DataFrame, agent_profiles: DataFrame
-) -> DataFrame:
+def likeliest_agents(model: LogisticRegressionModel, profiles: Profiles) -> DataFrame:
     """For each member with any evidence, its team's likeliest agent; the lowest breaks ties."""
-    pairs = with_evidence(contenders(member_profiles, agent_profiles), member_profiles, agent_profiles)
-    return first_per_key(predict(model, pairs), ["member_id"], [F.desc("match_probability"), "agent_uuid"])
+    scored = predict(model, profiles.with_evidence(profiles.contenders()))
+    return first_per_key(scored, ["member_id"], [F.desc("match_probability"), "agent_uuid"])
 
 
-def match_members(pending: DataFrame, likeliest: DataFrame) -> DataFrame:
-    """Each pending member with its likeliest agent, or with nulls if that is below even odds."""
-    accepted = likeliest.where(F.col("match_probability") >= MATCH_PROBABILITY)
+def match_members(model: LogisticRegressionModel, profiles: Profiles) -> DataFrame:
+    """Each member with its likeliest agent, or with nulls if that one is below even odds."""
+    accepted = likeliest_agents(model, profiles).where(f"match_probability >= {MATCH_PROBABILITY}")
     return (
-        pending.selectExpr("id AS member_id", "team_id")
+        profiles.members.selectExpr("person_id AS member_id", "team_id")
         .join(accepted, "member_id", "left")
         .select("member_id", "team_id", "agent_uuid", "match_probability")
     )
 
 
-def pairs_to_label(likeliest: DataFrame, examples: DataFrame, budget: int = 200) -> DataFrame:
-    """The `budget` unlabelled pairs whose labels would teach the model most, by `priority`.
+def pairs_to_label(unlabelled: DataFrame, examples: DataFrame, budget: int = 200) -> DataFrame:
+    """The `budget` scored pairs whose labels would teach the model most, by `priority`.
 
     A label informs the model about its pattern of evidence. With n labels, a pattern's match rate
     p is known to a variance of p(1 - p) / (n + 1); `expected_gain` is the drop in that variance
     from one more label, times the number of members whose match turns on the pattern. Each pick
     counts as a label for the next, so the picks spread over patterns.
     """
-    # The hash picks a spread of pairs within a pattern, and the same ones every time.
-    open_pairs = materialize(likeliest.join(examples, list(PAIR), "left_anti"))
-    picks = top_per_key(open_pairs, ["evidence"], [F.xxhash64(*PAIR), *PAIR], budget, "pick")
+    unlabelled = materialize(unlabelled)
+    # Ordering by a hash picks a spread of pairs within a pattern, and the same ones every time.
+    picks = top_per_key(unlabelled, ["evidence"], [F.xxhash64(*PAIR), *PAIR], budget, "pick")
     patterns = (
-        open_pairs.selectExpr("evidence", "false AS labelled")
+        unlabelled.selectExpr("evidence", "false AS labelled")
         .unionByName(examples.selectExpr("evidence", "true AS labelled"))
         .groupBy("evidence")
-        .agg(F.expr("count_if(NOT labelled) AS similar_open"), F.expr("count_if(labelled) AS similar_labelled"))
+        .agg(
+            F.expr("count_if(NOT labelled) AS similar_open"),
+            F.expr("count_if(labelled) AS similar_labelled"),
+        )
     )
     gain = """similar_open * match_probability * (1 - match_probability)
         / (similar_labelled + pick) / (similar_labelled + pick + 1)"""
-    agreed = F.filter(F.lit(list(FEATURES)), lambda _, place: F.col("evidence")[place] == 1)
-    best = (
+    agreed = F.filter(F.lit(list(FEATURES)), lambda _, bit: F.getbit("evidence", bit) == 1)
+    by_gain = [F.desc("expected_gain"), *PAIR]
+    return (
         lookup(picks, patterns, ["evidence"])
-        .withColumns({"expected_gain": F.expr(gain), "agreements": agreed})
-        .orderBy(F.desc("expected_gain"), *PAIR)
+        .withColumn("expected_gain", F.expr(gain))
+        .orderBy(*by_gain)
         .limit(budget)
-    )
-    shown = (*PAIR, "match_probability", "expected_gain", "similar_open", "similar_labelled", "agreements")
-    in_order = F.sort_array(F.collect_list(F.struct(F.negative("expected_gain"), *shown)))
-    return (
-        best.agg(in_order.alias("picks"))
-        .selectExpr("posexplode(picks)")
-        .selectExpr("pos + 1 AS priority", *(f"col.{name}" for name in shown))
+        .select(
+            F.row_number().over(Window.orderBy(*by_gain)).alias("priority"),
+            *PAIR,
+            "match_probability",
+            "expected_gain",
+            "similar_open",
+            "similar_labelled",
+            agreed.alias("agreements"),
+        )
     )

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterfold.operators.joins import narrowing
 from rosterfold.schemas import RUN_TIME, Field, Table
 
 
@@ -95,7 +96,7 @@ def enforce(
         keys = _key_values(inserted, table).select(F.struct("*").alias("key"))
         if stored is not None:
             held = _key_values(stored, table).select(F.struct("*").alias("key"))
-            keys = keys.unionByName(held.join(keys, "key", "left_semi"))
+            keys = keys.unionByName(held.transform(narrowing(keys, ["key"])))
         found.append(keys.groupBy("key").count().where("count > 1").select("key.constraint_name"))
     counts = reduce(DataFrame.unionByName, found).groupBy("constraint_name").count().collect()
     if counts:

@@ -1,6 +1,6 @@
 """Joins for keys that may hold a large share of all rows, and for small batches on big tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,23 +57,23 @@ def salted_join(
     return lookup(dealt, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
-def narrow(
-    table: DataFrame, batch: DataFrame, keys: Sequence[str], max_batch: int = MAX_BROADCAST_BATCH
-) -> DataFrame:
-    """Spare `table` most of a shuffle when it is about to be joined with a small stored `batch`.
+def narrowing(
+    batch: DataFrame, keys: Sequence[str], max_batch: int = MAX_BROADCAST_BATCH
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that spares a table most of a shuffle before it is joined with a small `batch`.
 
-    The result holds at least the rows whose keys occur in the batch. If the batch has more than
-    `max_batch` rows, nothing is broadcast and it is the whole table.
+    The step keeps at least the rows whose keys occur in the batch. The batch is counted first; if
+    it has more than `max_batch` rows, nothing is broadcast and the step keeps everything.
     """
     if batch.count() > max_batch:
-        return table
+        return lambda table: table
     wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
-    return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return lambda table: table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of a stored `batch` whose key the table lacks."""
-    return batch.join(narrow(table.select(key), batch, [key]), key, "left_anti")
+    """The rows of a `batch`, which is read several times, whose key the table lacks."""
+    return batch.join(table.select(key).transform(narrowing(batch, [key])), key, "left_anti")
 
 
 def overlay(stored: DataFrame, changed: DataFrame, key: str) -> DataFrame:

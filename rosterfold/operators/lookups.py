@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rosterfold.functions.contacts import NORMALIZERS, tagged_contacts
 from rosterfold.functions.json_text import json_elements, json_entries, json_quote
 from rosterfold.functions.trigrams import name_key, similarity
-from rosterfold.operators.joins import lookup, narrow
+from rosterfold.operators.joins import lookup, narrowing
 from rosterfold.operators.overlaps import count_overlaps
 from rosterfold.operators.similarity import similar_keys
 from rosterfold.operators.windows import first_per_key, top_per_key
@@ -72,14 +72,15 @@ def by_contact(golden: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup(contact_holdings(golden), counts, CONTACT)
 
 
-def answer_requests(holdings: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_requests(golden: DataFrame, requests: DataFrame) -> DataFrame:
     """One answer per row of `contact_requests`: how many records it hits, and the best of them.
 
     A placeholder may be asked for and held very often, so requests are never paired with all its
     holders: the best holder is picked per contact, and hits are counted by `count_overlaps`.
     """
     asked = _requested_contacts(requests)
-    held = materialize(lookup(narrow(holdings, asked, CONTACT), asked, CONTACT, "left_semi"))
+    holdings = contact_holdings(golden).select(*CONTACT, "agent_id", "full_name", "confidence_score")
+    held = materialize(holdings.transform(narrowing(asked, CONTACT)))
     most_confident = [F.desc("confidence_score"), "agent_id"]
     offers = lookup(asked, first_per_key(held, CONTACT, most_confident), CONTACT)
     best = first_per_key(offers, ["request_id"], most_confident)

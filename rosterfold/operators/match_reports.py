@@ -11,6 +11,7 @@ from rosterfold.operators.joins import lookup, salted_join
 from rosterfold.operators.lookups import CONTACT, review_queue
 from rosterfold.operators.matching import (
     MATCH_KEY,
+    AgentIndex,
     agent_people,
     best_matches,
     contacts_of,
@@ -217,7 +218,8 @@ def cross_team_matches(
 
     A contact that more than `max_holders` agents hold is taken to identify nobody.
     """
-    unmatched = unmatched_members(pending, best_matches(member_people(pending), agents, scoring))
+    best = best_matches(member_people(pending), AgentIndex.of(agents, scoring))
+    unmatched = unmatched_members(pending, best)
     # An unmatched member shares no contact with its own team, so any holder is of another team.
     owners = (
         contacts_of(agent_people(agents))
@@ -233,7 +235,7 @@ def rematch_review_queue(
 ) -> DataFrame:
     """Records awaiting review that would score higher against today's agents."""
     queue = review_queue(golden).where("source_team_id IS NOT NULL")
-    best = best_matches(golden_people(queue), agents, scoring)
+    best = best_matches(golden_people(queue), AgentIndex.of(agents, scoring))
     return (
         queue.selectExpr("agent_id", "confidence_score AS old_score")
         .join(best.withColumnsRenamed({"person_id": "agent_id", "score": "new_score"}), "agent_id")

@@ -8,6 +8,11 @@ rule in common. Work is therefore partitioned by key, and a giant team spreads o
 come from. To block on something other than the team, put that value in `team_id`.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +20,7 @@ from rosterfold.functions.contacts import merge_contacts, or_empty, tagged_conta
 from rosterfold.functions.trigrams import name_key, reaches, trigram_counts
 from rosterfold.operators.agents import teamed_agents, with_contact_lists
 from rosterfold.operators.joins import lookup, salted_join
-from rosterfold.operators.similarity import similar_keys
+from rosterfold.operators.similarity import NameIndex, similar_keys
 from rosterfold.operators.windows import first_per_key
 from rosterfold.rules import DEFAULT_SCORING, Rule, Scoring
 from rosterfold.runtime.scratch import materialize
@@ -108,21 +113,47 @@ def score_candidates(
     )
 
 
-def best_matches(
-    people: DataFrame, agents: DataFrame, scoring: Scoring = DEFAULT_SCORING
-) -> DataFrame:
-    """The best `agent_uuid` and its `score` for each `person_id` that matches any agent.
+@dataclass(frozen=True)
+class AgentIndex:
+    """The agents, prepared for finding anyone's best match.
 
     Ties go to the lowest `agent_uuid`, so of all the agents that hold a key only the lowest can
-    win through it. Reducing agents to that one keeps the work linear even when thousands of people
-    share a phone or a name. Only people whom no exact rule matches go on to the fuzzy rule.
+    win through it. Keeping just that one, in `holders` for the exact rules and in `bearers` for the
+    fuzzy one, makes matching linear even when thousands of people share a phone or a name.
     """
-    targets = agent_people(teamed_agents(agents))
-    lowest = F.min("person_id").alias("agent_uuid")
-    unmatched = F.col("agent_uuid").isNull()
 
-    holders = exact_keys(targets).groupBy(*MATCH_KEY).agg(lowest)
-    tried = lookup(exact_keys(people), holders, MATCH_KEY, "left")
+    scoring: Scoring
+    people: DataFrame
+    holders: DataFrame
+    bearers: DataFrame
+    names: NameIndex
+
+    @classmethod
+    def of(cls, agents: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> AgentIndex:
+        people = agent_people(teamed_agents(agents))
+        lowest = F.min("person_id").alias("agent_uuid")
+        names = name_keys(people)
+        return cls(
+            scoring,
+            people,
+            holders=exact_keys(people).groupBy(*MATCH_KEY).agg(lowest),
+            bearers=names.groupBy("name_key", "team_id").agg(lowest),
+            names=NameIndex.of(names, scoring.fuzzy_threshold, ["team_id"]),
+        )
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> AgentIndex:
+        """The index with each table passed through a step that stores it or prunes its teams."""
+        tables = map(step, (self.people, self.holders, self.bearers))
+        return AgentIndex(self.scoring, *tables, self.names.transform(step))
+
+
+def best_matches(people: DataFrame, index: AgentIndex) -> DataFrame:
+    """The best `agent_uuid` and its `score` for each `person_id` that matches any agent.
+
+    Only people whom no exact rule matches go on to the fuzzy rule, which costs most.
+    """
+    unmatched = F.col("agent_uuid").isNull()
+    tried = lookup(exact_keys(people), index.holders, MATCH_KEY, "left")
     exact = materialize(
         first_per_key(tried, ["person_id"], [unmatched, "rule", "agent_uuid"])
         .withColumn("name_key", F.when(unmatched, name_key(F.col("name"))))
@@ -130,19 +161,18 @@ def best_matches(
     )
 
     rest = exact.where(unmatched).select("person_id", "team_id", "name_key")
-    names = name_keys(targets)
-    bearers = names.groupBy(F.col("name_key").alias("right_key"), "team_id").agg(lowest)
+    name = ["name_key", "team_id"]
     closest = (
-        similar_keys(rest, names, scoring.fuzzy_threshold, ["team_id"])
-        .transform(lookup, bearers, ["team_id", "right_key"])
+        index.names.similar(rest)
+        .withColumnRenamed("right_key", "name_key")
+        .transform(lookup, index.bearers, name)
         .groupBy(F.col("left_key").alias("name_key"), "team_id")
         .agg(F.min("agent_uuid").alias("agent_uuid"), F.lit(Rule.FUZZY.value).alias("rule"))
     )
-    fuzzy = lookup(rest, closest, ["team_id", "name_key"])
     return (
         exact.where(~unmatched)
-        .unionByName(fuzzy)
-        .select("person_id", "agent_uuid", scoring.score(F.col("rule")).alias("score"))
+        .unionByName(lookup(rest, closest, name))
+        .select("person_id", "agent_uuid", index.scoring.score(F.col("rule")).alias("score"))
     )
 
 
@@ -151,16 +181,14 @@ def unmatched_members(pending: DataFrame, best: DataFrame) -> DataFrame:
     return pending.join(best.selectExpr("person_id AS id"), "id", "left_anti")
 
 
-def resolve_members(
-    pending: DataFrame, agents: DataFrame, scoring: Scoring = DEFAULT_SCORING
-) -> DataFrame:
+def resolve_members(pending: DataFrame, index: AgentIndex) -> DataFrame:
     """What each pending member contributes to golden.
 
     A matched member takes its agent's name, unless that is null, and the contacts of both. An
     unmatched one stands alone with score 0. The job title is always the member's.
     """
-    details = agent_people(agents).withColumnRenamed("person_id", "agent_uuid").drop("team_id")
-    matches = lookup(best_matches(member_people(pending), agents, scoring), details, ["agent_uuid"])
+    details = index.people.withColumnRenamed("person_id", "agent_uuid").drop("team_id")
+    matches = lookup(best_matches(member_people(pending), index), details, ["agent_uuid"])
     score = F.coalesce("score", F.lit(0))
     return pending.join(matches.withColumnRenamed("person_id", "id"), "id", "left").select(
         F.col("id").alias("member_id"),
@@ -171,7 +199,7 @@ def resolve_members(
         merge_contacts(F.col("phone_normalized"), F.col("phones")).alias("phone_numbers"),
         F.col("team_id").alias("source_team_id"),
         score.alias("confidence_score"),
-        scoring.needs_review(score).alias("needs_review"),
+        index.scoring.needs_review(score).alias("needs_review"),
         "record_hash",
     )
 

@@ -8,85 +8,131 @@ rest are counted.
 * Tight thresholds allow only a few differing trigrams. The trigrams are dealt into parts so that
   some part is free of differences, and each part is a signature (Arasu, Ganti and Kaushik,
   "Efficient Exact Set-Similarity Joins", 2006). Crowded blocks use overlapping parts, which cost
-  more signatures but almost never collide by chance (Pagh, "Locality-sensitive Hashing without
+  more signatures but hardly ever collide by chance (Pagh, "Locality-sensitive Hashing without
   False Negatives", 2016).
 * Loose thresholds use each key's rarest trigrams (Xiao, Wang, Lin and Yu, "Efficient Similarity
   Joins for Near Duplicate Detection", 2008).
 """
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterfold.functions.trigrams import reaches, trigram_counts, trigrams
+from rosterfold.functions.trigrams import reaches, trigrams
 
 TIGHT_THRESHOLD = Fraction(3, 4)
-CROWDED_BLOCK = 200_000
-# In a crowded block, each group of 2**depth - 1 parts withstands depth - 1 differences.
-_CROWDED_DEPTH = 5
+CROWDED_BLOCK = 250_000
 
-# Upper bounds on the two broadcast tables. What falls outside them costs time, never matches.
-_MAX_CROWDED_BLOCKS = 100_000
+# Upper bounds on what is sent to every task. What falls outside them costs time, never matches.
+_MAX_CROWDED_BLOCKS = 10_000
 _MAX_RANKED_TRIGRAMS = 200_000
 
+# The sketch stands in for the trigrams as long as a pair may differ in at most this many.
+_MAX_SKETCH_ALLOWANCE = 9
+_CROWDED_DEPTH = 5
+# For any d - 1 bits, one of the first 2**d - 1 masks covers none of them: give each bit a vector
+# of d binary digits, and some non-zero vector is orthogonal to any d - 1 of those.
+COVERING_MASKS = [
+    sum(1 << bit for bit in range(64) if ((2 * bit + 1) & vector).bit_count() % 2)
+    for vector in range(1, 2**_CROWDED_DEPTH)
+]
+
+_SIGNED = ("key", "size", "reach", "low", "high")
+
+
+@dataclass(frozen=True)
+class NameIndex:
+    """The signatures of a set of names, and the way to sign other names so that they meet."""
+
+    threshold: Fraction
+    block: tuple[str, ...]
+    signatures: DataFrame
+    _sign: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of(
+        cls,
+        names: DataFrame,
+        threshold: Fraction,
+        block: Sequence[str] = (),
+        crowded_block: int = CROWDED_BLOCK,
+    ) -> NameIndex:
+        """Index rows with the `block` columns and `name_key`. They may repeat and are read twice."""
+        if not 0 < threshold <= 1:
+            raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
+        if threshold >= TIGHT_THRESHOLD:
+            scheme = partial(_part_signatures, crowded=_is_crowded(names, block, crowded_block))
+        else:
+            frequencies = _trigram_frequencies(_describe(names, block))
+            scheme = partial(_prefix_signatures, block=block, frequencies=frequencies)
+
+        def sign(rows: DataFrame) -> DataFrame:
+            signed = scheme(_describe(rows, block), threshold).withColumnRenamed("name_key", "key")
+            return signed.select("signature", *block, *_SIGNED)
+
+        return cls(threshold, tuple(block), sign(names), sign)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> NameIndex:
+        """The index with its signatures passed through a step that stores or prunes them."""
+        return replace(self, signatures=step(self.signatures))
+
+    def similar(self, names: DataFrame) -> DataFrame:
+        """Each pair of a given `left_key` and an indexed `right_key` that reaches the threshold.
+
+        The result also has the block columns, `shared_trigrams` and `total_trigrams`.
+        """
+        left, right = (
+            signed.withColumnsRenamed({name: f"{side}_{name}" for name in _SIGNED})
+            for side, signed in (("left", self._sign(names)), ("right", self.signatures))
+        )
+        # Signatures multiply rows in a way that size estimates miss, so a broadcast is ruled out.
+        candidates = (
+            left.join(right.hint("merge"), ["signature", *self.block])
+            .where(_could_reach(self.threshold))
+            .selectExpr(*self.block, "left_key", "right_key", "int(left_size + right_size) AS sizes")
+            .distinct()
+        )
+        in_both = F.array_intersect(trigrams(F.col("left_key")), trigrams(F.col("right_key")))
+        shared = F.when(F.expr("left_key = right_key"), F.expr("sizes >> 1")).otherwise(F.size(in_both))
+        # A filter is not pushed through a generator, so the trigrams are counted only once.
+        return (
+            candidates.withColumn("shared_trigrams", F.explode(F.array(shared)))
+            .selectExpr("* EXCEPT (sizes)", "sizes - shared_trigrams AS total_trigrams")
+            .where(reaches(self.threshold))
+        )
+
 
 def similar_keys(
-    left: DataFrame,
-    right: DataFrame,
-    threshold: Fraction,
-    block: Sequence[str] = (),
-    crowded_block: int = CROWDED_BLOCK,
+    left: DataFrame, right: DataFrame, threshold: Fraction, block: Sequence[str] = ()
 ) -> DataFrame:
-    """All pairs of name keys in the same block whose similarity reaches `threshold`.
-
-    Both inputs hold the `block` columns and `name_key`, with any number of repeats; `right` is
-    read twice. The result has the block, `left_key`, `right_key`, `shared_trigrams` and
-    `total_trigrams`, once per pair.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
-    left, right = (side.select(*block, "name_key") for side in (left, right))
-    if threshold >= TIGHT_THRESHOLD:
-        sign = partial(_part_signatures, crowded=_crowded_blocks(right, block, crowded_block))
-    else:
-        sign = partial(_prefix_signatures, frequencies=_trigram_frequencies(right, block))
-    signed_left, signed_right = (
-        sign(_describe(side, block), threshold).select(
-            "signature", *block, F.struct("name_key", "size", "reach", "low", "high").alias(alias)
-        )
-        for side, alias in ((left, "a"), (right, "b"))
-    )
-    # Signatures multiply rows in a way that size estimates miss, so a broadcast is ruled out.
-    candidates = (
-        signed_left.join(signed_right.hint("merge"), ["signature", *block])
-        .where(_could_reach(threshold))
-        .selectExpr(*block, "a.name_key AS left_key", "b.name_key AS right_key")
-        .distinct()
-    )
-    counts = trigram_counts(F.col("left_key"), F.col("right_key"))
-    # A filter is not pushed through a generator, so the trigrams are counted only once.
-    counted = F.inline(F.array(F.struct(*(count.alias(name) for name, count in counts.items()))))
-    return candidates.select("*", counted).where(reaches(threshold))
+    """`NameIndex.similar` for an index that is used once."""
+    return NameIndex.of(right, threshold, block).similar(left)
 
 
 def _block_hash(block: Sequence[str]) -> Column:
-    return (F.xxhash64(*block) if block else F.lit(0).cast("long")).alias("block_hash")
+    return F.xxhash64(F.lit(0), *block).alias("block_hash")
 
 
 def _describe(names: DataFrame, block: Sequence[str]) -> DataFrame:
     """Distinct keys with their trigram hashes and a sketch in which each trigram flips one bit."""
     hashes = F.transform(trigrams(F.col("name_key")), lambda t: F.shiftrightunsigned(F.hash(t), 1))
+    # For a nullable key or sketch, the join would add a null check that computes all this again.
+    flips = "aggregate(hashes, 0L, (bits, h) -> IF(h & 64 = {}, bits ^ shiftleft(1L, h), bits))"
     return (
-        names.distinct()
-        .select("*", _block_hash(block), F.sort_array(hashes).alias("hashes"))
+        names.selectExpr(*block, "coalesce(name_key, '') AS name_key")
+        .distinct()
+        .select("*", _block_hash(block), hashes.alias("hashes"))
         .selectExpr(
             "*",
             "bigint(size(hashes)) AS size",
-            "aggregate(hashes, 0L, (s, h) -> IF(h & 64 = 0, s ^ shiftleft(1L, h), s)) AS low",
-            "aggregate(hashes, 0L, (s, h) -> IF(h & 64 = 0, s, s ^ shiftleft(1L, h))) AS high",
+            f"coalesce({flips.format(0)}, 0) AS low",
+            f"coalesce({flips.format(64)}, 0) AS high",
         )
     )
 
@@ -94,56 +140,63 @@ def _describe(names: DataFrame, block: Sequence[str]) -> DataFrame:
 def _could_reach(threshold: Fraction) -> Column:
     """Necessary conditions on a pair: room for enough shared trigrams, and few differing bits."""
     p, q = threshold.as_integer_ratio()
+    # Doubles hold these integers exactly, and spare the join's inner loop the overflow checks.
+    sizes = "(double(left_size) + right_size)"
+    differing = "(double(bit_count(left_low ^ right_low)) + bit_count(left_high ^ right_high))"
     return F.expr(
-        f"""least(a.reach, b.reach) * {q + p} >= (a.size + b.size) * {p}
-        AND (bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)) * {q + p}
-            <= (a.size + b.size) * {q - p}"""
+        f"""{differing} * {q + p} <= {sizes} * {q - p}
+        AND double(least(left_reach, right_reach)) * {q + p} >= {sizes} * {p}"""
     )
 
 
-def _crowded_blocks(names: DataFrame, block: Sequence[str], crowded_block: int) -> DataFrame:
-    return F.broadcast(
+def _is_crowded(names: DataFrame, block: Sequence[str], crowded_block: int) -> Column:
+    largest = (
         names.groupBy(_block_hash(block))
         .count()
         .where(F.col("count") > crowded_block)
-        .orderBy(F.desc("count"), "block_hash")
-        .limit(_MAX_CROWDED_BLOCKS)
-        .select("block_hash", F.lit(_CROWDED_DEPTH).alias("max_depth"))
+        .orderBy(F.desc("count"))
+        .take(_MAX_CROWDED_BLOCKS)
     )
+    return F.col("block_hash").isin([row.block_hash for row in largest])
 
 
-def _part_signatures(names: DataFrame, threshold: Fraction, crowded: DataFrame) -> DataFrame:
+def _part_signatures(names: DataFrame, threshold: Fraction, crowded: Column) -> DataFrame:
     """One row per key and part of its trigrams.
 
     A pair with `total` trigrams differs in at most (1 - threshold) * total of them. That allowance
     fixes how the trigrams are dealt, so a key is signed for every allowance it can meet. Large
     allowances are raised to three significant bits to keep their number small for long texts.
 
-    With more `groups * depth` than differences, some group has fewer than `depth` of them. Within
-    a group every trigram and every part has a non-zero code of `depth` bits, and a part holds the
-    trigrams whose code shares an odd number of bits with its own. Fewer than `depth` codes cannot
-    span all bits, so some part holds none of the differences.
+    With more `groups * depth` than differences, some group has fewer than `depth` of them, and one
+    of its `masks` hides them all. Outside crowded blocks the depth is 1: one part per group.
     """
     p, q = threshold.as_integer_ratio()
-    allowances = f"""array_distinct(transform(
-        sequence(size * {q - p} DIV {q}, size * {q - p} DIV {p}),
+    least, most = f"size * {q - p} DIV {q}", f"size * {q - p} DIV {p}"
+    allowances = f"""array_distinct(transform(sequence({least}, {most}),
         n -> n | (shiftleft(1, greatest(length(bin(n)) - 3, 0)) - 1)))"""
-    part = """filter(hashes, h -> h % groups = slot % groups
-        AND bit_count((h DIV groups % codes + 1) & (slot DIV groups + 1)) % 2 = 1)"""
+    sketched = F.col("allowance") <= _MAX_SKETCH_ALLOWANCE
+    masks = ", ".join(f"{mask - (mask >> 63 << 64)}L" for mask in COVERING_MASKS)
+    group_bits = """shiftleft(shiftrightunsigned(-1L, int(64 - 64 DIV groups)),
+        int(64 DIV groups * (slot % groups)))"""
+    part = F.when(sketched, F.expr("xxhash64(low & mask, high & mask)")).otherwise(
+        F.expr("xxhash64(sort_array(filter(hashes, h -> h % groups = slot)))")
+    )
     return (
-        names.join(crowded, "block_hash", "left")
-        .selectExpr("*", f"explode({allowances}) AS allowance")
-        .selectExpr("*", "int(allowance DIV coalesce(max_depth, 1) + 1) AS groups")
-        .selectExpr("*", "shiftleft(1, int(allowance DIV groups + 1)) - 1 AS codes")
-        .selectExpr("*", "explode(sequence(0, groups * codes - 1)) AS slot")
-        .selectExpr("*", f"xxhash64(block_hash, allowance, slot, {part}) AS signature", "size AS reach")
+        names.selectExpr("*", f"explode({allowances}) AS allowance")
+        .withColumn("max_depth", F.when(crowded & sketched, _CROWDED_DEPTH).otherwise(1))
+        # The parts for the largest allowance of a number of groups include those for the others.
+        .where(f"allowance >= {most} OR (allowance + 1) % max_depth = 0")
+        .selectExpr("*", "allowance DIV max_depth + 1 AS groups")
+        .selectExpr("*", "shiftleft(2, int(allowance DIV groups)) - 1 AS masks")
+        .selectExpr("*", "explode(sequence(0, groups * masks - 1)) AS slot")
+        .selectExpr("*", f"{group_bits} & array({masks})[slot DIV groups] AS mask", "size AS reach")
+        .withColumn("signature", F.xxhash64("block_hash", "groups", "slot", part))
     )
 
 
-def _trigram_frequencies(names: DataFrame, block: Sequence[str]) -> DataFrame:
+def _trigram_frequencies(names: DataFrame) -> DataFrame:
     return F.broadcast(
-        _describe(names, block)
-        .select(F.explode_outer("hashes").alias("trigram"))
+        names.select(F.explode_outer("hashes").alias("trigram"))
         .groupBy("trigram")
         .agg(F.count("*").alias("frequency"))
         .orderBy(F.desc("frequency"), "trigram")
@@ -151,14 +204,15 @@ def _trigram_frequencies(names: DataFrame, block: Sequence[str]) -> DataFrame:
     )
 
 
-def _prefix_signatures(names: DataFrame, threshold: Fraction, frequencies: DataFrame) -> DataFrame:
+def _prefix_signatures(
+    names: DataFrame, threshold: Fraction, block: Sequence[str], frequencies: DataFrame
+) -> DataFrame:
     """One row per key and trigram that can be the rarest one it shares with a partner.
 
     `reach` counts the trigrams from that one on, which is the most the pair can then share.
     """
     p, q = threshold.as_integer_ratio()
-    key = names.columns[: names.columns.index("name_key") + 1]
-    commonest_first = Window.partitionBy(*key[::-1]).orderBy(F.desc("frequency"), "trigram")
+    commonest_first = Window.partitionBy("name_key", *block).orderBy(F.desc("frequency"), "trigram")
     return (
         names.withColumn("trigram", F.explode_outer("hashes"))
         .join(frequencies, "trigram", "left")

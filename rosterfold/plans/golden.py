@@ -4,13 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from rosterfold.operators.constraints import with_defaults
+from rosterfold.operators.constraints import enforce, with_defaults
 from rosterfold.operators.duplicates import consolidate
 from rosterfold.operators.golden import edited_records, screen_imports, upserted_records
-from rosterfold.plans.merge import store_golden
 from rosterfold.rules import DEFAULT_SCORING, Scoring
+from rosterfold.runtime.scratch import materialize
 from rosterfold.schemas import CONSOLIDATED_GOLDEN, GOLDEN, REJECTED_IMPORTS
-from rosterfold.sources.warehouse import Warehouse
+from rosterfold.sources.warehouse import Change, Warehouse
+
+
+def store_golden(change: Change, records: DataFrame) -> DataFrame:
+    """Check `upserted_records` against golden's constraints, write them and return them."""
+    records = materialize(records)
+    enforce(GOLDEN, records, inserted=records.where("is_new"), stored=change.read(GOLDEN))
+    return change.upsert(GOLDEN, records)
 
 
 def import_records(

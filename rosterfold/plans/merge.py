@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from rosterfold.operators import run_log
 from rosterfold.operators.backlog import runs_until_idle
-from rosterfold.operators.constraints import enforce
 from rosterfold.operators.golden import accumulate, pick_winners, upserted_records
-from rosterfold.operators.joins import narrow
+from rosterfold.operators.joins import narrowing
 from rosterfold.operators.lineage import with_lineage
-from rosterfold.operators.matching import resolve_members
+from rosterfold.operators.matching import AgentIndex, resolve_members
 from rosterfold.operators.members import pending_members
+from rosterfold.plans.golden import store_golden
 from rosterfold.rules import DEFAULT_SCORING, Scoring
 from rosterfold.runtime.scratch import materialize
 from rosterfold.schemas import AGENTS, CONSUMED_MEMBERS, GOLDEN, GOLDEN_KEY, MEMBERS, MERGE_RUNS
@@ -29,20 +29,24 @@ from rosterfold.sources.warehouse import Change, Warehouse
 
 @dataclass(frozen=True)
 class MergeResult:
-    """A run's own `log_entry` and the golden `records` it inserted or updated, both as stored."""
+    """The golden `records` that a run inserted or updated, and its `log_entry`, as stored."""
 
-    log_entry: DataFrame
     records: DataFrame
+    log_entry: DataFrame
+
+
+def now() -> datetime:
+    """The clock time. Log entries use it; table rows use the `run_time` that a job is given."""
+    return datetime.now(UTC)
 
 
 def merge_batch(
     warehouse: Warehouse, run_time: datetime, scoring: Scoring = DEFAULT_SCORING
 ) -> MergeResult:
     """One merge run: the best member of each golden key is consumed, the others stay pending."""
-    with _logged_run(warehouse) as (change, entry):
-        winners = materialize(pick_winners(_resolve_backlog(change, scoring)))
-        records = _upserted(change, winners, winners, run_time, scoring)
-        return MergeResult(records=_store(change, records, winners), log_entry=_close(change, entry, winners))
+    with _logged_run(warehouse, run_time, scoring) as run:
+        winners = materialize(pick_winners(run.resolve_backlog()))
+        return run.complete(run.upserted(winners, winners), winners)
 
 
 def drain_backlog(
@@ -50,19 +54,25 @@ def drain_backlog(
     run_time: datetime,
     scoring: Scoring = DEFAULT_SCORING,
     lineage: bool = False,
-    members: DataFrame | None = None,
 ) -> MergeResult:
     """Consume every pending member in one run, with the result that repeated runs converge to.
 
-    Reads the warehouse's members unless others are given. With `lineage`, the metadata of each
-    written record names this run's members and agents.
+    With `lineage`, the metadata of each written record names this run's members and agents.
     """
-    with _logged_run(warehouse) as (change, entry):
-        resolved = materialize(_resolve_backlog(change, scoring, members))
-        records = _upserted(change, accumulate(resolved), resolved, run_time, scoring)
-        if lineage:
-            records = with_lineage(records, resolved)
-        return MergeResult(records=_store(change, records, resolved), log_entry=_close(change, entry, resolved))
+    with _logged_run(warehouse, run_time, scoring) as run:
+        resolved = materialize(run.resolve_backlog())
+        records = run.upserted(accumulate(resolved), resolved)
+        return run.complete(with_lineage(records, resolved) if lineage else records, resolved)
+
+
+def drain_members(
+    warehouse: Warehouse, pending: DataFrame, index: AgentIndex, run_time: datetime
+) -> MergeResult:
+    """`drain_backlog` for a stored batch of pending members and agents that are indexed already."""
+    with _logged_run(warehouse, run_time, index.scoring) as run:
+        their_teams = index.transform(narrowing(pending, ["team_id"]))
+        resolved = materialize(resolve_members(pending, their_teams))
+        return run.complete(run.upserted(accumulate(resolved), resolved), resolved)
 
 
 def merge_until_idle(
@@ -72,63 +82,59 @@ def merge_until_idle(
 
     Members are matched once, not once per run. Returns each run's figures.
     """
-    with _logged_run(warehouse) as (change, entry):
-        resolved = materialize(_resolve_backlog(change, scoring))
-        runs = runs_until_idle(resolved, change.read(GOLDEN))
-        _store(change, _upserted(change, accumulate(resolved), resolved, run_time, scoring), resolved)
-        first = entry.first()
-        entries = runs.withColumns(
-            {"id": F.col("run_no").cast("long") + (first.id - 1), "started_at": entry.select("started_at").scalar()}
+    with _logged_run(warehouse, run_time, scoring) as run:
+        resolved = materialize(run.resolve_backlog())
+        figures = runs_until_idle(resolved, run.change.read(GOLDEN))
+        run.store(run.upserted(accumulate(resolved), resolved), resolved)
+        entries = figures.withColumns(
+            {
+                "id": run.entry.select("id").scalar() + F.col("run_no") - 1,
+                "started_at": run.entry.select("started_at").scalar(),
+            }
         )
-        change.upsert(MERGE_RUNS, run_log.completed(entries, now(), F.col("total_processed")))
-    return runs
+        run.change.upsert(MERGE_RUNS, run_log.completed(entries, now(), F.col("total_processed")))
+    return figures
 
 
-def now() -> datetime:
-    """The clock time. Log entries use it; table rows use the `run_time` that a job is given."""
-    return datetime.now(UTC)
+@dataclass(frozen=True)
+class _Run:
+    """A merge under way: its `running` log entry, and the change that will complete it."""
+
+    change: Change
+    entry: DataFrame
+    run_time: datetime
+    scoring: Scoring
+
+    def resolve_backlog(self) -> DataFrame:
+        pending = materialize(pending_members(self.change.read(MEMBERS)).drop("website", "domain"))
+        agents = self.change.read(AGENTS).transform(narrowing(pending, ["team_id"]))
+        return resolve_members(pending, AgentIndex.of(agents, self.scoring))
+
+    def upserted(self, batch: DataFrame, consumed: DataFrame) -> DataFrame:
+        """The records to write for a `batch` made from the stored, resolved `consumed` members."""
+        golden = self.change.read(GOLDEN).transform(narrowing(consumed, GOLDEN_KEY))
+        return upserted_records(golden, batch, self.run_time, self.scoring)
+
+    def store(self, records: DataFrame, consumed: DataFrame) -> DataFrame:
+        stored = store_golden(self.change, records)
+        self.change.append(CONSUMED_MEMBERS, consumed)
+        return stored
+
+    def complete(self, records: DataFrame, consumed: DataFrame) -> MergeResult:
+        stored = self.store(records, consumed)
+        closed = run_log.completed(self.entry, now(), F.lit(consumed.count()))
+        return MergeResult(stored, self.change.upsert(MERGE_RUNS, closed))
 
 
 @contextmanager
-def _logged_run(warehouse: Warehouse) -> Iterator[tuple[Change, DataFrame]]:
-    """Publish a `running` entry, then yield it with the change that is to close it."""
+def _logged_run(warehouse: Warehouse, run_time: datetime, scoring: Scoring) -> Iterator[_Run]:
     with warehouse.change() as opening:
         entry = opening.append(MERGE_RUNS, run_log.opening_entry(opening.read(MERGE_RUNS), now()))
     try:
         with warehouse.change() as change:
-            yield change, entry
+            yield _Run(change, entry, run_time, scoring)
     except Exception as error:
         with warehouse.change() as closing:
             message = f"{type(error).__name__}: {error}"
             closing.upsert(MERGE_RUNS, run_log.failed(entry, now(), message))
         raise
-
-
-def _resolve_backlog(change: Change, scoring: Scoring, members: DataFrame | None = None) -> DataFrame:
-    members = change.read(MEMBERS) if members is None else members
-    pending = materialize(pending_members(members).drop("website", "domain"))
-    return resolve_members(pending, narrow(change.read(AGENTS), pending, ["team_id"]), scoring)
-
-
-def _upserted(
-    change: Change, batch: DataFrame, consumed: DataFrame, run_time: datetime, scoring: Scoring
-) -> DataFrame:
-    golden = narrow(change.read(GOLDEN), consumed, GOLDEN_KEY)
-    return upserted_records(golden, batch, run_time, scoring)
-
-
-def store_golden(change: Change, records: DataFrame) -> DataFrame:
-    """Check `upserted_records` against golden's constraints, write them and return them."""
-    records = materialize(records)
-    enforce(GOLDEN, records, inserted=records.where("is_new"), stored=change.read(GOLDEN))
-    return change.upsert(GOLDEN, records)
-
-
-def _store(change: Change, records: DataFrame, consumed: DataFrame) -> DataFrame:
-    stored = store_golden(change, records)
-    change.append(CONSUMED_MEMBERS, consumed)
-    return stored
-
-
-def _close(change: Change, entry: DataFrame, consumed: DataFrame) -> DataFrame:
-    return change.upsert(MERGE_RUNS, run_log.completed(entry, now(), F.lit(consumed.count())))

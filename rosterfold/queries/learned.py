@@ -2,11 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterfold.learning import designations, evidence, labels, model, unsupervised
-from rosterfold.operators.members import pending_members
+from rosterfold.learning import designations, labels, model, unsupervised
+from rosterfold.learning.evidence import Profiles
+from rosterfold.operators.members import is_pending, pending_members
 from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import read_backlog
 from rosterfold.runtime.scratch import materialize, scratch_path
@@ -85,43 +86,42 @@ def estimate_rule_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return unsupervised.estimate_rule_weights(*read_backlog(spark, data_dir))
 
 
+def _profiles(given: DataFrame, members: DataFrame, agents: DataFrame, backlog: bool) -> Profiles:
+    """Profiles of all agents and of the labelled members, with or without the pending ones."""
+    labelled = given.selectExpr("member_id AS id", "true AS labelled").distinct()
+    wanted = F.col("labelled") | (is_pending() & backlog)
+    return Profiles.of(members.join(labelled, "id", "left").where(wanted), agents)
+
+
 def learn_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a match model on the earlier labels, and score the held-out later ones."""
     given, members, agents = _inputs(spark, data_dir)
-    settled = materialize(labels.settled_labels(given))
-    training, held_out = model.split_by_time(settled, TRAINING_CUTOFF)
-    labelled = members.join(settled.selectExpr("member_id AS id"), "id", "left_semi")
-    profiles = evidence.profiles(labelled, agents)
-    fitted = model.train(evidence.with_evidence(training, *profiles))
+    training, held_out = model.split_by_time(labels.settled_labels(given), TRAINING_CUTOFF)
+    profiles = _profiles(given, members, agents, backlog=False)
+    fitted = model.train(profiles.with_evidence(training))
     fitted.save(scratch_path(spark, "match_model"))
-    scored = model.predict(fitted, evidence.with_evidence(held_out, *profiles))
+    scored = model.predict(fitted, profiles.with_evidence(held_out))
     return scored.select(*labels.PAIR, "same_person", "match_probability")
 
 
-def _likeliest_for_backlog(
-    fitted: LogisticRegressionModel, members: DataFrame, profiles: tuple[DataFrame, DataFrame]
-) -> DataFrame:
-    member_profiles, agent_profiles = profiles
-    pending = pending_members(members).selectExpr("id AS person_id")
-    return model.likeliest_agents(fitted, member_profiles.join(pending, "person_id", "left_semi"), agent_profiles)
-
-
 def learned_member_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the backlog with the trained model, which also reaches initials, nicknames and typos."""
+    """Match the backlog with the trained model, which also reaches initials and typos."""
     given, members, agents = _inputs(spark, data_dir)
     training, _ = model.split_by_time(labels.settled_labels(given), TRAINING_CUTOFF)
-    profiles = evidence.profiles(members, agents)
-    fitted = model.train(evidence.with_evidence(training, *profiles))
-    return model.match_members(pending_members(members), _likeliest_for_backlog(fitted, members, profiles))
+    profiles = _profiles(given, members, agents, backlog=True)
+    fitted = model.train(profiles.with_evidence(training))
+    return model.match_members(fitted, profiles.only(pending_members(members)))
 
 
 def pick_pairs_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 unlabelled pairs whose manual review would improve the match model most."""
     given, members, agents = _inputs(spark, data_dir)
-    profiles = evidence.profiles(members, agents)
-    examples = materialize(evidence.with_evidence(labels.settled_labels(given), *profiles))
-    likeliest = _likeliest_for_backlog(model.train(examples), members, profiles)
-    return model.pairs_to_label(likeliest.join(given, list(labels.PAIR), "left_anti"), examples)
+    profiles = _profiles(given, members, agents, backlog=True)
+    examples = materialize(profiles.with_evidence(labels.settled_labels(given)))
+    backlog = profiles.only(pending_members(members))
+    likeliest = model.likeliest_agents(model.train(examples), backlog)
+    seen = given.select(*labels.PAIR).distinct()
+    return model.pairs_to_label(likeliest.join(seen, seen.columns, "left_anti"), examples)
 
 
 def group_designations(spark: SparkSession, data_dir: str) -> DataFrame:

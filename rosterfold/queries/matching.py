@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterfold.operators import match_reports, matching
 from rosterfold.queries import shared_sql as sql
-from rosterfold.queries.trial import read_backlog
+from rosterfold.queries.trial import read_backlog, resolve_backlog
 from rosterfold.schemas import AGENTS, GOLDEN, MEMBERS
 from rosterfold.sources.parquet import read_table
 
@@ -26,7 +26,7 @@ WITH {sql.pair_table()} SELECT * EXCLUDE (shared, total) FROM pairs WHERE score
 
 def resolve_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pending member's best agent, if any, and the name, contacts and score that survive."""
-    return matching.resolve_members(*read_backlog(spark, data_dir)).drop("record_hash")
+    return resolve_backlog(spark, data_dir).drop("record_hash")
 
 
 RESOLVE_MEMBERS_SQL = f"WITH {sql.resolved_tables()} SELECT * EXCLUDE (record_hash, turn) FROM resolved"

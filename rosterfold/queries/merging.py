@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterfold.operators import backlog, run_log
 from rosterfold.operators.golden import change_feed, pick_winners
 from rosterfold.operators.lineage import read_lineage
-from rosterfold.operators.matching import resolve_members
 from rosterfold.plans import golden as golden_jobs
 from rosterfold.plans import merge, workflows
 from rosterfold.queries import shared_sql as sql
-from rosterfold.queries.trial import RUN_TIME, read_backlog, trial_warehouse
+from rosterfold.queries.trial import RUN_TIME, resolve_backlog, trial_warehouse
 from rosterfold.schemas import CORE_TABLES, GOLDEN, GOLDEN_EDITS, GOLDEN_IMPORTS, MEMBERS, MERGE_RUNS
 from rosterfold.sources.parquet import read_table
 
@@ -88,7 +87,7 @@ def member_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's processed flag after one merge, and why it was consumed or left behind."""
     return backlog.member_outcomes(
         read_table(spark, data_dir, MEMBERS),
-        pick_winners(resolve_members(*read_backlog(spark, data_dir))),
+        pick_winners(resolve_backlog(spark, data_dir)),
         read_table(spark, data_dir, GOLDEN),
     )
 
@@ -105,7 +104,7 @@ FROM members m LEFT JOIN resolved ON member_id = id LEFT JOIN golden USING (full
 
 def golden_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of one merge: what it would insert or change, overwritten review flags included."""
-    winners = pick_winners(resolve_members(*read_backlog(spark, data_dir)))
+    winners = pick_winners(resolve_backlog(spark, data_dir))
     return change_feed(read_table(spark, data_dir, GOLDEN), winners)
 
 

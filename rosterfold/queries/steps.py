@@ -11,7 +11,7 @@ from rosterfold.functions.trigrams import similarity
 from rosterfold.functions.websites import domain
 from rosterfold.operators import agents, backlog, golden, joins, match_reports, matching, members
 from rosterfold.queries import shared_sql as sql
-from rosterfold.queries.trial import RUN_TIME, read_backlog
+from rosterfold.queries.trial import RUN_TIME, read_backlog, resolve_backlog
 from rosterfold.rules import DEFAULT_SCORING, Rule
 from rosterfold.runtime.scratch import materialize
 from rosterfold.schemas import AGENTS, GOLDEN, MATCH_LABELS, MEMBERS, ROSTERS
@@ -32,10 +32,6 @@ def _first_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.first_listings(listed, RUN_TIME).drop("listings")
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matching.resolve_members(*read_backlog(spark, data_dir))
-
-
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored members under their declared schema and column comments."""
     return read_table(spark, data_dir, MEMBERS)
@@ -254,7 +250,7 @@ FROM pairs"""
 def best_match_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-scoring agent of each pending member that has one."""
     pending, known = read_backlog(spark, data_dir)
-    best = matching.best_matches(matching.member_people(pending), known)
+    best = matching.best_matches(matching.member_people(pending), matching.AgentIndex.of(known))
     return best.withColumnRenamed("person_id", "member_id")
 
 
@@ -265,7 +261,7 @@ WITH {sql.candidate_tables()} SELECT member_id, agent_uuid, score FROM candidate
 def unmatched_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending members that no rule matches with any agent."""
     pending, known = read_backlog(spark, data_dir)
-    best = matching.best_matches(matching.member_people(pending), known)
+    best = matching.best_matches(matching.member_people(pending), matching.AgentIndex.of(known))
     return matching.unmatched_members(pending, best)
 
 
@@ -275,7 +271,7 @@ WITH {sql.candidate_tables()} SELECT * FROM {sql.PENDING} ANTI JOIN candidates O
 
 def survive_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """What matched members contribute: the agent's name and the contacts of both."""
-    return _resolved(spark, data_dir).where("agent_uuid IS NOT NULL").drop("record_hash")
+    return resolve_backlog(spark, data_dir).where("agent_uuid IS NOT NULL").drop("record_hash")
 
 
 SURVIVE_MATCHED_SQL = f"""{_RESOLVED}
@@ -284,7 +280,7 @@ SELECT * EXCLUDE (record_hash, turn) FROM resolved WHERE confidence_score > 0"""
 
 def survive_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """What unmatched members contribute: their own name and contacts, flagged, with score 0."""
-    return _resolved(spark, data_dir).where("agent_uuid IS NULL").drop("record_hash")
+    return resolve_backlog(spark, data_dir).where("agent_uuid IS NULL").drop("record_hash")
 
 
 SURVIVE_UNMATCHED_SQL = f"""{_RESOLVED}
@@ -293,7 +289,7 @@ SELECT * EXCLUDE (record_hash, turn) FROM resolved WHERE confidence_score = 0"""
 
 def best_per_golden_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winners: the one resolved member per name and team that the next run consumes."""
-    return golden.pick_winners(_resolved(spark, data_dir)).drop("record_hash")
+    return golden.pick_winners(resolve_backlog(spark, data_dir)).drop("record_hash")
 
 
 BEST_PER_GOLDEN_KEY_SQL = f"{_RESOLVED} SELECT * EXCLUDE (record_hash, turn) FROM {sql.WINNERS}"
@@ -312,7 +308,7 @@ UPSERT_GOLDEN_SQL = f"{_RESOLVED}, {sql.upsert_tables(sql.WINNERS)} {_WRITTEN}"
 def accumulate_golden(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same records once every pending member, not just the winner, has contributed."""
     stored = read_table(spark, data_dir, GOLDEN)
-    return golden.upserted_records(stored, golden.accumulate(_resolved(spark, data_dir)), RUN_TIME)
+    return golden.upserted_records(stored, golden.accumulate(resolve_backlog(spark, data_dir)), RUN_TIME)
 
 
 ACCUMULATE_GOLDEN_SQL = f"{_RESOLVED}, {sql.upsert_tables('resolved')} {_WRITTEN}"

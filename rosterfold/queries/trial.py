@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterfold.operators.matching import AgentIndex, resolve_members
 from rosterfold.operators.members import pending_members
 from rosterfold.runtime.scratch import scratch_path
 from rosterfold.schemas import AGENTS, GOLDEN, MEMBERS, Table
@@ -27,3 +28,9 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Wareh
 def read_backlog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two inputs of matching: a data folder's pending members, and its agents."""
     return pending_members(read_table(spark, data_dir, MEMBERS)), read_table(spark, data_dir, AGENTS)
+
+
+def resolve_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of a data folder's pending members would contribute to golden."""
+    pending, agents = read_backlog(spark, data_dir)
+    return resolve_members(pending, AgentIndex.of(agents))

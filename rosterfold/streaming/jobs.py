@@ -16,13 +16,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterfold.operators.intake_reports import daily_intake
 from rosterfold.operators.joins import absent_from
-from rosterfold.operators.lookups import answer_requests, contact_holdings, contact_requests
+from rosterfold.operators.lookups import answer_requests, contact_requests
+from rosterfold.operators.matching import AgentIndex
 from rosterfold.operators.members import pending_members
 from rosterfold.plans.members import build_members
-from rosterfold.plans.merge import drain_backlog, now
+from rosterfold.plans.merge import drain_members, now
 from rosterfold.rules import DEFAULT_SCORING, Scoring
 from rosterfold.runtime.scratch import materialize
-from rosterfold.schemas import CONSUMED_MEMBERS, DAILY_INTAKE, GOLDEN, LOOKUP_ANSWERS, MEMBERS
+from rosterfold.schemas import (
+    AGENTS,
+    CONSUMED_MEMBERS,
+    DAILY_INTAKE,
+    GOLDEN,
+    LOOKUP_ANSWERS,
+    MEMBERS,
+)
 from rosterfold.sources.warehouse import Warehouse
 
 Clock = Callable[[], datetime]
@@ -46,14 +54,18 @@ def stream_merge(
     every: str | None = None,
     scoring: Scoring = DEFAULT_SCORING,
 ) -> StreamingQuery:
-    """Stage 2 over arriving members. Each batch is drained, as a stream delivers a member once."""
+    """Stage 2 over arriving members, against the agents as they are at the start.
+
+    Each batch is drained, as a stream would not deliver again a member who had to wait.
+    """
+    index = AgentIndex.of(warehouse.read(AGENTS), scoring).transform(materialize)
 
     def handle(batch: DataFrame) -> None:
         tables = warehouse.snapshot()
         done = tables.read(MEMBERS).where("processed").select("id").union(tables.read(CONSUMED_MEMBERS))
         fresh = materialize(absent_from(pending_members(batch), done, "id").dropDuplicates(["id"]))
         if not fresh.isEmpty():
-            drain_backlog(warehouse, clock(), scoring, members=fresh)
+            drain_members(warehouse, fresh, index, clock())
 
     return _start(warehouse, "merge", members, handle, every)
 
@@ -65,17 +77,19 @@ def stream_rosters_to_golden(
     every: str | None = None,
     scoring: Scoring = DEFAULT_SCORING,
 ) -> StreamingQuery:
-    """Both stages over arriving rosters.
+    """Both stages over arriving rosters, against the agents as they are at the start.
 
     The merge takes whatever is pending in the table, not just what the batch added, so members
     stored right before a stop are merged when their batch comes again.
     """
+    index = AgentIndex.of(warehouse.read(AGENTS), scoring).transform(materialize)
 
     def handle(batch: DataFrame) -> None:
         run_time = clock()
         build_members(warehouse, run_time, batch)
-        if not pending_members(warehouse.read(MEMBERS)).isEmpty():
-            drain_backlog(warehouse, run_time, scoring)
+        pending = materialize(pending_members(warehouse.read(MEMBERS)))
+        if not pending.isEmpty():
+            drain_members(warehouse, pending, index, run_time)
 
     return _start(warehouse, "rosters_to_golden", rosters, handle, every)
 
@@ -100,7 +114,7 @@ def stream_contact_lookups(
     def handle(batch: DataFrame) -> None:
         with warehouse.change() as change:
             fresh = absent_from(contact_requests(batch), change.read(LOOKUP_ANSWERS), "request_id")
-            answers = answer_requests(contact_holdings(change.read(GOLDEN)), materialize(fresh))
+            answers = answer_requests(change.read(GOLDEN), materialize(fresh))
             change.append(LOOKUP_ANSWERS, answers)
 
     return _start(warehouse, "contact_lookups", requests, handle, every)
