@@ -70,7 +70,9 @@ def frequent_contacts(rosters: DataFrame, min_share: float = 0.001) -> DataFrame
             F.expr(f"approx_top_k_accumulate(kind || ':' || contact, {tracked}) AS sketch"),
             F.count("*").alias("total"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
+        # Grouped by a constant, because combining fails in a task that has no sketch to combine.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total")
         .where(F.col("count") / F.col("total") >= min_share)
         .selectExpr(

@@ -28,10 +28,10 @@ def build_members(
         stored = change.read(MEMBERS)
         listed = listings(change.read(ROSTERS) if rosters is None else rosters, per_team)
         candidates = materialize(first_listings(listed, run_time))
-        added = materialize(absent_from(candidates, stored, "record_hash"))
-        enforce(MEMBERS, added, inserted=added, stored=stored)
-        change.append(MEMBERS, added)
-    return added.select(candidates.columns)
+        added = absent_from(candidates, stored, "record_hash").select(candidates.columns)
+        written = change.append(MEMBERS, added)
+        enforce(MEMBERS, written, inserted=written, stored=stored)
+    return added
 
 
 def rehash_members(warehouse: Warehouse) -> DataFrame:

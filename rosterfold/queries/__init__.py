@@ -1,7 +1,8 @@
 """Every job and report as a function of `(spark, data_dir)` that returns a DataFrame.
 
-`data_dir` is a folder with one `<table>.parquet` per input table. It is only read: jobs that write
-run in a trial warehouse in scratch space, at a fixed run time, and return what they stored.
+`data_dir` is a warehouse, or a plain folder with one `<table>.parquet` per input table. It is only
+read: jobs that write run on a branch of it in scratch space, at a fixed run time, and return what
+they stored there.
 
 Next to a query, the constant `<NAME>_SQL` states the same result in DuckDB's SQL, in the plainest
 way and with no regard for scale. The tests compare the two.

@@ -8,7 +8,7 @@ from rosterfold.plans import members as member_jobs
 from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import RUN_TIME, trial_warehouse
 from rosterfold.schemas import MEMBERS, ROSTERS
-from rosterfold.sources.parquet import read_table
+from rosterfold.sources.warehouse import read_table
 
 _PLACE = ("research_uuid", "source_position", "team_id")
 _RAW = (*_PLACE, *(f"raw_{field}" for field in PERSON_FIELDS))
@@ -36,7 +36,9 @@ CLEAN_ROSTER_PEOPLE_SQL = f"WITH {sql.listing_tables()} SELECT {', '.join(_CLEAN
 def build_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage 1 and return the members that it appends."""
     warehouse = trial_warehouse(spark, data_dir, ROSTERS, MEMBERS)
-    return member_jobs.build_members(warehouse, RUN_TIME).select(*MEMBERS.columns)
+    before = warehouse.snapshot()
+    member_jobs.build_members(warehouse, RUN_TIME)
+    return warehouse.snapshot().written_since(before, MEMBERS)
 
 
 BUILD_MEMBERS_SQL = f"WITH {sql.added_tables()} SELECT * FROM added"

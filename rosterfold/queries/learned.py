@@ -12,7 +12,7 @@ from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import read_backlog
 from rosterfold.runtime.scratch import materialize, scratch_path
 from rosterfold.schemas import AGENTS, GOLDEN, MATCH_LABELS, MEMBERS, ROSTERS
-from rosterfold.sources.parquet import read_table
+from rosterfold.sources.warehouse import read_table
 
 # Pairs labelled from this time on are held out for testing.
 TRAINING_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)

@@ -7,7 +7,7 @@ from rosterfold.plans import golden as golden_jobs
 from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import RECORD_COLUMNS, RUN_TIME, trial_warehouse
 from rosterfold.schemas import AGENTS, GOLDEN, MEMBERS, ROSTERS
-from rosterfold.sources.parquet import read_table
+from rosterfold.sources.warehouse import read_table
 
 
 def golden_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

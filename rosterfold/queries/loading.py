@@ -8,7 +8,7 @@ from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import RUN_TIME, trial_warehouse
 from rosterfold.schemas import AGENT_CSV, AGENTS, GOLDEN, ROSTER_CSV, ROSTERS
 from rosterfold.sources import csv
-from rosterfold.sources.parquet import read_table
+from rosterfold.sources.warehouse import read_table
 
 _ROSTER_TABLES = sql.csv_tables("roster_csv", ROSTERS)
 _AGENT_TABLES = sql.csv_tables("agent_csv", AGENTS)

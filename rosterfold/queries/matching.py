@@ -8,7 +8,7 @@ from rosterfold.operators import match_reports, matching
 from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import read_backlog, resolve_backlog
 from rosterfold.schemas import AGENTS, GOLDEN, MEMBERS
-from rosterfold.sources.parquet import read_table
+from rosterfold.sources.warehouse import read_table
 
 NEAR_MISS_THRESHOLD = Fraction(3, 5)
 

@@ -10,7 +10,7 @@ from rosterfold.plans import merge, workflows
 from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import RUN_TIME, resolve_backlog, trial_warehouse
 from rosterfold.schemas import CORE_TABLES, GOLDEN, GOLDEN_EDITS, GOLDEN_IMPORTS, MEMBERS, MERGE_RUNS
-from rosterfold.sources.parquet import read_table
+from rosterfold.sources.warehouse import read_table
 
 
 def merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:

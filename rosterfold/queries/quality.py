@@ -8,7 +8,7 @@ from rosterfold.plans import maintenance
 from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import trial_warehouse
 from rosterfold.schemas import AGENTS, CORE_TABLES, GOLDEN, GOLDEN_IMPORTS, MEMBERS
-from rosterfold.sources.parquet import read_table
+from rosterfold.sources.warehouse import read_table
 
 
 def verify_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from rosterfold.queries.trial import RECORD_COLUMNS
 from rosterfold.runtime.scratch import scratch_path
 from rosterfold.schemas import AGENTS, GOLDEN, LOOKUP_REQUESTS
 from rosterfold.sources import directory
-from rosterfold.sources.parquet import read_table
+from rosterfold.sources.warehouse import read_table
 
 
 def _golden_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from rosterfold.queries.trial import RUN_TIME, read_backlog, resolve_backlog
 from rosterfold.rules import DEFAULT_SCORING, Rule
 from rosterfold.runtime.scratch import materialize
 from rosterfold.schemas import AGENTS, GOLDEN, MATCH_LABELS, MEMBERS, ROSTERS
-from rosterfold.sources.parquet import read_table
+from rosterfold.sources.warehouse import read_table
 
 _LISTED = f"WITH {sql.listing_tables()}"
 _FIRST_LISTED = f"WITH {sql.added_tables(stored=None)}"

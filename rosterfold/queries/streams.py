@@ -13,7 +13,7 @@ from rosterfold.schemas import (
     MEMBERS,
     ROSTERS,
 )
-from rosterfold.sources.parquet import read_table
+from rosterfold.sources.warehouse import read_table
 from rosterfold.streaming import jobs
 from rosterfold.streaming.arrivals import replay
 

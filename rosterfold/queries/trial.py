@@ -8,8 +8,7 @@ from rosterfold.operators.matching import AgentIndex, resolve_members
 from rosterfold.operators.members import pending_members
 from rosterfold.runtime.scratch import scratch_path
 from rosterfold.schemas import AGENTS, GOLDEN, MEMBERS, Table
-from rosterfold.sources.parquet import read_table, table_locations
-from rosterfold.sources.warehouse import Warehouse
+from rosterfold.sources.warehouse import Warehouse, read_table
 
 # Fixed, so that trial runs are repeatable.
 RUN_TIME = datetime(2026, 1, 1, tzinfo=UTC)
@@ -20,9 +19,7 @@ RECORD_COLUMNS = GOLDEN.columns[: GOLDEN.columns.index("source_metadata")]
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse in scratch space in which `tables` start as the data folder has them."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    warehouse.attach(table_locations(spark, data_dir, tables))
-    return warehouse
+    return Warehouse.open(spark, data_dir).branch(scratch_path(spark, "warehouse"), tables)
 
 
 def read_backlog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -77,23 +77,35 @@ def validate(records: DataFrame, table: Table, stored: DataFrame | None = None)
     """Type the records as rows of `table`, and set aside those that it cannot take.
 
     The reason is the first of `malformed`, `missing_value`, `bad_uuid`, `bad_json`, `bad_time` and
-    `key_conflict`. A key is in conflict if valid records with different texts have it, or if the
-    `stored` rows do. A record sent twice counts once.
+    `key_conflict`. A key is in conflict if valid records with different texts have it, or if it is
+    `stored` with other values. A record sent twice counts once, and one that is stored just as it
+    is goes to neither side.
     """
     key = table.primary_key
-    parsed = materialize(_parse(records.where("record_no != 0"), table))
+    parsed = _parse(records.where("record_no != 0"), table)
+    parsed = materialize(parsed if stored is None else _against_stored(parsed, stored, table))
     valid = parsed.where("reason IS NULL")
-    claims = valid.select(key, F.md5("record_text").alias("text"))
-    if stored is not None:
-        claims = claims.unionByName(stored.select(F.lower(key).alias(key), F.lit("").alias("text")))
-    conflicts = claims.distinct().groupBy(key).count().where("count > 1").select(key)
+    texts = valid.select(key, F.md5("record_text")).distinct()
+    conflicts = texts.groupBy(key).count().where("count > 1").select(key)
 
     accepted = lookup(valid, conflicts, [key], "left_anti").select(*table.columns).distinct()
-    conflicting = lookup(valid, conflicts, [key], "left_semi").withColumn("reason", F.lit("key_conflict"))
+    conflicting = lookup(valid, conflicts, [key], "left_semi").fillna({"reason": "key_conflict"})
     rejected = parsed.where("reason IS NOT NULL").unionByName(conflicting)
     return Delivery(accepted, rejected.select(*records.columns, "reason").distinct())
 
 
+def _against_stored(parsed: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Drop the valid records that are stored already, and mark those whose key is taken."""
+    key, row = table.primary_key, F.struct(*table.columns)
+    known = stored.select(F.lower(key).alias(key), row.alias("stored"))
+    return (
+        lookup(parsed, known, [key], "left")
+        .where(F.col("reason").isNotNull() | ~row.eqNullSafe(F.col("stored")))
+        .withColumn("reason", F.expr("coalesce(reason, IF(stored IS NULL, NULL, 'key_conflict'))"))
+        .drop("stored")
+    )
+
+
 def _parse(records: DataFrame, table: Table) -> DataFrame:
     """The records with the table's typed columns and the `reason`, if any, found in the row itself."""
     text = F.col("record_text")

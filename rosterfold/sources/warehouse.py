@@ -5,15 +5,19 @@ manifest, which names the folders that make up every table::
 
     <root>/manifests/000000000007.json
     <root>/golden/<unique name>/part-*.parquet
+    <root>/match_labels.parquet
 
-Readers follow the newest manifest, so whatever a failed job wrote is never seen and needs no
-cleanup. Nothing is overwritten or removed. One writer at a time is assumed; a second one fails
-when it finds its manifest number taken.
+A table that no manifest names is read from `<table>.parquet`, so a plain folder of such files is a
+warehouse too. Readers follow the newest manifest: whatever a failed job wrote is never seen and
+needs no cleanup. Nothing is overwritten or removed. One writer at a time is assumed; a second one
+fails when it finds its manifest number taken.
 """
 
+from __future__ import annotations
+
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,32 +29,45 @@ from rosterfold.operators.members import mark_processed
 from rosterfold.operators.windows import first_per_key
 from rosterfold.runtime import files
 from rosterfold.schemas import CONSUMED_MEMBERS, MEMBERS, Table
-from rosterfold.sources.parquet import read_parquet
 
 _UPDATE_NO = T.StructField("_update_no", T.IntegerType())
 
 
+def read_parquet(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    """The rows at `paths` with the table's columns and comments. No paths give an empty table."""
+    if not paths:
+        return spark.range(0).select().limit(0).to(table.schema)
+    return spark.read.schema(table.schema).parquet(*paths)
+
+
+def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
+    """One table of an existing warehouse or data folder."""
+    return Warehouse.open(spark, root).read(table)
+
+
 class Snapshot:
-    """All tables as one manifest describes them."""
+    """All tables as they are at one moment."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
         self._version = 0
-        # Per table, folders of rows, and folders of updates that supersede rows by primary key.
-        self._folders: dict[str, dict[str, list[str]]] = {"rows": {}, "updates": {}}
-        if names := files.list_names(spark, f"{root}/manifests"):
-            self._version = int(names[-1].removesuffix(".json"))
-            self._folders = json.loads(files.read_text(spark, f"{root}/manifests/{names[-1]}"))
+        # By table name: folders of rows, and folders of updates that supersede rows by primary key.
+        self._rows: dict[str, list[str]] = {}
+        self._updates: dict[str, list[str]] = {}
+        if manifests := files.list_names(spark, f"{root}/manifests"):
+            self._version = int(manifests[-1].removesuffix(".json"))
+            manifest = json.loads(files.read_text(spark, f"{root}/manifests/{manifests[-1]}"))
+            self._rows, self._updates = manifest["rows"], manifest["updates"]
 
     def folders(self, table: Table) -> list[str]:
         """Where the table's data lies; empty if it has never been written."""
-        return [path for part in self._folders.values() for path in part.get(table.name, [])]
+        return self._row_folders(table) + self._update_folders(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema; empty if it has never been written."""
-        rows = read_parquet(self._spark, table, self._folders["rows"].get(table.name, []))
-        if paths := self._folders["updates"].get(table.name):
+        rows = read_parquet(self._spark, table, self._row_folders(table))
+        if paths := self._update_folders(table):
             schema = T.StructType([*table.schema, _UPDATE_NO])
             updates = self._spark.read.schema(schema).parquet(*paths)
             if len(paths) > 1:
@@ -61,11 +78,20 @@ class Snapshot:
             rows = mark_processed(rows, self.read(CONSUMED_MEMBERS).distinct()).to(table.schema)
         return rows
 
-    def written_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
+    def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows that jobs have written to the table after an earlier snapshot was taken."""
         paths = sorted(set(self.folders(table)) - set(earlier.folders(table)))
         return read_parquet(self._spark, table, paths)
 
+    def _row_folders(self, table: Table) -> list[str]:
+        if table.name in self._rows:
+            return self._rows[table.name]
+        plain = f"{self._root}/{table.name}.parquet"
+        return [plain] if files.exists(self._spark, plain) else []
+
+    def _update_folders(self, table: Table) -> list[str]:
+        return self._updates.get(table.name, [])
+
 
 class Change(Snapshot):
     """Writes on top of a snapshot. Its own reads see them; others do only once it is published."""
@@ -73,15 +99,16 @@ class Change(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows with new keys, and return them as written."""
         path = self._write(table, rows.to(table.schema))
-        self._folders["rows"].setdefault(table.name, []).append(path)
+        self._rows[table.name] = [*self._row_folders(table), path]
         return read_parquet(self._spark, table, [path])
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add or replace rows by primary key, and return them as written."""
-        updates = self._folders["updates"].setdefault(table.name, [])
-        numbered = rows.to(table.schema).withColumn(_UPDATE_NO.name, F.lit(len(updates)))
-        updates.append(self._write(table, numbered))
-        return read_parquet(self._spark, table, updates[-1:])
+        earlier = self._update_folders(table)
+        numbered = rows.to(table.schema).withColumn(_UPDATE_NO.name, F.lit(len(earlier)))
+        path = self._write(table, numbered)
+        self._updates[table.name] = [*earlier, path]
+        return read_parquet(self._spark, table, [path])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
@@ -90,14 +117,22 @@ class Change(Snapshot):
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet data the whole table, without copying it."""
-        self._folders["rows"][table.name] = [files.qualified(self._spark, path)]
-        self._folders["updates"].pop(table.name, None)
+        self._rows[table.name] = [files.qualified(self._spark, path)]
+        self._updates.pop(table.name, None)
         if table is MEMBERS:
-            self._folders["rows"].pop(CONSUMED_MEMBERS.name, None)
+            self._rows.pop(CONSUMED_MEMBERS.name, None)
+
+    def adopt(self, table: Table, source: Snapshot) -> None:
+        """Make the table what it is in another snapshot, without copying it."""
+        for part in (table, CONSUMED_MEMBERS) if table is MEMBERS else (table,):
+            self._rows[part.name] = source._row_folders(part)
+            self._updates[part.name] = source._update_folders(part)
 
     def publish(self) -> None:
+        """Make all the writes visible at once."""
+        manifest = json.dumps({"rows": self._rows, "updates": self._updates}, indent=1)
         path = f"{self._root}/manifests/{self._version + 1:012d}.json"
-        files.write_new(self._spark, path, json.dumps(self._folders, indent=1))
+        files.write_new(self._spark, path, manifest)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         path = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
@@ -106,17 +141,26 @@ class Change(Snapshot):
 
 
 class Warehouse:
-    """The tables under one root folder, which need not exist yet."""
+    """The tables under one root folder, which is created by the first change."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = files.qualified(spark, root)
+        self.root = files.qualified(spark, str(root))
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Warehouse:
+        """An existing warehouse. A mistyped path is an error, not a set of empty tables."""
+        warehouse = cls(spark, root)
+        if not files.exists(spark, warehouse.root):
+            raise FileNotFoundError(warehouse.root)
+        return warehouse
 
     def snapshot(self) -> Snapshot:
         """The current state, for reading several tables consistently."""
         return Snapshot(self.spark, self.root)
 
     def read(self, table: Table) -> DataFrame:
+        """The table as it is now."""
         return self.snapshot().read(table)
 
     @contextmanager
@@ -131,3 +175,11 @@ class Warehouse:
         with self.change() as change:
             for table, path in locations.items():
                 change.attach(table, path)
+
+    def branch(self, root: str, tables: Iterable[Table]) -> Warehouse:
+        """A warehouse at `root` that starts with these tables and never changes them here."""
+        source, branch = self.snapshot(), Warehouse(self.spark, root)
+        with branch.change() as change:
+            for table in tables:
+                change.adopt(table, source)
+        return branch

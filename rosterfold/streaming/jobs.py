@@ -23,6 +23,7 @@ from rosterfold.plans.members import build_members
 from rosterfold.plans.merge import drain_members, now
 from rosterfold.rules import DEFAULT_SCORING, Scoring
 from rosterfold.runtime.scratch import materialize
+from rosterfold.runtime.session import overridden
 from rosterfold.schemas import (
     AGENTS,
     CONSUMED_MEMBERS,
@@ -95,7 +96,7 @@ def stream_rosters_to_golden(
 
 
 def stream_daily_intake(
-    warehouse: Warehouse, rosters: DataFrame, every: str | None = None
+    warehouse: Warehouse, rosters: DataFrame, every: str | None = None, state_partitions: int = 8
 ) -> StreamingQuery:
     """Keep `daily_intake` current. The stream's state is one row per day, so it needs no expiry."""
 
@@ -103,7 +104,9 @@ def stream_daily_intake(
         with warehouse.change() as change:
             change.upsert(DAILY_INTAKE, changed_days)
 
-    return _start(warehouse, "daily_intake", daily_intake(rosters), handle, every, "update")
+    # A stream keeps one state store per shuffle partition, fixed when it first starts.
+    with overridden(rosters.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        return _start(warehouse, "daily_intake", daily_intake(rosters), handle, every, "update")
 
 
 def stream_contact_lookups(
