@@ -96,9 +96,9 @@ def json_entries(text: Column) -> Column:
 
 
 def json_object(entries: Column) -> Column:
-    """The JSON object with the given `json_entries`."""
+    """The JSON object with the given `json_entries`; null for null."""
     members = F.transform(
         F.map_entries(entries),
         lambda entry: F.concat(json_quote(entry["key"]), F.lit(":"), entry["value"]),
     )
-    return F.concat(F.lit("{"), F.concat_ws(",", members), F.lit("}"))
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))

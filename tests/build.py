@@ -1,7 +1,9 @@
 """Small tables for tests. Every person, address and number in the tests is made up."""
 
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rosterfold.schemas import Table
-from rosterfold.sources.warehouse import Warehouse
+from rosterfold.sources.warehouse import Change, Warehouse
 
 
 def day(number: float) -> datetime:
@@ -85,3 +87,15 @@ def csv_record(cells: list[str | None]) -> str:
         return cell or ""
 
     return ",".join(map(written, cells))
+
+
+def outage(table: Table) -> AbstractContextManager:
+    """While it lasts, appending to the table fails."""
+    append = Change.append
+
+    def failing(change: Change, target: Table, rows: DataFrame) -> DataFrame:
+        if target is table:
+            raise OSError("storage outage")
+        return append(change, target, rows)
+
+    return mock.patch.object(Change, "append", failing)

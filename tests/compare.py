@@ -1,11 +1,17 @@
 """Comparing results from Spark, DuckDB and plain Python."""
 
+import io
 import math
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tests.build import tuples
 
 
 def rows(frame: DataFrame) -> list[dict]:
@@ -64,3 +70,17 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     actual, expected = frame.toArrow(), run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: list) -> list:
+    """The values of a column function on some texts, in their order."""
+    given = tuples(spark, "text string", [(text,) for text in texts])
+    return [row[0] for row in given.select(function(F.col("text"))).collect()]
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run the frame and return its physical plan as adaptive execution left it."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
