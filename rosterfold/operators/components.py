@@ -42,7 +42,7 @@ def link_holders(holdings: DataFrame, max_holders: int | None = None) -> DataFra
 
 
 def _roots(edges: DataFrame) -> DataFrame:
-    """Each linked `node` with the `root` that its component contracts to."""
+    """Each linked `node` with the `root` that its component shrinks to."""
     edges = _simplify(edges)
     passes = []
     while not edges.isEmpty():

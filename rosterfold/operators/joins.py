@@ -1,15 +1,20 @@
 """Joins for keys that may hold a large share of all rows, and for small batches on big tables."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterfold.runtime.session import estimated_bytes
+
 # Upper bounds on what is broadcast: 16 bytes per salted key and 8 bytes per row of a batch.
 MAX_SALTED_KEYS = 100_000
 MAX_BROADCAST_BATCH = 1_000_000
 
 ROWS_PER_SALT = 2_000
+# A smaller table is shuffled more quickly than it is narrowed.
+MIN_NARROWED_BYTES = 256 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,17 +63,25 @@ def salted_join(
 
 
 def narrowing(
-    batch: DataFrame, keys: Sequence[str], max_batch: int = MAX_BROADCAST_BATCH
+    batch: DataFrame,
+    keys: Sequence[str],
+    max_batch: int = MAX_BROADCAST_BATCH,
+    min_table_bytes: int = MIN_NARROWED_BYTES,
 ) -> Callable[[DataFrame], DataFrame]:
-    """A step that spares a table most of a shuffle before it is joined with a small `batch`.
+    """A step that spares a big table most of a shuffle before it is joined with a small `batch`.
 
     The step keeps at least the rows whose keys occur in the batch. The batch is counted first; if
     it has more than `max_batch` rows, nothing is broadcast and the step keeps everything.
     """
-    if batch.count() > max_batch:
-        return lambda table: table
-    wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
-    return lambda table: table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    batch_rows = cache(batch.count)
+
+    def narrow(table: DataFrame) -> DataFrame:
+        if estimated_bytes(table) < min_table_bytes or batch_rows() > max_batch:
+            return table
+        wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
+        return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+    return narrow
 
 
 def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:

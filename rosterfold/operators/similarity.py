@@ -25,9 +25,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterfold.functions.trigrams import reaches, trigrams
+from rosterfold.runtime.session import estimated_bytes
 
 TIGHT_THRESHOLD = Fraction(3, 4)
 CROWDED_BLOCK = 250_000
+_MIN_BYTES_PER_NAME = 8
 
 # Upper bounds on what is sent to every task. What falls outside them costs time, never matches.
 _MAX_CROWDED_BLOCKS = 10_000
@@ -150,6 +152,8 @@ def _could_reach(threshold: Fraction) -> Column:
 
 
 def _is_crowded(names: DataFrame, block: Sequence[str], crowded_block: int) -> Column:
+    if estimated_bytes(names) < crowded_block * _MIN_BYTES_PER_NAME:
+        return F.lit(False)
     largest = (
         names.groupBy(_block_hash(block))
         .count()

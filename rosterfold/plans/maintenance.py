@@ -61,18 +61,19 @@ def broken_links(tables: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def compact(warehouse: Warehouse) -> list[str]:
-    """Rewrite each table that is spread over several folders as one, and return their names.
+def compact(warehouse: Warehouse, max_folders: int = 1) -> list[str]:
+    """Rewrite as one folder each table that has more than `max_folders`, and return their names.
 
     Jobs write only what they change, so reading gets slower with every run until this is done.
     """
-    compacted = []
-    with warehouse.change() as change:
-        for table in WAREHOUSE_TABLES:
-            flags = change.folders(CONSUMED_MEMBERS) if table is MEMBERS else []
-            if len(change.folders(table) + flags) > 1:
-                rows = change.read(table)
-                order = _CLUSTERING.get(table)
-                change.replace(table, rows.orderBy(*order) if order else rows.hint("rebalance"))
-                compacted.append(table.name)
-    return compacted
+    tables = warehouse.snapshot()
+
+    def folders(table: Table) -> list[str]:
+        return tables.folders(table) + (tables.folders(CONSUMED_MEMBERS) if table is MEMBERS else [])
+
+    scattered = [table for table in WAREHOUSE_TABLES if len(folders(table)) > max_folders]
+    for table in scattered:
+        with warehouse.change() as change:
+            rows, order = change.read(table), _CLUSTERING.get(table)
+            change.replace(table, rows.orderBy(*order) if order else rows.hint("rebalance"))
+    return [table.name for table in scattered]

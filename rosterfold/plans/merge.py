@@ -22,7 +22,7 @@ from rosterfold.operators.matching import AgentIndex, resolve_members
 from rosterfold.operators.members import pending_members
 from rosterfold.plans.golden import store_golden
 from rosterfold.rules import DEFAULT_SCORING, Scoring
-from rosterfold.runtime.scratch import materialize
+from rosterfold.runtime.scratch import materialize, scratch_scope
 from rosterfold.schemas import AGENTS, CONSUMED_MEMBERS, GOLDEN, GOLDEN_KEY, MEMBERS, MERGE_RUNS
 from rosterfold.sources.warehouse import Change, Warehouse
 
@@ -40,6 +40,7 @@ def now() -> datetime:
     return datetime.now(UTC)
 
 
+@scratch_scope()
 def merge_batch(
     warehouse: Warehouse, run_time: datetime, scoring: Scoring = DEFAULT_SCORING
 ) -> MergeResult:
@@ -49,6 +50,7 @@ def merge_batch(
         return run.complete(run.upserted(winners, winners), winners)
 
 
+@scratch_scope()
 def drain_backlog(
     warehouse: Warehouse,
     run_time: datetime,

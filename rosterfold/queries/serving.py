@@ -1,7 +1,6 @@
 """Lookups, searches and exports of golden records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterfold.operators import lookups
 from rosterfold.queries import shared_sql as sql

@@ -57,10 +57,16 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     fs.setTimes(location, epoch_millis, -1)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder in `parent` that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    fs, location = _resolve(spark, path)
-    fs.mkdirs(location)
-    fs.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/rosterfold-{uuid.uuid4().hex}"
+        self._fs, self._location = _resolve(spark, self.path)
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._location)
+        self._fs.delete(self._location, True)

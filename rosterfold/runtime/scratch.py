@@ -1,10 +1,15 @@
 """Intermediate results, kept on shared storage so that losing an executor loses nothing."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterfold.runtime import files
+from rosterfold.runtime.files import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -19,8 +24,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path under `spark.checkpoint.dir` that lasts as long as the application."""
-    return f"{files.make_temporary_folder(spark, _shared_folder(spark), 'rosterfold')}/{name}"
+    """An unused path under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    _scope.get([]).append(folder)
+    return f"{folder.path}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that is taken within a block as soon as the block ends."""
+    taken: list[TemporaryFolder] = []
+    token = _scope.set(taken)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in taken:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -19,10 +19,11 @@ from rosterfold.operators.joins import absent_from
 from rosterfold.operators.lookups import answer_requests, contact_requests
 from rosterfold.operators.matching import AgentIndex
 from rosterfold.operators.members import pending_members
+from rosterfold.plans.maintenance import compact
 from rosterfold.plans.members import build_members
 from rosterfold.plans.merge import drain_members, now
 from rosterfold.rules import DEFAULT_SCORING, Scoring
-from rosterfold.runtime.scratch import materialize
+from rosterfold.runtime.scratch import materialize, scratch_scope
 from rosterfold.runtime.session import overridden
 from rosterfold.schemas import (
     AGENTS,
@@ -36,6 +37,9 @@ from rosterfold.sources.warehouse import Warehouse
 
 Clock = Callable[[], datetime]
 
+# A running stream is the warehouse's only writer, so it has to compact the tables itself.
+BATCHES_PER_COMPACTION = 100
+
 
 def stream_members(
     warehouse: Warehouse, rosters: DataFrame, clock: Clock = now, every: str | None = None
@@ -131,9 +135,15 @@ def _start(
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(warehouse, max_folders=BATCHES_PER_COMPACTION // 2)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)

@@ -71,8 +71,9 @@ def test_first_per_key_cuts_a_hot_key_before_the_shuffle(spark):
 
 def test_only_a_small_batch_is_broadcast(spark, as_if_large):
     table, batch = spark.range(100), spark.range(10)
-    assert narrowing(batch, ["id"], max_batch=10)(table).count() == 10
-    assert narrowing(batch, ["id"], max_batch=9)(table) is table
+    assert narrowing(batch, ["id"], max_batch=10, min_table_bytes=0)(table).count() == 10
+    assert narrowing(batch, ["id"], max_batch=9, min_table_bytes=0)(table) is table
+    assert narrowing(batch, ["id"])(table) is table
 
 
 @pytest.mark.parametrize("max_rows", [10, 1000], ids=["sliced", "plain"])

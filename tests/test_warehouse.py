@@ -7,7 +7,8 @@ import pytest
 from rosterfold.operators.constraints import ConstraintViolation
 from rosterfold.operators.members import pending_members
 from rosterfold.plans import load, maintenance
-from rosterfold.runtime.scratch import scratch_path
+from rosterfold.runtime import files
+from rosterfold.runtime.scratch import materialize, scratch_path, scratch_scope
 from rosterfold.schemas import AGENTS, CONSUMED_MEMBERS, CORE_TABLES, GOLDEN, MEMBERS
 from rosterfold.sources import directory
 from rosterfold.sources.views import register_views
@@ -135,3 +136,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+def test_a_scope_frees_only_the_scratch_space_taken_within_it(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        inner = materialize(outer)
+        assert inner.count() == 3
+    assert not any(files.exists(spark, path) for path in inner.inputFiles())
+    assert outer.count() == 3
