@@ -72,4 +72,5 @@ def tagged_contacts(emails: Column, phones: Column) -> Column:
 
 def is_usable(kind: Column, contact: Column) -> Column:
     """Whether anyone could be reached under this email or phone."""
-    return F.when(kind == "email", contact.rlike(USABLE_EMAIL)).otherwise(contact.rlike(USABLE_PHONE))
+    as_email, as_phone = contact.rlike(USABLE_EMAIL), contact.rlike(USABLE_PHONE)
+    return F.when(kind == "email", as_email).otherwise(as_phone)

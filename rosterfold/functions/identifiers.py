@@ -16,7 +16,7 @@ def fingerprint(emails: Column, phones: Column, name: Column) -> Column:
 def strict_fingerprint(*parts: Column) -> Column:
     """SHA-256 of the parts, encoded so that different values never give the same text."""
     fields = (part.alias(str(place)) for place, part in enumerate(parts))
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+    return F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), 256)
 
 
 def surrogate_id(*key: Column) -> Column:

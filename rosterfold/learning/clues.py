@@ -99,7 +99,10 @@ def _parts(people: DataFrame) -> DataFrame:
         "numbers": (digits, r"(?!(\d)\1{9})\d{10}\b"),
     }
     return people.withColumns(
-        {name: F.regexp_extract_all(text, F.lit(part), 0) for name, (text, part) in extracted.items()}
+        {
+            name: F.regexp_extract_all(text, F.lit(part), 0)
+            for name, (text, part) in extracted.items()
+        }
     ).selectExpr(
         "*",
         "get(words, 0) AS given",

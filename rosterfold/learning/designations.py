@@ -49,8 +49,9 @@ def group_designations(uses: DataFrame) -> DataFrame:
     variants = respelt.union(_decorated(titles.join(respelt, "node", "left_anti"), titles))
     parents = first_per_key(variants, ["node"], [F.desc("other_uses"), "other"])
     grouped = materialize(connected_components(spellings, parents))
+    commonest_first = F.expr("struct(-uses, length(designation), designation)")
     roles = grouped.groupBy("component").agg(
-        F.expr("min_by(trim(designation), struct(-uses, length(designation), designation)) AS role"),
+        F.min_by(F.trim("designation"), commonest_first).alias("role"),
         F.sum("uses").alias("role_uses"),
         F.count("*").alias("role_spellings"),
     )
@@ -86,7 +87,7 @@ def _typos(titles: DataFrame) -> DataFrame:
 
 
 def _abbreviations(titles: DataFrame) -> DataFrame:
-    """Titles that differ in one word, cut short ("assoc"), contracted ("mgr") or given an ending."""
+    """Titles that differ in the form of one word, as with "assoc", "mgr" or "leader"."""
     keyed = titles.selectExpr("*", "posexplode(words) AS (place, word)").selectExpr(
         "node",
         "uses",
@@ -95,9 +96,11 @@ def _abbreviations(titles: DataFrame) -> DataFrame:
             stub -> xxhash64(transform(words, (w, i) -> IF(i = place, stub, w))))) AS key""",
     )
     keyed = keyed.where(F.col("word").rlike(r"\A\p{L}{2,}\z"))
+    # How many of the word's letters turn up, in order, in the parent's word.
     in_order = "aggregate(split(parent.word, ''), 0, (n, c) -> n + int(c = substr(word, n + 1, 1)))"
     extended = "contains(node, ' ') AND word IN (parent.word || 's', parent.word || 'er')"
-    return _with_parent(keyed, keyed).where(f"{in_order} >= length(word) OR {extended}").selectExpr(*_LINK)
+    linked = _with_parent(keyed, keyed).where(f"{in_order} >= length(word) OR {extended}")
+    return linked.selectExpr(*_LINK)
 
 
 def _decorated(unexplained: DataFrame, titles: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ class Profiles:
     def only(self, members: DataFrame) -> Profiles:
         """The same, for just the given members."""
         wanted = members.selectExpr("id AS person_id")
-        return replace(self, members=materialize(self.members.join(wanted, "person_id", "left_semi")))
+        kept = self.members.join(wanted, "person_id", "left_semi")
+        return replace(self, members=materialize(kept))
 
     def contenders(self) -> DataFrame:
         """Pairs of `member_id` and `agent_uuid`, some repeated, that include each member's best.
@@ -84,7 +85,9 @@ class Profiles:
         )
         key = ["combination", "team_id"]
         lowest = _combinations(holding).groupBy(*key).agg(F.min("person_id").alias("agent_uuid"))
-        by_one_clue = self.members.selectExpr("person_id AS member_id", "explode(holders) AS agent_uuid")
+        by_one_clue = self.members.selectExpr(
+            "person_id AS member_id", "explode(holders) AS agent_uuid"
+        )
         return by_one_clue.unionByName(lookup(sought, lowest, key).select(by_one_clue.columns))
 
     def with_evidence(self, pairs: DataFrame) -> DataFrame:
@@ -108,7 +111,8 @@ def _combinations(people: DataFrame) -> DataFrame:
     """Each `combination` of `common` clues from two or more fields, with one clue per field."""
     chosen = "array(array())"
     for levels in FIELDS.values():
-        in_field = f"{level_of('clue')} IN ({', '.join(str(LEVELS.index(name)) for name in levels)})"
+        first, last = LEVELS.index(levels[0]), LEVELS.index(levels[-1])
+        in_field = f"{level_of('clue')} BETWEEN {first} AND {last}"
         options = f"transform(filter(common, clue -> {in_field}), clue -> array(clue))"
         chosen = f"flatten(transform({chosen}, c -> array(c) || transform({options}, o -> c || o)))"
     combinations = f"explode(filter({chosen}, c -> size(c) > 1)) AS combination"

@@ -1,6 +1,8 @@
 """Measuring the hand-set rules against manually labelled pairs."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.operators.matching import compare_pairs
@@ -24,61 +26,49 @@ def compared_labels(
     return compare_pairs(settled_labels(labels), members, agents, scoring)
 
 
-def _tally(compared: DataFrame, measure: Column, cases: Column, **tests: str) -> DataFrame:
-    """One row per case, even without pairs, counting true and false pairs under SQL `tests`.
-
-    `measure` must have few distinct values: pairs are counted per value, and each test, which may
-    use `measure` and the case's fields, picks the values to add up.
-    """
-    counts = compared.groupBy(measure.alias("measure")).agg(
-        F.expr("count_if(same_person) AS true_pairs"), F.expr("count_if(NOT same_person) AS false_pairs")
-    )
-    sums = (
-        F.expr(f"coalesce(sum(IF({test}, {label}_pairs, 0)), 0) AS {label}_{name}")
-        for name, test in {**tests, "all": "true"}.items()
-        for label in ("true", "false")
-    )
-    per_case = counts.agg(F.collect_list(F.struct("*")).alias("counts")).select(F.inline(cases), "counts")
-    return (
-        per_case.select("*", F.inline_outer("counts")).groupBy(*per_case.columns[:-1]).agg(*sums)
-    )
-
-
-def _cases(**fields: list) -> Column:
-    return F.arrays_zip(*(F.lit(values).alias(name) for name, values in fields.items()))
+def _rows_of_counts(compared: DataFrame, select_lists: Iterable[str]) -> DataFrame:
+    """One row per list of SQL aggregates, all from a single pass, even if there are no pairs."""
+    rows = ", ".join(f"struct({columns})" for columns in select_lists)
+    return compared.selectExpr(f"array({rows}) AS rows").select(F.inline("rows"))
 
 
 def rule_accuracy(compared: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """For each score, how often it is right and how many true pairs it and higher ones find."""
-    return _tally(
-        compared,
-        scoring.score(F.col("rule_set")),
-        _cases(score=[*map(scoring.of, Rule), 0]),
-        at="measure = score",
-        found="measure >= score",
-    ).selectExpr(
+    counts = (
+        f"""{score} AS score,
+        count_if(pair_score = {score}) AS pairs,
+        count_if(same_person AND pair_score = {score}) AS true_pairs,
+        count_if(same_person AND pair_score >= {score}) AS true_found,
+        count_if(same_person) AS all_true"""
+        for score in (*map(scoring.of, Rule), 0)
+    )
+    scored = compared.withColumn("pair_score", scoring.score(F.col("rule_set")))
+    return _rows_of_counts(scored, counts).selectExpr(
         "score",
-        "true_at + false_at AS pairs",
-        "true_at AS true_pairs",
-        "try_divide(true_at, true_at + false_at) AS true_share",
-        "try_divide(true_found, true_all) AS recall_at_score",
+        "pairs",
+        "true_pairs",
+        "try_divide(true_pairs, pairs) AS true_share",
+        "try_divide(true_found, all_true) AS recall_at_score",
     )
 
 
 def threshold_sweep(compared: DataFrame, step_pct: int = 5) -> DataFrame:
     """Precision and recall of name similarity alone, at each threshold from 0 to 100 percent."""
-    return _tally(
-        compared,
-        F.expr("shared_trigrams * 100L DIV greatest(total_trigrams, 1)"),
-        _cases(threshold_pct=list(range(0, 101, step_pct))),
-        accepted="measure >= threshold_pct",
-    ).selectExpr(
+    counts = (
+        f"""{threshold} AS threshold_pct,
+        count_if(same_person AND whole_pct >= {threshold}) AS true_accepted,
+        count_if(NOT same_person AND whole_pct >= {threshold}) AS false_accepted,
+        count_if(same_person) AS all_true"""
+        for threshold in range(0, 101, step_pct)
+    )
+    whole_pct = F.expr("shared_trigrams * 100L DIV greatest(total_trigrams, 1)")
+    return _rows_of_counts(compared.withColumn("whole_pct", whole_pct), counts).selectExpr(
         "threshold_pct",
         "true_accepted",
         "false_accepted",
-        "true_all - true_accepted AS true_rejected",
+        "all_true - true_accepted AS true_rejected",
         "try_divide(true_accepted, true_accepted + false_accepted) AS match_precision",
-        "try_divide(true_accepted, true_all) AS match_recall",
+        "try_divide(true_accepted, all_true) AS match_recall",
     )
 
 
@@ -88,17 +78,19 @@ def rule_weights(compared: DataFrame) -> DataFrame:
     `m_probability` and `u_probability` are how often it holds among true and among false pairs,
     with add-one smoothing (Fellegi and Sunter, "A Theory for Record Linkage", 1969).
     """
-    cases = _cases(rule_name=[rule.flag for rule in Rule], rule=[rule.value for rule in Rule])
-    return (
-        _tally(compared, F.col("rule_set"), cases, held="measure & rule != 0")
-        .selectExpr(
-            "rule_name",
-            "(true_held + 1) / (true_all + 2) AS m_probability",
-            "(false_held + 1) / (false_all + 2) AS u_probability",
-        )
-        .selectExpr(
-            "*",
-            "log2(m_probability / u_probability) AS agree_weight",
-            "log2((1 - m_probability) / (1 - u_probability)) AS disagree_weight",
-        )
+
+    def rate(rule: Rule, among: str) -> str:
+        return f"(count_if({among} AND {rule.flag}) + 1) / (count_if({among}) + 2)"
+
+    rates = (
+        f"""'{rule.flag}' AS rule_name,
+        {rate(rule, "same_person")} AS m_probability,
+        {rate(rule, "NOT same_person")} AS u_probability"""
+        for rule in Rule
+    )
+    flagged = compared.withColumns({rule.flag: rule.within(F.col("rule_set")) for rule in Rule})
+    return _rows_of_counts(flagged, rates).selectExpr(
+        "*",
+        "log2(m_probability / u_probability) AS agree_weight",
+        "log2((1 - m_probability) / (1 - u_probability)) AS disagree_weight",
     )

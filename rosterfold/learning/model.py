@@ -72,7 +72,8 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
 
 def predict(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:
     """Add `match_probability` to pairs with `evidence`, as one plain expression."""
-    terms = (f"{weight}D * getbit(evidence, {bit})" for bit, weight in enumerate(model.coefficients))
+    weights = enumerate(model.coefficients)
+    terms = (f"{weight}D * getbit(evidence, {bit})" for bit, weight in weights)
     margin = " + ".join([f"{model.intercept}D", *terms])
     return pairs.withColumn("match_probability", F.expr(f"1 / (1 + exp(-({margin})))"))
 

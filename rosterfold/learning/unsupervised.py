@@ -72,7 +72,7 @@ def fit_mixture(
 def estimate_rule_weights(
     pending: DataFrame, agents: DataFrame, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
-    """One row per feature with its fitted probabilities, the share of matches and the pair count."""
+    """Each feature's fitted probabilities, with the share of matches and the number of pairs."""
     patterns = agreement_patterns(pending, agents, scoring)
     share, m, u = fit_mixture(patterns)
     weights = pa.table({"rule_name": list(FEATURES), "m_probability": m, "u_probability": u})

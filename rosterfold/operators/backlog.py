@@ -18,7 +18,7 @@ def consumed_members(members: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def member_outcomes(members: DataFrame, winners: DataFrame, golden: DataFrame) -> DataFrame:
-    """Why each member is or is not consumed by the run with these winners, and its flag after it."""
+    """Why the run with these winners does or does not consume each member, and its new flag."""
     stored_keys = golden.select(*GOLDEN_KEY).distinct().withColumn("key_stored", F.lit(True))
     won = winners.join(stored_keys, list(GOLDEN_KEY), "left").selectExpr(
         "member_id AS id", "IF(key_stored, 'updated', 'inserted') AS effect"
@@ -46,7 +46,9 @@ def runs_until_idle(resolved: DataFrame, golden: DataFrame) -> DataFrame:
     """
     in_turn = OrderedGroups.of(resolved.withColumn("turn", precedence()), GOLDEN_KEY, ["turn"])
     lists = ("emails", "phone_numbers")
-    scheduled = materialize(in_turn.with_position("run_no").rows.select(*GOLDEN_KEY, *lists, "run_no"))
+    scheduled = materialize(
+        in_turn.with_position("run_no").rows.select(*GOLDEN_KEY, *lists, "run_no")
+    )
     first_run = scheduled.where("run_no = 1").select(*GOLDEN_KEY, "run_no")
     key = list(GOLDEN_KEY)
 

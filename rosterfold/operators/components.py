@@ -19,7 +19,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     `edges` holds `node` and `other`, in either direction and with any repeats.
     """
     roots = _roots(edges)
-    components = roots.groupBy("root").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    components = roots.groupBy("root").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("size")
+    )
     return nodes.join(lookup(roots, components, ["root"]), "node", "left").select(
         *nodes.columns,
         F.coalesce("lowest", "node").alias("component"),
@@ -54,7 +56,8 @@ def _roots(edges: DataFrame) -> DataFrame:
     roots = passes.pop() if passes else edges.withColumnRenamed("other", "root")
     for leaders in reversed(passes):
         later = roots.selectExpr("node AS root", "root AS final")
-        roots = lookup(leaders, later, ["root"], "left").selectExpr("node", "coalesce(final, root) AS root")
+        followed = lookup(leaders, later, ["root"], "left")
+        roots = followed.selectExpr("node", "coalesce(final, root) AS root")
     return materialize(roots)
 
 
@@ -65,9 +68,10 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node` with the `root` it joins: the first choice of its own first choice."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("node", "other")]
+    ends = ("node", "other")
+    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), e), F.col(e).alias("id")) for e in ends))
     choices = (
-        edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("first"))
+        edges.select(F.explode(F.array(*ends)).alias("node"), first.alias("first"))
         .groupBy("node")
         .agg(F.min("first")["id"].alias("choice"))
     )

@@ -52,7 +52,9 @@ def _key_values(rows: DataFrame, table: Table, *carried: str) -> DataFrame:
 
     def entry(constraint: str, key: tuple[str, ...]) -> str:
         compared = {f.name: f"lower({f.name})" if f.kind == "uuid" else f.name for f in used}
-        values = ", ".join(f"{compared[name] if name in key else 'NULL'} AS {name}" for name in compared)
+        values = ", ".join(
+            f"{compared[name] if name in key else 'NULL'} AS {name}" for name in compared
+        )
         complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
         return f"struct('{constraint}' AS constraint_name, {values}, {complete} AS complete)"
 
@@ -74,7 +76,9 @@ def repeated_keys(rows: DataFrame, table: Table, row_id: str) -> DataFrame:
     )
 
 
-def dangling_values(rows: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
+def dangling_values(
+    rows: DataFrame, column: str, target: DataFrame, target_column: str
+) -> DataFrame:
     """Each non-null value of `column` that the target lacks, with the number of rows holding it."""
     used = rows.groupBy(F.col(column).alias("missing_value")).agg(F.count("*").alias("row_count"))
     known = target.select(F.col(target_column).alias("missing_value")).distinct()
@@ -82,7 +86,10 @@ def dangling_values(rows: DataFrame, column: str, target: DataFrame, target_colu
 
 
 def enforce(
-    table: Table, rows: DataFrame, inserted: DataFrame | None = None, stored: DataFrame | None = None
+    table: Table,
+    rows: DataFrame,
+    inserted: DataFrame | None = None,
+    stored: DataFrame | None = None,
 ) -> None:
     """Raise `ConstraintViolation` unless `rows` may be written to the table.
 

@@ -55,7 +55,10 @@ def near_duplicates(
         .where("person_id < target_id")
         .withColumn("score", scoring.score(F.col("rule_set")))
         .selectExpr(
-            "person_id AS agent_id_a", "target_id AS agent_id_b", "team_id AS source_team_id", "score"
+            "person_id AS agent_id_a",
+            "target_id AS agent_id_b",
+            "team_id AS source_team_id",
+            "score",
         )
     )
 
@@ -72,7 +75,9 @@ def consolidate(
     """
     people = golden_people(golden).where("team_id IS NOT NULL")
     edges = lookup(
-        sought_keys(people, people, scoring), _linking_keys(held_keys(people), max_holders), MATCH_KEY
+        sought_keys(people, people, scoring),
+        _linking_keys(held_keys(people), max_holders),
+        MATCH_KEY,
     ).selectExpr("person_id AS node", "lowest AS other")
     inherited = [name for name in GOLDEN.columns if name not in ("emails", "phone_numbers")]
     seniority = F.expr("struct(-confidence_score, created_at, agent_id)")
@@ -89,7 +94,9 @@ def consolidate(
     merged = F.size("merged_ids") > 1
     return (
         groups.select("*", "survivor.*")
-        .withColumns({name: F.when(merged, new).otherwise(F.col(name)) for name, new in when_merged.items()})
+        .withColumns(
+            {name: F.when(merged, new).otherwise(F.col(name)) for name, new in when_merged.items()}
+        )
         .select(*CONSOLIDATED_GOLDEN.columns)
     )
 

@@ -100,7 +100,9 @@ def upserted_records(
     return touch(records, run_time).select(*GOLDEN.columns, "is_new")
 
 
-def change_feed(golden: DataFrame, batch: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+def change_feed(
+    golden: DataFrame, batch: DataFrame, scoring: Scoring = DEFAULT_SCORING
+) -> DataFrame:
     """What upserting the batch would do to each of its keys: `inserted`, `changed` or `touched`."""
 
     def added(name: str) -> Column:

@@ -43,10 +43,16 @@ def designation_history(rosters: DataFrame) -> DataFrame:
     titled = (
         listings(rosters)
         .dropna(subset=["team_id", "member_designation"])
-        .withColumns({"person": F.lower("member_name"), "designation": F.lower("member_designation")})
+        .withColumns(
+            {"person": F.lower("member_name"), "designation": F.lower("member_designation")}
+        )
+    )
+    sightings = first_per_key(
+        titled, [*person, "ingested_at"], ["research_uuid", "source_position"]
+    )
+    sightings = materialize(
+        sightings.selectExpr(*person, "designation", "ingested_at AS valid_from")
     )
-    sightings = first_per_key(titled, [*person, "ingested_at"], ["research_uuid", "source_position"])
-    sightings = materialize(sightings.selectExpr(*person, "designation", "ingested_at AS valid_from"))
     return (
         OrderedGroups.of(sightings, person, ["valid_from"])
         .with_previous("previous", F.col("designation"))
@@ -54,6 +60,11 @@ def designation_history(rosters: DataFrame) -> DataFrame:
         .with_position("version_no")
         .with_next("valid_to", F.col("valid_from"))
         .rows.selectExpr(
-            "team_id", "person", "int(version_no) AS version_no", "designation", "valid_from", "valid_to"
+            "team_id",
+            "person",
+            "int(version_no) AS version_no",
+            "designation",
+            "valid_from",
+            "valid_to",
         )
     )

@@ -15,9 +15,8 @@ from rosterfold.runtime.scratch import materialize
 def _holders(listed: DataFrame, members: DataFrame) -> DataFrame:
     """The `holder` of each fingerprint: its stored member, or else its earliest listing."""
     columns = ("record_hash", "team_id", "research_uuid", "source_position")
-    claims = members.selectExpr(*columns, "created_at AS ingested_at", "true AS is_stored").unionByName(
-        listed.selectExpr(*columns, "ingested_at", "false AS is_stored")
-    )
+    stored = members.selectExpr(*columns, "created_at AS ingested_at", "true AS is_stored")
+    claims = stored.unionByName(listed.selectExpr(*columns, "ingested_at", "false AS is_stored"))
     order = [F.desc("is_stored"), *LISTING_ORDER, "team_id"]
     first = first_per_key(claims.where("record_hash IS NOT NULL"), ["record_hash"], order)
     return first.select("record_hash", F.struct("is_stored", *columns[1:]).alias("holder"))
@@ -28,7 +27,10 @@ def intake_funnel(rosters: DataFrame, members: DataFrame) -> DataFrame:
     shaped = rosters.withColumn("shape", json_shape(F.col("team_members")))
     elements = materialize(
         with_fingerprint(roster_people(shaped, keep_empty=True)).selectExpr(
-            *LISTING_ORDER, "team_id", "shape", "IF(member_name IS NULL, NULL, record_hash) AS record_hash"
+            *LISTING_ORDER,
+            "team_id",
+            "shape",
+            "IF(member_name IS NULL, NULL, record_hash) AS record_hash",
         )
     )
     is_holder = "holder.research_uuid = research_uuid AND holder.source_position = source_position"
@@ -48,7 +50,9 @@ def intake_funnel(rosters: DataFrame, members: DataFrame) -> DataFrame:
 
 def fingerprint_losses(rosters: DataFrame, members: DataFrame) -> DataFrame:
     """People whom a team lists but never gets, since their fingerprint is held outside the team."""
-    listed = materialize(listings(rosters).select("record_hash", "team_id", "member_name", *LISTING_ORDER))
+    listed = materialize(
+        listings(rosters).select("record_hash", "team_id", "member_name", *LISTING_ORDER)
+    )
     per_team = (
         listed.where("team_id IS NOT NULL")
         .groupBy("record_hash", "team_id")
@@ -85,7 +89,7 @@ def daily_intake(rosters: DataFrame) -> DataFrame:
         "array_rosters": f"{roster} AND is_array",
         "teamless_rosters": f"{roster} AND team_id IS NULL",
         "listings": listing,
-        "contactless_listings": f"{listing} AND size(email_normalized) + size(phone_normalized) = 0",
+        "contactless_listings": f"{listing} AND size(email_normalized || phone_normalized) = 0",
     }
     return (
         roster_people(shaped, keep_empty=True)

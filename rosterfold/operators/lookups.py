@@ -58,7 +58,9 @@ def contact_requests(requests: DataFrame) -> DataFrame:
 
 def _requested_contacts(requests: DataFrame) -> DataFrame:
     kind, term = F.col("kind"), F.col("term")
-    contacts = F.coalesce(*(F.when(kind == name, clean(term)) for name, clean in NORMALIZERS.items()))
+    contacts = F.coalesce(
+        *(F.when(kind == name, clean(term)) for name, clean in NORMALIZERS.items())
+    )
     return requests.select("request_id", "kind", F.explode(contacts).alias("contact"))
 
 
@@ -79,7 +81,9 @@ def answer_requests(golden: DataFrame, requests: DataFrame) -> DataFrame:
     holders: the best holder is picked per contact, and hits are counted by `count_overlaps`.
     """
     asked = _requested_contacts(requests)
-    holdings = contact_holdings(golden).select(*CONTACT, "agent_id", "full_name", "confidence_score")
+    holdings = contact_holdings(golden).select(
+        *CONTACT, "agent_id", "full_name", "confidence_score"
+    )
     held = materialize(holdings.transform(narrowing(asked, CONTACT)))
     most_confident = [F.desc("confidence_score"), "agent_id"]
     offers = lookup(asked, first_per_key(held, CONTACT, most_confident), CONTACT)
@@ -92,7 +96,9 @@ def answer_requests(golden: DataFrame, requests: DataFrame) -> DataFrame:
     return (
         requests.join(hits.withColumnRenamed("left_id", "request_id"), "request_id", "left")
         .join(best.drop("kind"), "request_id", "left")
-        .selectExpr("request_id", "kind", "coalesce(records, 0) AS hit_count", "agent_id", "full_name")
+        .selectExpr(
+            "request_id", "kind", "coalesce(records, 0) AS hit_count", "agent_id", "full_name"
+        )
     )
 
 

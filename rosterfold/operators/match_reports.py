@@ -79,7 +79,7 @@ def exact_rule_pairs(pending: DataFrame, agents: DataFrame, rule: Rule) -> DataF
 
 
 def similar_name_pairs(pending: DataFrame, agents: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every member and agent of one team whose names reach `threshold`, with their trigram counts."""
+    """Every member and agent of one team whose names reach `threshold`, with trigram counts."""
     member_names = name_keys(member_people(pending))
     agent_names = name_keys(agent_people(teamed_agents(agents)))
     similar = similar_keys(member_names, agent_names, threshold, ["team_id"])
@@ -89,7 +89,11 @@ def similar_name_pairs(pending: DataFrame, agents: DataFrame, threshold: Fractio
         agent_names.toDF("agent_uuid", "team_id", "right_key"),
         ["right_key", "team_id"],
     ).select(
-        "member_id", "agent_uuid", "shared_trigrams", "total_trigrams", similarity().alias("similarity")
+        "member_id",
+        "agent_uuid",
+        "shared_trigrams",
+        "total_trigrams",
+        similarity().alias("similarity"),
     )
 
 
@@ -150,6 +154,7 @@ def unmatched_agents(
     targets = agent_people(teamed_agents(agents))
     sought = sought_keys(people, targets, scoring)
     held = materialize(held_keys(targets))
+    chosen = _top_candidates(sought, held, 1, scoring).select("agent_uuid").distinct()
     matched = (
         lookup(held, sought.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
         .selectExpr("person_id AS agent_uuid", "true AS has_match")
@@ -163,7 +168,7 @@ def unmatched_agents(
         .otherwise("outranked")
     )
     return (
-        agents.join(_top_candidates(sought, held, 1, scoring).select("agent_uuid").distinct(), "agent_uuid", "left_anti")
+        agents.join(chosen, "agent_uuid", "left_anti")
         .join(matched, "agent_uuid", "left")
         .transform(lookup, staffed, ["team_id"], "left")
         .select("agent_uuid", "team_id", "full_name", reason.alias("reason"))
@@ -185,7 +190,7 @@ def _best_by_contact(people: DataFrame, owners: DataFrame, scoring: Scoring) ->
 
 
 def _lowest_teamed_holder() -> Column:
-    return F.min(F.when(F.col("team_id").isNotNull(), F.struct("person_id", "team_id"))).alias("owner")
+    return F.expr("min(struct(person_id, team_id)) FILTER (WHERE team_id IS NOT NULL) AS owner")
 
 
 def propose_teams(
@@ -206,7 +211,10 @@ def propose_teams(
         teamless.selectExpr("id AS member_id")
         .join(_best_by_contact(member_people(teamless), owners, scoring), "member_id", "left")
         .selectExpr(
-            "member_id", "agent_uuid", "coalesce(score, 0) AS score", "agent_team_id AS proposed_team_id"
+            "member_id",
+            "agent_uuid",
+            "coalesce(score, 0) AS score",
+            "agent_team_id AS proposed_team_id",
         )
     )
 
@@ -236,11 +244,12 @@ def rematch_review_queue(
     """Records awaiting review that would score higher against today's agents."""
     queue = review_queue(golden).where("source_team_id IS NOT NULL")
     best = best_matches(golden_people(queue), AgentIndex.of(agents, scoring))
+    names = agents.selectExpr("agent_uuid", "full_name AS agent_name")
     return (
         queue.selectExpr("agent_id", "confidence_score AS old_score")
         .join(best.withColumnsRenamed({"person_id": "agent_id", "score": "new_score"}), "agent_id")
         .where("new_score > old_score")
-        .transform(lookup, agents.selectExpr("agent_uuid", "full_name AS agent_name"), ["agent_uuid"])
+        .transform(lookup, names, ["agent_uuid"])
         .select("agent_id", "agent_uuid", "agent_name", "old_score", "new_score")
         .withColumn("clears_review", ~scoring.needs_review(F.col("new_score")))
     )

@@ -30,16 +30,19 @@ _PERSON = ("person_id", "team_id", "name", "emails", "phones")
 
 
 def member_people(members: DataFrame) -> DataFrame:
+    """Members as people."""
     columns = ("id", "team_id", "member_name", "email_normalized", "phone_normalized")
     return members.select(*columns).toDF(*_PERSON)
 
 
 def agent_people(agents: DataFrame) -> DataFrame:
+    """Agents as people, with their clean contacts."""
     columns = ("agent_uuid", "team_id", "full_name", "emails", "phones")
     return with_contact_lists(agents).select(*columns).toDF(*_PERSON)
 
 
 def golden_people(golden: DataFrame) -> DataFrame:
+    """Golden records as people."""
     columns = ("agent_id", "source_team_id", "full_name", "emails", "phone_numbers")
     return golden.select(*columns).toDF(*_PERSON)
 
@@ -57,7 +60,9 @@ def exact_keys(people: DataFrame) -> DataFrame:
         Rule.PHONE: F.array_distinct("phones"),
         Rule.NAME: F.array(F.lower("name")),
     }
-    lists = [F.struct(F.lit(rule.value).alias("rule"), v.alias("values")) for rule, v in values.items()]
+    lists = [
+        F.struct(F.lit(rule.value).alias("rule"), v.alias("values")) for rule, v in values.items()
+    ]
     return (
         people.select("person_id", "team_id", "name", F.inline(F.array(*lists)))
         .select("person_id", "team_id", "name", "rule", F.explode("values").alias("value"))
@@ -66,6 +71,7 @@ def exact_keys(people: DataFrame) -> DataFrame:
 
 
 def name_keys(people: DataFrame) -> DataFrame:
+    """Each `person_id` with its `team_id` and `name_key`."""
     return people.select("person_id", "team_id", name_key(F.col("name")).alias("name_key"))
 
 
@@ -81,10 +87,11 @@ def held_keys(targets: DataFrame) -> DataFrame:
 
 
 def sought_keys(people: DataFrame, targets: DataFrame, scoring: Scoring) -> DataFrame:
-    """The keys of all four rules that people look for: the fuzzy ones are similar targets' names."""
+    """The keys of all four rules that people look for. Fuzzy keys are similar targets' names."""
     names = name_keys(people)
     similar = similar_keys(names, name_keys(targets), scoring.fuzzy_threshold, ["team_id"])
-    found = lookup(names, similar.withColumnRenamed("left_key", "name_key"), ["team_id", "name_key"])
+    similar = similar.withColumnRenamed("left_key", "name_key")
+    found = lookup(names, similar, ["name_key", "team_id"])
     return materialize(_with_fuzzy_keys(people, found, "right_key"))
 
 
@@ -102,7 +109,8 @@ def score_candidates(
 ) -> DataFrame:
     """Every member and agent of one team that some rule matches, with a flag per rule."""
     targets = agent_people(teamed_agents(agents))
-    pairs = matching_pairs(sought_keys(member_people(pending), targets, scoring), held_keys(targets))
+    sought = sought_keys(member_people(pending), targets, scoring)
+    pairs = matching_pairs(sought, held_keys(targets))
     rule_set = F.col("rule_set")
     return pairs.select(
         F.col("person_id").alias("member_id"),
@@ -225,10 +233,11 @@ def compare_pairs(
         Rule.NAME: F.lower(member["name"]) == F.lower(agent["name"]),
         Rule.FUZZY: reaches(scoring.fuzzy_threshold),
     }
+    rule_set = sum(F.when(held, rule.value).otherwise(0) for rule, held in holds.items())
     return (
-        pairs.transform(lookup, packed(member_people(members), "member_id", "member"), ["member_id"])
+        lookup(pairs, packed(member_people(members), "member_id", "member"), ["member_id"])
         .transform(lookup, packed(agent_people(agents), "agent_uuid", "agent"), ["agent_uuid"])
         .withColumns(trigram_counts(name_key(member["name"]), name_key(agent["name"])))
-        .withColumn("rule_set", sum(F.when(held, rule.value).otherwise(0) for rule, held in holds.items()))
+        .withColumn("rule_set", rule_set)
         .drop("member", "agent")
     )

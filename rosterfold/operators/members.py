@@ -63,7 +63,7 @@ def clean_fields(people: DataFrame) -> DataFrame:
 
 
 def roster_people(rosters: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Every roster element, named or not, with its raw and clean fields and its roster's columns."""
+    """Every roster element, named or not, with raw and clean fields and the roster's columns."""
     return clean_fields(extract_fields(explode_rosters(rosters, keep_empty)))
 
 
@@ -85,7 +85,7 @@ def listings(rosters: DataFrame, per_team: bool = False) -> DataFrame:
 
 
 def first_listings(listed: DataFrame, run_time: datetime) -> DataFrame:
-    """Each fingerprint's earliest listing as an unprocessed member, with its count of `listings`."""
+    """Each fingerprint's earliest listing as a new member, with its count of `listings`."""
     derived = {
         "id": surrogate_id(F.col("record_hash")),
         "domain": domain(F.col("website")),

@@ -26,12 +26,14 @@ def count_overlaps(
     """
     common = right.groupBy(*keys).count().where(F.col("count") > max_listed).select(*keys)
     if common.isEmpty():
-        return _pairs(left, right, keys).groupBy("left_id", "rule_set").agg(F.count("*").alias("records"))
+        pairs = _pairs(left, right, keys)
+        return pairs.groupBy("left_id", "rule_set").agg(F.count("*").alias("records"))
 
     common = materialize(common)
     left_profiles = _profiles(left, "left", common, keys)
     right_profiles = _profiles(right, "right", common, keys)
-    grouped = lookup(left_profiles, _profile_overlaps(left_profiles, right_profiles), ["left_profile"])
+    by_profile = _profile_overlaps(left_profiles, right_profiles)
+    grouped = lookup(left_profiles, by_profile, ["left_profile"])
 
     # A listed pair that also shares common keys is already counted under those; move it.
     listed = (
@@ -39,7 +41,9 @@ def count_overlaps(
         .join(left_profiles, "left_id", "left")
         .transform(lookup, right_profiles, ["right_id"], "left")
         .select("left_id", "rule_set", _shared_rules().alias("counted"))
-        .selectExpr("left_id", "stack(2, rule_set | counted, 1L, counted, -1L) AS (rule_set, records)")
+        .selectExpr(
+            "left_id", "stack(2, rule_set | counted, 1L, counted, -1L) AS (rule_set, records)"
+        )
     )
     return (
         grouped.select(listed.columns)

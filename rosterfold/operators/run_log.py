@@ -37,7 +37,11 @@ def completed(entries: DataFrame, finished_at: datetime, total_processed: Column
 def failed(entries: DataFrame, finished_at: datetime, message: str) -> DataFrame:
     """Close entries as failed."""
     return entries.withColumns(
-        {"finished_at": F.lit(finished_at), "status": F.lit(FAILED), "error_message": F.lit(message)}
+        {
+            "finished_at": F.lit(finished_at),
+            "status": F.lit(FAILED),
+            "error_message": F.lit(message),
+        }
     )
 
 

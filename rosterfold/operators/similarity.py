@@ -65,7 +65,7 @@ class NameIndex:
         block: Sequence[str] = (),
         crowded_block: int = CROWDED_BLOCK,
     ) -> NameIndex:
-        """Index rows with the `block` columns and `name_key`. They may repeat and are read twice."""
+        """Index rows with the `block` columns and `name_key`. Repeats are allowed."""
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
         if threshold >= TIGHT_THRESHOLD:
@@ -97,11 +97,14 @@ class NameIndex:
         candidates = (
             left.join(right.hint("merge"), ["signature", *self.block])
             .where(_could_reach(self.threshold))
-            .selectExpr(*self.block, "left_key", "right_key", "int(left_size + right_size) AS sizes")
+            .selectExpr(
+                *self.block, "left_key", "right_key", "int(left_size + right_size) AS sizes"
+            )
             .distinct()
         )
         in_both = F.array_intersect(trigrams(F.col("left_key")), trigrams(F.col("right_key")))
-        shared = F.when(F.expr("left_key = right_key"), F.expr("sizes >> 1")).otherwise(F.size(in_both))
+        if_equal = F.expr("IF(left_key = right_key, int(sizes / 2), NULL)")
+        shared = F.coalesce(if_equal, F.size(in_both))
         # A filter is not pushed through a generator, so the trigrams are counted only once.
         return (
             candidates.withColumn("shared_trigrams", F.explode(F.array(shared)))

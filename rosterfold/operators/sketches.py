@@ -72,11 +72,16 @@ def frequent_contacts(rosters: DataFrame, min_share: float = 0.001) -> DataFrame
         )
         # Grouped by a constant, because combining fails in a task that has no sketch to combine.
         .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(total) AS total"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total")
         .where(F.col("count") / F.col("total") >= min_share)
         .selectExpr(
-            "split(item, ':', 2)[0] AS kind", "split(item, ':', 2)[1] AS contact", "count AS occurrences"
+            "split(item, ':', 2)[0] AS kind",
+            "split(item, ':', 2)[1] AS contact",
+            "count AS occurrences",
         )
     )
 

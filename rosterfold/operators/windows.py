@@ -29,6 +29,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Running totals and neighbouring values within ordered groups of any size.
@@ -69,11 +73,10 @@ class OrderedGroups:
 
     def with_running_total(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of `value` over the group up to and including each row."""
-        earlier_slices = self._slices().rowsBetween(Window.unboundedPreceding, -1)
         return self._with(
             name,
             within=F.sum(value).over(self._window().rowsBetween(Window.unboundedPreceding, 0)),
-            carried=F.sum(F.sum(value)).over(earlier_slices),
+            carried=F.sum(F.sum(value)).over(_earlier(self._slices())),
             combine=lambda within, carried: within + F.coalesce(carried, F.lit(0)),
         )
 
@@ -86,8 +89,8 @@ class OrderedGroups:
         last = F.max_by(value, self._place_of(value))
         return self._with(
             name,
-            within=F.last(value, True).over(self._window().rowsBetween(Window.unboundedPreceding, -1)),
-            carried=F.last(last, True).over(self._slices().rowsBetween(Window.unboundedPreceding, -1)),
+            within=F.last(value, ignorenulls=True).over(_earlier(self._window())),
+            carried=F.last(last, ignorenulls=True).over(_earlier(self._slices())),
             combine=F.coalesce,
         )
 
@@ -113,7 +116,11 @@ class OrderedGroups:
         return Window.partitionBy(*self._group).orderBy("_slice")
 
     def _with(
-        self, name: str, within: Column, carried: Column, combine: Callable[[Column, Column], Column]
+        self,
+        name: str,
+        within: Column,
+        carried: Column,
+        combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
         rows = self._rows.withColumn(name, within)
         if self._sliced:

@@ -47,4 +47,5 @@ def consolidate_golden(
     Golden itself stays as it is, because later merges still look records up by their exact name.
     """
     with warehouse.change() as change:
-        return change.replace(CONSOLIDATED_GOLDEN, consolidate(change.read(GOLDEN), run_time, scoring))
+        consolidated = consolidate(change.read(GOLDEN), run_time, scoring)
+        return change.replace(CONSOLIDATED_GOLDEN, consolidated)

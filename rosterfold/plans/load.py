@@ -21,8 +21,10 @@ def create_tables(warehouse: Warehouse) -> None:
                 change.replace(table, change.read(table))
 
 
-def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame, run_time: datetime) -> DataFrame:
-    """Add rows, all or none, filling omitted columns with their defaults. Returns them as stored."""
+def insert_rows(
+    warehouse: Warehouse, table: Table, rows: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Add rows, all or none, with defaults for omitted columns. Returns them as stored."""
     with warehouse.change() as change:
         complete = materialize(with_defaults(rows, table, run_time))
         enforce(table, complete, inserted=complete, stored=change.read(table))
@@ -62,8 +64,7 @@ def _set_aside(
     change: Change, table: Table, rejected: DataFrame, run_time: datetime, strict: bool
 ) -> DataFrame:
     if strict and (first := rejected.orderBy("file_name", "record_no").drop("record_text").first()):
-        raise ConstraintViolation(
-            f"cannot load {table.name}: {first.reason} in record {first.record_no} of {first.file_name}"
-        )
+        place = f"record {first.record_no} of {first.file_name}"
+        raise ConstraintViolation(f"cannot load {table.name}: {first.reason} in {place}")
     labelled = rejected.withColumn("target_table", F.lit(table.name))
     return change.append(REJECTED_RECORDS, with_defaults(labelled, REJECTED_RECORDS, run_time))

@@ -69,7 +69,8 @@ def compact(warehouse: Warehouse, max_folders: int = 1) -> list[str]:
     tables = warehouse.snapshot()
 
     def folders(table: Table) -> list[str]:
-        return tables.folders(table) + (tables.folders(CONSUMED_MEMBERS) if table is MEMBERS else [])
+        flags = tables.folders(CONSUMED_MEMBERS) if table is MEMBERS else []
+        return tables.folders(table) + flags
 
     scattered = [table for table in WAREHOUSE_TABLES if len(folders(table)) > max_folders]
     for table in scattered:

@@ -14,7 +14,9 @@ from rosterfold.schemas import AGENTS, GOLDEN, MEMBERS, ROSTERS
 from rosterfold.sources.warehouse import Warehouse
 
 
-def resolve(warehouse: Warehouse, run_time: datetime, scoring: Scoring = DEFAULT_SCORING) -> MergeResult:
+def resolve(
+    warehouse: Warehouse, run_time: datetime, scoring: Scoring = DEFAULT_SCORING
+) -> MergeResult:
     """The routine run: store the members that the rosters add, then merge once."""
     build_members(warehouse, run_time)
     return merge_batch(warehouse, run_time, scoring)

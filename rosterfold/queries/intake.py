@@ -53,7 +53,8 @@ def build_members_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BUILD_MEMBERS_PER_TEAM_SQL = f"""
 WITH {sql.listing_tables()}
-SELECT {", ".join(_PER_TEAM)}, {sql.strict_hash("team_id", *_CONTACTS, "member_name")} AS record_hash,
+SELECT {", ".join(_PER_TEAM)},
+    {sql.strict_hash("team_id", *_CONTACTS, "member_name")} AS record_hash,
     count(*) OVER same AS listings
 FROM listings
 WINDOW same AS (PARTITION BY team_id, member_name, email_normalized, phone_normalized)
@@ -87,7 +88,8 @@ WITH {sql.added_tables()}
 SELECT research_uuid,
     CASE WHEN team_members IS NULL THEN 'missing' WHEN kind IS NULL THEN 'invalid'
         WHEN kind IN ('ARRAY', 'OBJECT') THEN lower(kind) ELSE 'scalar' END AS shape,
-    elements::INT AS element_count, (elements - named)::INT AS nameless, known::INT AS stored_before,
+    elements::INT AS element_count, (elements - named)::INT AS nameless,
+    known::INT AS stored_before,
     fresh::INT AS added, (named - known - fresh)::INT AS repeats
 FROM (
     SELECT *, {sql.json_kind("team_members")} AS kind,

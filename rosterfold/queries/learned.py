@@ -39,7 +39,8 @@ WITH {_LABELLED_TABLES}
 SELECT s.score, count(*) FILTER (l.score = s.score) AS pairs,
     count(*) FILTER (same AND l.score = s.score) AS true_pairs,
     true_pairs / nullif(pairs, 0) AS true_share,
-    count(*) FILTER (same AND l.score >= s.score) / nullif(count(*) FILTER (same), 0) AS recall_at_score
+    count(*) FILTER (same AND l.score >= s.score) / nullif(count(*) FILTER (same), 0)
+        AS recall_at_score
 FROM (VALUES (100), (90), (80), (60), (0)) s(score) LEFT JOIN labelled l ON true GROUP BY s.score"""
 
 
@@ -69,7 +70,8 @@ def learn_rule_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 _RULE_RATES = "\nUNION ALL ".join(
     f"""SELECT '{flag}' AS rule_name,
         (count(*) FILTER (same AND {flag}) + 1) / (count(*) FILTER (same) + 2) AS m_probability,
-        (count(*) FILTER (NOT same AND {flag}) + 1) / (count(*) FILTER (NOT same) + 2) AS u_probability
+        (count(*) FILTER (NOT same AND {flag}) + 1) / (count(*) FILTER (NOT same) + 2)
+            AS u_probability
     FROM labelled"""
     for flag in ("email_match", "phone_match", "name_match", "fuzzy_match")
 )
@@ -125,6 +127,6 @@ def pick_pairs_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_designations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every job title in use to a standard role, across typos, abbreviations and decorations."""
+    """Map every job title to a standard role, across typos, abbreviations and decorations."""
     tables = (read_table(spark, data_dir, table) for table in (ROSTERS, MEMBERS, GOLDEN))
     return designations.group_designations(designations.designation_uses(*tables))

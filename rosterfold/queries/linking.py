@@ -21,7 +21,8 @@ personal AS (
     QUALIFY count(*) OVER (PARTITION BY source_team_id, kind, contact) <= 10),
 names AS (SELECT *, {sql.trigrams("full_name")} AS grams FROM golden),
 links AS (
-    SELECT a.agent_id AS node, b.agent_id AS other, source_team_id, if(kind = 'email', 100, 90) AS score
+    SELECT a.agent_id AS node, b.agent_id AS other, source_team_id,
+        if(kind = 'email', 100, 90) AS score
     FROM personal a JOIN personal b USING (source_team_id, kind, contact)
     UNION ALL SELECT node, other, source_team_id, if(same, 80, 60) FROM (
         SELECT a.agent_id AS node, b.agent_id AS other, source_team_id,
@@ -37,7 +38,8 @@ FROM links WHERE node < other GROUP BY ALL"""
 
 def consolidate_golden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each chain of duplicate golden records into one surviving record, in a new table."""
-    consolidated = golden_jobs.consolidate_golden(trial_warehouse(spark, data_dir, GOLDEN), RUN_TIME)
+    warehouse = trial_warehouse(spark, data_dir, GOLDEN)
+    consolidated = golden_jobs.consolidate_golden(warehouse, RUN_TIME)
     return consolidated.select(*RECORD_COLUMNS, "merged_ids")
 
 
@@ -64,7 +66,8 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IDENTITY_CLUSTERS_SQL = f"""
 WITH RECURSIVE nodes AS (
-    SELECT 'member:' || id AS node FROM members UNION ALL SELECT 'agent:' || agent_uuid FROM agents),
+    SELECT 'member:' || id AS node FROM members
+    UNION ALL SELECT 'agent:' || agent_uuid FROM agents),
 held AS (
     FROM (SELECT 'member:' || id AS node, kind, contact FROM {sql.MEMBER_CONTACTS}
         UNION ALL SELECT 'agent:' || agent_uuid, kind, contact FROM {sql.AGENT_CONTACTS})

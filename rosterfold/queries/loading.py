@@ -57,7 +57,8 @@ def refresh_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the agent delivery into the master, and show every agent with what happened to it."""
     warehouse = trial_warehouse(spark, data_dir, AGENTS)
     outcomes = load.refresh_agents(warehouse, read_table(spark, data_dir, AGENT_CSV), RUN_TIME)
-    return warehouse.read(AGENTS).join(outcomes, "agent_uuid", "left").fillna({"outcome": "untouched"})
+    refreshed = warehouse.read(AGENTS)
+    return refreshed.join(outcomes, "agent_uuid", "left").fillna({"outcome": "untouched"})
 
 
 REFRESH_AGENTS_SQL = f"""
@@ -66,7 +67,8 @@ versions AS (SELECT *, false AS delivered FROM agents UNION ALL SELECT *, true F
 SELECT * EXCLUDE (delivered), if(count(*) OVER (PARTITION BY agent_uuid) = 1,
     if(delivered, 'inserted', 'untouched'), if(delivered, 'replaced', 'stale')) AS outcome
 FROM versions
-QUALIFY row_number() OVER (PARTITION BY agent_uuid ORDER BY updated_at DESC NULLS LAST, delivered) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY agent_uuid ORDER BY updated_at DESC NULLS LAST, delivered) = 1"""
 
 
 def bootstrap_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ _CONTACT_SCORE = "if(kind = 'email', 100, 90)"
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every matching pair of a pending member and an agent of its team, with the rules that hold."""
+    """Every matching pair of a pending member and an agent of its team, with a flag per rule."""
     return matching.score_candidates(*read_backlog(spark, data_dir))
 
 
@@ -29,7 +29,8 @@ def resolve_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_backlog(spark, data_dir).drop("record_hash")
 
 
-RESOLVE_MEMBERS_SQL = f"WITH {sql.resolved_tables()} SELECT * EXCLUDE (record_hash, turn) FROM resolved"
+RESOLVE_MEMBERS_SQL = f"""
+WITH {sql.resolved_tables()} SELECT * EXCLUDE (record_hash, turn) FROM resolved"""
 
 
 def fuzzy_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,8 @@ WITH {sql.candidate_tables()},
 personal AS (
     FROM {sql.AGENT_CONTACTS} WHERE trim(contact, ' ') <> ''
     QUALIFY count(*) OVER (PARTITION BY kind, contact) <= 10)
-SELECT m.id AS member_id, m.team_id, agent_uuid, a.team_id AS agent_team_id, {_CONTACT_SCORE} AS score
+SELECT m.id AS member_id, m.team_id, agent_uuid, a.team_id AS agent_team_id,
+    {_CONTACT_SCORE} AS score
 FROM (FROM {sql.MEMBER_CONTACTS} WHERE {sql.IS_PENDING}) m JOIN personal a USING (kind, contact)
 WHERE a.team_id <> m.team_id AND m.id NOT IN (SELECT member_id FROM candidates)
 QUALIFY row_number() OVER (PARTITION BY m.id ORDER BY score DESC, agent_uuid) = 1"""

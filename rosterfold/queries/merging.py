@@ -9,7 +9,14 @@ from rosterfold.plans import golden as golden_jobs
 from rosterfold.plans import merge, workflows
 from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import RUN_TIME, resolve_backlog, trial_warehouse
-from rosterfold.schemas import CORE_TABLES, GOLDEN, GOLDEN_EDITS, GOLDEN_IMPORTS, MEMBERS, MERGE_RUNS
+from rosterfold.schemas import (
+    CORE_TABLES,
+    GOLDEN,
+    GOLDEN_EDITS,
+    GOLDEN_IMPORTS,
+    MEMBERS,
+    MERGE_RUNS,
+)
 from rosterfold.sources.warehouse import read_table
 
 
@@ -20,7 +27,8 @@ def merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(GOLDEN)
 
 
-MERGE_BATCH_SQL = f"WITH {sql.resolved_tables()}, {sql.upsert_tables(sql.WINNERS)} SELECT * FROM after"
+MERGE_BATCH_SQL = f"""
+WITH {sql.resolved_tables()}, {sql.upsert_tables(sql.WINNERS)} SELECT * FROM after"""
 
 
 def merge_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +57,8 @@ def drain_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(GOLDEN)
 
 
-DRAIN_BACKLOG_SQL = f"WITH {sql.resolved_tables()}, {sql.upsert_tables('resolved')} SELECT * FROM after"
+DRAIN_BACKLOG_SQL = f"""
+WITH {sql.resolved_tables()}, {sql.upsert_tables("resolved")} SELECT * FROM after"""
 
 
 def merge_until_idle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +108,8 @@ SELECT id AS member_id, CASE WHEN m.processed THEN 'done_before'
         WHEN member_name IS NULL THEN 'no_name' WHEN turn > 1 THEN 'deferred'
         WHEN agent_id IS NOT NULL THEN 'updated' ELSE 'inserted' END AS outcome,
     if(turn = 1, true, m.processed) AS processed
-FROM members m LEFT JOIN resolved ON member_id = id LEFT JOIN golden USING (full_name, source_team_id)"""
+FROM members m LEFT JOIN resolved ON member_id = id
+LEFT JOIN golden USING (full_name, source_team_id)"""
 
 
 def golden_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +129,8 @@ compared AS (
     FROM written w LEFT JOIN golden g USING (agent_id))
 SELECT full_name, source_team_id, CASE WHEN old_score IS NULL THEN 'inserted'
         WHEN len(added_emails || added_phones) > 0 OR old_score <> new_score
-            OR old_needs_review <> new_needs_review THEN 'changed' ELSE 'touched' END AS change_kind,
+            OR old_needs_review <> new_needs_review THEN 'changed'
+        ELSE 'touched' END AS change_kind,
     * EXCLUDE (full_name, source_team_id)
 FROM compared"""
 
@@ -136,7 +147,8 @@ WITH offered AS (
     SELECT *, row_number() OVER (
         PARTITION BY full_name, source_team_id ORDER BY confidence_score DESC, import_id) AS turn
     FROM golden_imports
-    WHERE full_name IS NOT NULL AND source_team_id IS NOT NULL AND confidence_score BETWEEN 0 AND 100
+    WHERE full_name IS NOT NULL AND source_team_id IS NOT NULL
+        AND confidence_score BETWEEN 0 AND 100
     QUALIFY turn = 1),
 {sql.upsert_tables("offered")}
 SELECT * FROM after"""
@@ -151,7 +163,8 @@ def apply_golden_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPLY_GOLDEN_EDITS_SQL = f"""
 SELECT golden.* REPLACE (coalesce(title, designation) AS designation,
-    coalesce(flag, needs_review) AS needs_review, if(edits > 0, {sql.NOW}, last_updated) AS last_updated)
+    coalesce(flag, needs_review) AS needs_review,
+    if(edits > 0, {sql.NOW}, last_updated) AS last_updated)
 FROM golden LEFT JOIN (
     SELECT agent_id, count(*) AS edits,
         last(designation ORDER BY edited_at, edit_id) FILTER (designation IS NOT NULL) AS title,
@@ -179,6 +192,7 @@ SELECT (started_at AT TIME ZONE 'UTC')::DATE AS run_date, count(*) AS runs,
     coalesce(sum(total_processed) FILTER (done), 0)::BIGINT AS members_processed,
     avg(took) FILTER (done) AS mean_seconds, max(took) FILTER (done) AS max_seconds
 FROM (
-    SELECT *, status = 'completed' AS done, (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS took
+    SELECT *, status = 'completed' AS done,
+        (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS took
     FROM merge_runs)
 GROUP BY ALL"""

@@ -53,7 +53,8 @@ WHERE confidence_score < 0 OR confidence_score > 100"""
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids, and pairs of name and team, that several of the records offered to golden hold."""
-    return constraints.repeated_keys(read_table(spark, data_dir, GOLDEN_IMPORTS), GOLDEN, "import_id")
+    offered = read_table(spark, data_dir, GOLDEN_IMPORTS)
+    return constraints.repeated_keys(offered, GOLDEN, "import_id")
 
 
 CHECK_UNIQUE_SQL = """
@@ -152,6 +153,7 @@ SELECT team, count(*) AS records, count(*) FILTER (score = 100) AS email_matches
     count(*) FILTER (needs_review) AS review_records,
     count(*) FILTER (len(emails) + len(phone_numbers) = 0) AS unreachable, avg(score) AS mean_score
 FROM (
-    SELECT *, confidence_score AS score, unnest([coalesce(source_team_id, '(none)'), '(all)']) AS team
+    SELECT *, confidence_score AS score,
+        unnest([coalesce(source_team_id, '(none)'), '(all)']) AS team
     FROM golden)
 GROUP BY team"""

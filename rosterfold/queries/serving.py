@@ -36,10 +36,12 @@ SELECT {sql.RECORD} FROM golden WHERE lower(source_team_id) IN (
 
 def lookup_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden records that were matched by name alone: scores from 60 to 80."""
-    return lookups.by_confidence(read_table(spark, data_dir, GOLDEN), 60, 80).select(*RECORD_COLUMNS)
+    golden = read_table(spark, data_dir, GOLDEN)
+    return lookups.by_confidence(golden, low=60, high=80).select(*RECORD_COLUMNS)
 
 
-LOOKUP_BY_CONFIDENCE_SQL = f"SELECT {sql.RECORD} FROM golden WHERE confidence_score BETWEEN 60 AND 80"
+LOOKUP_BY_CONFIDENCE_SQL = f"""
+SELECT {sql.RECORD} FROM golden WHERE confidence_score BETWEEN 60 AND 80"""
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,13 @@ REVIEW_QUEUE_SQL = "SELECT * FROM golden WHERE needs_review"
 def lookup_by_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden records that hold any requested email or phone."""
     return lookups.by_contact(*_golden_and_requests(spark, data_dir)).select(
-        "kind", "contact", "agent_id", "full_name", "source_team_id", "confidence_score", "request_count"
+        "kind",
+        "contact",
+        "agent_id",
+        "full_name",
+        "source_team_id",
+        "confidence_score",
+        "request_count",
     )
 
 
@@ -83,7 +91,8 @@ SELECT unnest(list_distinct([
             'crm_export'), 'has_element', NULL)])) AS probe,
     agent_id, full_name, source_team_id
 FROM (
-    SELECT *, CASE WHEN {sql.json_kind("source_metadata")} = 'OBJECT' THEN source_metadata END AS meta
+    SELECT *, CASE WHEN {sql.json_kind("source_metadata")} = 'OBJECT' THEN source_metadata END
+        AS meta
     FROM golden)"""
 
 
@@ -116,7 +125,8 @@ WITH compared AS (
     SELECT agent_id, agent_uuid, a.full_name AS agent_name, {sql.overlap("g.grams", "a.grams")}
     FROM (SELECT *, {sql.trigrams("full_name")} AS grams FROM golden WHERE needs_review) g
     JOIN {sql.parsed_agents()} a ON a.team_id = g.source_team_id)
-SELECT agent_id, (row_number() OVER (PARTITION BY agent_id ORDER BY shared / total DESC, agent_uuid))::INT
+SELECT agent_id,
+    (row_number() OVER (PARTITION BY agent_id ORDER BY shared / total DESC, agent_uuid))::INT
     AS suggestion_rank, agent_uuid, agent_name, shared / total AS similarity
 FROM compared WHERE total > 0 AND 2 * shared >= total QUALIFY suggestion_rank <= 3"""
 
@@ -136,7 +146,8 @@ def export_team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_TEAM_DIRECTORY_SQL = """
-SELECT source_team_id, ceil(place / 100)::INT AS page_no, list(agent_id ORDER BY place) AS agent_ids,
+SELECT source_team_id, ceil(place / 100)::INT AS page_no,
+    list(agent_id ORDER BY place) AS agent_ids,
     min(full_name) AS first_entry, max(full_name) AS last_entry,
     (count(*) FILTER (needs_review))::INT AS review_records
 FROM (

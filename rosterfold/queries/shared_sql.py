@@ -57,7 +57,8 @@ def trigrams(name: str) -> str:
 
 def overlap(left: str, right: str) -> str:
     """The select-list entries `shared` and `total` for two trigram lists."""
-    return f"len(list_intersect({left}, {right})) AS shared, len({left}) + len({right}) - shared AS total"
+    return f"""len(list_intersect({left}, {right})) AS shared,
+        len({left}) + len({right}) - shared AS total"""
 
 
 def strict_hash(*parts: str) -> str:
@@ -85,7 +86,8 @@ def contacts(rows: str, email_list: str, phone_list: str) -> str:
 
 def parsed_agents(agents: str = "agents") -> str:
     return f"""(SELECT agent_uuid, team_id, full_name, {trigrams("full_name")} AS grams,
-        {json_texts("email_clean")} AS emails, {json_texts("phone_digits")} AS phones FROM {agents})"""
+        {json_texts("email_clean")} AS emails, {json_texts("phone_digits")} AS phones
+        FROM {agents})"""
 
 
 GOLDEN_CONTACTS = contacts("golden", "emails", "phone_numbers")
@@ -99,7 +101,9 @@ REQUESTED_CONTACTS = f"""(
 
 def listing_tables(rosters: str = "rosters") -> str:
     """`elements`, `fields`, `people` and `listings`."""
-    raw = (f"{json_member('element', k)} AS raw_{k}" for k in ("name", "email", "phone", "designation"))
+    raw = (
+        f"{json_member('element', k)} AS raw_{k}" for k in ("name", "email", "phone", "designation")
+    )
     return f"""
 elements AS (
     SELECT * EXCLUDE (items, team_members, analysis), unnest(items) AS element,
@@ -178,10 +182,11 @@ NO_GOLDEN = "(SELECT * FROM golden WHERE false)"
 
 
 def upsert_tables(batch: str, golden: str = "golden") -> str:
-    """`written` and `after`: the records that a batch with a `turn` column writes, and all records."""
+    """`written`, the records that a batch with a `turn` column writes, and `after`, all records."""
     return f"""
 written AS (
-    SELECT coalesce(g.agent_id, {new_id("b.full_name", "b.source_team_id")}) AS agent_id, b.full_name,
+    SELECT coalesce(g.agent_id, {new_id("b.full_name", "b.source_team_id")}) AS agent_id,
+        b.full_name,
         if(g.agent_id IS NULL, b.designation, g.designation) AS designation,
         {united("b.emails", "g.emails")} AS emails,
         {united("b.phones", "g.phone_numbers")} AS phone_numbers, b.source_team_id,
@@ -203,7 +208,8 @@ COMPONENT_TABLES = """
 reachable(node, other) AS (
     SELECT node, node FROM nodes
     UNION SELECT r.node, l.other FROM reachable r JOIN links l ON l.node = r.other),
-components AS (SELECT node, min(other) AS component, count(*) AS size FROM reachable GROUP BY node)"""
+components AS (
+    SELECT node, min(other) AS component, count(*) AS size FROM reachable GROUP BY node)"""
 
 
 def csv_tables(records: str, table: Table) -> str:
@@ -214,7 +220,9 @@ def csv_tables(records: str, table: Table) -> str:
 
     def any_of(kind: str, test: str) -> str:
         return " OR ".join(
-            f"({f.name} IS NOT NULL AND {test.replace('#', f.name)})" for f in table.fields if f.kind == kind
+            f"({f.name} IS NOT NULL AND {test.replace('#', f.name)})"
+            for f in table.fields
+            if f.kind == kind
         )
 
     values = (

@@ -116,7 +116,8 @@ def fingerprint_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FINGERPRINT_MEMBERS_SQL = """
 SELECT id, record_hash AS stored_hash, md5(array_to_string(
-    list_concat(email_normalized, phone_normalized, [coalesce(member_name, '')]), '')) AS record_hash
+    list_concat(email_normalized, phone_normalized, [coalesce(member_name, '')]), ''))
+    AS record_hash
 FROM members"""
 
 
@@ -308,7 +309,9 @@ UPSERT_GOLDEN_SQL = f"{_RESOLVED}, {sql.upsert_tables(sql.WINNERS)} {_WRITTEN}"
 def accumulate_golden(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same records once every pending member, not just the winner, has contributed."""
     stored = read_table(spark, data_dir, GOLDEN)
-    return golden.upserted_records(stored, golden.accumulate(resolve_backlog(spark, data_dir)), RUN_TIME)
+    return golden.upserted_records(
+        stored, golden.accumulate(resolve_backlog(spark, data_dir)), RUN_TIME
+    )
 
 
 ACCUMULATE_GOLDEN_SQL = f"{_RESOLVED}, {sql.upsert_tables('resolved')} {_WRITTEN}"
@@ -327,7 +330,9 @@ FROM golden"""
 
 def flag_needs_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each golden record's stored review flag next to the one that its score calls for."""
-    flags = read_table(spark, data_dir, GOLDEN).select("agent_id", "confidence_score", "needs_review")
+    flags = read_table(spark, data_dir, GOLDEN).select(
+        "agent_id", "confidence_score", "needs_review"
+    )
     return flags.withColumn("by_score", DEFAULT_SCORING.needs_review(F.col("confidence_score")))
 
 

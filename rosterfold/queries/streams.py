@@ -39,7 +39,8 @@ def stream_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage 1 over arriving rosters, and return the members added by the end."""
     warehouse = trial_warehouse(spark, data_dir, MEMBERS)
     before = warehouse.snapshot()
-    jobs.stream_members(warehouse, _arriving_rosters(spark, data_dir), lambda: RUN_TIME).awaitTermination()
+    arriving = _arriving_rosters(spark, data_dir)
+    jobs.stream_members(warehouse, arriving, lambda: RUN_TIME).awaitTermination()
     return warehouse.snapshot().written_since(before, MEMBERS).select(*_ADDED_COLUMNS)
 
 
@@ -78,7 +79,8 @@ listed AS (
     FROM listings GROUP BY ALL)
 SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS ingest_date, count(*) AS roster_count,
     count(*) FILTER ({sql.json_kind("team_members")} = 'ARRAY') AS array_rosters,
-    count(*) FILTER (team_id IS NULL) AS teamless_rosters, coalesce(sum(people), 0)::BIGINT AS listings,
+    count(*) FILTER (team_id IS NULL) AS teamless_rosters,
+    coalesce(sum(people), 0)::BIGINT AS listings,
     coalesce(sum(contactless), 0)::BIGINT AS contactless_listings
 FROM rosters LEFT JOIN listed USING (research_uuid) GROUP BY ALL"""
 

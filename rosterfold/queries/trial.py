@@ -8,7 +8,7 @@ from rosterfold.operators.matching import AgentIndex, resolve_members
 from rosterfold.operators.members import pending_members
 from rosterfold.runtime.scratch import scratch_path
 from rosterfold.schemas import AGENTS, GOLDEN, MEMBERS, Table
-from rosterfold.sources.warehouse import Warehouse, read_table
+from rosterfold.sources.warehouse import Warehouse
 
 # Fixed, so that trial runs are repeatable.
 RUN_TIME = datetime(2026, 1, 1, tzinfo=UTC)
@@ -24,7 +24,8 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Wareh
 
 def read_backlog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two inputs of matching: a data folder's pending members, and its agents."""
-    return pending_members(read_table(spark, data_dir, MEMBERS)), read_table(spark, data_dir, AGENTS)
+    tables = Warehouse.open(spark, data_dir).snapshot()
+    return pending_members(tables.read(MEMBERS)), tables.read(AGENTS)
 
 
 def resolve_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

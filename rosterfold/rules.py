@@ -47,7 +47,8 @@ class Scoring:
 
     def score(self, rule_set: Column) -> Column:
         """The score of a bit set of rules; 0 if it is empty or null."""
-        return F.coalesce(*(F.when(rule.within(rule_set), self.of(rule)) for rule in Rule), F.lit(0))
+        strongest_first = (F.when(rule.within(rule_set), self.of(rule)) for rule in Rule)
+        return F.coalesce(*strongest_first, F.lit(0))
 
     def needs_review(self, score: Column) -> Column:
         """Whether a record with this score should be looked at by a person."""

@@ -23,7 +23,8 @@ def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under `spark-submit`."""
-    builder = SparkSession.builder.appName("rosterfold").config(map={**SETTINGS, **(settings or {})})
+    combined = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("rosterfold").config(map=combined)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

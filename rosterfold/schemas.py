@@ -142,14 +142,14 @@ GOLDEN = Table(
         Field("agent_id", "uuid", "One person in one team", required=True, default="uuid()"),
         Field("full_name", "text", "The matched agent's name, else the member's", required=True),
         Field("designation", "text", "Job title when the record was created"),
-        Field("emails", "texts", "Every email seen, sorted", required=True, default="array()"),
-        Field("phone_numbers", "texts", "Every phone seen, sorted", required=True, default="array()"),
+        Field("emails", "texts", "Every email seen", required=True, default="array()"),
+        Field("phone_numbers", "texts", "Every phone seen", required=True, default="array()"),
         Field("source_team_id", "uuid", "The person's team"),
         Field("confidence_score", "int", "Best match score so far, 0 to 100", required=True),
         Field("needs_review", "boolean", "Awaits manual review", required=True, default="false"),
         Field("source_metadata", "json", "Origin and lineage", required=True, default="'{}'"),
         Field("created_at", "timestamp", "Time of the insert", required=True, default=RUN_TIME),
-        Field("last_updated", "timestamp", "Time of the last write", required=True, default=RUN_TIME),
+        Field("last_updated", "timestamp", "Time of last write", required=True, default=RUN_TIME),
     ),
     primary_key="agent_id",
     unique={"name_team": GOLDEN_KEY},
@@ -160,8 +160,8 @@ MERGE_RUNS = Table(
     "merge_runs",
     (
         Field("id", "bigint", "One merge run, numbered from 1", required=True),
-        Field("started_at", "timestamp", "Clock time of the start", required=True, default=RUN_TIME),
-        Field("finished_at", "timestamp", "Clock time of the end"),
+        Field("started_at", "timestamp", "Start, by the clock", required=True, default=RUN_TIME),
+        Field("finished_at", "timestamp", "End, by the clock"),
         Field("total_processed", "int", "Members consumed by a completed run"),
         Field("status", "text", "running, completed or failed", required=True),
         Field("error_message", "text", "Why a failed run stopped"),

@@ -107,12 +107,14 @@ def _against_stored(parsed: DataFrame, stored: DataFrame, table: Table) -> DataF
 
 
 def _parse(records: DataFrame, table: Table) -> DataFrame:
-    """The records with the table's typed columns and the `reason`, if any, found in the row itself."""
+    """The records with the table's typed columns and the `reason`, key conflicts aside."""
     text = F.col("record_text")
     written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
     well_formed = text.rlike(rf"\A{_CELL}(?:,{_CELL}){{{len(table.fields) - 1}}}\z")
     cells = records.withColumn("cells", F.when(well_formed, F.transform(written, _cell_value)))
-    cells = cells.selectExpr("*", *(f"cells[{i}] AS {name}" for i, name in enumerate(table.columns)))
+    cells = cells.selectExpr(
+        "*", *(f"cells[{i}] AS {name}" for i, name in enumerate(table.columns))
+    )
 
     def any_invalid(kind: str) -> Column:
         values = (F.col(f.name) for f in table.fields if f.kind == kind)

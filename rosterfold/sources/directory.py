@@ -26,7 +26,9 @@ def directory_pages(golden: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return (
         OrderedGroups.of(teamed, ["source_team_id"], _ORDER)
         .with_position("position")
-        .rows.groupBy("source_team_id", F.expr(f"int((position - 1) DIV {page_size} + 1) AS page_no"))
+        .rows.groupBy(
+            "source_team_id", F.expr(f"int((position - 1) DIV {page_size} + 1) AS page_no")
+        )
         .agg(F.sort_array(F.collect_list(F.struct(*_PERSON))).alias("people"))
     )
 

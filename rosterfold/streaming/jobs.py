@@ -67,7 +67,8 @@ def stream_merge(
 
     def handle(batch: DataFrame) -> None:
         tables = warehouse.snapshot()
-        done = tables.read(MEMBERS).where("processed").select("id").union(tables.read(CONSUMED_MEMBERS))
+        processed = tables.read(MEMBERS).where("processed").select("id")
+        done = processed.union(tables.read(CONSUMED_MEMBERS))
         fresh = materialize(absent_from(pending_members(batch), done, "id").dropDuplicates(["id"]))
         if not fresh.isEmpty():
             drain_members(warehouse, fresh, index, clock())

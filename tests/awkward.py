@@ -20,13 +20,26 @@ NAMES = [
     *("Maximiliana Theodora van der Westhuizen-Oppenheimer of Lower Bridgewater", "---", "", "  "),
     *("Maximiliana Theodora van der Westhuisen-Oppenheimer of Lower Bridgewater", "Zed Quill"),
 ]
-EMAILS = [f"p{n}@x.example" for n in range(12)] + ["a", "n", "", " ", " p1@x.example", "P1@x.example"]
-PHONES = [f"55501000{n:02d}" for n in range(12)] + ["0000000000"] * 4 + ["12", "34", "1234", "", "a"]
-RAW_EMAILS = [*EMAILS[:5], "N/A", " P2@X.example ;p1@x.example,\t/", "\tp3@x.example", ["p4@x.example"]]
-RAW_PHONES = [5550100001, "(555) 010-0002 ext. 9", "Fax: 555-010-0003 / 5550100004", "12, 34", "1234"]
+EMAILS = [f"p{n}@x.example" for n in range(12)] + [
+    "a", "n", "", " ", " p1@x.example", "P1@x.example"
+]
+PHONES = [f"55501000{n:02d}" for n in range(12)] + ["0000000000"] * 4 + [
+    "12", "34", "1234", "", "a"
+]
+RAW_EMAILS = [
+    *EMAILS[:5], "N/A", " P2@X.example ;p1@x.example,\t/", "\tp3@x.example", ["p4@x.example"]
+]
+RAW_PHONES = [
+    5550100001, "(555) 010-0002 ext. 9", "Fax: 555-010-0003 / 5550100004", "12, 34", "1234"
+]
 TITLES = ["Agent", "agent", " Broker ", "Owner", "", " ", None]
 SITES = [
-    *("https://www.One.example/a", "one.example:80", " HTTP://two.example?x ", "www.two.example#top"),
+    *(
+        "https://www.One.example/a",
+        "one.example:80",
+        " HTTP://two.example?x ",
+        "www.two.example#top",
+    ),
     *("three.example", "www.www.three.example", "localhost", "", "/about", None),
 ]
 ODD_ELEMENTS = [
@@ -39,7 +52,10 @@ METADATA = [
     *("{}", '{"origin": "manual", "sources": ["a", "crm_export"]}', '{"sources": "crm_export"}'),
     *('{"enrichment": null}', '{"x": {"origin": "manual", "enrichment": 1}}', "[1]", "not json"),
     *('{"origin": "manual", "origin": "web"}', r'{"origin": "manual"}', '{"origin": "Manual"}'),
-    *(r'{"sources": "[\"crm_export\"]"}', '{"member_ids": 3, "note": "a \\"b\\"", "n": [1.5, null]}'),
+    *(
+        r'{"sources": "[\"crm_export\"]"}',
+        '{"member_ids": 3, "note": "a \\"b\\"", "n": [1.5, null]}',
+    ),
 ]
 BAD_CELLS = [None, "", "junk", "{", "2025-02-30 00:00:00+00", "2025-01-01 00:00:00", "[1,]"]
 

@@ -48,7 +48,9 @@ def seed(warehouse: Warehouse, table: Table, rows: list[dict]) -> None:
     write_table(Path(warehouse.root.removeprefix("file:")) / f"{table.name}.parquet", table, rows)
 
 
-def member(key: str, name: str | None, team: str | None = "t1", emails=(), phones=(), **more) -> dict:
+def member(
+    key: str, name: str | None, team: str | None = "t1", emails=(), phones=(), **more
+) -> dict:
     return {
         "id": key,
         "member_name": name,

@@ -44,7 +44,9 @@ def _close(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: list[dict], expected: list[dict], ignore: tuple[str, ...] = ()) -> None:
+def assert_same_rows(
+    actual: list[dict], expected: list[dict], ignore: tuple[str, ...] = ()
+) -> None:
     """Both hold the same rows equally often, in any order."""
     actual, expected = (
         sorted(({k: v for k, v in row.items() if k not in ignore} for row in side), key=_sort_key)

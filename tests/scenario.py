@@ -7,7 +7,9 @@ from tests.build import day, uuid
 T1, T2 = uuid(901), uuid(902)
 
 AGENT_ROWS = [
-    dict(zip(("agent_uuid", "full_name", "team_id", "email_clean", "phone_digits"), row, strict=True))
+    dict(
+        zip(("agent_uuid", "full_name", "team_id", "email_clean", "phone_digits"), row, strict=True)
+    )
     for row in (
         (uuid(1), "Alice Johnson", T1, '["alice@acme.example"]', '["5550100001"]'),
         (uuid(2), "Robert Smith", T1, "[]", '["5550100002"]'),
@@ -33,7 +35,12 @@ _FIRST_PAGE = [
 ]
 
 ROSTER_ROWS = [
-    {"research_uuid": uuid(n), "team_id": team, "team_members": json.dumps(people), "ingested_at": day(n)}
+    {
+        "research_uuid": uuid(n),
+        "team_id": team,
+        "team_members": json.dumps(people),
+        "ingested_at": day(n),
+    }
     for n, team, people in (
         (1, T1, _FIRST_PAGE),
         (2, T2, [{"name": "Brown, Daniel"}, {"name": "Ivan Gray", "email": "N/A"}]),
@@ -44,7 +51,9 @@ ROSTER_ROWS = [
     )
 ]
 
-SHOWN = ("full_name", "source_team_id", "designation", "emails", "phone_numbers", "confidence_score")
+SHOWN = (
+    "full_name", "source_team_id", "designation", "emails", "phone_numbers", "confidence_score"
+)
 _ALICE = ("Alice Johnson", T1, "Broker", ["aj@home.example", "alice@acme.example"])
 _OTHERS = [
     ("Carol White", T1, None, ["carol@acme.example"], [], 80),

@@ -28,7 +28,9 @@ def test_from_csv_files_to_golden_records(run, tmp_path):
     assert "golden" in run("compact")["compacted"]
     assert shown(run("sql", "SELECT * FROM golden")["rows"]) == DRAINED
     assert [entry["id"] for entry in run("query", "latest_run")["rows"]] == [2]
-    assert "already holds" in run("bootstrap", tmp_path / "rosters", tmp_path / "agents", exit_code=1)["error"]
+    assert "already holds" in run(
+        "bootstrap", tmp_path / "rosters", tmp_path / "agents", exit_code=1
+    )["error"]
 
 
 def test_existing_tables_can_be_attached_and_served(run, tmp_path):

@@ -60,7 +60,11 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_the_file(spark, tmp_path):
 def test_cells_are_typed_but_otherwise_unchanged(spark):
     notes = ' "Quoted",\r\n\\ ' * 10_000
     text = roster(
-        1, team_id=uuid(2).upper(), website="", analysis=notes, ingested_at="2025-01-02 05:30:00+05:30"
+        1,
+        team_id=uuid(2).upper(),
+        website="",
+        analysis=notes,
+        ingested_at="2025-01-02 05:30:00+05:30",
     )
     accepted = csv.validate(delivery(spark, text, text), ROSTERS).accepted
     filled = {"research_uuid": uuid(1), "team_id": uuid(2), "website": "", "analysis": notes}
@@ -86,11 +90,15 @@ def test_each_rejected_record_gets_its_first_reason(spark):
 
 def test_loading_again_skips_stored_rows_and_sets_altered_ones_aside(spark, warehouse):
     load.load_csv(warehouse, ROSTERS, delivery(spark, roster(1), roster(2), "junk"), day(0))
-    load.load_csv(warehouse, ROSTERS, delivery(spark, roster(1), roster(2, website="x"), roster(3)), day(1))
+    load.load_csv(
+        warehouse, ROSTERS, delivery(spark, roster(1), roster(2, website="x"), roster(3)), day(1)
+    )
     stored = warehouse.read(ROSTERS).select("research_uuid", "website").collect()
     assert sorted(stored) == [(uuid(1), None), (uuid(2), None), (uuid(3), None)]
     rejected = warehouse.read(REJECTED_RECORDS).select("target_table", "record_no", "reason")
-    assert sorted(rejected.collect()) == [("rosters", 2, "key_conflict"), ("rosters", 3, "malformed")]
+    assert sorted(rejected.collect()) == [
+        ("rosters", 2, "key_conflict"), ("rosters", 3, "malformed")
+    ]
 
 
 def test_a_strict_load_writes_nothing_if_a_record_is_bad(spark, warehouse):
@@ -106,9 +114,12 @@ def test_refresh_keeps_the_newer_version_and_can_be_repeated(spark, warehouse):
         uuid(3): (day(1), day(1), "stale"),
         uuid(4): (None, None, "stale"),
     }
-    seed(warehouse, AGENTS, [{"agent_uuid": key, "updated_at": v[0]} for key, v in versions.items()])
+    seed(
+        warehouse, AGENTS, [{"agent_uuid": key, "updated_at": v[0]} for key, v in versions.items()]
+    )
     texts = (
-        csv_record([key, "New", *[None] * 13, sent and str(sent)]) for key, (_, sent, _) in versions.items()
+        csv_record([key, "New", *[None] * 13, sent and str(sent)])
+        for key, (_, sent, _) in versions.items()
     )
     records = delivery(spark, *texts)
 

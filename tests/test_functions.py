@@ -34,7 +34,9 @@ CASES = {
         None: [],
     },
     contacts.blank_to_null: {" a ": "a", "  ": None, "\t": "\t", " ": " ", None: None},
-    websites.domain: {"https://x.example/a": "https:", " X.example/a": " x.example", "": "", None: None},
+    websites.domain: {
+        "https://x.example/a": "https:", " X.example/a": " x.example", "": "", None: None
+    },
     websites.host: {
         " HTTPS://www.X.example:80/a ": "x.example",
         "www.www.x.example?a.b": "www.x.example",
@@ -52,7 +54,9 @@ def test_cleaning_edge_cases(spark, function):
 
 def test_merged_contacts_lose_nulls_and_blanks_but_are_not_cleaned(spark):
     lists = tuples(
-        spark, "a array<string>, b array<string>", [(["b", None, " ", " a"], ["a", "b", "B"]), (None, None)]
+        spark,
+        "a array<string>, b array<string>",
+        [(["b", None, " ", " a"], ["a", "b", "B"]), (None, None)],
     )
     merged = lists.select(contacts.merge_contacts(F.col("a"), F.col("b")))
     assert [row[0] for row in merged.collect()] == [[" a", "B", "a", "b"], []]
@@ -102,7 +106,9 @@ def test_fuzzy_threshold_includes_its_boundary(spark):
     }
     counts = trigrams.trigram_counts(trigrams.name_key(F.col("a")), trigrams.name_key(F.col("b")))
     pairs = tuples(spark, "a string, b string", list(expected)).withColumns(counts)
-    assert pairs.select(*counts, trigrams.reaches(Fraction(4, 5))).collect() == list(expected.values())
+    assert pairs.select(*counts, trigrams.reaches(Fraction(4, 5))).collect() == list(
+        expected.values()
+    )
 
 
 @pytest.fixture(scope="module")
@@ -113,13 +119,17 @@ def documents() -> list[str]:
 
     def corrupted(text: str) -> str:
         cut = draw.randrange(len(text) + 1)
-        return text[:cut] + draw.choice(["", *'[]{},:"\\ 0\n', "],["]) + text[cut + draw.randrange(2) :]
+        return text[:cut] + draw.choice(["", *'[]{},:"\\ 0\n', "],["]) + text[
+            cut + draw.randrange(2) :
+        ]
 
     return [*valid, *NOT_LISTS[1:], "[1],[2]", *(corrupted(draw.choice(valid)) for _ in range(600))]
 
 
 def test_json_validity_agrees_with_python(spark, documents):
-    expected = [plain.parsed(text, object) is not None or text.strip() == "null" for text in documents]
+    expected = [
+        plain.parsed(text, object) is not None or text.strip() == "null" for text in documents
+    ]
     assert evaluate(spark, json_text.is_json, documents) == expected
 
 
@@ -138,5 +148,9 @@ def test_a_string_never_passes_for_an_object(spark, documents):
 
 
 def test_json_objects_survive_being_taken_apart(spark, documents):
-    found = evaluate(spark, lambda text: json_text.json_object(json_text.json_entries(text)), documents)
-    assert [text and json.loads(text) for text in found] == [plain.parsed(text, dict) for text in documents]
+    found = evaluate(
+        spark, lambda text: json_text.json_object(json_text.json_entries(text)), documents
+    )
+    assert [text and json.loads(text) for text in found] == [
+        plain.parsed(text, dict) for text in documents
+    ]

@@ -39,7 +39,9 @@ def test_neither_later_labels_nor_row_order_affect_the_model(spark, data_dir, he
     with altered.change() as change:
         change.replace(MATCH_LABELS, given.withColumn("same_person", F.col("same_person") != later))
     again = learned.learn_match_model(spark, altered.root).collect()
-    expected = [(*pair, not row.same_person, row.match_probability) for pair, row in held_out.items()]
+    expected = [
+        (*pair, not row.same_person, row.match_probability) for pair, row in held_out.items()
+    ]
     assert sorted(again) == sorted(expected)
 
 
@@ -50,7 +52,9 @@ def test_learned_choices_err_no_more_often_than_the_rules(spark, data_dir, held_
     by_rules = {row["member_id"]: row["agent_uuid"] for row in resolved}
 
     def errors(choices: dict) -> int:
-        return sum((choices[m] == a) != row.same_person for (m, a), row in held_out.items() if m in choices)
+        return sum(
+            (choices[m] == a) != row.same_person for (m, a), row in held_out.items() if m in choices
+        )
 
     assert sorted(row.member_id for row in matches) == sorted(by_rules)
     assert all((row.match_probability or 0) >= 0.5 for row in matches if row.agent_uuid)
@@ -71,7 +75,9 @@ def test_the_search_finds_what_scoring_a_whole_team_would(spark, awkward_dir, tm
     profiles = Profiles.of(members, agents)
     everyone = members.join(agents, "team_id").selectExpr("id AS member_id", "agent_uuid")
     examples = profiles.with_evidence(everyone)
-    model.train(examples.withColumn("same_person", F.bit_count("evidence") > 5)).save(str(tmp_path / "m"))
+    model.train(examples.withColumn("same_person", F.bit_count("evidence") > 5)).save(
+        str(tmp_path / "m")
+    )
     fitted = LogisticRegressionModel.load(str(tmp_path / "m"))
 
     options = defaultdict(list)
@@ -106,7 +112,14 @@ def test_clues_see_through_common_ways_of_writing_a_person(spark):
     pairs = members.selectExpr("id AS member_id", "'a' AS agent_uuid")
     found = Profiles.of(members, frame(spark, AGENTS, [agent])).with_evidence(pairs).collect()
     strongest = [
-        next((name.removesuffix("_or_better") for bit, name in enumerate(FEATURES) if bits >> bit & 1), None)
+        next(
+            (
+                name.removesuffix("_or_better")
+                for bit, name in enumerate(FEATURES)
+                if bits >> bit & 1
+            ),
+            None,
+        )
         for _, _, bits in sorted(found)
     ]
     assert strongest == list(expected)
@@ -131,13 +144,18 @@ def test_unsupervised_weights_match_a_fit_over_every_pair(spark, awkward_dir):
         return prod(rate if agrees else 1 - rate for agrees, rate in zip(pair, rates))
 
     def rates(weights: list) -> list:
-        return [(sum(w for w, pair in zip(weights, pairs) if pair[i]) + 1) / (sum(weights) + 2) for i in range(3)]
+        return [
+            (sum(w for w, pair in zip(weights, pairs) if pair[i]) + 1) / (sum(weights) + 2)
+            for i in range(3)
+        ]
 
     share, m, u = 0.01, [0.9] * 3, [0.01] * 3
     for _ in range(20):
         odds = [share * likelihood(pair, m) / ((1 - share) * likelihood(pair, u)) for pair in pairs]
         weights = [odd / (1 + odd) for odd in odds]
-        share, m, u = (sum(weights) + 1) / (len(pairs) + 2), rates(weights), rates([1 - w for w in weights])
+        share, m, u = (sum(weights) + 1) / (len(pairs) + 2), rates(weights), rates(
+            [1 - w for w in weights]
+        )
     found = learned.estimate_rule_weights(spark, awkward_dir).collect()
     assert [row.rule_name for row in found] == ["email", "phone", "name"]
     for row, *expected in zip(found, m, u):
@@ -149,7 +167,9 @@ def test_the_mixture_recovers_known_rates():
     patterns = Counter()
     for pattern in product([False, True], repeat=3):
         for pairs, rates in ((10**7, m), (99 * 10**7, u)):
-            patterns[pattern] += int(pairs * prod(r if on else 1 - r for on, r in zip(pattern, rates)))
+            patterns[pattern] += int(
+                pairs * prod(r if on else 1 - r for on, r in zip(pattern, rates))
+            )
     share, fitted_m, fitted_u = unsupervised.fit_mixture(patterns, iterations=200)
     assert (share, *fitted_m, *fitted_u) == pytest.approx((0.01, *m, *u), rel=0.01)
 
@@ -168,10 +188,16 @@ def test_variants_join_their_title_and_similar_titles_stay_apart(spark):
         "CEO": [],
         "★": [],
     }
-    expected = {text: role for role, texts in variants.items() for text in (role, *texts)} | {"CFO": "CFO"}
-    counts = [(text, 500 if text == "Agent" else 30 if text in variants else 2, 0) for text in expected]
+    expected = {
+        text: role for role, texts in variants.items() for text in (role, *texts)
+    } | {"CFO": "CFO"}
+    counts = [
+        (text, 500 if text == "Agent" else 30 if text in variants else 2, 0) for text in expected
+    ]
     uses = tuples(spark, "designation string, uses long, golden_records long", counts)
-    assert dict(designations.group_designations(uses).select("designation", "role").collect()) == expected
+    assert dict(
+        designations.group_designations(uses).select("designation", "role").collect()
+    ) == expected
 
 
 def test_titles_fold_into_few_roles_without_merging_the_common_ones(spark, data_dir):

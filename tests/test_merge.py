@@ -73,7 +73,9 @@ def test_a_member_who_loses_its_key_is_merged_by_the_next_run(three_runs):
     assert shown(second) == DRAINED
     assert_same_rows(third, second)
     assert_same_rows(second, first, ignore=("phone_numbers", "last_updated"))
-    assert [row["full_name"] for row in second if row["last_updated"] == day(12)] == ["Alice Johnson"]
+    assert [
+        row["full_name"] for row in second if row["last_updated"] == day(12)
+    ] == ["Alice Johnson"]
     assert all(row["needs_review"] == (row["confidence_score"] <= 60) for row in third)
     assert log(warehouse) == [(1, "completed", 8), (2, "completed", 1), (3, "completed", 0)]
     assert unprocessed(warehouse) == ["Nora Teamless"]
@@ -118,7 +120,10 @@ def test_draining_with_lineage_extends_only_the_metadata_of_written_records(back
     seed(
         backlog,
         GOLDEN,
-        [record(name, name, T1, source_metadata=stored) for name in ("Alice Johnson", "Someone Else")],
+        [
+            record(name, name, T1, source_metadata=stored)
+            for name in ("Alice Johnson", "Someone Else")
+        ],
     )
     merge.drain_backlog(backlog, day(11), lineage=True)
     after = dict(backlog.read(GOLDEN).select("full_name", "source_metadata").collect())
@@ -139,7 +144,9 @@ def test_draining_with_lineage_extends_only_the_metadata_of_written_records(back
 
 def test_scores_and_thresholds_can_be_changed(spark):
     scoring = Scoring(fuzzy=65, fuzzy_threshold=Fraction(1, 2), review_up_to=80)
-    pending = frame(spark, MEMBERS, [member("1", "Carl White", T1), member("2", "DANIEL BROWN", T1)])
+    pending = frame(
+        spark, MEMBERS, [member("1", "Carl White", T1), member("2", "DANIEL BROWN", T1)]
+    )
     resolved = resolve_members(pending, AgentIndex.of(frame(spark, AGENTS, AGENT_ROWS), scoring))
     found = resolved.select("full_name", "confidence_score", "needs_review").collect()
     assert sorted(found) == [("Carol White", 65, True), ("Daniel Brown", 80, True)]
@@ -155,7 +162,9 @@ def test_imports_set_unusable_rows_aside_and_can_be_repeated(spark, warehouse):
         record("x", "Bob", score=101),
         record("x", "Cy", team=None),
     ]
-    imports = frame(spark, GOLDEN_IMPORTS, [{"import_id": n, **row} for n, row in enumerate(offered)])
+    imports = frame(
+        spark, GOLDEN_IMPORTS, [{"import_id": n, **row} for n, row in enumerate(offered)]
+    )
     for _ in range(2):
         golden.import_records(warehouse, imports, day(1))
         expected = record("1", "Ann", score=90, emails=["a", "b"], last_updated=day(1))

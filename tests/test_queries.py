@@ -27,7 +27,8 @@ def assert_drained(found: list[dict], data_dir: str, tables: str, golden: str) -
     statement = f"""WITH {tables}, {shared_sql.upsert_tables("resolved", golden)}
         SELECT *, if(agent_id IN (SELECT agent_id FROM {golden}), [designation],
             (SELECT list(designation) FROM resolved r
-            WHERE r.full_name = after.full_name AND r.source_team_id = after.source_team_id)) AS titles
+            WHERE r.full_name = after.full_name
+                AND r.source_team_id = after.source_team_id)) AS titles
         FROM after"""
     expected = run_sql(data_dir, statement)
     titles = {row["agent_id"]: row["titles"] for row in expected.to_pylist()}

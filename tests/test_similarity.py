@@ -31,7 +31,7 @@ def keyed(spark, names: list[tuple[str, str]]):
 
 @pytest.fixture(scope="module")
 def sides(spark):
-    """Misspelt copies of made-up names of 1 to 60 words, so that many pairs lie near any threshold."""
+    """Misspelt copies of made-up names of 1 to 60 words: many pairs lie near any threshold."""
     draw = random.Random(0)
     lengths = [1, 2, 2, 2, 3, 3, 4, 5, 6, 7, 8, 9, 12, 60] * 2
     originals = [" ".join(word(draw) for _ in range(words)) for words in lengths]
@@ -42,7 +42,8 @@ def sides(spark):
 
     left, right = side(), side()
     left_sets, right_sets = (
-        {tuple(row): plain.trigrams(row.name_key) for row in names.collect()} for names in (left, right)
+        {tuple(row): plain.trigrams(row.name_key) for row in names.collect()}
+        for names in (left, right)
     )
     pairs = [
         (team, left_key, right_key, len(a & b), len(a | b))
@@ -81,14 +82,18 @@ def test_some_mask_hides_any_few_bits(depth):
     ("threshold", "crowded_block", "share"),
     [("1/2", CROWDED_BLOCK, 0.02), ("4/5", CROWDED_BLOCK, 0.05), ("4/5", 0, 0.001)],
 )
-def test_unlike_names_rarely_meet_even_if_a_third_share_a_word(spark, threshold, crowded_block, share):
+def test_unlike_names_rarely_meet_even_if_a_third_share_a_word(
+    spark, threshold, crowded_block, share
+):
     draw = random.Random(1)
 
     def long_word() -> str:
         return "".join(draw.choices(string.ascii_lowercase, k=7))
 
     names = [("a", f"{long_word() if n % 3 else 'maria'} {long_word()}") for n in range(1500)]
-    signed = NameIndex.of(keyed(spark, names), Fraction(threshold), ["team"], crowded_block).signatures
+    signed = NameIndex.of(
+        keyed(spark, names), Fraction(threshold), ["team"], crowded_block
+    ).signatures
     meetings = signed.groupBy("signature").count().selectExpr("sum(count * (count - 1))").first()[0]
     assert meetings < share * len(names) ** 2
 

@@ -21,7 +21,8 @@ def rosters(spark, awkward_dir):
         """to_json(transform(sequence(0, id % 61), i -> named_struct(
             'name', 'Person ' || i,
             'email', id || '.' || i || '@x.example',
-            'phone', string(bigint(1 / pow((pmod(hash(id, i), 99991) + 1) / 99991, 2)))))) AS team_members""",
+            'phone', string(bigint(1 / pow((pmod(hash(id, i), 99991) + 1) / 99991, 2)))))
+        ) AS team_members""",
     )
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield read_table(spark, awkward_dir, ROSTERS).unionByName(many.to(ROSTERS.schema))
@@ -52,14 +53,22 @@ def test_distinct_counts_are_within_five_percent(rosters, listed):
 
 def test_every_frequent_contact_is_found_and_no_rare_one(rosters, listed):
     exact = Counter(
-        (kind, value) for row in listed for kind in ("email", "phone") for value in row[f"{kind}_normalized"]
+        (kind, value)
+        for row in listed
+        for kind in ("email", "phone")
+        for value in row[f"{kind}_normalized"]
     )
     slack = exact.total() / 2000
-    found = {(kind, value): count for kind, value, count in sketches.frequent_contacts(rosters).collect()}
+    found = {
+        (kind, value): count for kind, value, count in sketches.frequent_contacts(rosters).collect()
+    }
     frequent = {contact for contact, count in exact.items() if count >= 2 * slack}
     assert len(frequent) > 10
     assert frequent <= found.keys()
-    assert all(slack <= exact[contact] <= count <= exact[contact] + slack for contact, count in found.items())
+    assert all(
+        slack <= exact[contact] <= count <= exact[contact] + slack
+        for contact, count in found.items()
+    )
 
 
 def test_percentiles_are_sizes_at_about_the_right_rank(rosters):
@@ -72,9 +81,13 @@ def test_percentiles_are_sizes_at_about_the_right_rank(rosters):
     for month, pct, count, size in found:
         ranked = enumerate(sorted(sizes[month]), 1)
         assert count == len(sizes[month])
-        assert size in {value for rank, value in ranked if abs(rank - count * pct / 100) <= count / 200 + 1}
+        assert size in {
+            value for rank, value in ranked if abs(rank - count * pct / 100) <= count / 200 + 1
+        }
 
 
-@pytest.mark.parametrize("sketch", [sketches.contact_reach, sketches.frequent_contacts, sketches.roster_sizes])
+@pytest.mark.parametrize(
+    "sketch", [sketches.contact_reach, sketches.frequent_contacts, sketches.roster_sizes]
+)
 def test_no_listings_give_no_rows(rosters, sketch):
     assert sketch(rosters.where("team_members IS NULL")).collect() == []

@@ -59,7 +59,9 @@ def test_salted_join_spreads_the_pairs_of_a_hot_key(spark, as_if_large):
     left = a_third_hot(spark, 900)
     right = left.withColumnRenamed("payload", "other")
     with overridden(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
-        salted, unsalted = salted_join(left, right, ["key"], rows_per_salt=5), left.join(right, "key")
+        salted, unsalted = salted_join(
+            left, right, ["key"], rows_per_salt=5
+        ), left.join(right, "key")
         assert Counter(salted.collect()) == Counter(unsalted.collect())
         assert largest_share(salted) < 0.3 < 0.9 < largest_share(unsalted)
 
@@ -107,7 +109,10 @@ def test_overlap_counts_match_listing_every_pair(spark, max_listed):
 
     def holdings() -> list[tuple]:
         return list(
-            {(draw.randrange(60), draw.choice([1, 2, 4]), int(draw.paretovariate(0.7))) for _ in range(200)}
+            {
+                (draw.randrange(60), draw.choice([1, 2, 4]), int(draw.paretovariate(0.7)))
+                for _ in range(200)
+            }
         )
 
     left, right = holdings(), holdings()
@@ -138,7 +143,9 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
         tuples(spark, "node string", [(node,) for node in nodes]),
         tuples(spark, "node string, other string", edges),
     )
-    expected = [(node, min(group), len(group)) for node, group in plain.components(nodes, edges).items()]
+    expected = [
+        (node, min(group), len(group)) for node, group in plain.components(nodes, edges).items()
+    ]
     assert sorted(map(tuple, found.collect())) == expected
 
 
@@ -175,4 +182,6 @@ def test_matching_does_not_pair_everyone_on_a_switchboard(switchboard):
 def test_candidates_on_a_switchboard_are_counted_without_being_listed(switchboard):
     ambiguous = match_reports.ambiguous_matches(*switchboard)
     summary = ambiguous.groupBy("best_score", "second_score", "candidates", "tied_at_best").count()
-    assert sorted(summary.collect()) == [(90, 90, 30_000, 30_000, 20_000), (100, 90, 30_000, 1, 10_000)]
+    assert sorted(summary.collect()) == [
+        (90, 90, 30_000, 30_000, 20_000), (100, 90, 30_000, 1, 10_000)
+    ]

@@ -26,7 +26,8 @@ class Feed:
     """A landing folder and the job that reads it. Every run is a restart from the checkpoint."""
 
     def __init__(self, warehouse, folder, table, job):
-        self.warehouse, self.folder, self.table, self.job = warehouse, folder / "landing", table, job
+        self.warehouse, self.table, self.job = warehouse, table, job
+        self.folder = folder / "landing"
 
     def run(self, *arriving: dict) -> None:
         if arriving:
@@ -80,7 +81,9 @@ def test_arriving_members_all_reach_one_lasting_record(warehouse, tmp_path):
     seed(warehouse, AGENTS, AGENT_ROWS)
     seed(warehouse, MEMBERS, arriving)
     feed = Feed(warehouse, tmp_path, MEMBERS, jobs.stream_merge)
-    feed.run_twice(GOLDEN, *arriving[:2], member("done", "Carol White", T1, phones="9", processed=True))
+    feed.run_twice(
+        GOLDEN, *arriving[:2], member("done", "Carol White", T1, phones="9", processed=True)
+    )
     (early,) = rows(warehouse.read(GOLDEN))
     feed.run(*arriving)
     (late,) = rows(warehouse.read(GOLDEN))
@@ -111,7 +114,9 @@ def test_a_request_is_answered_once_however_often_it_arrives(warehouse, tmp_path
     def request(number: int, term: str | None) -> dict:
         return {"request_id": number, "kind": "email", "term": term, "requested_at": day(0)}
 
-    holders = [record(f"{n:03d}", f"Person {n}", score=n // 2, emails=["a", "n"]) for n in range(150)]
+    holders = [
+        record(f"{n:03d}", f"Person {n}", score=n // 2, emails=["a", "n"]) for n in range(150)
+    ]
     seed(warehouse, GOLDEN, holders)
     feed = Feed(warehouse, tmp_path, LOOKUP_REQUESTS, jobs.stream_contact_lookups)
     feed.run_twice(LOOKUP_ANSWERS, request(1, "N/A"), request(1, "N/A"))

@@ -49,7 +49,9 @@ def test_the_latest_write_of_a_key_counts_before_and_after_compaction(used):
     assert (names(used), flags(used)) == expected
     assert maintenance.compact(used) == ["members", "golden"]
     assert (names(used), flags(used)) == expected
-    assert [len(used.snapshot().folders(t)) for t in (GOLDEN, MEMBERS, CONSUMED_MEMBERS)] == [1, 1, 0]
+    assert [
+        len(used.snapshot().folders(t)) for t in (GOLDEN, MEMBERS, CONSUMED_MEMBERS)
+    ] == [1, 1, 0]
 
 
 def test_the_pending_filter_reaches_the_scan_of_marked_members(used):
@@ -89,7 +91,9 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark, warehouse):
     delivered = frame(spark, AGENTS, [{"full_name": "Ann Lee"}] * 2).select("full_name", "crm")
     first, second = rows(load.insert_rows(warehouse, AGENTS, delivered, day(3)))
     assert UUID(first["agent_uuid"]) != UUID(second["agent_uuid"])
-    expected = {"email": "[]", "social_links": "{}", "crm": None, "team_id": None, "updated_at": day(3)}
+    expected = {
+        "email": "[]", "social_links": "{}", "crm": None, "team_id": None, "updated_at": day(3)
+    }
     assert expected.items() <= first.items()
 
 
@@ -117,10 +121,14 @@ def test_keys_with_a_null_never_conflict(spark, warehouse):
 
 def test_a_complete_export_replaces_earlier_ones_and_a_partial_one_does_not(spark, tmp_path):
     for people in ("xy", "cab"):
-        golden = frame(spark, GOLDEN, [record(name, name, emails=[f"{name}@x.example"]) for name in people])
+        golden = frame(
+            spark, GOLDEN, [record(name, name, emails=[f"{name}@x.example"]) for name in people]
+        )
         directory.write_directory(directory.directory_pages(golden, page_size=2), str(tmp_path))
     (tmp_path / "000003").mkdir()
-    pages = directory.read_directory(spark, str(tmp_path)).selectExpr("page_no", "flatten(people.emails)")
+    pages = directory.read_directory(spark, str(tmp_path)).selectExpr(
+        "page_no", "flatten(people.emails)"
+    )
     assert sorted(pages.collect()) == [(1, ["a@x.example", "b@x.example"]), (2, ["c@x.example"])]
 
 
