@@ -6,15 +6,10 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.runtime.session import estimated_bytes
+from rosterfold.runtime import limits
 
-# Upper bounds on what is broadcast: 16 bytes per salted key and 8 bytes per row of a batch.
+# Bounds the broadcast table of salted keys, at 16 bytes each. The hottest keys come first.
 MAX_SALTED_KEYS = 100_000
-MAX_BROADCAST_BATCH = 1_000_000
-
-ROWS_PER_SALT = 2_000
-# A smaller table is shuffled more quickly than it is narrowed.
-MIN_NARROWED_BYTES = 256 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,9 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     )
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that may be frequent on both sides. Reads `left` twice.
 
     Such a key can be small in bytes and huge in output, which adaptive execution does not notice.
@@ -43,7 +36,7 @@ def salted_join(
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot_keys = F.broadcast(
         left.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .agg(F.ceil(F.count("*") / limits.ROWS_PER_SALT.of(left)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_SALTED_KEYS)
@@ -62,21 +55,17 @@ def salted_join(
     return lookup(dealt, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
-def narrowing(
-    batch: DataFrame,
-    keys: Sequence[str],
-    max_batch: int = MAX_BROADCAST_BATCH,
-    min_table_bytes: int = MIN_NARROWED_BYTES,
-) -> Callable[[DataFrame], DataFrame]:
+def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A step that spares a big table most of a shuffle before it is joined with a small `batch`.
 
     The step keeps at least the rows whose keys occur in the batch. The batch is counted first; if
-    it has more than `max_batch` rows, nothing is broadcast and the step keeps everything.
+    it is too large to broadcast, the step keeps everything.
     """
     batch_rows = cache(batch.count)
 
     def narrow(table: DataFrame) -> DataFrame:
-        if estimated_bytes(table) < min_table_bytes or batch_rows() > max_batch:
+        table_is_small = limits.estimated_bytes(table) < limits.NARROWED_BYTES.of(table)
+        if table_is_small or batch_rows() > limits.BROADCAST_BATCH.of(table):
             return table
         wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
         return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

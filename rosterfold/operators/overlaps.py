@@ -6,25 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.operators.joins import lookup, salted_join
+from rosterfold.runtime import limits
 from rosterfold.runtime.scratch import materialize
 
-MAX_LISTED_HOLDERS = 100
 
-
-def count_overlaps(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], max_listed: int = MAX_LISTED_HOLDERS
-) -> DataFrame:
+def count_overlaps(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each left record, how many right records share keys with it, by the rules they share.
 
     `left` holds distinct rows of `left_id` and the `keys`, `right` of `right_id` and the `keys`,
     one of which is the bit `rule`. Both are read several times. The result has `left_id`,
     `rule_set` and `records`; a right record counts once, under all the rules it shares.
 
-    Pairs are formed only over keys with at most `max_listed` holders on the right. Holders of
-    commoner keys, such as a hotline, are grouped by which of those keys they hold and counted as
-    groups. The counts are exact either way.
+    Pairs are formed only over keys that give few of them. Holders of commoner keys, such as a
+    hotline, are grouped by which of those keys they hold and counted as groups. The counts are
+    exact either way.
     """
-    common = right.groupBy(*keys).count().where(F.col("count") > max_listed).select(*keys)
+    common = (
+        left.selectExpr(*keys, "true AS is_left")
+        .union(right.selectExpr(*keys, "false"))
+        .groupBy(*keys)
+        .agg(F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs"))
+        .where(F.col("pairs") > limits.LISTED_PAIRS.of(left))
+        .select(*keys)
+    )
     if common.isEmpty():
         pairs = _pairs(left, right, keys)
         return pairs.groupBy("left_id", "rule_set").agg(F.count("*").alias("records"))

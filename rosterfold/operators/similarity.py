@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterfold.functions.trigrams import reaches, trigrams
-from rosterfold.runtime.session import estimated_bytes
+from rosterfold.runtime import limits
 
 TIGHT_THRESHOLD = Fraction(3, 4)
-CROWDED_BLOCK = 250_000
+# A table with fewer bytes than this per name of a crowded block is not searched for one.
 _MIN_BYTES_PER_NAME = 8
 
 # Upper bounds on what is sent to every task. What falls outside them costs time, never matches.
@@ -58,18 +58,12 @@ class NameIndex:
     _sign: Callable[[DataFrame], DataFrame]
 
     @classmethod
-    def of(
-        cls,
-        names: DataFrame,
-        threshold: Fraction,
-        block: Sequence[str] = (),
-        crowded_block: int = CROWDED_BLOCK,
-    ) -> NameIndex:
+    def of(cls, names: DataFrame, threshold: Fraction, block: Sequence[str] = ()) -> NameIndex:
         """Index rows with the `block` columns and `name_key`. Repeats are allowed."""
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
         if threshold >= TIGHT_THRESHOLD:
-            scheme = partial(_part_signatures, crowded=_is_crowded(names, block, crowded_block))
+            scheme = partial(_part_signatures, crowded=_is_crowded(names, block))
         else:
             frequencies = _trigram_frequencies(_describe(names, block))
             scheme = partial(_prefix_signatures, block=block, frequencies=frequencies)
@@ -154,8 +148,9 @@ def _could_reach(threshold: Fraction) -> Column:
     )
 
 
-def _is_crowded(names: DataFrame, block: Sequence[str], crowded_block: int) -> Column:
-    if estimated_bytes(names) < crowded_block * _MIN_BYTES_PER_NAME:
+def _is_crowded(names: DataFrame, block: Sequence[str]) -> Column:
+    crowded_block = limits.CROWDED_BLOCK.of(names)
+    if limits.estimated_bytes(names) < crowded_block * _MIN_BYTES_PER_NAME:
         return F.lit(False)
     largest = (
         names.groupBy(_block_hash(block))

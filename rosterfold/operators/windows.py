@@ -8,10 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rosterfold.runtime import limits
 from rosterfold.runtime.scratch import materialize
 
-MAX_WINDOW_ROWS = 250_000
-
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
@@ -48,15 +47,9 @@ class OrderedGroups:
     _sliced: bool
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        group: Sequence[str],
-        order: Sequence[str],
-        max_rows: int = MAX_WINDOW_ROWS,
-    ) -> OrderedGroups:
+    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group `rows`, which are read twice. `order` ascends and must not tie within a group."""
-        oversized = rows.groupBy(*group).count().where(F.col("count") > max_rows)
+        oversized = rows.groupBy(*group).count().where(F.col("count") > limits.WINDOW_ROWS.of(rows))
         sliced = not group or not oversized.isEmpty()
         if sliced:
             in_ranges = rows.repartitionByRange(*group, *order)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.functions.json_text import is_json
 from rosterfold.operators.joins import lookup
-from rosterfold.operators.windows import MAX_WINDOW_ROWS, OrderedGroups
+from rosterfold.operators.windows import OrderedGroups
 from rosterfold.runtime.scratch import materialize
 from rosterfold.schemas import Field, Table
 
@@ -28,8 +28,8 @@ _UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?[+-]\d\d(:\d\d)?\z"
 
 
-def read_records(spark: SparkSession, path: str, max_lines: int = MAX_WINDOW_ROWS) -> DataFrame:
-    """The records of the CSV files at `path`. Files of over `max_lines` lines are cut in parallel.
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the CSV files at `path`. A large file is cut by many tasks.
 
     A line continues a record if a quoted cell is open and the line can be read as going on with
     it. A stray quote therefore spoils only its own record.
@@ -54,7 +54,7 @@ def read_records(spark: SparkSession, path: str, max_lines: int = MAX_WINDOW_ROW
     open_before = (F.expr("coalesce(settled, 0) + flips") - flips) % 2 == 1
     starts_record = ~(open_before & F.expr("stays_open OR closes"))
     numbered = (
-        OrderedGroups.of(lines, ["file_name"], ["place"], max_lines)
+        OrderedGroups.of(lines, ["file_name"], ["place"])
         .with_running_total("flips", flips)
         .with_previous("settled", settled)
         .with_running_total("records", starts_record.cast("int"))

@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterfold.runtime import files
+from rosterfold.runtime.limits import estimated_bytes
 from rosterfold.runtime.scratch import scratch_path
 from rosterfold.schemas import Table
 
+# Per replayed batch. Size estimates can be far too high for rows that come out of a join.
+_MAX_FILES = 20_000
+
 
 def read_arrivals(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
@@ -23,11 +27,16 @@ def read_arrivals(
 
 
 def replay(rows: DataFrame, table: Table, order: Sequence[str], batches: int = 3) -> DataFrame:
-    """Stored rows as a stream in the given order, to backfill a streaming job or try it out."""
+    """Stored rows as a stream, to backfill a streaming job or try it out.
+
+    They arrive in the given order on file systems that let a file's time be set, as HDFS does.
+    """
     spark = rows.sparkSession
     folder = scratch_path(spark, table.name)
-    parts = batches * max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    rows.repartitionByRange(parts, *order).write.parquet(folder)
+    # A batch gets a file per core, as long as that makes files of 1 to 128 MB.
+    megabytes = estimated_bytes(rows) // batches // 2**20
+    per_batch = max(min(spark.sparkContext.defaultParallelism, megabytes), megabytes // 128, 1)
+    rows.repartitionByRange(batches * min(per_batch, _MAX_FILES), *order).write.parquet(folder)
 
     # Files are taken by modification time. Their names differ only in a number of varying width.
     names = sorted(files.list_names(spark, folder), key=len)

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from rosterfold.runtime.session import get_session
+from rosterfold.runtime.session import get_session, overridden
 from rosterfold.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 
@@ -36,3 +37,15 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes SQL settings and size limits until the test ends."""
+    with ExitStack() as stack:
+
+        def apply(settings: dict) -> None:
+            named = {getattr(key, "setting", key): str(value) for key, value in settings.items()}
+            stack.enter_context(overridden(spark, named))
+
+        yield apply

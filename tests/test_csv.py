@@ -5,7 +5,7 @@ import pytest
 
 from rosterfold.operators.constraints import ConstraintViolation
 from rosterfold.plans import load
-from rosterfold.runtime.session import overridden
+from rosterfold.runtime import limits
 from rosterfold.schemas import AGENTS, REJECTED_RECORDS, ROSTER_CSV, ROSTERS
 from rosterfold.sources import csv
 from tests.build import csv_record, day, frame, seed, uuid
@@ -25,13 +25,13 @@ def delivery(spark, *texts: str):
     return frame(spark, ROSTER_CSV, records)
 
 
-def records_in(spark, folder: Path, **options) -> list[tuple]:
-    found = csv.read_records(spark, str(folder), **options).collect()
+def records_in(spark, folder: Path) -> list[tuple]:
+    found = csv.read_records(spark, str(folder)).collect()
     return sorted((Path(row.file_name).name, row.record_no, row.record_text) for row in found)
 
 
 @pytest.mark.parametrize("max_lines", [20, 10_000], ids=["sliced", "plain"])
-def test_files_are_cut_into_the_records_that_were_written(spark, tmp_path, max_lines):
+def test_files_are_cut_into_the_records_that_were_written(spark, configure, tmp_path, max_lines):
     draw = random.Random(0)
 
     def cell() -> str:
@@ -46,8 +46,8 @@ def test_files_are_cut_into_the_records_that_were_written(spark, tmp_path, max_l
         "spark.sql.files.maxPartitionBytes": "500",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with overridden(spark, small_splits):
-        assert records_in(spark, tmp_path, max_lines=max_lines) == expected
+    configure({**small_splits, limits.WINDOW_ROWS: max_lines})
+    assert records_in(spark, tmp_path) == expected
 
 
 def test_a_stray_quote_does_not_swallow_the_rest_of_the_file(spark, tmp_path):

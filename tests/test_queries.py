@@ -6,6 +6,7 @@ import pytest
 
 from rosterfold.queries import merging, serving, shared_sql, steps, streams
 from rosterfold.queries.catalog import QUERIES, STATEMENTS
+from rosterfold.runtime import limits
 from tests import plain
 from tests.compare import assert_matches_sql, assert_same_rows, executed_plan, rows, run_sql
 
@@ -22,6 +23,41 @@ def test_on_sample_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
+@pytest.fixture
+def large_table_strategies(configure):
+    """Makes every operator treat the awkward rows as it would a huge, skewed table."""
+    configure(
+        {
+            limits.WINDOW_ROWS: 1,
+            limits.ROWS_PER_SALT: 2,
+            limits.LISTED_PAIRS: 6,
+            limits.CROWDED_BLOCK: 8,
+            limits.NARROWED_BYTES: 0,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "resolve_end_to_end",
+        "merge_until_idle",
+        "score_candidates",
+        "fuzzy_name_pairs",
+        "ambiguous_matches",
+        "approx_name_pairs",
+        "roster_turnover",
+        "designation_history",
+        "export_team_directory",
+        "stream_contact_lookups",
+    ],
+)
+def test_with_the_strategies_for_large_tables(spark, awkward_dir, large_table_strategies, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
 def assert_drained(found: list[dict], data_dir: str, tables: str, golden: str) -> None:
     """As if drained at once, except that a new record may have any of its members' job titles."""
     statement = f"""WITH {tables}, {shared_sql.upsert_tables("resolved", golden)}
@@ -36,7 +72,7 @@ def assert_drained(found: list[dict], data_dir: str, tables: str, golden: str) -
     assert all(row["designation"] in titles[row["agent_id"]] for row in found)
 
 
-def test_streamed_members_give_the_drained_golden_table(spark, awkward_dir):
+def test_streamed_members_give_the_drained_golden_table(spark, awkward_dir, large_table_strategies):
     found = rows(streams.stream_merge(spark, awkward_dir))
     assert_drained(found, awkward_dir, shared_sql.resolved_tables(), "golden")
 

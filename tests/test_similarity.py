@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterfold.functions.trigrams import name_key
-from rosterfold.operators.similarity import COVERING_MASKS, CROWDED_BLOCK, NameIndex
+from rosterfold.operators.similarity import COVERING_MASKS, NameIndex
+from rosterfold.runtime.limits import CROWDED_BLOCK
 from tests import plain
 from tests.awkward import NAMES
 from tests.build import tuples
@@ -57,14 +58,17 @@ def sides(spark):
 @pytest.mark.parametrize(
     ("threshold", "crowded_block"),
     [
-        *((text, CROWDED_BLOCK) for text in ("1/10", "1/2", "3/5", "3/4", "4/5", "1")),
+        *((text, CROWDED_BLOCK.default) for text in ("1/10", "1/2", "3/5", "3/4", "4/5", "1")),
         *((text, 0) for text in ("3/4", "4/5", "9/10")),
         ("4/5", 200),
     ],
 )
-def test_join_finds_exactly_the_pairs_that_reach_the_threshold(sides, threshold, crowded_block):
+def test_join_finds_exactly_the_pairs_that_reach_the_threshold(
+    sides, configure, threshold, crowded_block
+):
+    configure({CROWDED_BLOCK: crowded_block})
     left, right, pairs = sides
-    found = NameIndex.of(right, Fraction(threshold), ["team"], crowded_block).similar(left)
+    found = NameIndex.of(right, Fraction(threshold), ["team"]).similar(left)
     expected = [pair for pair in pairs if Fraction(*pair[3:]) >= Fraction(threshold)]
     assert len(expected) > 20
     assert sorted(map(tuple, found.collect())) == sorted(expected)
@@ -80,20 +84,19 @@ def test_some_mask_hides_any_few_bits(depth):
 
 @pytest.mark.parametrize(
     ("threshold", "crowded_block", "share"),
-    [("1/2", CROWDED_BLOCK, 0.02), ("4/5", CROWDED_BLOCK, 0.05), ("4/5", 0, 0.001)],
+    [("1/2", CROWDED_BLOCK.default, 0.02), ("4/5", CROWDED_BLOCK.default, 0.05), ("4/5", 0, 0.001)],
 )
 def test_unlike_names_rarely_meet_even_if_a_third_share_a_word(
-    spark, threshold, crowded_block, share
+    spark, configure, threshold, crowded_block, share
 ):
+    configure({CROWDED_BLOCK: crowded_block})
     draw = random.Random(1)
 
     def long_word() -> str:
         return "".join(draw.choices(string.ascii_lowercase, k=7))
 
     names = [("a", f"{long_word() if n % 3 else 'maria'} {long_word()}") for n in range(1500)]
-    signed = NameIndex.of(
-        keyed(spark, names), Fraction(threshold), ["team"], crowded_block
-    ).signatures
+    signed = NameIndex.of(keyed(spark, names), Fraction(threshold), ["team"]).signatures
     meetings = signed.groupBy("signature").count().selectExpr("sum(count * (count - 1))").first()[0]
     assert meetings < share * len(names) ** 2
 

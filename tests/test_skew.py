@@ -13,7 +13,7 @@ from rosterfold.operators.joins import lookup, narrowing, salted_join
 from rosterfold.operators.matching import AgentIndex, resolve_members
 from rosterfold.operators.overlaps import count_overlaps
 from rosterfold.operators.windows import OrderedGroups, first_per_key
-from rosterfold.runtime.session import overridden
+from rosterfold.runtime import limits
 from rosterfold.schemas import AGENTS, MEMBERS
 from tests import plain
 from tests.build import tuples
@@ -31,9 +31,8 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture
-def as_if_large(spark):
-    with overridden(spark, AS_IF_LARGE):
-        yield
+def as_if_large(configure):
+    configure(AS_IF_LARGE)
 
 
 def a_third_hot(spark, rows: int):
@@ -55,15 +54,13 @@ def test_lookup_in_a_grouped_table_splits_a_hot_key(spark, as_if_large, how):
     assert joined.count() == 30_000
 
 
-def test_salted_join_spreads_the_pairs_of_a_hot_key(spark, as_if_large):
+def test_salted_join_spreads_the_pairs_of_a_hot_key(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false", limits.ROWS_PER_SALT: 5})
     left = a_third_hot(spark, 900)
     right = left.withColumnRenamed("payload", "other")
-    with overridden(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
-        salted, unsalted = salted_join(
-            left, right, ["key"], rows_per_salt=5
-        ), left.join(right, "key")
-        assert Counter(salted.collect()) == Counter(unsalted.collect())
-        assert largest_share(salted) < 0.3 < 0.9 < largest_share(unsalted)
+    salted, unsalted = salted_join(left, right, ["key"]), left.join(right, "key")
+    assert Counter(salted.collect()) == Counter(unsalted.collect())
+    assert largest_share(salted) < 0.3 < 0.9 < largest_share(unsalted)
 
 
 def test_first_per_key_cuts_a_hot_key_before_the_shuffle(spark):
@@ -71,15 +68,17 @@ def test_first_per_key_cuts_a_hot_key_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in plan
 
 
-def test_only_a_small_batch_is_broadcast(spark, as_if_large):
-    table, batch = spark.range(100), spark.range(10)
-    assert narrowing(batch, ["id"], max_batch=10, min_table_bytes=0)(table).count() == 10
-    assert narrowing(batch, ["id"], max_batch=9, min_table_bytes=0)(table) is table
-    assert narrowing(batch, ["id"])(table) is table
+def test_only_a_small_batch_is_broadcast_and_only_to_a_big_table(spark, configure):
+    table = spark.range(100)
+    assert narrowing(spark.range(10), ["id"])(table) is table
+    configure({limits.BROADCAST_BATCH: 10, limits.NARROWED_BYTES: 0})
+    assert narrowing(spark.range(10), ["id"])(table).count() == 10
+    assert narrowing(spark.range(11), ["id"])(table) is table
 
 
 @pytest.mark.parametrize("max_rows", [10, 1000], ids=["sliced", "plain"])
-def test_ordered_groups_match_a_sequential_scan(spark, as_if_large, max_rows):
+def test_ordered_groups_match_a_sequential_scan(spark, as_if_large, configure, max_rows):
+    configure({limits.WINDOW_ROWS: max_rows})
     draw = random.Random(0)
     sizes = {"a": 1, "b": 200, "c": 3, "d": 60}
     values = {group: [draw.randrange(40) for _ in range(size)] for group, size in sizes.items()}
@@ -93,7 +92,7 @@ def test_ordered_groups_match_a_sequential_scan(spark, as_if_large, max_rows):
 
     rows = tuples(spark, "g string, at int, value int", draw.sample(given, len(given)))
     scanned = (
-        OrderedGroups.of(rows, ["g"], ["at"], max_rows)
+        OrderedGroups.of(rows, ["g"], ["at"])
         .with_running_total("total", F.col("value"))
         .with_previous("last_zero", F.expr("IF(value = 0, at, NULL)"))
         .with_next("following", F.col("value"))
@@ -103,8 +102,9 @@ def test_ordered_groups_match_a_sequential_scan(spark, as_if_large, max_rows):
     assert (largest_share(scanned.rows) < 200 / len(given)) == (max_rows < 200)
 
 
-@pytest.mark.parametrize("max_listed", [0, 6, 1000], ids=["all_grouped", "mixed", "all_listed"])
-def test_overlap_counts_match_listing_every_pair(spark, max_listed):
+@pytest.mark.parametrize("max_listed", [0, 36, 10**6], ids=["all_grouped", "mixed", "all_listed"])
+def test_overlap_counts_match_listing_every_pair(spark, configure, max_listed):
+    configure({limits.LISTED_PAIRS: max_listed})
     draw = random.Random(max_listed)
 
     def holdings() -> list[tuple]:
@@ -125,7 +125,6 @@ def test_overlap_counts_match_listing_every_pair(spark, max_listed):
         tuples(spark, "left_id int, rule int, value long", left),
         tuples(spark, "right_id int, rule int, value long", right),
         ["value", "rule"],
-        max_listed,
     )
     expected = Counter((left_id, rule_set) for (left_id, _), rule_set in rule_sets.items())
     assert {(row.left_id, row.rule_set): row.records for row in counted.collect()} == expected

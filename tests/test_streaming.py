@@ -76,6 +76,14 @@ def test_a_fingerprint_is_stored_once_however_late_it_comes(warehouse, tmp_path)
     assert sorted(stored) == [("Ann", uuid(1)), ("Bob", uuid(2))]
 
 
+def test_a_long_stream_compacts_its_tables(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCHES_PER_COMPACTION", 2)
+    feed = Feed(warehouse, tmp_path, ROSTERS, jobs.stream_members)
+    feed.run(roster(1, 0, "Ann"))
+    feed.run(roster(2, 0, "Bob"))
+    assert (warehouse.read(MEMBERS).count(), len(warehouse.snapshot().folders(MEMBERS))) == (2, 1)
+
+
 def test_arriving_members_all_reach_one_lasting_record(warehouse, tmp_path):
     arriving = [member(key, "Carol White", T1, phones=[key]) for key in "123"]
     seed(warehouse, AGENTS, AGENT_ROWS)
