@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from rosterfold import schemas
-from rosterfold.plans import golden, load, maintenance, members, merge, workflows
+from rosterfold.plans import golden, load, maintenance, match_model, members, merge, workflows
 from rosterfold.queries.catalog import QUERIES
 from rosterfold.runtime.session import get_session
 from rosterfold.sources import csv, directory
@@ -124,6 +124,18 @@ def _export_directory(warehouse: Warehouse, args: Namespace) -> dict:
     return {"output": directory.write_directory(pages, args.path)}
 
 
+def _train_model(warehouse: Warehouse, args: Namespace) -> dict:
+    """Train and save the match model, and test it on the labels from a cut-off time on."""
+    scored = match_model.train_model(warehouse, args.cutoff)
+    error = "avg(pow(match_probability - int(same_person), 2)) AS mean_squared_error"
+    return scored.selectExpr("count(*) AS held_out_pairs", error).first().asDict()
+
+
+def _match_with_model(warehouse: Warehouse, args: Namespace) -> dict:
+    """Show each pending member's likeliest agent by the saved model."""
+    return _deliver(match_model.match_with_saved_model(warehouse), args)
+
+
 def _compact(warehouse: Warehouse, args: Namespace) -> dict:
     """Rewrite the tables that runs have spread over several folders."""
     return {"compacted": maintenance.compact(warehouse)}
@@ -187,6 +199,7 @@ def _parser() -> ArgumentParser:
     add(_apply_edits, "path")
     add(_consolidate)
     add(_export_directory, "path")
+    add(_train_model).add_argument("cutoff", type=_instant)
     add(_compact)
     stream = add(_stream)
     stream.add_argument("job", choices=_STREAMS)
@@ -195,7 +208,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     query = add(_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    for reader in (query, add(_sql, "statement")):
+    for reader in (query, add(_sql, "statement"), add(_match_with_model)):
         reader.add_argument("--output", help="write the whole result to this new Parquet folder")
         reader.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser

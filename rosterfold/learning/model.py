@@ -94,7 +94,7 @@ def match_members(model: LogisticRegressionModel, profiles: Profiles) -> DataFra
     )
 
 
-def pairs_to_label(unlabelled: DataFrame, examples: DataFrame, budget: int = 200) -> DataFrame:
+def pairs_to_label(unlabelled: DataFrame, examples: DataFrame, budget: int) -> DataFrame:
     """The `budget` scored pairs whose labels would teach the model most, by `priority`.
 
     A label informs the model about its pattern of evidence. With n labels, a pattern's match rate

@@ -100,12 +100,19 @@ def enforce(
     conditions |= {name: f"NOT ({sql})" for name, sql in table.checks.items()}
     found = [rows.select(_names_where(conditions).alias("constraint_name"))]
     if inserted is not None:
-        keys = _key_values(inserted, table).select(F.struct("*").alias("key"))
-        if stored is not None:
-            held = _key_values(stored, table).select(F.struct("*").alias("key"))
-            keys = keys.unionByName(held.transform(narrowing(keys, ["key"])))
-        found.append(keys.groupBy("key").count().where("count > 1").select("key.constraint_name"))
+        found.append(_key_clashes(table, inserted, stored))
     counts = reduce(DataFrame.unionByName, found).groupBy("constraint_name").count().collect()
     if counts:
         details = ", ".join(f"{name} ({count})" for name, count in sorted(counts))
         raise ConstraintViolation(f"cannot write to {table.name}: {details}")
+
+
+def _key_clashes(table: Table, inserted: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The `constraint_name` of each key that an inserted row shares with any other row."""
+    key = F.struct("*").alias("key")
+    keys = _key_values(inserted, table).select(key, F.lit(True).alias("is_inserted"))
+    if stored is not None:
+        held = _key_values(stored, table).select(key, F.lit(False).alias("is_inserted"))
+        keys = keys.unionByName(held.transform(narrowing(keys, ["key"])))
+    clashes = F.expr("count(*) > 1 AND bool_or(is_inserted) AS clashes")
+    return keys.groupBy("key").agg(clashes).where("clashes").select("key.constraint_name")

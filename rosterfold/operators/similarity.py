@@ -45,7 +45,9 @@ COVERING_MASKS = [
     for vector in range(1, 2**_CROWDED_DEPTH)
 ]
 
-_SIGNED = ("key", "size", "reach", "low", "high")
+# What a signature row says about its name. Equal keys share all their signatures, so they are
+# paired only on the `leading` ones.
+_SIGNED = ("key", "size", "reach", "low", "high", "leading")
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ class NameIndex:
         # Signatures multiply rows in a way that size estimates miss, so a broadcast is ruled out.
         candidates = (
             left.join(right.hint("merge"), ["signature", *self.block])
-            .where(_could_reach(self.threshold))
+            .where(_could_reach(self.threshold) & F.expr("left_leading OR left_key != right_key"))
             .selectExpr(
                 *self.block, "left_key", "right_key", "int(left_size + right_size) AS sizes"
             )
@@ -191,7 +193,8 @@ def _part_signatures(names: DataFrame, threshold: Fraction, crowded: Column) ->
         .selectExpr("*", "allowance DIV max_depth + 1 AS groups")
         .selectExpr("*", "shiftleft(2, int(allowance DIV groups)) - 1 AS masks")
         .selectExpr("*", "explode(sequence(0, groups * masks - 1)) AS slot")
-        .selectExpr("*", f"{group_bits} & array({masks})[slot DIV groups] AS mask", "size AS reach")
+        .selectExpr("*", f"{group_bits} & array({masks})[slot DIV groups] AS mask")
+        .selectExpr("*", "size AS reach", "slot = 0 AS leading")
         .withColumn("signature", F.xxhash64("block_hash", "groups", "slot", part))
     )
 
@@ -220,5 +223,5 @@ def _prefix_signatures(
         .join(frequencies, "trigram", "left")
         .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
         .where(f"reach * {q} >= size * {p}")
-        .withColumn("signature", F.xxhash64("block_hash", "trigram"))
+        .selectExpr("*", "xxhash64(block_hash, trigram) AS signature", "reach = size AS leading")
     )

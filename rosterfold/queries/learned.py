@@ -3,16 +3,13 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rosterfold.learning import designations, labels, model, unsupervised
-from rosterfold.learning.evidence import Profiles
-from rosterfold.operators.members import is_pending, pending_members
+from rosterfold.learning import designations, labels, unsupervised
+from rosterfold.plans import match_model
 from rosterfold.queries import shared_sql as sql
-from rosterfold.queries.trial import read_backlog
-from rosterfold.runtime.scratch import materialize, scratch_path
+from rosterfold.queries.trial import read_backlog, trial_warehouse
 from rosterfold.schemas import AGENTS, GOLDEN, MATCH_LABELS, MEMBERS, ROSTERS
-from rosterfold.sources.warehouse import read_table
+from rosterfold.sources.warehouse import Warehouse, read_table
 
 # Pairs labelled from this time on are held out for testing.
 TRAINING_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
@@ -25,13 +22,14 @@ settled AS (
 labelled AS (FROM pairs JOIN settled USING (member_id, agent_uuid))"""
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in (MATCH_LABELS, MEMBERS, AGENTS)]
+def _compared_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = (read_table(spark, data_dir, table) for table in (MATCH_LABELS, MEMBERS, AGENTS))
+    return labels.compared_labels(*tables)
 
 
 def match_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each confidence score is right, going by the labelled pairs."""
-    return labels.rule_accuracy(labels.compared_labels(*_inputs(spark, data_dir)))
+    return labels.rule_accuracy(_compared_labels(spark, data_dir))
 
 
 MATCH_RULE_ACCURACY_SQL = f"""
@@ -46,7 +44,7 @@ FROM (VALUES (100), (90), (80), (60), (0)) s(score) LEFT JOIN labelled l ON true
 
 def fuzzy_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of name similarity at each cut-off, for tuning the fuzzy rule."""
-    return labels.threshold_sweep(labels.compared_labels(*_inputs(spark, data_dir)))
+    return labels.threshold_sweep(_compared_labels(spark, data_dir))
 
 
 FUZZY_THRESHOLD_SWEEP_SQL = f"""
@@ -64,7 +62,7 @@ GROUP BY pct"""
 
 def learn_rule_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much evidence each rule carries, going by the labelled pairs."""
-    return labels.rule_weights(labels.compared_labels(*_inputs(spark, data_dir)))
+    return labels.rule_weights(_compared_labels(spark, data_dir))
 
 
 _RULE_RATES = "\nUNION ALL ".join(
@@ -88,42 +86,20 @@ def estimate_rule_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return unsupervised.estimate_rule_weights(*read_backlog(spark, data_dir))
 
 
-def _profiles(given: DataFrame, members: DataFrame, agents: DataFrame, backlog: bool) -> Profiles:
-    """Profiles of all agents and of the labelled members, with or without the pending ones."""
-    labelled = given.selectExpr("member_id AS id", "true AS labelled").distinct()
-    wanted = F.col("labelled") | (is_pending() & backlog)
-    return Profiles.of(members.join(labelled, "id", "left").where(wanted), agents)
-
-
 def learn_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a match model on the earlier labels, and score the held-out later ones."""
-    given, members, agents = _inputs(spark, data_dir)
-    training, held_out = model.split_by_time(labels.settled_labels(given), TRAINING_CUTOFF)
-    profiles = _profiles(given, members, agents, backlog=False)
-    fitted = model.train(profiles.with_evidence(training))
-    fitted.save(scratch_path(spark, "match_model"))
-    scored = model.predict(fitted, profiles.with_evidence(held_out))
-    return scored.select(*labels.PAIR, "same_person", "match_probability")
+    warehouse = trial_warehouse(spark, data_dir, MATCH_LABELS, MEMBERS, AGENTS)
+    return match_model.train_model(warehouse, TRAINING_CUTOFF)
 
 
 def learned_member_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the backlog with the trained model, which also reaches initials and typos."""
-    given, members, agents = _inputs(spark, data_dir)
-    training, _ = model.split_by_time(labels.settled_labels(given), TRAINING_CUTOFF)
-    profiles = _profiles(given, members, agents, backlog=True)
-    fitted = model.train(profiles.with_evidence(training))
-    return model.match_members(fitted, profiles.only(pending_members(members)))
+    return match_model.train_and_match(Warehouse.open(spark, data_dir).snapshot(), TRAINING_CUTOFF)
 
 
 def pick_pairs_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 unlabelled pairs whose manual review would improve the match model most."""
-    given, members, agents = _inputs(spark, data_dir)
-    profiles = _profiles(given, members, agents, backlog=True)
-    examples = materialize(profiles.with_evidence(labels.settled_labels(given)))
-    backlog = profiles.only(pending_members(members))
-    likeliest = model.likeliest_agents(model.train(examples), backlog)
-    seen = given.select(*labels.PAIR).distinct()
-    return model.pairs_to_label(likeliest.join(seen, seen.columns, "left_anti"), examples)
+    return match_model.next_pairs_to_label(Warehouse.open(spark, data_dir).snapshot(), budget=200)
 
 
 def group_designations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the CSV files at `path`. A large file is cut by many tasks.
 
     A line continues a record if a quoted cell is open and the line can be read as going on with
-    it. A stray quote therefore spoils only its own record.
+    it. So a stray quote does not invert the quoting of the rest of the file, and a cell that is
+    never closed takes in only the lines up to the next quote.
     """
     opens = rf'(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
     line = F.col("value")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterfold.operators.windows import OrderedGroups
-from rosterfold.runtime import files
 from rosterfold.schemas import GOLDEN
+from rosterfold.sources.editions import current_edition, new_edition
 
 PAGE_SIZE = 100
 
@@ -34,24 +34,12 @@ def directory_pages(golden: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def write_directory(pages: DataFrame, root: str) -> str:
-    """Write one JSON line per page to the next numbered folder under `root`, and return it.
-
-    Once complete, it takes the place of earlier exports for `read_directory`.
-    """
-    number = max(map(int, _editions(pages.sparkSession, root)), default=0) + 1
-    folder = f"{root}/{number:06d}"
-    pages.write.json(folder, ignoreNullFields=False)
-    files.write_new(pages.sparkSession, f"{folder}/_COMPLETE", "")
+    """Replace the export under `root` by one JSON line per page, and return its folder."""
+    with new_edition(pages.sparkSession, root) as folder:
+        pages.write.json(folder, ignoreNullFields=False)
     return folder
 
 
 def read_directory(spark: SparkSession, root: str) -> DataFrame:
-    """The pages of the newest complete export."""
-    for edition in reversed(_editions(spark, root)):
-        if files.exists(spark, f"{root}/{edition}/_COMPLETE"):
-            return spark.read.json(f"{root}/{edition}", _DOCUMENT, mode="FAILFAST")
-    raise FileNotFoundError(f"no complete export under {root}")
-
-
-def _editions(spark: SparkSession, root: str) -> list[str]:
-    return [name for name in files.list_names(spark, root) if name.isdecimal()]
+    """The pages of the current export."""
+    return spark.read.json(current_edition(spark, root), _DOCUMENT, mode="FAILFAST")

@@ -3,9 +3,9 @@ import json
 import pytest
 
 from rosterfold import cli
-from rosterfold.schemas import AGENTS, GOLDEN, LOOKUP_REQUESTS, ROSTERS
-from tests.build import csv_record, day, record, write_table
-from tests.scenario import AGENT_ROWS, DRAINED, ROSTER_ROWS, shown
+from rosterfold.schemas import AGENTS, GOLDEN, LOOKUP_REQUESTS, MEMBERS, ROSTERS
+from tests.build import csv_record, day, member, record, uuid, write_table
+from tests.scenario import AGENT_ROWS, DRAINED, ROSTER_ROWS, T1, shown
 
 
 @pytest.fixture
@@ -42,6 +42,16 @@ def test_existing_tables_can_be_attached_and_served(run, tmp_path):
     assert run("sql", "SELECT full_name FROM lookup_answers")["rows"] == [{"full_name": "Ann"}]
 
 
+def test_a_saved_model_is_used_by_later_runs(run, tmp_path):
+    write_table(tmp_path / "warehouse" / "agents.parquet", AGENTS, AGENT_ROWS)
+    pending = [member("1", "Carol B. White", T1), member("2", "Zed Quill", T1)]
+    write_table(tmp_path / "warehouse" / "members.parquet", MEMBERS, pending)
+    assert "FileNotFoundError" in run("match-with-model", exit_code=1)["error"]
+    assert run("train-model", "2025-10-01")["held_out_pairs"] == 0
+    matches = {row["member_id"]: row["agent_uuid"] for row in run("match-with-model")["rows"]}
+    assert matches == {"1": uuid(3), "2": None}
+
+
 def test_an_error_is_reported_with_a_failing_exit_code(run):
     outcome = run("merge", exit_code=1)
     assert outcome["status"] == "error"

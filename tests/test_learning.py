@@ -4,7 +4,6 @@ from math import prod
 from statistics import mean
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from rosterfold.learning import designations, labels, model, unsupervised
@@ -61,7 +60,7 @@ def test_learned_choices_err_no_more_often_than_the_rules(spark, data_dir, held_
     assert errors(chosen) <= errors(by_rules)
 
 
-def test_the_search_finds_what_scoring_a_whole_team_would(spark, awkward_dir, tmp_path):
+def test_the_search_finds_what_scoring_a_whole_team_would(spark, awkward_dir):
     members, agents = (read_table(spark, awkward_dir, table) for table in (MEMBERS, AGENTS))
     # Members double as agents, which makes most clues common.
     more = members.selectExpr(
@@ -75,10 +74,7 @@ def test_the_search_finds_what_scoring_a_whole_team_would(spark, awkward_dir, tm
     profiles = Profiles.of(members, agents)
     everyone = members.join(agents, "team_id").selectExpr("id AS member_id", "agent_uuid")
     examples = profiles.with_evidence(everyone)
-    model.train(examples.withColumn("same_person", F.bit_count("evidence") > 5)).save(
-        str(tmp_path / "m")
-    )
-    fitted = LogisticRegressionModel.load(str(tmp_path / "m"))
+    fitted = model.train(examples.withColumn("same_person", F.bit_count("evidence") > 5))
 
     options = defaultdict(list)
     for row in model.predict(fitted, examples).where("match_probability >= 0.5").collect():

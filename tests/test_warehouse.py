@@ -114,6 +114,12 @@ def test_an_insert_that_breaks_a_constraint_changes_nothing(spark, warehouse, of
     assert names(warehouse) == {"a": "Ann"}
 
 
+def test_duplicates_that_were_stored_before_do_not_block_other_rows(spark, warehouse):
+    seed(warehouse, GOLDEN, [record("1", "Ann"), record("2", "Ann")])
+    load.insert_rows(warehouse, GOLDEN, frame(spark, GOLDEN, [record("3", "Bob")]), day(0))
+    assert names(warehouse) == {"1": "Ann", "2": "Ann", "3": "Bob"}
+
+
 def test_keys_with_a_null_never_conflict(spark, warehouse):
     teamless = frame(spark, GOLDEN, [record("1", "Ann", team=None), record("2", "Ann", team=None)])
     assert load.insert_rows(warehouse, GOLDEN, teamless, day(0)).count() == 2
