@@ -48,13 +48,10 @@ def check_violations(rows: DataFrame, table: Table, check: str) -> DataFrame:
 
 def _key_values(rows: DataFrame, table: Table, *carried: str) -> DataFrame:
     """One row per row and complete key: `constraint_name`, and the key columns, null if foreign."""
-    used = [f for f in table.fields if any(f.name in key for key in table.keys.values())]
+    used = [name for name in table.columns if any(name in key for key in table.keys.values())]
 
     def entry(constraint: str, key: tuple[str, ...]) -> str:
-        compared = {f.name: f"lower({f.name})" if f.kind == "uuid" else f.name for f in used}
-        values = ", ".join(
-            f"{compared[name] if name in key else 'NULL'} AS {name}" for name in compared
-        )
+        values = ", ".join(f"{name if name in key else 'NULL'} AS {name}" for name in used)
         complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
         return f"struct('{constraint}' AS constraint_name, {values}, {complete} AS complete)"
 
@@ -67,7 +64,8 @@ def repeated_keys(rows: DataFrame, table: Table, row_id: str) -> DataFrame:
 
     UUIDs compare without case, and a key with a null in it never conflicts.
     """
-    keys = _key_values(rows, table, row_id)
+    folded = {f.name: F.lower(f.name) for f in table.fields if f.kind == "uuid"}
+    keys = _key_values(rows.withColumns(folded), table, row_id)
     return (
         keys.groupBy(*keys.columns[:-1])
         .agg(F.min(row_id).alias(f"first_{row_id}"), F.count("*").alias("row_count"))
@@ -94,7 +92,8 @@ def enforce(
     """Raise `ConstraintViolation` unless `rows` may be written to the table.
 
     All `rows` must have their required columns and pass the checks. The `inserted` ones among them
-    must also have keys that neither repeat nor occur in `stored`.
+    must also have keys that neither repeat nor occur in `stored`, compared exactly as the jobs
+    compare them.
     """
     conditions = {f"{name} is null": sql for name, sql in _null_conditions(table).items()}
     conditions |= {name: f"NOT ({sql})" for name, sql in table.checks.items()}

@@ -12,7 +12,7 @@ from pathlib import Path
 from rosterfold import schemas
 from tests.build import csv_record, day, uuid, write_table
 
-TEAMS = [uuid(900), uuid(900), uuid(900), uuid(901), uuid(902), uuid(903), None]
+TEAMS = [uuid(900), uuid(900), uuid(900), uuid(901), uuid(902), uuid(900).upper(), None]
 NAMES = [
     *("Ann Lee", "ANN LEE", "Lee, Ann", "Ann B Lee", " Ann Lee ", "Ann\tLee", "Ann Lee"),
     *("José Díaz", "José Díaz", "JOSÉ DÍAZ", "Pat O'Brien", "Pat OBrien", "P. OBrien"),

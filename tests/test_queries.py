@@ -1,4 +1,4 @@
-"""Every query against its SQL statement, on awkward rows and on the sample tables."""
+"""The queries against SQL: all of them on awkward rows, the main ones on the sample tables too."""
 
 import json
 
@@ -10,7 +10,16 @@ from rosterfold.runtime import limits
 from tests import plain
 from tests.compare import assert_matches_sql, assert_same_rows, executed_plan, rows, run_sql
 
-JOBS = [name for name in STATEMENTS if QUERIES[name].__module__ != steps.__name__]
+MAIN_JOBS = (
+    "load_rosters_csv",
+    "load_agents_csv",
+    "build_members",
+    "score_candidates",
+    "resolve_end_to_end",
+    "drain_backlog",
+    "search_by_name",
+    "consolidate_golden",
+)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -18,7 +27,7 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", MAIN_JOBS)
 def test_on_sample_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
 

@@ -102,7 +102,7 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark, warehouse):
     [
         ([record("2", None)], "full_name is null"),
         ([record("2", "B", score=101)], "score_range"),
-        ([record("A", "B")], "primary_key"),
+        ([record("a", "B")], "primary_key"),
         ([record("2", "Ann")], "name_team"),
         ([record("2", "B"), record("3", "B")], "name_team"),
     ],
@@ -120,6 +120,12 @@ def test_duplicates_that_were_stored_before_do_not_block_other_rows(spark, wareh
     assert names(warehouse) == {"1": "Ann", "2": "Ann", "3": "Bob"}
 
 
+def test_keys_that_differ_in_case_are_different_keys(spark, warehouse):
+    seed(warehouse, GOLDEN, [record("1", "Ann", team="t1")])
+    offered = frame(spark, GOLDEN, [record("2", "Ann", team="T1"), record("3", "ANN", team="t1")])
+    assert load.insert_rows(warehouse, GOLDEN, offered, day(0)).count() == 2
+
+
 def test_keys_with_a_null_never_conflict(spark, warehouse):
     teamless = frame(spark, GOLDEN, [record("1", "Ann", team=None), record("2", "Ann", team=None)])
     assert load.insert_rows(warehouse, GOLDEN, teamless, day(0)).count() == 2
