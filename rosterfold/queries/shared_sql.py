@@ -143,13 +143,17 @@ def pair_table(members: str = PENDING, agents: str = "agents", pairing: str = ""
         else f"JOIN {parsed} a ON a.team_id = m.team_id"
     )
     return f"""
-pairs AS (
-    SELECT m.id AS member_id, a.agent_uuid, m.team_id, {overlap("m.grams", "a.grams")},
+compared_pairs AS MATERIALIZED (
+    SELECT m.id AS member_id, a.agent_uuid, m.team_id,
+        len(list_intersect(m.grams, a.grams)) AS shared, len(m.grams) + len(a.grams) AS sizes,
         coalesce(list_has_any(m.email_normalized, a.emails), false) AS email_match,
         coalesce(list_has_any(m.phone_normalized, a.phones), false) AS phone_match,
-        coalesce(lower(m.member_name) = lower(a.full_name), false) AS name_match,
+        coalesce(lower(m.member_name) = lower(a.full_name), false) AS name_match
+    FROM (SELECT *, {trigrams("member_name")} AS grams FROM {members}) m {partners}),
+pairs AS (
+    SELECT * EXCLUDE (sizes), sizes - shared AS total,
         total > 0 AND 5 * shared >= 4 * total AS fuzzy_match, {SCORE} AS score
-    FROM (SELECT *, {trigrams("member_name")} AS grams FROM {members}) m {partners})"""
+    FROM compared_pairs)"""
 
 
 def candidate_tables(members: str = PENDING, agents: str = "agents") -> str:
