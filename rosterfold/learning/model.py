@@ -17,9 +17,15 @@ from rosterfold.runtime.scratch import materialize
 
 MATCH_PROBABILITY = 0.5
 
-# With few labels the model falls back on the hand-set rules: it is shown this many pairs that are
-# true for agreeing on one of these levels alone, and as many false ones that agree on nothing.
-_PRIOR_LEVELS = ("address", "number", "full")
+# With few labels the model falls back on the hand-set rules. For agreeing on nothing, and on each
+# of these levels alone, it is shown this many pairs labelled as the rules would decide.
+_PRIOR_LABELS = {
+    "address": True,
+    "number": True,
+    "full": True,
+    "incomparable": False,
+    "given": False,
+}
 _PRIOR_PAIRS = 2
 _RIDGE = 0.2
 
@@ -35,11 +41,13 @@ def _prior_patterns() -> pa.Table:
         grades = (1 << FEATURES.index(f"{level}_{grade}") for grade in ("rare", "sole"))
         return implied_levels(level) + sum(grades)
 
-    return pa.Table.from_pylist(
-        [
-            {"evidence": evidence, "same_person": evidence > 0, "count": _PRIOR_PAIRS}
-            for evidence in (0, *map(sole_agreement, _PRIOR_LEVELS))
-        ]
+    evidence = [0, *map(sole_agreement, _PRIOR_LABELS)]
+    return pa.table(
+        {
+            "evidence": evidence,
+            "same_person": [False, *_PRIOR_LABELS.values()],
+            "count": [_PRIOR_PAIRS] * len(evidence),
+        }
     )
 
 

@@ -16,7 +16,7 @@ from rosterfold.schemas import (
     WAREHOUSE_TABLES,
     Table,
 )
-from rosterfold.sources.warehouse import Snapshot, Warehouse
+from rosterfold.sources.warehouse import Change, Snapshot, Warehouse
 
 _FLAGS = {MEMBERS: "processed", GOLDEN: "needs_review"}
 
@@ -77,4 +77,14 @@ def compact(warehouse: Warehouse, max_folders: int = 1) -> list[str]:
         with warehouse.change() as change:
             rows, order = change.read(table), _CLUSTERING.get(table)
             change.replace(table, rows.orderBy(*order) if order else rows.hint("rebalance"))
+            if table is MEMBERS:
+                _keep_streamed_ids(change, tables.read(CONSUMED_MEMBERS))
     return [table.name for table in scattered]
+
+
+def _keep_streamed_ids(change: Change, consumed: DataFrame) -> None:
+    """Members that were merged from a stream may have no row to carry their processed flag."""
+    stored = change.read(MEMBERS).selectExpr("id AS member_id")
+    rowless = consumed.join(stored, "member_id", "left_anti")
+    if not rowless.isEmpty():
+        change.append(CONSUMED_MEMBERS, rowless)

@@ -40,6 +40,8 @@ class Scoring:
     def __post_init__(self) -> None:
         if not 100 >= self.email > self.phone > self.name > self.fuzzy > 0:
             raise ValueError("scores must lie in 1..100 and fall from email to fuzzy")
+        if not isinstance(self.fuzzy_threshold, Fraction):
+            raise TypeError("fuzzy_threshold must be a Fraction, so that its boundary is exact")
 
     def of(self, rule: Rule) -> int:
         """The score of one rule."""

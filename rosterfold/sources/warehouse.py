@@ -75,7 +75,8 @@ class Snapshot:
             rows = overlay(rows, updates, table.primary_key)
         # Members are the largest table, so a merge records their ids instead of rewriting them.
         if table is MEMBERS and self.folders(CONSUMED_MEMBERS):
-            rows = mark_processed(rows, self.read(CONSUMED_MEMBERS).distinct()).to(table.schema)
+            rows = mark_processed(rows, self.read(CONSUMED_MEMBERS).distinct())
+            rows = rows.withMetadata("processed", MEMBERS.schema["processed"].metadata)
         return rows
 
     def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:

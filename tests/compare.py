@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterfold.runtime.session import overridden
 from tests.build import tuples
 
 
@@ -83,6 +84,7 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: l
 def executed_plan(frame: DataFrame) -> str:
     """Run the frame and return its physical plan as adaptive execution left it."""
     frame.collect()
-    with redirect_stdout(io.StringIO()) as printed:
+    untruncated = overridden(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"})
+    with untruncated, redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]

@@ -54,6 +54,13 @@ def test_the_latest_write_of_a_key_counts_before_and_after_compaction(used):
     ] == [1, 1, 0]
 
 
+def test_compaction_remembers_consumed_members_that_have_no_row(spark, used):
+    with used.change() as change:
+        change.append(CONSUMED_MEMBERS, frame(spark, CONSUMED_MEMBERS, [{"member_id": "streamed"}]))
+    maintenance.compact(used)
+    assert used.read(CONSUMED_MEMBERS).collect() == [("streamed",)]
+
+
 def test_the_pending_filter_reaches_the_scan_of_marked_members(used):
     plan = executed_plan(pending_members(used.read(MEMBERS)))
     assert re.search(r"DataFilters: \[[^\]]*NOT processed", plan), plan
