@@ -99,7 +99,8 @@ class Profiles:
             | array({implied})[{level}]
             | IF(array_contains(common, clue), 0, shiftleft(1, {level} + {len(LEVELS)}))
             | IF(array_contains(shared, clue), 0, shiftleft(1, {level} + {2 * len(LEVELS)})))"""
-        joined = lookup(lookup(pairs, members, ["member_id"]), agents, ["agent_uuid"])
+        # Members come last, so that the comparison is spread by member and not by a popular agent.
+        joined = lookup(lookup(pairs, agents, ["agent_uuid"]), members, ["member_id"])
         return joined.selectExpr(*pairs.columns, f"{evidence} AS evidence")
 
 

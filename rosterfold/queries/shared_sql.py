@@ -21,6 +21,7 @@ def json_kind(text: str) -> str:
 
 
 def json_texts(text: str) -> str:
+    """The elements of a JSON array as text; empty for anything else."""
     elements = f"json_extract_string({text}, '$[*]')"
     return f"CASE WHEN {json_kind(text)} = 'ARRAY' THEN {elements} ELSE [] END"
 
@@ -32,6 +33,7 @@ def json_member(document: str, key: str, extract: str = "json_extract_string") -
 
 
 def united(*lists: str) -> str:
+    """The sorted distinct values of the lists, without nulls and blanks."""
     values = f"list_concat({', '.join(lists)}, [])"
     return f"list_sort(list_distinct(list_filter({values}, lambda v: trim(v, ' ') <> '')))"
 
@@ -41,15 +43,18 @@ def _pieces(field: str) -> str:
 
 
 def emails(field: str) -> str:
+    """The normalized emails in a free-text field."""
     return united(f"[lower(trim(piece, ' ')) FOR piece IN {_pieces(field)}]")
 
 
 def phones(field: str) -> str:
+    """The normalized phones in a free-text field."""
     digits = "regexp_replace(split_part(lower(piece), 'x', 1), '[^0-9]', '', 'g')"
     return united(f"[{digits} FOR piece IN {_pieces(field)}]")
 
 
 def trigrams(name: str) -> str:
+    """The distinct trigrams of a name."""
     words = rf"regexp_extract_all(lower(coalesce({name}, '')), '[\p{{L}}\p{{Nd}}]+')"
     pieces = "[substr('  ' || word || ' ', i + 1, 3) FOR i IN range(length(word) + 1)]"
     return f"list_distinct(flatten([{pieces} FOR word IN {words}]))"
@@ -62,16 +67,19 @@ def overlap(left: str, right: str) -> str:
 
 
 def strict_hash(*parts: str) -> str:
+    """The strict fingerprint of the parts."""
     fields = ", ".join(f"'{place}': {part}" for place, part in enumerate(parts))
     return f"sha256(json_merge_patch('{{}}', to_json({{{fields}}}))::VARCHAR)"
 
 
 def new_id(*key: str) -> str:
+    """The surrogate id of a natural key."""
     layout = r"'^(.{8})(.{4})(.{3})(.{3})(.{12}).*', '\1-\2-8\3-8\4-\5'"
     return f"regexp_replace({strict_hash(*key)}, {layout})"
 
 
 def host(website: str) -> str:
+    """The real host of a website, or null."""
     no_scheme = f"regexp_replace(lower(trim({website}, ' ')), '^[a-z]+://', '')"
     name = rf"regexp_replace(regexp_split_to_array({no_scheme}, '[/?#:]')[1], '^www\.', '')"
     return f"CASE WHEN contains({name}, '.') THEN {name} END"
@@ -85,6 +93,7 @@ def contacts(rows: str, email_list: str, phone_list: str) -> str:
 
 
 def parsed_agents(agents: str = "agents") -> str:
+    """A relation of agents with their name's trigrams, `grams`, and their contact lists."""
     return f"""(SELECT agent_uuid, team_id, full_name, {trigrams("full_name")} AS grams,
         {json_texts("email_clean")} AS emails, {json_texts("phone_digits")} AS phones
         FROM {agents})"""

@@ -11,6 +11,7 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     fs, location = _resolve(spark, path)
     return fs.exists(location)
 
@@ -31,6 +32,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     fs, location = _resolve(spark, path)
     stream = fs.open(location)
     try:
@@ -53,6 +55,7 @@ def write_new(spark: SparkSession, path: str, text: str) -> None:
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time. Object stores ignore this."""
     fs, location = _resolve(spark, path)
     fs.setTimes(location, epoch_millis, -1)
 

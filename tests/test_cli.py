@@ -1,9 +1,18 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from rosterfold import cli
-from rosterfold.schemas import AGENTS, GOLDEN, LOOKUP_REQUESTS, MEMBERS, ROSTERS
+from rosterfold.schemas import (
+    AGENTS,
+    GOLDEN,
+    GOLDEN_EDITS,
+    GOLDEN_IMPORTS,
+    LOOKUP_REQUESTS,
+    MEMBERS,
+    ROSTERS,
+)
 from tests.build import csv_record, day, member, record, uuid, write_table
 from tests.scenario import AGENT_ROWS, DRAINED, ROSTER_ROWS, T1, shown
 
@@ -17,11 +26,37 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_from_csv_files_to_golden_records(run, tmp_path):
+@pytest.fixture
+def deliveries(tmp_path):
     for table, given in ((ROSTERS, ROSTER_ROWS), (AGENTS, AGENT_ROWS)):
         cells = ([row.get(name) and str(row[name]) for name in table.columns] for row in given)
         (tmp_path / table.name).write_text("\n".join(map(csv_record, [table.columns, *cells])))
 
+
+def test_one_command_at_a_time(run, deliveries, tmp_path):
+    write_table(
+        tmp_path / "imports", GOLDEN_IMPORTS, [record("x", "WHITE, CAROL", T1, import_id=1)]
+    )
+    write_table(tmp_path / "edits", GOLDEN_EDITS, [{"edit_id": 1, "edited_at": day(0)}])
+    commands = [
+        (["init"], {}),
+        (["load", "rosters", tmp_path / "rosters", "--strict"], {"accepted": 6, "rejected": 0}),
+        (["refresh-agents", tmp_path / "agents"], {"inserted": 7}),
+        (["build-members"], {"added": 10}),
+        (["rehash-members"], {"changed": 0}),
+        (["merge", "--until-idle"], {"runs": 3}),
+        (["import-golden", tmp_path / "imports"], {"written": 1}),
+        (["apply-edits", tmp_path / "edits"], {"written": 0}),
+        (["consolidate"], {"records": 8}),
+        (["export-directory", tmp_path / "pages"], {"output": str(tmp_path / "pages" / "000001")}),
+        (["query", "count_golden", "--output", tmp_path / "count"], {}),
+    ]
+    for arguments, expected in commands:
+        assert expected.items() <= run(*arguments).items(), arguments
+    assert pq.read_table(tmp_path / "count").to_pylist() == [{"records": 9}]
+
+
+def test_from_csv_files_to_golden_records(run, deliveries, tmp_path):
     first = run("bootstrap", tmp_path / "rosters", tmp_path / "agents")["log_entry"]
     assert (first["id"], first["status"], first["total_processed"]) == (1, "completed", 8)
     assert run("drain")["log_entry"]["total_processed"] == 1
