@@ -83,8 +83,8 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: l
 
 def executed_plan(frame: DataFrame) -> str:
     """Run the frame and return its physical plan as adaptive execution left it."""
-    frame.collect()
     untruncated = overridden(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"})
     with untruncated, redirect_stdout(io.StringIO()) as printed:
+        frame.collect()
         frame.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
