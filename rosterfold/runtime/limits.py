@@ -34,3 +34,8 @@ NARROWED_BYTES = Limit("spark.rosterfold.minNarrowedTableBytes", 256 * 2**20)
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's guess at the size of `rows`, from file sizes alone. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

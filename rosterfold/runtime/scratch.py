@@ -1,13 +1,18 @@
 """Intermediate results, kept on shared storage so that losing an executor loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterfold.runtime.files import TemporaryFolder
+from rosterfold.runtime.session import overridden
+
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Nothing reads the shuffles behind a written table again, so they need not wait for a collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
@@ -52,6 +57,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint would. Later steps can also prune its columns, and the
     planner sees its real size when it picks a join strategy.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a job returns, and free all other scratch space that the job took."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope():
+        return _stored(job(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with overridden(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.options(**_COMPRESSION).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
