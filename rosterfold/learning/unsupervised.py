@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterfold.functions.numbers import narrowed
 from rosterfold.operators.agents import teamed_agents
 from rosterfold.operators.match_reports import block_sizes, candidate_counts
 from rosterfold.operators.matching import agent_people, held_keys, member_people, sought_keys
@@ -77,5 +78,5 @@ def estimate_rule_weights(
     share, m, u = fit_mixture(patterns)
     weights = pa.table({"rule_name": list(FEATURES), "m_probability": m, "u_probability": u})
     return pending.sparkSession.createDataFrame(weights).withColumns(
-        {"match_share": F.lit(share), "pairs": F.lit(str(patterns.total())).try_cast("long")}
+        {"match_share": F.lit(share), "pairs": narrowed(F.lit(str(patterns.total())), "bigint")}
     )

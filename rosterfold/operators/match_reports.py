@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterfold.functions.numbers import narrowed
 from rosterfold.functions.trigrams import similarity
 from rosterfold.operators.agents import teamed_agents
 from rosterfold.operators.joins import lookup, salted_join
@@ -45,10 +46,11 @@ def block_sizes(pending: DataFrame, agents: DataFrame) -> DataFrame:
         .where("pending_members > 0")
     )
     pairs = F.expr("double(pending_members) * team_agents")
+    exact = F.expr("CAST(pending_members AS decimal(18)) * team_agents")
     share = F.try_divide(pairs, teams.agg(F.sum(pairs)).scalar())
     return teams.withColumns(
         {
-            "candidate_pairs": F.try_multiply("pending_members", "team_agents"),
+            "candidate_pairs": narrowed(exact, "bigint"),
             "pair_share": F.coalesce(share, F.lit(0.0)),
         }
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.functions.dates import seconds_between, utc_date
+from rosterfold.functions.numbers import narrowed
 
 RUNNING, COMPLETED, FAILED = "running", "completed", "failed"
 
@@ -16,7 +17,7 @@ def opening_entry(log: DataFrame, started_at: datetime) -> DataFrame:
         {
             "started_at": F.lit(started_at),
             "finished_at": F.lit(None).cast("timestamp"),
-            "total_processed": F.lit(None).cast("int"),
+            "total_processed": F.lit(None).cast("long"),
             "status": F.lit(RUNNING),
             "error_message": F.lit(None).cast("string"),
         }
@@ -24,11 +25,11 @@ def opening_entry(log: DataFrame, started_at: datetime) -> DataFrame:
 
 
 def completed(entries: DataFrame, finished_at: datetime, total_processed: Column) -> DataFrame:
-    """Close entries as completed. A count too large for the log's `int` column is left null."""
+    """Close entries as completed."""
     return entries.withColumns(
         {
             "finished_at": F.lit(finished_at),
-            "total_processed": total_processed.try_cast("int"),
+            "total_processed": total_processed.cast("long"),
             "status": F.lit(COMPLETED),
         }
     )
@@ -45,6 +46,11 @@ def failed(entries: DataFrame, finished_at: datetime, message: str) -> DataFrame
     )
 
 
+def with_int_count(entries: DataFrame) -> DataFrame:
+    """Entries for readers that take `total_processed` as an `int`. A larger count is an error."""
+    return entries.withColumn("total_processed", narrowed(F.col("total_processed"), "int"))
+
+
 def latest_run(log: DataFrame) -> DataFrame:
     """The entry that started last; the highest id breaks ties."""
     return log.orderBy(F.desc("started_at"), F.desc("id")).limit(1)

@@ -82,19 +82,21 @@ def merge_until_idle(
 ) -> DataFrame:
     """Leave the tables and the log as repeating `merge_batch` until it is idle would.
 
-    Members are matched once, not once per run. Returns each run's figures.
+    Members are matched once, not once per run, and the log gives all the time taken to the first
+    run. Returns each run's figures.
     """
     with _logged_run(warehouse, run_time, scoring) as run:
         resolved = materialize(run.resolve_backlog())
         figures = runs_until_idle(resolved, run.change.read(GOLDEN))
         run.store(run.upserted(accumulate(resolved), resolved), resolved)
+        start, end = run.entry.select("started_at").scalar(), now()
         entries = figures.withColumns(
             {
                 "id": run.entry.select("id").scalar() + F.col("run_no") - 1,
-                "started_at": run.entry.select("started_at").scalar(),
+                "started_at": F.when(F.col("run_no") == 1, start).otherwise(end),
             }
         )
-        run.change.upsert(MERGE_RUNS, run_log.completed(entries, now(), F.col("total_processed")))
+        run.change.upsert(MERGE_RUNS, run_log.completed(entries, end, F.col("total_processed")))
     return figures
 
 

@@ -33,7 +33,8 @@ WITH {sql.resolved_tables()}, {sql.upsert_tables(sql.WINNERS)} SELECT * FROM aft
 
 def merge_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one merge and return that run's own log entry."""
-    return merge.merge_batch(trial_warehouse(spark, data_dir, *CORE_TABLES), RUN_TIME).log_entry
+    result = merge.merge_batch(trial_warehouse(spark, data_dir, *CORE_TABLES), RUN_TIME)
+    return run_log.with_int_count(result.log_entry)
 
 
 def resolve_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +175,7 @@ FROM golden LEFT JOIN (
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently started merge run."""
-    return run_log.latest_run(read_table(spark, data_dir, MERGE_RUNS))
+    return run_log.with_int_count(run_log.latest_run(read_table(spark, data_dir, MERGE_RUNS)))
 
 
 LATEST_RUN_SQL = "SELECT * FROM merge_runs ORDER BY started_at DESC, id DESC LIMIT 1"

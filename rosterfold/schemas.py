@@ -162,7 +162,7 @@ MERGE_RUNS = Table(
         Field("id", "bigint", "One merge run, numbered from 1", required=True),
         Field("started_at", "timestamp", "Start, by the clock", required=True, default=RUN_TIME),
         Field("finished_at", "timestamp", "End, by the clock"),
-        Field("total_processed", "int", "Members consumed by a completed run"),
+        Field("total_processed", "bigint", "Members consumed by a completed run"),
         Field("status", "text", "running, completed or failed", required=True),
         Field("error_message", "text", "Why a failed run stopped"),
     ),
