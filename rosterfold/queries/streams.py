@@ -1,5 +1,7 @@
 """The streaming jobs, fed by replaying a stored table in several batches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterfold.queries import shared_sql as sql
@@ -29,18 +31,15 @@ _ADDED_COLUMNS = (
     "phone_normalized",
     "processed",
 )
-
-
-def _arriving_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, ROSTERS), ROSTERS, ["ingested_at", "research_uuid"])
+_ROSTER_ORDER = ("ingested_at", "research_uuid")
 
 
 def stream_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage 1 over arriving rosters, and return the members added by the end."""
     warehouse = trial_warehouse(spark, data_dir, MEMBERS)
     before = warehouse.snapshot()
-    arriving = _arriving_rosters(spark, data_dir)
-    jobs.stream_members(warehouse, arriving, lambda: RUN_TIME).awaitTermination()
+    job = partial(jobs.stream_members, warehouse, clock=lambda: RUN_TIME)
+    replay(read_table(spark, data_dir, ROSTERS), ROSTERS, _ROSTER_ORDER, job)
     return warehouse.snapshot().written_since(before, MEMBERS).select(*_ADDED_COLUMNS)
 
 
@@ -50,24 +49,24 @@ STREAM_MEMBERS_SQL = f"WITH {sql.added_tables()} SELECT {', '.join(_ADDED_COLUMN
 def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage 2 over arriving members, and return all of golden at the end."""
     warehouse = trial_warehouse(spark, data_dir, MEMBERS, AGENTS, GOLDEN)
-    arriving = replay(warehouse.read(MEMBERS), MEMBERS, ["created_at", "id"])
-    jobs.stream_merge(warehouse, arriving, lambda: RUN_TIME).awaitTermination()
+    job = partial(jobs.stream_merge, warehouse, clock=lambda: RUN_TIME)
+    replay(warehouse.read(MEMBERS), MEMBERS, ["created_at", "id"], job)
     return warehouse.read(GOLDEN)
 
 
 def stream_rosters_to_golden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both stages over arriving rosters from empty tables, and return golden at the end."""
     warehouse = trial_warehouse(spark, data_dir, AGENTS)
-    arriving = _arriving_rosters(spark, data_dir)
-    jobs.stream_rosters_to_golden(warehouse, arriving, lambda: RUN_TIME).awaitTermination()
+    job = partial(jobs.stream_rosters_to_golden, warehouse, clock=lambda: RUN_TIME)
+    replay(read_table(spark, data_dir, ROSTERS), ROSTERS, _ROSTER_ORDER, job)
     return warehouse.read(GOLDEN).select(*RECORD_COLUMNS)
 
 
 def stream_intake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving rosters and their listings per day, however late they come."""
     warehouse = trial_warehouse(spark, data_dir)
-    arriving = replay(read_table(spark, data_dir, ROSTERS), ROSTERS, ["research_uuid"])
-    jobs.stream_daily_intake(warehouse, arriving).awaitTermination()
+    job = partial(jobs.stream_daily_intake, warehouse)
+    replay(read_table(spark, data_dir, ROSTERS), ROSTERS, ["research_uuid"], job)
     return warehouse.read(DAILY_INTAKE)
 
 
@@ -89,8 +88,8 @@ def stream_contact_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify callers and senders as their requests arrive, answering each request once."""
     warehouse = trial_warehouse(spark, data_dir, GOLDEN)
     requests = read_table(spark, data_dir, LOOKUP_REQUESTS)
-    arriving = replay(requests, LOOKUP_REQUESTS, ["requested_at", "request_id"])
-    jobs.stream_contact_lookups(warehouse, arriving).awaitTermination()
+    job = partial(jobs.stream_contact_lookups, warehouse)
+    replay(requests, LOOKUP_REQUESTS, ["requested_at", "request_id"], job)
     return warehouse.read(LOOKUP_ANSWERS)
 
 

@@ -54,12 +54,6 @@ def write_new(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time. Object stores ignore this."""
-    fs, location = _resolve(spark, path)
-    fs.setTimes(location, epoch_millis, -1)
-
-
 class TemporaryFolder:
     """A new, uniquely named folder in `parent` that goes away when the application ends."""
 

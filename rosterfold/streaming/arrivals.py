@@ -1,14 +1,13 @@
 """Streams of a table's rows: from a landing folder, or replayed from a stored table."""
 
-import math
-import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from rosterfold.runtime import files
 from rosterfold.runtime.limits import estimated_bytes
-from rosterfold.runtime.scratch import scratch_path
+from rosterfold.runtime.scratch import materialize, scratch_path, scratch_scope
 from rosterfold.schemas import Table
 
 # Per replayed batch. Size estimates can be far too high for rows that come out of a join.
@@ -26,21 +25,29 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, table: Table, order: Sequence[str], batches: int = 3) -> DataFrame:
-    """Stored rows as a stream, to backfill a streaming job or try it out.
+def replay(
+    rows: DataFrame,
+    table: Table,
+    order: Sequence[str],
+    start: Callable[[DataFrame], StreamingQuery],
+    batches: int = 3,
+) -> None:
+    """Feed stored rows to a streaming job in the given order, to backfill it or try it out.
 
-    They arrive in the given order on file systems that let a file's time be set, as HDFS does.
+    `start` resumes the job from its checkpoint on a stream, to stop once it has caught up. A batch
+    lands only after the job has finished with the one before, so the order owes nothing to the
+    times or the listing of files.
     """
     spark = rows.sparkSession
-    folder = scratch_path(spark, table.name)
     # A batch gets a file per core, as long as that makes files of 1 to 128 MB.
     megabytes = estimated_bytes(rows) // batches // 2**20
-    per_batch = max(min(spark.sparkContext.defaultParallelism, megabytes), megabytes // 128, 1)
-    rows.repartitionByRange(batches * min(per_batch, _MAX_FILES), *order).write.parquet(folder)
-
-    # Files are taken by modification time. Their names differ only in a number of varying width.
-    names = sorted(files.list_names(spark, folder), key=len)
-    first = int(time.time()) - len(names)
-    for place, name in enumerate(names):
-        files.set_modified(spark, f"{folder}/{name}", (first + place) * 1000)
-    return read_arrivals(spark, table, folder, math.ceil(len(names) / batches))
+    wanted = max(min(spark.sparkContext.defaultParallelism, megabytes), megabytes // 128, 1)
+    per_batch = min(wanted, _MAX_FILES)
+    with scratch_scope():
+        in_ranges = rows.repartitionByRange(batches * per_batch, *order)
+        batch_of_range = F.floor(F.spark_partition_id() / per_batch)
+        cut = materialize(in_ranges.withColumn("_batch", batch_of_range))
+        folder = scratch_path(spark, table.name)
+        for batch in range(batches):
+            cut.where(F.col("_batch") == batch).drop("_batch").write.mode("append").parquet(folder)
+            start(read_arrivals(spark, table, folder)).awaitTermination()

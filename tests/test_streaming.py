@@ -61,9 +61,14 @@ def roster(number: int, when: float, *names: str) -> dict:
 def test_replay_delivers_every_row_in_order_in_several_batches(spark, tmp_path):
     stored = frame(spark, ROSTERS, [roster(number, -number) for number in range(100)])
     batches = []
-    replay(stored, ROSTERS, ["ingested_at"]).writeStream.foreachBatch(
-        lambda batch, _: batches.append(sorted(row["ingested_at"] for row in rows(batch)))
-    ).trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+
+    def start(stream):
+        writer = stream.writeStream.trigger(availableNow=True).foreachBatch(
+            lambda batch, _: batches.append(sorted(row["ingested_at"] for row in rows(batch)))
+        )
+        return writer.start(checkpointLocation=str(tmp_path))
+
+    replay(stored, ROSTERS, ["ingested_at"], start)
     assert len(batches) == 3
     assert sum(batches, []) == [day(number) for number in range(-99, 1)]
 
