@@ -88,11 +88,12 @@ class OrderedGroups:
         )
 
     def with_next(self, name: str, value: Column) -> OrderedGroups:
-        """Add the following row's `value`, which must never be null."""
+        """Add the first non-null `value` after each row."""
+        first = F.min_by(value, self._place_of(value))
         return self._with(
             name,
-            within=F.lead(value).over(self._window()),
-            carried=F.lead(F.min_by(value, self._place_of(value))).over(self._slices()),
+            within=F.last(value, ignorenulls=True).over(_earlier(self._window(F.desc))),
+            carried=F.last(first, ignorenulls=True).over(_earlier(self._slices(F.desc))),
             combine=F.coalesce,
         )
 
@@ -102,11 +103,11 @@ class OrderedGroups:
     def _partition(self) -> list[str]:
         return [*self._group, "_slice"] if self._sliced else list(self._group)
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._partition()).orderBy(*self._order)
+    def _window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self._partition()).orderBy(*map(direction, self._order))
 
-    def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self._group).orderBy("_slice")
+    def _slices(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self._group).orderBy(direction("_slice"))
 
     def _with(
         self,

@@ -238,7 +238,12 @@ _REJECTION = (
 )
 REJECTED_RECORDS = Table(
     "rejected_records",
-    (Field("target_table", "text", "Table being loaded", required=True), *_CSV_RECORD, *_REJECTION),
+    (
+        Field("target_table", "text", "Table being loaded", required=True),
+        *_CSV_RECORD,
+        Field("line_no", "bigint", "First line of a record that was read from a file, from 1"),
+        *_REJECTION,
+    ),
 )
 REJECTED_IMPORTS = Table("rejected_imports", (*GOLDEN_IMPORTS.fields, *_REJECTION))
 

@@ -22,6 +22,7 @@ from rosterfold.schemas import Field, Table
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
+_PLACE = ["file_name", "record_no"]
 
 # The accepted forms of a UUID and of a time with its offset.
 _UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
@@ -29,41 +30,58 @@ _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?[+-]\d\d(:\d\d)?\z"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the CSV files at `path`. A large file is cut by many tasks.
+    """The records of the CSV files at `path`, each with the `line_no`, from 1, where it starts.
 
-    A line continues a record if a quoted cell is open and the line can be read as going on with
-    it. So a stray quote does not invert the quoting of the rest of the file, and a cell that is
-    never closed takes in only the lines up to the next quote.
+    A file's first line is its header. Every other record ends at the first line feed outside
+    quotes. If its quoting is broken, by a quote inside an unquoted cell, text after a closing quote
+    or a cell that never closes, its first line alone is a record and reading resumes on the next.
+    A large file is cut by many tasks.
     """
-    opens = rf'(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
-    line = F.col("value")
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            line,
-            line.rlike(rf"\A{opens}").alias("open_if_first"),
-            line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|",{opens})').alias("stays_open"),
-            line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_CELL})*+\r?\z').alias("closes"),
+            "value",
+        )
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    return (
+        lines.join(_numbered(lines), ["file_name", "place"])
+        .groupBy("file_name", "record_no")
+        .agg(
+            F.regexp_replace(text, r"\r\z", "").alias("record_text"),
+            F.min("line_no").alias("line_no"),
         )
     )
-    # A line settles whether a cell is open after it, or else keeps or flips the state before it.
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The `line_no` and `record_no` of each line, worked out from three flags per line."""
+    cell = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+    ends_open = rf'(?:{cell},)*+"{_QUOTED_TEXT}\z'
+    line = F.col("value")
+    flags = lines.select(
+        "file_name",
+        "place",
+        line.rlike(rf"\A{ends_open}").alias("opens"),
+        line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|",{ends_open})').alias("stays_open"),
+        line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{cell})*+\r?\z').alias("closes"),
+    )
+    # A line settles whether a record goes on after it, or else keeps or flips the state before it.
     # The state is thus the last settled one, flipped once for each flipping line since.
-    open_if_inside = "(stays_open OR NOT closes AND open_if_first)"
-    flips = F.expr(f"int(open_if_first AND NOT {open_if_inside})")
-    settled = F.expr(f"IF(open_if_first = {open_if_inside}, int(open_if_first) + flips, NULL)")
-    open_before = (F.expr("coalesce(settled, 0) + flips") - flips) % 2 == 1
-    starts_record = ~(open_before & F.expr("stays_open OR closes"))
-    numbered = (
-        OrderedGroups.of(lines, ["file_name"], ["place"])
+    goes_on_if_first = "(opens AND line_no > 1 AND closed_later <=> true)"
+    flips = F.expr(f"int({goes_on_if_first} AND NOT stays_open)")
+    settled = F.expr(f"IF({goes_on_if_first} = stays_open, int(stays_open) + flips, NULL)")
+    starts_record = (F.expr("coalesce(settled, 0) + flips") - flips) % 2 == 0
+    scanned = (
+        OrderedGroups.of(flags, ["file_name"], ["place"])
+        .with_next("closed_later", F.expr("IF(stays_open, NULL, closes)"))
+        .with_position("line_no")
         .with_running_total("flips", flips)
         .with_previous("settled", settled)
         .with_running_total("records", starts_record.cast("int"))
     )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
-    return numbered.rows.groupBy("file_name", F.expr("int(records - 1) AS record_no")).agg(
-        F.regexp_replace(text, r"\r\z", "").alias("record_text")
-    )
+    return scanned.rows.selectExpr("file_name", "place", "line_no", "int(records - 1) AS record_no")
 
 
 @dataclass(frozen=True)
@@ -85,14 +103,32 @@ def validate(records: DataFrame, table: Table, stored: DataFrame | None = None)
     key = table.primary_key
     parsed = _parse(records.where("record_no != 0"), table)
     parsed = materialize(parsed if stored is None else _against_stored(parsed, stored, table))
-    valid = parsed.where("reason IS NULL")
-    texts = valid.select(key, F.md5("record_text")).distinct()
-    conflicts = texts.groupBy(key).count().where("count > 1").select(key)
-
-    accepted = lookup(valid, conflicts, [key], "left_anti").select(*table.columns).distinct()
-    conflicting = lookup(valid, conflicts, [key], "left_semi").fillna({"reason": "key_conflict"})
-    rejected = parsed.where("reason IS NOT NULL").unionByName(conflicting)
-    return Delivery(accepted, rejected.select(*records.columns, "reason").distinct())
+    digest = F.sha2("record_text", 256)
+    conflicts = materialize(
+        parsed.where("reason IS NULL")
+        .groupBy(key)
+        .agg(F.when(F.min(digest) != F.max(digest), "key_conflict").alias("conflict"))
+        .dropna()
+    )
+    reason = F.coalesce("reason", "conflict")
+    checked = lookup(parsed, conflicts, [key], "left").withColumn("reason", reason)
+    accepted = checked.where("reason IS NULL").select(*table.columns)
+    rejected = checked.where("reason IS NOT NULL").select(*records.columns, "reason")
+    return Delivery(accepted.dropDuplicates([key]), rejected.dropDuplicates(_PLACE))
+
+
+def outcomes(records: DataFrame, delivery: Delivery) -> DataFrame:
+    """Each record with its `outcome`, a reason or `loaded`, and if loaded its `record_key`."""
+    first_cell = _cell_value(F.regexp_extract("record_text", rf"\A{_CELL}", 0))
+    return (
+        records.where("record_no != 0")
+        .join(delivery.rejected.select(*_PLACE, "reason"), _PLACE, "left")
+        .select(
+            *records.columns,
+            F.coalesce("reason", F.lit("loaded")).alias("outcome"),
+            F.when(F.col("reason").isNull(), F.lower(first_cell)).alias("record_key"),
+        )
+    )
 
 
 def _against_stored(parsed: DataFrame, stored: DataFrame, table: Table) -> DataFrame:

@@ -32,3 +32,29 @@ def components(nodes: list[str], edges: list[tuple[str, str]]) -> dict[str, set[
         joined = groups[left] | groups[right]
         groups.update(dict.fromkeys(joined, joined))
     return groups
+
+
+def csv_records(text: str) -> list[tuple[int, str]]:
+    """The first line and text of each record of a file that ends with a line feed."""
+
+    def end_of_record(start: int) -> int | None:
+        state = "fresh"
+        for place, char in enumerate(text[start:], start):
+            if state == "quoted":
+                state = "closed" if char == '"' else state
+            elif char == "\n":
+                return place
+            elif char == ",":
+                state = "fresh"
+            elif state == ("bare" if char == '"' else "closed"):
+                return None
+            else:
+                state = "quoted" if char == '"' else "bare"
+        return None
+
+    records, start = [], 0
+    while start < len(text):
+        end = (start and end_of_record(start)) or text.index("\n", start)
+        records.append((text.count("\n", 0, start) + 1, text[start:end]))
+        start = end + 1
+    return records

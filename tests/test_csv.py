@@ -8,6 +8,7 @@ from rosterfold.plans import load
 from rosterfold.runtime import limits
 from rosterfold.schemas import AGENTS, REJECTED_RECORDS, ROSTER_CSV, ROSTERS
 from rosterfold.sources import csv
+from tests import plain
 from tests.build import csv_record, day, frame, seed, uuid
 from tests.compare import assert_same_rows, rows
 
@@ -39,7 +40,7 @@ def test_files_are_cut_into_the_records_that_were_written(spark, configure, tmp_
 
     expected = []
     for name, line_break in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
-        texts = [csv_record([cell(), None, cell(), cell()]) for _ in range(150)]
+        texts = ["header", *(csv_record([cell(), None, cell(), cell()]) for _ in range(150))]
         (tmp_path / name).write_bytes("".join(text + line_break for text in texts).encode())
         expected += [(name, number, text) for number, text in enumerate(texts)]
     small_splits = {
@@ -57,6 +58,27 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_the_file(spark, tmp_path):
     assert [text for _, _, text in records_in(spark, tmp_path)] == texts
 
 
+def test_a_cell_that_never_closes_costs_only_its_own_record(spark, warehouse, tmp_path):
+    # The first record is corrupted on purpose.
+    texts = ["header", f'{uuid(0)},"never closed', *map(roster, range(1, 1001))]
+    (tmp_path / "a.csv").write_text("\n".join(texts))
+    records = csv.read_records(spark, str(tmp_path / "a.csv"))
+    loaded = load.load_csv(warehouse, ROSTERS, records, day(0))
+    assert loaded.accepted.count() == 1000
+    rejected = loaded.rejected.select("line_no", "record_text", "reason")
+    assert rejected.collect() == [(2, texts[1], "malformed")]
+
+
+@pytest.mark.parametrize("max_lines", [20, 10_000], ids=["sliced", "plain"])
+def test_any_damage_is_read_as_a_sequential_parser_would(spark, configure, tmp_path, max_lines):
+    # The file is random, and so corrupted in every way.
+    text = "".join(random.Random(1).choices(["a", ",", '"', "\n"], [2, 3, 3, 3], k=6000)) + "\n"
+    (tmp_path / "a.csv").write_text(text)
+    configure({"spark.sql.files.maxPartitionBytes": "500", limits.WINDOW_ROWS: max_lines})
+    found = csv.read_records(spark, str(tmp_path)).select("line_no", "record_text")
+    assert sorted(found.collect()) == plain.csv_records(text)
+
+
 def test_cells_are_typed_but_otherwise_unchanged(spark):
     notes = ' "Quoted",\r\n\\ ' * 10_000
     text = roster(
