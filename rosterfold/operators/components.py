@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.operators.joins import lookup
-from rosterfold.runtime.scratch import materialize
+from rosterfold.runtime.scratch import materialize, materialize_result
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     `edges` holds `node` and `other`, in either direction and with any repeats.
     """
-    roots = _roots(edges)
+    roots = materialize_result(edges.sparkSession, lambda: _roots(edges))
     components = roots.groupBy("root").agg(
         F.min("node").alias("lowest"), F.count("*").alias("size")
     )
@@ -58,7 +58,7 @@ def _roots(edges: DataFrame) -> DataFrame:
         later = roots.selectExpr("node AS root", "root AS final")
         followed = lookup(leaders, later, ["root"], "left")
         roots = followed.selectExpr("node", "coalesce(final, root) AS root")
-    return materialize(roots)
+    return roots
 
 
 def _simplify(edges: DataFrame) -> DataFrame:

@@ -8,18 +8,20 @@ from rosterfold.operators.constraints import enforce, with_defaults
 from rosterfold.operators.duplicates import consolidate
 from rosterfold.operators.golden import edited_records, screen_imports, upserted_records
 from rosterfold.rules import DEFAULT_SCORING, Scoring
-from rosterfold.runtime.scratch import materialize
+from rosterfold.runtime.scratch import scratch_scope
 from rosterfold.schemas import CONSOLIDATED_GOLDEN, GOLDEN, REJECTED_IMPORTS
 from rosterfold.sources.warehouse import Change, Warehouse
 
 
 def store_golden(change: Change, records: DataFrame) -> DataFrame:
-    """Check `upserted_records` against golden's constraints, write them and return them."""
-    records = materialize(records)
-    enforce(GOLDEN, records, inserted=records.where("is_new"), stored=change.read(GOLDEN))
-    return change.upsert(GOLDEN, records)
+    """Write `upserted_records` and return them. A broken constraint fails the whole change."""
+    stored = change.read(GOLDEN)
+    written = change.upsert(GOLDEN, records, "is_new")
+    enforce(GOLDEN, written, inserted=written.where("is_new"), stored=stored)
+    return written.drop("is_new")
 
 
+@scratch_scope()
 def import_records(
     warehouse: Warehouse, imports: DataFrame, run_time: datetime, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def apply_edits(warehouse: Warehouse, edits: DataFrame, run_time: datetime) -> D
         return change.upsert(GOLDEN, edited_records(change.read(GOLDEN), edits, run_time))
 
 
+@scratch_scope()
 def consolidate_golden(
     warehouse: Warehouse, run_time: datetime, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:

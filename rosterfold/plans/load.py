@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.operators.agents import compare_versions
 from rosterfold.operators.constraints import ConstraintViolation, enforce, with_defaults
-from rosterfold.runtime.scratch import materialize
+from rosterfold.runtime.scratch import materialize_result, scratch_scope
 from rosterfold.schemas import AGENTS, CORE_TABLES, REJECTED_RECORDS, Table
 from rosterfold.sources import csv
 from rosterfold.sources.warehouse import Change, Warehouse
@@ -26,11 +26,13 @@ def insert_rows(
 ) -> DataFrame:
     """Add rows, all or none, with defaults for omitted columns. Returns them as stored."""
     with warehouse.change() as change:
-        complete = materialize(with_defaults(rows, table, run_time))
-        enforce(table, complete, inserted=complete, stored=change.read(table))
-        return change.append(table, complete)
+        stored = change.read(table)
+        written = change.append(table, with_defaults(rows, table, run_time))
+        enforce(table, written, inserted=written, stored=stored)
+    return written
 
 
+@scratch_scope()
 def load_csv(
     warehouse: Warehouse, table: Table, records: DataFrame, run_time: datetime, strict: bool = False
 ) -> csv.Delivery:
@@ -52,12 +54,16 @@ def refresh_agents(
 
     Returns the `outcome` of every accepted `agent_uuid`. Rejections are handled as in `load_csv`.
     """
-    with warehouse.change() as change:
-        delivery = csv.validate(records, AGENTS)
-        _set_aside(change, AGENTS, delivery.rejected, run_time, strict)
-        compared = materialize(compare_versions(change.read(AGENTS), delivery.accepted))
-        change.upsert(AGENTS, compared.where("outcome != 'stale'"))
-    return compared.select("agent_uuid", "outcome")
+
+    def refresh() -> DataFrame:
+        with warehouse.change() as change:
+            delivery = csv.validate(records, AGENTS)
+            _set_aside(change, AGENTS, delivery.rejected, run_time, strict)
+            compared = compare_versions(change.read(AGENTS), delivery.accepted)
+            change.upsert(AGENTS, compared.where("outcome != 'stale'"))
+        return compared.select("agent_uuid", "outcome")
+
+    return materialize_result(warehouse.spark, refresh)
 
 
 def _set_aside(

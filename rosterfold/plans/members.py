@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from rosterfold.operators.constraints import enforce
 from rosterfold.operators.joins import absent_from
 from rosterfold.operators.members import first_listings, listings, rehash_changes, rehashed_members
-from rosterfold.runtime.scratch import materialize
+from rosterfold.runtime.scratch import materialize, scratch_scope
 from rosterfold.schemas import MEMBERS, ROSTERS
 from rosterfold.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def build_members(
     warehouse: Warehouse,
     run_time: datetime,
@@ -28,9 +29,8 @@ def build_members(
         stored = change.read(MEMBERS)
         listed = listings(change.read(ROSTERS) if rosters is None else rosters, per_team)
         candidates = materialize(first_listings(listed, run_time))
-        added = absent_from(candidates, stored, "record_hash").select(candidates.columns)
-        written = change.append(MEMBERS, added)
-        enforce(MEMBERS, written, inserted=written, stored=stored)
+        added = change.append(MEMBERS, absent_from(candidates, stored, "record_hash"), "listings")
+        enforce(MEMBERS, added, inserted=added, stored=stored)
     return added
 
 

@@ -22,7 +22,7 @@ from rosterfold.operators.matching import AgentIndex, resolve_members
 from rosterfold.operators.members import pending_members
 from rosterfold.plans.golden import store_golden
 from rosterfold.rules import DEFAULT_SCORING, Scoring
-from rosterfold.runtime.scratch import materialize, scratch_scope
+from rosterfold.runtime.scratch import materialize, materialize_result, scratch_scope
 from rosterfold.schemas import AGENTS, CONSUMED_MEMBERS, GOLDEN, GOLDEN_KEY, MEMBERS, MERGE_RUNS
 from rosterfold.sources.warehouse import Change, Warehouse
 
@@ -85,6 +85,10 @@ def merge_until_idle(
     Members are matched once, not once per run, and the log gives all the time taken to the first
     run. Returns each run's figures.
     """
+    return materialize_result(warehouse.spark, lambda: _merge_all(warehouse, run_time, scoring))
+
+
+def _merge_all(warehouse: Warehouse, run_time: datetime, scoring: Scoring) -> DataFrame:
     with _logged_run(warehouse, run_time, scoring) as run:
         resolved = materialize(run.resolve_backlog())
         figures = runs_until_idle(resolved, run.change.read(GOLDEN))

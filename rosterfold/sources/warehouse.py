@@ -10,7 +10,8 @@ manifest, which names the folders that make up every table::
 A table that no manifest names is read from `<table>.parquet`, so a plain folder of such files is a
 warehouse too. Readers follow the newest manifest: whatever a failed job wrote is never seen and
 needs no cleanup. Nothing is overwritten or removed. One writer at a time is assumed; a second one
-fails when it finds its manifest number taken.
+fails when it finds its manifest number taken. Folders under the root are named relative to it, so a
+warehouse can be copied or moved.
 """
 
 from __future__ import annotations
@@ -45,6 +46,19 @@ def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
     return Warehouse.open(spark, root).read(table)
 
 
+def _with_notes(table: Table, rows: DataFrame, notes: Sequence[str]) -> T.StructType:
+    return T.StructType([*table.schema, *(rows.schema[name] for name in notes)])
+
+
+def _rebased(folders: Mapping[str, list[str]], old: str, new: str) -> dict[str, list[str]]:
+    """Each table's folders, with those under the root `old` named from the root `new` instead."""
+
+    def rebase(path: str) -> str:
+        return new + path.removeprefix(old) if path.startswith(f"{old}/") else path
+
+    return {table: list(map(rebase, paths)) for table, paths in folders.items()}
+
+
 class Snapshot:
     """All tables as they are at one moment."""
 
@@ -55,10 +69,11 @@ class Snapshot:
         # By table name: folders of rows, and folders of updates that supersede rows by primary key.
         self._rows: dict[str, list[str]] = {}
         self._updates: dict[str, list[str]] = {}
-        if manifests := files.list_names(spark, f"{root}/manifests"):
-            self._version = int(manifests[-1].removesuffix(".json"))
-            manifest = json.loads(files.read_text(spark, f"{root}/manifests/{manifests[-1]}"))
-            self._rows, self._updates = manifest["rows"], manifest["updates"]
+        if newest := files.last_name(spark, f"{root}/manifests", "[0-9]*.json"):
+            self._version = int(newest.removesuffix(".json"))
+            manifest = json.loads(files.read_text(spark, f"{root}/manifests/{newest}"))
+            self._rows = _rebased(manifest["rows"], ".", root)
+            self._updates = _rebased(manifest["updates"], ".", root)
 
     def folders(self, table: Table) -> list[str]:
         """Where the table's data lies; empty if it has never been written."""
@@ -97,19 +112,22 @@ class Snapshot:
 class Change(Snapshot):
     """Writes on top of a snapshot. Its own reads see them; others do only once it is published."""
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows with new keys, and return them as written."""
-        path = self._write(table, rows.to(table.schema))
+    def append(self, table: Table, rows: DataFrame, *notes: str) -> DataFrame:
+        """Add rows with new keys, and return them as written.
+
+        The columns named as `notes` are written and returned too, but are no part of the table.
+        """
+        schema = _with_notes(table, rows, notes)
+        path = self._write(table, rows.to(schema))
         self._rows[table.name] = [*self._row_folders(table), path]
-        return read_parquet(self._spark, table, [path])
+        return self._spark.read.schema(schema).parquet(path)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add or replace rows by primary key, and return them as written."""
-        earlier = self._update_folders(table)
-        numbered = rows.to(table.schema).withColumn(_UPDATE_NO.name, F.lit(len(earlier)))
-        path = self._write(table, numbered)
+    def upsert(self, table: Table, rows: DataFrame, *notes: str) -> DataFrame:
+        """Add or replace rows by primary key, and return them as `append` does."""
+        schema, earlier = _with_notes(table, rows, notes), self._update_folders(table)
+        path = self._write(table, rows.to(schema).withColumn(_UPDATE_NO.name, F.lit(len(earlier))))
         self._updates[table.name] = [*earlier, path]
-        return read_parquet(self._spark, table, [path])
+        return self._spark.read.schema(schema).parquet(path)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
@@ -131,7 +149,8 @@ class Change(Snapshot):
 
     def publish(self) -> None:
         """Make all the writes visible at once."""
-        manifest = json.dumps({"rows": self._rows, "updates": self._updates}, indent=1)
+        rows, updates = (_rebased(part, self._root, ".") for part in (self._rows, self._updates))
+        manifest = json.dumps({"rows": rows, "updates": updates}, indent=1)
         path = f"{self._root}/manifests/{self._version + 1:012d}.json"
         files.write_new(self._spark, path, manifest)
 

@@ -95,9 +95,9 @@ def outage(table: Table) -> AbstractContextManager:
     """While it lasts, appending to the table fails."""
     append = Change.append
 
-    def failing(change: Change, target: Table, rows: DataFrame) -> DataFrame:
+    def failing(change: Change, target: Table, rows: DataFrame, *notes: str) -> DataFrame:
         if target is table:
             raise OSError("storage outage")
-        return append(change, target, rows)
+        return append(change, target, rows, *notes)
 
     return mock.patch.object(Change, "append", failing)

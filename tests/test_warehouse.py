@@ -1,5 +1,8 @@
 import re
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from uuid import UUID
 
 import pytest
@@ -12,7 +15,7 @@ from rosterfold.runtime.scratch import materialize, scratch_path, scratch_scope
 from rosterfold.schemas import AGENTS, CONSUMED_MEMBERS, CORE_TABLES, GOLDEN, MEMBERS
 from rosterfold.sources import directory
 from rosterfold.sources.views import register_views
-from rosterfold.sources.warehouse import read_table
+from rosterfold.sources.warehouse import Warehouse, read_table
 from tests.build import day, frame, member, record, seed
 from tests.compare import executed_plan, rows
 
@@ -73,6 +76,27 @@ def test_a_branch_starts_alike_and_leaves_its_source_alone(used, tmp_path):
     assert flags(branch) == flags(used)
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, used, tmp_path):
+    copy = Warehouse(spark, shutil.copytree(used.root.removeprefix("file:"), tmp_path / "copy"))
+    assert (names(copy), flags(copy)) == (names(used), flags(used))
+    for table in (GOLDEN, MEMBERS):
+        assert all(f"{tmp_path}/copy/" in path for path in copy.read(table).inputFiles())
+
+
+def test_a_snapshot_takes_no_more_calls_after_thousands_of_changes(spark, warehouse):
+    upsert(warehouse, record("1", "first"))
+    manifests = Path(warehouse.root.removeprefix("file:")) / "manifests"
+    for number in range(2, 5001):
+        shutil.copy(manifests / f"{1:012d}.json", manifests / f"{number:012d}.json")
+    upsert(warehouse, record("1", "second"))
+
+    client = spark.sparkContext._gateway._gateway_client
+    with mock.patch.object(client, "send_command", wraps=client.send_command) as calls:
+        warehouse.snapshot()
+    assert calls.call_count < 1000
+    assert names(warehouse) == {"1": "second"}
+
+
 def test_of_two_writers_only_the_first_to_finish_is_seen(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.change() as slow:
         slow.upsert(GOLDEN, frame(spark, GOLDEN, [record("1", "slow")]))
