@@ -9,7 +9,7 @@ from rosterfold.functions.trigrams import name_key, similarity
 from rosterfold.functions.websites import host
 from rosterfold.operators.components import connected_components, link_holders
 from rosterfold.operators.golden import fold_contacts
-from rosterfold.operators.joins import lookup
+from rosterfold.operators.joins import lookup, salted_join
 from rosterfold.operators.matching import (
     MATCH_KEY,
     agent_people,
@@ -131,11 +131,10 @@ def name_variants(members: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> Dat
     """All pairs of different lower-case member names, of any team, that pass the fuzzy rule."""
     distinct = members.select(F.lower("member_name").alias("name")).dropna().distinct()
     names = materialize(distinct.withColumn("name_key", name_key(F.col("name"))))
+    similar = similar_keys(names, names, scoring.fuzzy_threshold).where("left_key <= right_key")
+    spelled = salted_join(materialize(similar), names.toDF("left_name", "left_key"), ["left_key"])
     return (
-        similar_keys(names, names, scoring.fuzzy_threshold)
-        .where("left_key <= right_key")
-        .transform(lookup, names.toDF("left_name", "left_key"), ["left_key"])
-        .transform(lookup, names.toDF("right_name", "right_key"), ["right_key"])
+        salted_join(materialize(spelled), names.toDF("right_name", "right_key"), ["right_key"])
         .where("left_key < right_key OR left_name < right_name")
         .select(
             F.least("left_name", "right_name").alias("name_a"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.runtime import limits
 
-# Bounds the broadcast table of salted keys, at 16 bytes each. The hottest keys come first.
+# Bounds the broadcast table of salted keys, at 24 bytes each. The hottest keys come first.
 MAX_SALTED_KEYS = 100_000
 
 
@@ -28,31 +28,41 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join for keys that may be frequent on both sides. Reads `left` twice.
+    """Inner join for keys that may be frequent on either side or both. Reads both sides twice.
 
     Such a key can be small in bytes and huge in output, which adaptive execution does not notice.
-    Its left rows are dealt out over salts and its right rows are copied to each salt.
+    Its pairs are cut into a grid of bounded tiles: each side's rows are dealt out over that side's
+    salts, and copied to every salt of the other side.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
+    per_salt = limits.ROWS_PER_SALT.of(left)
     hot_keys = F.broadcast(
-        left.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / limits.ROWS_PER_SALT.of(left)).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key_hash")
+        left.select(key_hash, F.lit(True).alias("is_left"))
+        .union(right.select(key_hash, F.lit(False)))
+        .groupBy("_key_hash")
+        .agg(
+            F.ceil(F.count_if("is_left") / per_salt).alias("_left_salts"),
+            F.ceil(F.count_if(~F.col("is_left")) / per_salt).alias("_right_salts"),
+        )
+        .where("_left_salts > 1 OR _right_salts > 1")
+        .orderBy(F.expr("double(_left_salts + 1) * (_right_salts + 1)").desc(), "_key_hash")
         .limit(MAX_SALTED_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = (
-        left.select("*", key_hash)
-        .join(hot_keys, "_key_hash", "left")
-        .select(*left.columns, F.pmod(F.xxhash64(*left.columns), salts).alias("_salt"))
-    )
-    copied = (
-        right.select("*", key_hash)
-        .join(hot_keys, "_key_hash", "left")
-        .select(*right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    )
-    return lookup(dealt, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}s", F.lit(1)))
+        copied = F.explode(F.expr(f"sequence(0, coalesce({other}s, 1) - 1)"))
+        return (
+            rows.select("*", key_hash)
+            .join(hot_keys, "_key_hash", "left")
+            .where(f"{other}s IS DISTINCT FROM 0")
+            .select(*rows.columns, dealt.alias(own), copied.alias(other))
+        )
+
+    salts = ("_left_salt", "_right_salt")
+    # Copies multiply rows in a way that size estimates miss, so a broadcast is ruled out.
+    sides = salted(left, *salts), salted(right, *reversed(salts)).hint("merge")
+    return lookup(*sides, [*keys, *salts]).drop(*salts)
 
 
 def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -19,8 +19,8 @@ class Limit:
 
 # A larger ordered group is cut into slices.
 WINDOW_ROWS = Limit("spark.rosterfold.maxWindowRows", 250_000)
-# In a join that lists pairs, a key gets one salt for this many of its left rows.
-ROWS_PER_SALT = Limit("spark.rosterfold.rowsPerSalt", 2_000)
+# In a join that lists pairs, each side of a key gets one salt for this many of its rows.
+ROWS_PER_SALT = Limit("spark.rosterfold.rowsPerSalt", 200)
 # When pairs are only counted, those of a key that gives more are not listed.
 LISTED_PAIRS = Limit("spark.rosterfold.maxListedPairs", 40_000)
 # A block with more names gets the more selective signatures.

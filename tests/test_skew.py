@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.operators import match_reports
 from rosterfold.operators.components import connected_components
+from rosterfold.operators.duplicates import name_variants
 from rosterfold.operators.joins import lookup, narrowing, salted_join
 from rosterfold.operators.matching import AgentIndex, resolve_members
 from rosterfold.operators.overlaps import count_overlaps
@@ -63,6 +64,26 @@ def test_salted_join_spreads_the_pairs_of_a_hot_key(spark, as_if_large, configur
     assert largest_share(salted) < 0.3 < 0.9 < largest_share(unsalted)
 
 
+@pytest.mark.parametrize("sizes", [(2_000, 20_000), (20_000, 2_000), (3, 20_000)])
+def test_salted_join_spreads_a_key_whichever_side_is_larger(spark, as_if_large, configure, sizes):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    left, right = (
+        spark.range(size).selectExpr(f"id AS {name}", "id DIV 100000 AS key")
+        for size, name in zip(sizes, ("one", "other"))
+    )
+    joined = salted_join(left, right, ["key"])
+    assert joined.count() == sizes[0] * sizes[1]
+    assert largest_share(joined) < 0.3
+
+
+def test_the_pairs_of_many_spellings_of_one_name_are_spread(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    spellings = "'Ann ' || translate(bin(id), '01', '.-') || ' Lee' AS member_name"
+    pairs = name_variants(spark.range(1500).selectExpr(spellings))
+    assert pairs.count() == 1500 * 1499 // 2
+    assert largest_share(pairs) < 0.3
+
+
 def test_first_per_key_cuts_a_hot_key_before_the_shuffle(spark):
     plan = executed_plan(first_per_key(a_third_hot(spark, 300), ["key"], ["payload"]))
     assert "row_number(), 1, Partial" in plan
