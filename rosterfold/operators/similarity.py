@@ -7,11 +7,11 @@ rest are counted.
 
 * Tight thresholds allow only a few differing trigrams. The trigrams are dealt into parts so that
   some part is free of differences, and each part is a signature (Arasu, Ganti and Kaushik,
-  "Efficient Exact Set-Similarity Joins", 2006). Crowded blocks use overlapping parts, which cost
-  more signatures but hardly ever collide by chance (Pagh, "Locality-sensitive Hashing without
-  False Negatives", 2016).
-* Loose thresholds use each key's rarest trigrams (Xiao, Wang, Lin and Yu, "Efficient Similarity
-  Joins for Near Duplicate Detection", 2008).
+  "Efficient Exact Set-Similarity Joins", 2006). This needs no statistics and serves most blocks.
+* Blocks in which too many names turn out to share a part, and all blocks under a loose threshold,
+  use the trigrams that are rarest in the block (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins
+  for Near Duplicate Detection", 2008). One that is not rare enough is paired with a second, and the
+  signatures that are still heavy are salted.
 """
 
 from __future__ import annotations
@@ -21,29 +21,24 @@ from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.functions.trigrams import reaches, trigrams
+from rosterfold.operators.joins import lookup, salted_join
 from rosterfold.runtime import limits
+from rosterfold.runtime.scratch import materialize
 
 TIGHT_THRESHOLD = Fraction(3, 4)
-# A table with fewer bytes than this per name of a crowded block is not searched for one.
-_MIN_BYTES_PER_NAME = 8
 
-# Upper bounds on what is sent to every task. What falls outside them costs time, never matches.
+# Bounds what is sent to every task. With more crowded blocks than this, all are treated as such.
 _MAX_CROWDED_BLOCKS = 10_000
-_MAX_RANKED_TRIGRAMS = 200_000
-
 # The sketch stands in for the trigrams as long as a pair may differ in at most this many.
 _MAX_SKETCH_ALLOWANCE = 9
-_CROWDED_DEPTH = 5
-# For any d - 1 bits, one of the first 2**d - 1 masks covers none of them: give each bit a vector
-# of d binary digits, and some non-zero vector is orthogonal to any d - 1 of those.
-COVERING_MASKS = [
-    sum(1 << bit for bit in range(64) if ((2 * bit + 1) & vector).bit_count() % 2)
-    for vector in range(1, 2**_CROWDED_DEPTH)
-]
+# A trigram that at most this many indexed names of a block have is a signature by itself.
+_RARE_TRIGRAM = 8
+# Longer texts would have too many pairs of trigrams, and keep to single ones.
+_MAX_PAIRED_SIZE = 96
 
 # What a signature row says about its name. Equal keys share all their signatures, so they are
 # paired only on the `leading` ones.
@@ -58,23 +53,27 @@ class NameIndex:
     block: tuple[str, ...]
     signatures: DataFrame
     _sign: Callable[[DataFrame], DataFrame]
+    _salted: bool
 
     @classmethod
     def of(cls, names: DataFrame, threshold: Fraction, block: Sequence[str] = ()) -> NameIndex:
         """Index rows with the `block` columns and `name_key`. Repeats are allowed."""
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
-        if threshold >= TIGHT_THRESHOLD:
-            scheme = partial(_part_signatures, crowded=_is_crowded(names, block))
-        else:
-            frequencies = _trigram_frequencies(_describe(names, block))
-            scheme = partial(_prefix_signatures, block=block, frequencies=frequencies)
+        described = materialize(_describe(names, block))
+        crowded = _is_crowded(described, threshold, block)
+        by_part = partial(_part_signatures, threshold=threshold)
+        if crowded is None:
+            return cls(threshold, tuple(block), by_part(described), by_part, _salted=False)
+
+        held = _each_trigram(described.where(crowded))
+        frequencies = materialize(held.groupBy("block_hash", "trigram").count())
 
-        def sign(rows: DataFrame) -> DataFrame:
-            signed = scheme(_describe(rows, block), threshold).withColumnRenamed("name_key", "key")
-            return signed.select("signature", *block, *_SIGNED)
+        def sign(rows: DataFrame, probing: bool = True) -> DataFrame:
+            by_rarity = _rare_signatures(rows.where(crowded), threshold, frequencies, probing)
+            return materialize(by_part(rows.where(~crowded)).unionByName(by_rarity))
 
-        return cls(threshold, tuple(block), sign(names), sign)
+        return cls(threshold, tuple(block), sign(described, probing=False), sign, _salted=True)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> NameIndex:
         """The index with its signatures passed through a step that stores or prunes them."""
@@ -85,13 +84,15 @@ class NameIndex:
 
         The result also has the block columns, `shared_trigrams` and `total_trigrams`.
         """
+        probes = self._sign(_describe(names, self.block))
         left, right = (
             signed.withColumnsRenamed({name: f"{side}_{name}" for name in _SIGNED})
-            for side, signed in (("left", self._sign(names)), ("right", self.signatures))
+            for side, signed in (("left", probes), ("right", self.signatures))
         )
         # Signatures multiply rows in a way that size estimates miss, so a broadcast is ruled out.
+        join = partial(salted_join, left) if self._salted else left.hint("merge").join
         candidates = (
-            left.join(right.hint("merge"), ["signature", *self.block])
+            join(right, ["signature", *self.block])
             .where(_could_reach(self.threshold) & F.expr("left_leading OR left_key != right_key"))
             .selectExpr(
                 *self.block, "left_key", "right_key", "int(left_size + right_size) AS sizes"
@@ -122,11 +123,11 @@ def _block_hash(block: Sequence[str]) -> Column:
 
 def _describe(names: DataFrame, block: Sequence[str]) -> DataFrame:
     """Distinct keys with their trigram hashes and a sketch in which each trigram flips one bit."""
-    hashes = F.transform(trigrams(F.col("name_key")), lambda t: F.shiftrightunsigned(F.hash(t), 1))
+    hashes = F.transform(trigrams(F.col("key")), lambda t: F.shiftrightunsigned(F.hash(t), 1))
     # For a nullable key or sketch, the join would add a null check that computes all this again.
     flips = "aggregate(hashes, 0L, (bits, h) -> IF(h & 64 = {}, bits ^ shiftleft(1L, h), bits))"
     return (
-        names.selectExpr(*block, "coalesce(name_key, '') AS name_key")
+        names.selectExpr(*block, "coalesce(name_key, '') AS key")
         .distinct()
         .select("*", _block_hash(block), hashes.alias("hashes"))
         .selectExpr(
@@ -150,78 +151,82 @@ def _could_reach(threshold: Fraction) -> Column:
     )
 
 
-def _is_crowded(names: DataFrame, block: Sequence[str]) -> Column:
-    crowded_block = limits.CROWDED_BLOCK.of(names)
-    if limits.estimated_bytes(names) < crowded_block * _MIN_BYTES_PER_NAME:
-        return F.lit(False)
-    largest = (
-        names.groupBy(_block_hash(block))
-        .count()
-        .where(F.col("count") > crowded_block)
-        .orderBy(F.desc("count"))
-        .take(_MAX_CROWDED_BLOCKS)
-    )
-    return F.col("block_hash").isin([row.block_hash for row in largest])
+def _is_crowded(names: DataFrame, threshold: Fraction, block: Sequence[str]) -> Column | None:
+    """Whether a name's block is too much for the part signatures, or None if no block is."""
+    if threshold < TIGHT_THRESHOLD:
+        return F.lit(True)
+    loads = _part_signatures(names, threshold).groupBy("signature", _block_hash(block)).count()
+    heavy = loads.where(F.col("count") > limits.SIGNATURE_NAMES.of(names))
+    blocks = [row[0] for row in heavy.select("block_hash").distinct().take(_MAX_CROWDED_BLOCKS + 1)]
+    if len(blocks) > _MAX_CROWDED_BLOCKS:
+        return F.lit(True)
+    return F.col("block_hash").isin(blocks) if blocks else None
+
+
+def _signed(rows: DataFrame, names: DataFrame, *parts: Column | str) -> DataFrame:
+    """What the join needs of `rows` made from described `names`, with `parts` as the signature."""
+    carried = [column for column in names.columns if column not in ("block_hash", "hashes")]
+    signature = F.xxhash64("block_hash", *parts).alias("signature")
+    return rows.select(signature, *carried, "reach", "leading")
 
 
-def _part_signatures(names: DataFrame, threshold: Fraction, crowded: Column) -> DataFrame:
+def _part_signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per key and part of its trigrams.
 
     A pair with `total` trigrams differs in at most (1 - threshold) * total of them. That allowance
     fixes how the trigrams are dealt, so a key is signed for every allowance it can meet. Large
     allowances are raised to three significant bits to keep their number small for long texts.
-
-    With more `groups * depth` than differences, some group has fewer than `depth` of them, and one
-    of its `masks` hides them all. Outside crowded blocks the depth is 1: one part per group.
     """
     p, q = threshold.as_integer_ratio()
     least, most = f"size * {q - p} DIV {q}", f"size * {q - p} DIV {p}"
     allowances = f"""array_distinct(transform(sequence({least}, {most}),
         n -> n | (shiftleft(1, greatest(length(bin(n)) - 3, 0)) - 1)))"""
-    sketched = F.col("allowance") <= _MAX_SKETCH_ALLOWANCE
-    masks = ", ".join(f"{mask - (mask >> 63 << 64)}L" for mask in COVERING_MASKS)
-    group_bits = """shiftleft(shiftrightunsigned(-1L, int(64 - 64 DIV groups)),
-        int(64 DIV groups * (slot % groups)))"""
-    part = F.when(sketched, F.expr("xxhash64(low & mask, high & mask)")).otherwise(
-        F.expr("xxhash64(sort_array(filter(hashes, h -> h % groups = slot)))")
-    )
+    width = "int(64 DIV (allowance + 1))"
+    mask = f"shiftleft(shiftrightunsigned(-1L, 64 - {width}), {width} * int(slot))"
+    part = f"""IF(allowance <= {_MAX_SKETCH_ALLOWANCE}, xxhash64(low & {mask}, high & {mask}),
+        xxhash64(sort_array(filter(hashes, h -> h % (allowance + 1) = slot))))"""
     return (
         names.selectExpr("*", f"explode({allowances}) AS allowance")
-        .withColumn("max_depth", F.when(crowded & sketched, _CROWDED_DEPTH).otherwise(1))
-        # The parts for the largest allowance of a number of groups include those for the others.
-        .where(f"allowance >= {most} OR (allowance + 1) % max_depth = 0")
-        .selectExpr("*", "allowance DIV max_depth + 1 AS groups")
-        .selectExpr("*", "shiftleft(2, int(allowance DIV groups)) - 1 AS masks")
-        .selectExpr("*", "explode(sequence(0, groups * masks - 1)) AS slot")
-        .selectExpr("*", f"{group_bits} & array({masks})[slot DIV groups] AS mask")
+        .selectExpr("*", "explode(sequence(0, allowance)) AS slot")
         .selectExpr("*", "size AS reach", "slot = 0 AS leading")
-        .withColumn("signature", F.xxhash64("block_hash", "groups", "slot", part))
+        .transform(_signed, names, "allowance", "slot", F.expr(part))
     )
 
 
-def _trigram_frequencies(names: DataFrame) -> DataFrame:
-    return F.broadcast(
-        names.select(F.explode_outer("hashes").alias("trigram"))
-        .groupBy("trigram")
-        .agg(F.count("*").alias("frequency"))
-        .orderBy(F.desc("frequency"), "trigram")
-        .limit(_MAX_RANKED_TRIGRAMS)
-    )
+def _each_trigram(names: DataFrame) -> DataFrame:
+    return names.selectExpr("* EXCEPT (hashes)", "explode_outer(hashes) AS trigram")
 
 
-def _prefix_signatures(
-    names: DataFrame, threshold: Fraction, block: Sequence[str], frequencies: DataFrame
+def _rare_signatures(
+    names: DataFrame, threshold: Fraction, frequencies: DataFrame, probing: bool
 ) -> DataFrame:
-    """One row per key and trigram that can be the rarest one it shares with a partner.
+    """One row per key and trigram, or two, that can be the rarest it shares with a partner.
 
-    `reach` counts the trigrams from that one on, which is the most the pair can then share.
+    `reach` counts these and all commoner ones, which is the most the pair can then share. For the
+    smaller of two names it must be `ample`, so two signatures that are not ample never meet.
     """
     p, q = threshold.as_integer_ratio()
-    commonest_first = Window.partitionBy("name_key", *block).orderBy(F.desc("frequency"), "trigram")
+    ranked = (
+        lookup(_each_trigram(names), frequencies, ["block_hash", "trigram"])
+        .groupBy(names.drop("hashes").columns)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "trigram")), asc=False).alias("ranked"))
+        .selectExpr("*", f"int((size * {p} + {q - 1}) DIV {q}) AS needed")
+        .where("size(ranked) >= needed")
+    )
+    # Places count from the commonest trigram, and a `second` place of -1 stands for none.
+    rare = f"ranked[first].count <= {_RARE_TRIGRAM}"
+    alone = f"{rare} OR needed = 1 OR size * {q} > {_MAX_PAIRED_SIZE * p}"
+    paired = f"NOT {rare} AND first > 0 AND size <= {_MAX_PAIRED_SIZE}"
+    seconds = f"""IF({alone}, array(-1), array())
+        || IF({paired}, sequence(greatest(needed - 2, 0), first - 1), array())"""
+    meets_ample = "explode(IF(ample, array(true, false), array(true)))" if probing else "ample"
     return (
-        names.withColumn("trigram", F.explode_outer("hashes"))
-        .join(frequencies, "trigram", "left")
-        .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
-        .where(f"reach * {q} >= size * {p}")
-        .selectExpr("*", "xxhash64(block_hash, trigram) AS signature", "reach = size AS leading")
+        ranked.selectExpr("*", "explode(sequence(needed - 1, size(ranked) - 1)) AS first")
+        .selectExpr("*", f"explode({seconds}) AS second")
+        .selectExpr("*", "IF(second < 0, first + 1L, second + 2L) AS reach")
+        .selectExpr("*", "reach = size AS leading", f"reach * {p + q} >= size * {2 * p} AS ample")
+        .selectExpr("*", f"{meets_ample} AS lane")
+        .transform(
+            _signed, names, "lane", F.expr("array(ranked[first], get(ranked, second)).trigram")
+        )
     )

@@ -23,8 +23,8 @@ WINDOW_ROWS = Limit("spark.rosterfold.maxWindowRows", 250_000)
 ROWS_PER_SALT = Limit("spark.rosterfold.rowsPerSalt", 200)
 # When pairs are only counted, those of a key that gives more are not listed.
 LISTED_PAIRS = Limit("spark.rosterfold.maxListedPairs", 40_000)
-# A block with more names gets the more selective signatures.
-CROWDED_BLOCK = Limit("spark.rosterfold.crowdedBlockNames", 250_000)
+# A block in which more names share a signature gets more selective ones.
+SIGNATURE_NAMES = Limit("spark.rosterfold.maxNamesPerSignature", 200)
 # The keys of a batch with at most this many rows may be broadcast, at 8 bytes each.
 BROADCAST_BATCH = Limit("spark.rosterfold.maxBroadcastBatchRows", 1_000_000)
 # A smaller table is shuffled more quickly than it is narrowed to a batch's keys.

@@ -40,7 +40,7 @@ def large_table_strategies(configure):
             limits.WINDOW_ROWS: 1,
             limits.ROWS_PER_SALT: 2,
             limits.LISTED_PAIRS: 6,
-            limits.CROWDED_BLOCK: 8,
+            limits.SIGNATURE_NAMES: 1,
             limits.NARROWED_BYTES: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

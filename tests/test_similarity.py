@@ -1,14 +1,15 @@
 import random
 import string
 from fractions import Fraction
-from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from rosterfold.functions.trigrams import name_key
-from rosterfold.operators.similarity import COVERING_MASKS, NameIndex
-from rosterfold.runtime.limits import CROWDED_BLOCK
+from rosterfold.operators import similarity
+from rosterfold.operators.similarity import NameIndex
+from rosterfold.runtime.limits import SIGNATURE_NAMES
 from tests import plain
 from tests.awkward import NAMES
 from tests.build import tuples
@@ -56,17 +57,17 @@ def sides(spark):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "crowded_block"),
+    ("threshold", "max_names"),
     [
-        *((text, CROWDED_BLOCK.default) for text in ("1/10", "1/2", "3/5", "3/4", "4/5", "1")),
+        *((text, SIGNATURE_NAMES.default) for text in ("1/10", "1/2", "3/5", "3/4", "4/5", "1")),
         *((text, 0) for text in ("3/4", "4/5", "9/10")),
-        ("4/5", 200),
+        ("4/5", 9),
     ],
 )
 def test_join_finds_exactly_the_pairs_that_reach_the_threshold(
-    sides, configure, threshold, crowded_block
+    sides, configure, threshold, max_names
 ):
-    configure({CROWDED_BLOCK: crowded_block})
+    configure({SIGNATURE_NAMES: max_names})
     left, right, pairs = sides
     found = NameIndex.of(right, Fraction(threshold), ["team"]).similar(left)
     expected = [pair for pair in pairs if Fraction(*pair[3:]) >= Fraction(threshold)]
@@ -74,22 +75,14 @@ def test_join_finds_exactly_the_pairs_that_reach_the_threshold(
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("depth", range(1, 6))
-def test_some_mask_hides_any_few_bits(depth):
-    masks = COVERING_MASKS[: 2**depth - 1]
-    for bits in combinations(range(32), depth - 1):
-        differences = sum(1 << bit for bit in bits)
-        assert any(mask & differences == 0 for mask in masks)
-
-
 @pytest.mark.parametrize(
-    ("threshold", "crowded_block", "share"),
-    [("1/2", CROWDED_BLOCK.default, 0.02), ("4/5", CROWDED_BLOCK.default, 0.05), ("4/5", 0, 0.001)],
+    ("threshold", "max_names", "share"),
+    [("1/2", 0, 0.02), ("4/5", 10**6, 0.05), ("4/5", 0, 0.001)],
 )
 def test_unlike_names_rarely_meet_even_if_a_third_share_a_word(
-    spark, configure, threshold, crowded_block, share
+    spark, configure, threshold, max_names, share
 ):
-    configure({CROWDED_BLOCK: crowded_block})
+    configure({SIGNATURE_NAMES: max_names})
     draw = random.Random(1)
 
     def long_word() -> str:
@@ -101,6 +94,19 @@ def test_unlike_names_rarely_meet_even_if_a_third_share_a_word(
     assert meetings < share * len(names) ** 2
 
 
+def test_names_that_all_share_two_words_are_refined_and_salted(spark):
+    draw = random.Random(2)
+
+    def side():
+        ends = ("".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(20_000))
+        return keyed(spark, [("a", f"Christopher Montgomery {end}") for end in ends])
+
+    with mock.patch.object(similarity, "salted_join", wraps=similarity.salted_join) as join:
+        similarity.similar_keys(side(), side(), Fraction(4, 5), ["team"])
+    left, right = (signed.select("signature") for signed in join.call_args.args[:2])
+    assert left.join(right, "signature").count() < 0.005 * 20_000**2
+
+
 def test_threshold_must_be_positive(sides):
     with pytest.raises(ValueError, match="threshold"):
         NameIndex.of(sides[0], Fraction(0))
