@@ -31,6 +31,7 @@ def by_team(golden: DataFrame, requests: DataFrame) -> DataFrame:
     """The records of every team named by a `team` request, ignoring case and padding."""
     teams = requests.where("kind = 'team'").select(F.lower(F.trim("term")).alias("team")).distinct()
     records = golden.withColumn("team", F.lower("source_team_id"))
+    records = records.transform(narrowing(teams, ["team"]))
     return lookup(records, teams, ["team"], "left_semi").drop("team")
 
 
@@ -71,7 +72,7 @@ def by_contact(golden: DataFrame, requests: DataFrame) -> DataFrame:
     """
     asked = _requested_contacts(contact_requests(requests))
     counts = asked.groupBy(*CONTACT).agg(F.count("*").alias("request_count"))
-    return lookup(contact_holdings(golden), counts, CONTACT)
+    return lookup(contact_holdings(golden).transform(narrowing(counts, CONTACT)), counts, CONTACT)
 
 
 def answer_requests(golden: DataFrame, requests: DataFrame) -> DataFrame:

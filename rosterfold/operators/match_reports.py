@@ -19,6 +19,7 @@ from rosterfold.operators.matching import (
     exact_keys,
     golden_people,
     held_keys,
+    matchable_agents,
     matching_pairs,
     member_people,
     name_keys,
@@ -124,7 +125,7 @@ def ambiguous_matches(
     pending: DataFrame, agents: DataFrame, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
     """Members that match several agents: the merge's choice, the runner-up and the counts."""
-    targets = agent_people(teamed_agents(agents))
+    targets = matchable_agents(agents)
     sought = sought_keys(member_people(pending), targets, scoring)
     held = materialize(held_keys(targets))
     leaders = (
@@ -153,7 +154,7 @@ def unmatched_agents(
 ) -> DataFrame:
     """Agents that no member, processed or not, resolves to, with the `reason`."""
     people = member_people(members).dropna(subset=["team_id", "name"])
-    targets = agent_people(teamed_agents(agents))
+    targets = matchable_agents(agents)
     sought = sought_keys(people, targets, scoring)
     held = materialize(held_keys(targets))
     chosen = _top_candidates(sought, held, 1, scoring).select("agent_uuid").distinct()

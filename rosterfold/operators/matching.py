@@ -41,6 +41,11 @@ def agent_people(agents: DataFrame) -> DataFrame:
     return with_contact_lists(agents).select(*columns).toDF(*_PERSON)
 
 
+def matchable_agents(agents: DataFrame) -> DataFrame:
+    """The agents that have a team as people, stored so that their JSON is parsed only once."""
+    return materialize(agent_people(teamed_agents(agents)))
+
+
 def golden_people(golden: DataFrame) -> DataFrame:
     """Golden records as people."""
     columns = ("agent_id", "source_team_id", "full_name", "emails", "phone_numbers")
@@ -108,7 +113,7 @@ def score_candidates(
     pending: DataFrame, agents: DataFrame, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
     """Every member and agent of one team that some rule matches, with a flag per rule."""
-    targets = agent_people(teamed_agents(agents))
+    targets = matchable_agents(agents)
     sought = sought_keys(member_people(pending), targets, scoring)
     pairs = matching_pairs(sought, held_keys(targets))
     rule_set = F.col("rule_set")
@@ -138,7 +143,7 @@ class AgentIndex:
 
     @classmethod
     def of(cls, agents: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> AgentIndex:
-        people = agent_people(teamed_agents(agents))
+        people = matchable_agents(agents)
         lowest = F.min("person_id").alias("agent_uuid")
         names = name_keys(people)
         return cls(

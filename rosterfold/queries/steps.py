@@ -1,6 +1,8 @@
 """The single steps of the two stages, in order, for tracing why a record came out as it did.
 
-Each shows an intermediate result of the code that the jobs run. None of them writes a table.
+None of them writes a table. Most show an intermediate result of the code that the jobs run. The
+array rosters, the blocks, the pairs of each rule and the consumed members are never listed by a
+job, so those views derive them from the same parsers, keys and winners.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -318,14 +320,30 @@ ACCUMULATE_GOLDEN_SQL = f"{_RESOLVED}, {sql.upsert_tables('resolved')} {_WRITTEN
 
 
 def merge_contact_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each golden record's contacts as the sorted sets that its next upsert would leave."""
-    lists = (merge_contacts(F.col(name)).alias(name) for name in ("emails", "phone_numbers"))
-    return read_table(spark, data_dir, GOLDEN).select("agent_id", *lists)
+    """The contacts of each matched member and of its agent, and their sorted unions."""
+    pending, known = read_backlog(spark, data_dir)
+    people, index = matching.member_people(pending), matching.AgentIndex.of(known)
+    own = people.selectExpr("person_id", "emails AS member_emails", "phones AS member_phones")
+    theirs = index.people.selectExpr(
+        "person_id AS agent_uuid", "emails AS agent_emails", "phones AS agent_phones"
+    )
+    matches = matching.best_matches(people, index).drop("score").join(own, "person_id")
+    united = {
+        kind: merge_contacts(F.col(f"member_{kind}"), F.col(f"agent_{kind}"))
+        for kind in ("emails", "phones")
+    }
+    both = joins.lookup(matches, theirs, ["agent_uuid"])
+    return both.withColumnRenamed("person_id", "member_id").withColumns(united)
 
 
 MERGE_CONTACT_ARRAYS_SQL = f"""
-SELECT agent_id, {sql.united("emails")} AS emails, {sql.united("phone_numbers")} AS phone_numbers
-FROM golden"""
+WITH {sql.candidate_tables()}
+SELECT agent_uuid, member_id, m.email_normalized AS member_emails,
+    m.phone_normalized AS member_phones, a.emails AS agent_emails, a.phones AS agent_phones,
+    {sql.united("m.email_normalized", "a.emails")} AS emails,
+    {sql.united("m.phone_normalized", "a.phones")} AS phones
+FROM candidates JOIN members m ON m.id = member_id JOIN {sql.parsed_agents()} a USING (agent_uuid)
+WHERE place = 1"""
 
 
 def flag_needs_review(spark: SparkSession, data_dir: str) -> DataFrame:

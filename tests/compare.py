@@ -2,13 +2,14 @@
 
 import io
 import math
-from collections.abc import Callable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rosterfold.runtime.session import overridden
@@ -88,3 +89,18 @@ def executed_plan(frame: DataFrame) -> str:
         frame.collect()
         frame.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plan of each Parquet table that is written within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        with redirect_stdout(io.StringIO()) as printed:
+            writer._df.explain()
+        plans.append(printed.getvalue())
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
+        yield plans

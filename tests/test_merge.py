@@ -1,12 +1,18 @@
 import json
+import re
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from rosterfold.operators import run_log
 from rosterfold.operators.constraints import ConstraintViolation
 from rosterfold.operators.matching import AgentIndex, resolve_members
 from rosterfold.plans import golden, members, merge
 from rosterfold.rules import Scoring
+from rosterfold.runtime.scratch import scratch_path
 from rosterfold.schemas import (
     AGENTS,
     CONSUMED_MEMBERS,
@@ -21,7 +27,7 @@ from rosterfold.schemas import (
 )
 from rosterfold.sources.warehouse import Warehouse
 from tests.build import day, frame, member, outage, record, seed, uuid
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, rows, written_plans
 from tests.scenario import AFTER_ONE_RUN, AGENT_ROWS, DRAINED, ROSTER_ROWS, T1, shown
 
 
@@ -90,6 +96,42 @@ def test_merging_until_idle_equals_the_single_runs(backlog, three_runs):
     assert unprocessed(backlog) == ["Nora Teamless"]
 
 
+def test_the_time_of_merging_until_idle_is_logged_once(backlog):
+    merge.merge_until_idle(backlog, day(11))
+    entries = backlog.read(MERGE_RUNS).sort("id").selectExpr("finished_at > started_at")
+    assert entries.collect() == [(True,), (False,), (False,)]
+
+
+def test_a_count_beyond_32_bits_is_logged_exactly(warehouse, configure):
+    earlier = {"id": 1, "started_at": day(0), "total_processed": 5, "status": "completed"}
+    seed(warehouse, MERGE_RUNS, [earlier])
+    with warehouse.change() as change:
+        entry = run_log.opening_entry(change.read(MERGE_RUNS), day(0))
+        change.upsert(MERGE_RUNS, run_log.completed(entry, day(0), F.lit(2**31)))
+    assert log(warehouse) == [(1, "completed", 5), (2, "completed", 2**31)]
+    assert run_log.daily_health(warehouse.read(MERGE_RUNS)).first().members_processed == 2**31 + 5
+    configure({"spark.sql.ansi.enabled": "false"})
+    with pytest.raises(SparkRuntimeException, match="does not fit"):
+        run_log.with_int_count(warehouse.read(MERGE_RUNS)).collect()
+
+
+def test_a_merge_reads_the_agents_once_and_writes_its_records_once(backlog):
+    with written_plans() as plans:
+        merge.merge_batch(backlog, day(11))
+    assert sum(len(re.findall(r"FileScan parquet \[[^]]*email_clean", p)) for p in plans) == 1
+    assert sum("AS is_new" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [members.build_members, merge.merge_until_idle, golden.consolidate_golden]
+)
+def test_a_job_keeps_no_scratch_space_but_its_result(spark, backlog, job):
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parents[1]
+    before = set(scratch.rglob("*.parquet"))
+    result = {Path(path).name for path in job(backlog, day(11)).inputFiles()}
+    assert {path.name for path in set(scratch.rglob("*.parquet")) - before} <= result
+
+
 def test_a_failed_run_is_logged_changes_nothing_and_can_be_run_again(backlog):
     seed(backlog, MERGE_RUNS, [{"id": 7, "started_at": day(9000), "status": "running"}])
     with outage(CONSUMED_MEMBERS), pytest.raises(OSError, match="outage"):

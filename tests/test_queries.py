@@ -1,6 +1,7 @@
 """The queries against SQL: all of them on awkward rows, the main ones on the sample tables too."""
 
 import json
+import re
 
 import pytest
 
@@ -121,3 +122,10 @@ def test_filters_and_column_lists_reach_the_scan(spark, data_dir):
     emails = executed_plan(steps.normalize_emails(spark, data_dir))
     assert "ReadSchema: struct<research_uuid:string,team_members:string>" in emails
     assert "Exchange" not in emails
+
+
+@pytest.mark.parametrize("name", ["lookup_by_team", "lookup_by_contact"])
+def test_lookups_narrow_a_large_golden_table(spark, awkward_dir, large_table_strategies, name):
+    found = QUERIES[name](spark, awkward_dir)
+    assert re.search("BroadcastHashJoin.*LeftSemi", executed_plan(found))
+    assert_matches_sql(found, awkward_dir, STATEMENTS[name])
