@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from rosterfold import schemas
 from rosterfold.plans import golden, load, maintenance, match_model, members, merge, workflows
+from rosterfold.plans.purge import purge_contacts
 from rosterfold.queries.catalog import QUERIES
 from rosterfold.runtime.session import get_session
 from rosterfold.sources import csv, directory
@@ -118,6 +119,28 @@ def _consolidate(warehouse: Warehouse, args: Namespace) -> dict:
     return {"records": golden.consolidate_golden(warehouse, args.run_time).count()}
 
 
+def _split_fused(warehouse: Warehouse, args: Namespace) -> dict:
+    """Rebuild the table in which golden records that have fused namesakes are split."""
+    return {"split_records": golden.split_fused_records(warehouse).where("part_no = 2").count()}
+
+
+def _build_profiles(warehouse: Warehouse, args: Namespace) -> dict:
+    """Rebuild the outreach profiles of the golden records."""
+    return {"profiles": golden.build_profiles(warehouse).count()}
+
+
+def _assign_roles(warehouse: Warehouse, args: Namespace) -> dict:
+    """Rebuild the golden records' standard roles from the job titles labelled so far."""
+    return dict(golden.assign_roles(warehouse, args.run_time).groupBy("basis").count().collect())
+
+
+def _purge(warehouse: Warehouse, args: Namespace) -> dict:
+    """Remove the emails and phones of opt-out requests, given as Parquet, from the core tables."""
+    requests = read_parquet(warehouse.spark, schemas.LOOKUP_REQUESTS, [args.path])
+    report = purge_contacts(warehouse, requests, args.run_time)
+    return dict(report.groupBy("table_name").sum("removed_values").collect())
+
+
 def _export_directory(warehouse: Warehouse, args: Namespace) -> dict:
     """Publish each team's people as paged JSON documents."""
     pages = directory.directory_pages(warehouse.read(schemas.GOLDEN))
@@ -198,6 +221,10 @@ def _parser() -> ArgumentParser:
     add(_import_golden, "path")
     add(_apply_edits, "path")
     add(_consolidate)
+    add(_split_fused)
+    add(_build_profiles)
+    add(_assign_roles)
+    add(_purge, "path")
     add(_export_directory, "path")
     add(_train_model).add_argument("cutoff", type=_instant)
     add(_compact)

@@ -5,6 +5,10 @@ gives the same text for an object and for a string that spells that object. The
 them apart but rejects repeated keys, which scraped pages do contain.
 """
 
+import json
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +57,16 @@ def json_quote(text: Column) -> Column:
     return F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
 
 
+def json_string(value: Column) -> Column:
+    """The text that a JSON string holds; null for any other JSON value."""
+    return F.when(value.startswith('"'), F.get(json_array(json_list(F.array(value))), 0))
+
+
+def json_list(elements: Column) -> Column:
+    """The JSON array with the given `json_elements`; null for null."""
+    return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
+
+
 def _without_strings(text: Column) -> Column:
     """The same document with every string value emptied and every key kept."""
     return F.regexp_replace(text, rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"', "$1$2$2")
@@ -102,3 +116,42 @@ def json_object(entries: Column) -> Column:
         lambda entry: F.concat(json_quote(entry["key"]), F.lit(":"), entry["value"]),
     )
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
+def json_contains(text: Column, pattern: object) -> Column:
+    """Whether JSON text contains a pattern, given as `json.loads` returns it; false if invalid.
+
+    An object contains an object if it has all its keys, each with a value that contains that key's.
+    An array contains an array if each element of that one is contained in one of its own. A scalar
+    contains only an equal scalar of the same type. Whole numbers of up to 38 digits are compared
+    exactly, and other numbers as doubles.
+    """
+    canonical = F.when(is_json(text), json_elements(json_list(F.array(text))))
+    return _any_contains(canonical, pattern).eqNullSafe(True)
+
+
+def _any_contains(values: Column, pattern: object) -> Column:
+    return F.exists(values, lambda value: _contains(value, pattern))
+
+
+def _contains(value: Column, pattern: object) -> Column:
+    def has_all_parts(parsed: Column) -> Column:
+        if isinstance(pattern, dict):
+            parts = (_any_contains(F.array(parsed[key]), part) for key, part in pattern.items())
+        else:
+            parts = (_any_contains(parsed, part) for part in pattern)
+        return reduce(and_, parts, parsed.isNotNull())
+
+    # Testing a one-element array lets all parts of a pattern share a single parse.
+    match pattern:
+        case dict():
+            return F.exists(F.array(json_entries(value)), has_all_parts)
+        case list():
+            return F.exists(F.array(json_elements(value)), has_all_parts)
+        case str():
+            return value == json_quote(F.lit(pattern))
+        case bool() | None:
+            return value == json.dumps(pattern)
+    number = F.lit(json.dumps(pattern))
+    same_digits = value.try_cast("decimal(38)").eqNullSafe(number.try_cast("decimal(38)"))
+    return (value.try_cast("double") == number.cast("double")) & same_digits

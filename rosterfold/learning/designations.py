@@ -41,7 +41,7 @@ def designation_uses(rosters: DataFrame, members: DataFrame, golden: DataFrame)
 
 def group_designations(uses: DataFrame) -> DataFrame:
     """Give each row of `designation_uses` its `role`, the commonest spelling in its group."""
-    spellings = materialize(uses.withColumn("node", _title(F.col("designation"))))
+    spellings = materialize(uses.withColumn("node", bare_title(F.col("designation"))))
     titles = spellings.groupBy("node").agg(F.sum("uses").alias("uses"))
     titles = materialize(titles.withColumn("words", F.split("node", " ")))
     respelt = materialize(_typos(titles).union(_abbreviations(titles)))
@@ -60,7 +60,7 @@ def group_designations(uses: DataFrame) -> DataFrame:
     )
 
 
-def _title(designation: Column) -> Column:
+def bare_title(designation: Column) -> Column:
     """The words of a designation before any trailer, or the whole text if it has no words."""
     text = F.lower(F.trim(designation))
     plain = F.regexp_replace(F.regexp_replace(text, _TRAILER, ""), "['’]", "")

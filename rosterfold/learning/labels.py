@@ -1,6 +1,7 @@
 """Measuring the hand-set rules against manually labelled pairs."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ def settled_labels(labels: DataFrame) -> DataFrame:
     return latest.select(*PAIR, "same_person", "labelled_at")
 
 
+def split_by_time(labels: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The labels from before `cutoff`, to train on, and the later ones, to test on."""
+    earlier = F.col("labelled_at") < F.lit(cutoff)
+    return labels.where(earlier), labels.where(~earlier)
+
+
 def compared_labels(
     labels: DataFrame, members: DataFrame, agents: DataFrame, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:

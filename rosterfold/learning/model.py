@@ -1,7 +1,5 @@
 """A match probability learned from labelled pairs, and the jobs that use it."""
 
-from datetime import datetime
-
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -30,12 +28,6 @@ _PRIOR_PAIRS = 2
 _RIDGE = 0.2
 
 
-def split_by_time(settled: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The pairs labelled before `cutoff`, to train on, and the later ones, to test on."""
-    earlier = F.col("labelled_at") < F.lit(cutoff)
-    return settled.where(earlier), settled.where(~earlier)
-
-
 def _prior_patterns() -> pa.Table:
     def sole_agreement(level: str) -> int:
         grades = (1 << FEATURES.index(f"{level}_{grade}") for grade in ("rare", "sole"))

@@ -1,5 +1,6 @@
 """Finding golden records. Searches come in bulk, as tables, and are answered by joins."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.functions.contacts import NORMALIZERS, tagged_contacts
-from rosterfold.functions.json_text import json_elements, json_entries, json_quote
+from rosterfold.functions.json_text import json_contains, json_elements, json_entries, json_quote
 from rosterfold.functions.trigrams import name_key, similarity
 from rosterfold.operators.joins import lookup, narrowing
 from rosterfold.operators.overlaps import count_overlaps
@@ -57,7 +58,8 @@ def contact_requests(requests: DataFrame) -> DataFrame:
     return wanted.select("request_id", "kind", "term").distinct()
 
 
-def _requested_contacts(requests: DataFrame) -> DataFrame:
+def requested_contacts(requests: DataFrame) -> DataFrame:
+    """Each `request_id` with its `kind` and every `contact` that its term gives."""
     kind, term = F.col("kind"), F.col("term")
     contacts = F.coalesce(
         *(F.when(kind == name, clean(term)) for name, clean in NORMALIZERS.items())
@@ -70,7 +72,7 @@ def by_contact(golden: DataFrame, requests: DataFrame) -> DataFrame:
 
     Terms are cleaned as roster contacts are, so one term may ask for several contacts.
     """
-    asked = _requested_contacts(contact_requests(requests))
+    asked = requested_contacts(contact_requests(requests))
     counts = asked.groupBy(*CONTACT).agg(F.count("*").alias("request_count"))
     return lookup(contact_holdings(golden).transform(narrowing(counts, CONTACT)), counts, CONTACT)
 
@@ -81,7 +83,7 @@ def answer_requests(golden: DataFrame, requests: DataFrame) -> DataFrame:
     A placeholder may be asked for and held very often, so requests are never paired with all its
     holders: the best holder is picked per contact, and hits are counted by `count_overlaps`.
     """
-    asked = _requested_contacts(requests)
+    asked = requested_contacts(requests)
     holdings = contact_holdings(golden).select(
         *CONTACT, "agent_id", "full_name", "confidence_score"
     )
@@ -129,6 +131,13 @@ def by_metadata(golden: DataFrame, probes: Mapping[str, MetadataProbe]) -> DataF
     return golden.withColumn("probe", F.explode(names))
 
 
+def by_metadata_pattern(golden: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Each record once per named JSON pattern, its `probe`, that its metadata contains."""
+    metadata = F.col("source_metadata")
+    hits = (F.when(json_contains(metadata, json.loads(patterns[name])), name) for name in patterns)
+    return golden.withColumn("probe", F.explode(F.array_compact(F.array(*hits))))
+
+
 def most_similar(
     probes: DataFrame,
     targets: DataFrame,

@@ -52,10 +52,10 @@ def golden_people(golden: DataFrame) -> DataFrame:
     return golden.select(*columns).toDF(*_PERSON)
 
 
-def contacts_of(people: DataFrame) -> DataFrame:
+def contacts_of(people: DataFrame, *carried: str) -> DataFrame:
     """One row per person and distinct `kind` and `contact`, leaving out blank ones."""
     contacts = F.inline(tagged_contacts(F.col("emails"), F.col("phones")))
-    return people.select("person_id", "team_id", contacts).where("trim(contact) != ''")
+    return people.select("person_id", "team_id", *carried, contacts).where("trim(contact) != ''")
 
 
 def exact_keys(people: DataFrame) -> DataFrame:

@@ -40,11 +40,15 @@ def explode_rosters(rosters: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
+def person_fields(element: Column) -> Column:
+    """The `PERSON_FIELDS` of a roster's element as text; null unless it is an object."""
+    schema = ", ".join(f"{field} string" for field in PERSON_FIELDS)
+    return F.from_json(F.when(element.startswith("{"), element), schema, STRICT)
+
+
 def extract_fields(elements: DataFrame) -> DataFrame:
     """Replace `element` by `raw_name`, `raw_email`, `raw_phone` and `raw_designation`."""
-    element = F.col("element")
-    schema = ", ".join(f"{field} string" for field in PERSON_FIELDS)
-    person = F.from_json(F.when(element.startswith("{"), element), schema, STRICT)
+    person = person_fields(F.col("element"))
     # As a generator, the parse is not repeated for each filter on its fields.
     fields = F.inline(F.array(person)).alias(*(f"raw_{field}" for field in PERSON_FIELDS))
     return elements.select("*", fields).drop("element")

@@ -1,15 +1,29 @@
-"""Jobs other than the merge that write golden records."""
+"""Jobs other than the merge that write golden records, or tables derived from them."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from rosterfold.learning import roles
+from rosterfold.learning.labels import split_by_time
 from rosterfold.operators.constraints import enforce, with_defaults
 from rosterfold.operators.duplicates import consolidate
 from rosterfold.operators.golden import edited_records, screen_imports, upserted_records
+from rosterfold.operators.joins import lookup
+from rosterfold.operators.profiles import agent_profiles
+from rosterfold.operators.splits import split_records
 from rosterfold.rules import DEFAULT_SCORING, Scoring
 from rosterfold.runtime.scratch import scratch_scope
-from rosterfold.schemas import CONSOLIDATED_GOLDEN, GOLDEN, REJECTED_IMPORTS
+from rosterfold.schemas import (
+    AGENT_PROFILES,
+    AGENTS,
+    CONSOLIDATED_GOLDEN,
+    GOLDEN,
+    GOLDEN_ROLES,
+    REJECTED_IMPORTS,
+    SPLIT_GOLDEN,
+    TITLE_LABELS,
+)
 from rosterfold.sources.warehouse import Change, Warehouse
 
 
@@ -52,3 +66,31 @@ def consolidate_golden(
     with warehouse.change() as change:
         consolidated = consolidate(change.read(GOLDEN), run_time, scoring)
         return change.replace(CONSOLIDATED_GOLDEN, consolidated)
+
+
+@scratch_scope()
+def split_fused_records(warehouse: Warehouse) -> DataFrame:
+    """Rebuild and return `split_golden`, in which fused namesakes are apart. Golden stays as is."""
+    with warehouse.change() as change:
+        return change.replace(SPLIT_GOLDEN, split_records(change.read(GOLDEN), change.read(AGENTS)))
+
+
+@scratch_scope()
+def build_profiles(warehouse: Warehouse) -> DataFrame:
+    """Rebuild and return `agent_profiles`, which has an outreach profile per golden record."""
+    with warehouse.change() as change:
+        profiles = agent_profiles(change.read(GOLDEN), change.read(AGENTS))
+        return change.replace(AGENT_PROFILES, profiles)
+
+
+@scratch_scope()
+def assign_roles(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
+    """Rebuild `golden_roles` from the titles labelled before `cutoff`. Golden stays as it is.
+
+    Returns the table with each title's `known_role` by the later labels, to check it against.
+    """
+    with warehouse.change() as change:
+        training, held_out = split_by_time(roles.decided_labels(change.read(TITLE_LABELS)), cutoff)
+        stored = change.replace(GOLDEN_ROLES, roles.with_roles(change.read(GOLDEN), training))
+    known = roles.verdicts(held_out).withColumnRenamed("role", "known_role")
+    return lookup(stored.select("*", roles.title()), known, ["title"], "left").drop("title")

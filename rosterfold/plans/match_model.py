@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterfold.learning import model
 from rosterfold.learning.evidence import Profiles
-from rosterfold.learning.labels import PAIR, settled_labels
+from rosterfold.learning.labels import PAIR, settled_labels, split_by_time
 from rosterfold.operators.members import is_pending, pending_members
 from rosterfold.runtime.scratch import materialize
 from rosterfold.schemas import AGENTS, MATCH_LABELS, MEMBERS
@@ -21,7 +21,7 @@ _MODEL_FOLDER = "match_model"
 def train_model(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Fit and save a model on the pairs labelled before `cutoff`; return the later ones, scored."""
     tables = warehouse.snapshot()
-    training, held_out = model.split_by_time(settled_labels(tables.read(MATCH_LABELS)), cutoff)
+    training, held_out = split_by_time(settled_labels(tables.read(MATCH_LABELS)), cutoff)
     profiles = _profiles(tables, with_backlog=False)
     fitted = model.train(profiles.with_evidence(training))
     with new_edition(warehouse.spark, f"{warehouse.root}/{_MODEL_FOLDER}") as folder:
@@ -40,7 +40,7 @@ def match_with_saved_model(warehouse: Warehouse) -> DataFrame:
 
 def train_and_match(tables: Snapshot, cutoff: datetime) -> DataFrame:
     """Both jobs above in one, which profiles the agents only once and saves nothing."""
-    training, _ = model.split_by_time(settled_labels(tables.read(MATCH_LABELS)), cutoff)
+    training, _ = split_by_time(settled_labels(tables.read(MATCH_LABELS)), cutoff)
     profiles = _profiles(tables, with_backlog=True)
     fitted = model.train(profiles.with_evidence(training))
     return model.match_members(fitted, profiles.only(pending_members(tables.read(MEMBERS))))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterfold.learning import designations, labels, unsupervised
 from rosterfold.plans import match_model
+from rosterfold.plans.golden import assign_roles
 from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import read_backlog, trial_warehouse
-from rosterfold.schemas import AGENTS, GOLDEN, MATCH_LABELS, MEMBERS, ROSTERS
+from rosterfold.schemas import AGENTS, GOLDEN, MATCH_LABELS, MEMBERS, ROSTERS, TITLE_LABELS
 from rosterfold.sources.warehouse import Warehouse, read_table
 
-# Pairs labelled from this time on are held out for testing.
+# Labels from this time on are held out for testing.
 TRAINING_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
 
 _LABELLED_TABLES = f"""
@@ -106,3 +107,8 @@ def group_designations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every job title to a standard role, across typos, abbreviations and decorations."""
     tables = (read_table(spark, data_dir, table) for table in (ROSTERS, MEMBERS, GOLDEN))
     return designations.group_designations(designations.designation_uses(*tables))
+
+
+def standardize_designations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each golden record's standard role by the earlier title labels, next to the later ones'."""
+    return assign_roles(trial_warehouse(spark, data_dir, GOLDEN, TITLE_LABELS), TRAINING_CUTOFF)

@@ -57,6 +57,11 @@ SELECT agent_id, full_name, designation, {sql.united("all_emails")} AS emails,
 FROM golden JOIN folded USING (agent_id)"""
 
 
+def split_fused_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden with each record that has fused namesakes split into one part per person."""
+    return golden_jobs.split_fused_records(trial_warehouse(spark, data_dir, GOLDEN, AGENTS))
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members and agents of all teams, linked into identities by shared emails and phones."""
     return duplicates.identity_clusters(

@@ -6,7 +6,7 @@ from rosterfold.operators import backlog, run_log
 from rosterfold.operators.golden import change_feed, pick_winners
 from rosterfold.operators.lineage import read_lineage
 from rosterfold.plans import golden as golden_jobs
-from rosterfold.plans import merge, workflows
+from rosterfold.plans import merge, purge, workflows
 from rosterfold.queries import shared_sql as sql
 from rosterfold.queries.trial import RUN_TIME, resolve_backlog, trial_warehouse
 from rosterfold.schemas import (
@@ -14,6 +14,7 @@ from rosterfold.schemas import (
     GOLDEN,
     GOLDEN_EDITS,
     GOLDEN_IMPORTS,
+    LOOKUP_REQUESTS,
     MEMBERS,
     MERGE_RUNS,
 )
@@ -173,6 +174,39 @@ FROM golden LEFT JOIN (
     FROM golden_edits GROUP BY agent_id) USING (agent_id)"""
 
 
+def purge_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treat all email and phone requests as opt-outs, and show what each record lost and kept."""
+    warehouse = trial_warehouse(spark, data_dir, *CORE_TABLES)
+    return purge.purge_contacts(warehouse, read_table(spark, data_dir, LOOKUP_REQUESTS), RUN_TIME)
+
+
+def _stored_values(table: str, key: str, emails: str, phones: str, rows: str = "") -> str:
+    return f"""SELECT '{table}', {key}, 'email', unnest({emails}) FROM {rows or table}
+    UNION ALL SELECT '{table}', {key}, 'phone', unnest({phones}) FROM {rows or table}"""
+
+
+_AGENT_VALUES = [
+    f"{sql.json_texts(raw)} || {sql.json_texts(clean)}"
+    for raw, clean in (("email", "email_clean"), ("phone", "phone_digits"))
+]
+
+PURGE_CONTACTS_SQL = f"""
+WITH {sql.listing_tables()},
+stored(table_name, record_id, kind, value) AS (
+    {_stored_values("golden", "agent_id", "emails", "phone_numbers")}
+    UNION ALL {_stored_values("members", "id", "email_normalized", "phone_normalized")}
+    UNION ALL {_stored_values("agents", "agent_uuid", *_AGENT_VALUES)}
+    UNION ALL {_stored_values("rosters", "research_uuid", "[raw_email]", "[raw_phone]", "fields")}),
+requested AS (SELECT kind, list(contact) AS asked FROM {sql.REQUESTED_CONTACTS} GROUP BY kind),
+judged AS (
+    SELECT *, if(kind = 'email', {sql.emails("value")}, {sql.phones("value")}) AS contacts,
+        list_has_any(contacts, asked) AS goes
+    FROM stored JOIN requested USING (kind))
+SELECT table_name, record_id, kind, count(*) FILTER (goes) AS removed_values,
+    {sql.united("flatten(list(contacts) FILTER (NOT goes))")} AS remaining
+FROM judged GROUP BY table_name, record_id, kind HAVING removed_values > 0"""
+
+
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently started merge run."""
     return run_log.with_int_count(run_log.latest_run(read_table(spark, data_dir, MERGE_RUNS)))

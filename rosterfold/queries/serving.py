@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterfold.operators import lookups
+from rosterfold.plans.golden import build_profiles
 from rosterfold.queries import shared_sql as sql
-from rosterfold.queries.trial import RECORD_COLUMNS
+from rosterfold.queries.trial import RECORD_COLUMNS, trial_warehouse
 from rosterfold.runtime.scratch import scratch_path
 from rosterfold.schemas import AGENTS, GOLDEN, LOOKUP_REQUESTS
 from rosterfold.sources import directory
 from rosterfold.sources.warehouse import read_table
 
+METADATA_PATTERNS = {
+    "crm_emails": '{"enrichment": [{"origin": "crm_export", "field": "emails"}]}',
+    "both_contacts": '{"enrichment": [{"field": "emails"}, {"field": "phone_numbers"}]}',
+    "roster_and_form": '{"origin": "roster", "sources": ["web_form"]}',
+    "history_list": '{"enrichment": []}',
+    "null_origin": '{"origin": null}',
+}
+
 
 def _golden_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, GOLDEN), read_table(spark, data_dir, LOOKUP_REQUESTS)
@@ -96,6 +105,17 @@ FROM (
     FROM golden)"""
 
 
+def lookup_nested_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The golden records whose metadata contains each of the `METADATA_PATTERNS`."""
+    hits = lookups.by_metadata_pattern(read_table(spark, data_dir, GOLDEN), METADATA_PATTERNS)
+    return hits.select("probe", "agent_id", "full_name", "source_team_id")
+
+
+def build_agent_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each golden record with its agents' brokerage, social links and CRM state."""
+    return build_profiles(trial_warehouse(spark, data_dir, GOLDEN, AGENTS))
+
+
 def search_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar golden records for every requested name."""
     return lookups.search_by_name(*_golden_and_requests(spark, data_dir))

@@ -64,6 +64,10 @@ class Table:
         primary = {"primary_key": (self.primary_key,)} if self.primary_key else {}
         return {**primary, **self.unique}
 
+    def only(self, *names: str) -> list[Field]:
+        """The named fields, for a table that is derived from this one."""
+        return [self.fields[self.columns.index(name)] for name in names]
+
     @cached_property
     def schema(self) -> T.StructType:
         """The Spark schema. Every column is nullable so that violations can be read and shown."""
@@ -224,6 +228,17 @@ MATCH_LABELS = Table(
     ),
 )
 
+TITLE_LABELS = Table(
+    "title_labels",
+    (
+        Field("label_id", "bigint", "One manual label; may be delivered twice", required=True),
+        Field("designation", "text", "Job title as some member has it"),
+        Field("role", "text", "The standard role that it means, null if undecided"),
+        Field("reviewer", "text", "Author of the label"),
+        Field("labelled_at", "timestamp", "Time of the label", required=True),
+    ),
+)
+
 # Tables that the jobs keep next to the core ones.
 
 CONSUMED_MEMBERS = Table(
@@ -253,6 +268,40 @@ CONSOLIDATED_GOLDEN = Table(
     primary_key="agent_id",
 )
 
+SPLIT_GOLDEN = Table(
+    "split_golden",
+    (
+        Field("agent_id", "uuid", "The golden record that the part comes from", required=True),
+        Field("part_no", "int", "Its persons count from 1; 0 has what none claims", required=True),
+        Field("agent_uuid", "uuid", "The person's lowest agent"),
+        *GOLDEN.only("full_name", "source_team_id", "emails", "phone_numbers", "needs_review"),
+    ),
+    unique={"part": ("agent_id", "part_no")},
+)
+
+AGENT_PROFILES = Table(
+    "agent_profiles",
+    (
+        *GOLDEN.only("agent_id", "full_name", "source_team_id", "emails", "phone_numbers"),
+        Field("agent_uuids", "texts", "The agents behind the record", required=True),
+        Field("brokerage", "text", "Their latest brokerage"),
+        Field("crm_stage", "text", "Their latest stage in the customer system"),
+        Field("crm_tags", "texts", "All their tags in the customer system", required=True),
+        Field("social_urls", "texts", "All their profile links", required=True),
+    ),
+    primary_key="agent_id",
+)
+
+GOLDEN_ROLES = Table(
+    "golden_roles",
+    (
+        *GOLDEN.only("agent_id", "designation"),
+        Field("role", "text", "The standard role of the job title"),
+        Field("basis", "text", "none, labelled or inferred", required=True),
+    ),
+    primary_key="agent_id",
+)
+
 DAILY_INTAKE = Table(
     "daily_intake",
     (
@@ -284,6 +333,9 @@ WAREHOUSE_TABLES = (
     REJECTED_RECORDS,
     REJECTED_IMPORTS,
     CONSOLIDATED_GOLDEN,
+    SPLIT_GOLDEN,
+    AGENT_PROFILES,
+    GOLDEN_ROLES,
     DAILY_INTAKE,
     LOOKUP_ANSWERS,
 )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rosterfold.functions.json_text import is_json
 from rosterfold.operators.joins import lookup
 from rosterfold.operators.windows import OrderedGroups
-from rosterfold.runtime.scratch import materialize
+from rosterfold.runtime.scratch import materialize, materialize_result
 from rosterfold.schemas import Field, Table
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -37,6 +37,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     or a cell that never closes, its first line alone is a record and reading resumes on the next.
     A large file is cut by many tasks.
     """
+    return materialize_result(spark, lambda: _cut_files(spark, path))
+
+
+def _cut_files(spark: SparkSession, path: str) -> DataFrame:
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),

@@ -1,5 +1,6 @@
 """Small tables for tests. Every person, address and number in the tests is made up."""
 
+import json
 from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -63,6 +64,19 @@ def member(
     }
 
 
+def agent(
+    key: str, name: str | None, team: str | None = "t1", emails=(), phones=(), **more
+) -> dict:
+    return {
+        "agent_uuid": key,
+        "full_name": name,
+        "team_id": team,
+        "email_clean": json.dumps(list(emails)),
+        "phone_digits": json.dumps(list(phones)),
+        **more,
+    }
+
+
 def record(key: str, name: str, team: str | None = "t1", score: int = 80, **more) -> dict:
     return {
         "agent_id": key,

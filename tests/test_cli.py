@@ -38,6 +38,7 @@ def test_one_command_at_a_time(run, deliveries, tmp_path):
         tmp_path / "imports", GOLDEN_IMPORTS, [record("x", "WHITE, CAROL", T1, import_id=1)]
     )
     write_table(tmp_path / "edits", GOLDEN_EDITS, [{"edit_id": 1, "edited_at": day(0)}])
+    write_table(tmp_path / "opt_outs", LOOKUP_REQUESTS, [{"kind": "email", "term": "N"}])
     commands = [
         (["init"], {}),
         (["load", "rosters", tmp_path / "rosters", "--strict"], {"accepted": 6, "rejected": 0}),
@@ -48,6 +49,10 @@ def test_one_command_at_a_time(run, deliveries, tmp_path):
         (["import-golden", tmp_path / "imports"], {"written": 1}),
         (["apply-edits", tmp_path / "edits"], {"written": 0}),
         (["consolidate"], {"records": 8}),
+        (["split-fused"], {"split_records": 0}),
+        (["build-profiles"], {"profiles": 9}),
+        (["assign-roles"], {}),
+        (["purge", tmp_path / "opt_outs"], {"golden": 1, "members": 1, "rosters": 1}),
         (["export-directory", tmp_path / "pages"], {"output": str(tmp_path / "pages" / "000001")}),
         (["query", "count_golden", "--output", tmp_path / "count"], {}),
     ]
