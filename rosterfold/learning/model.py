@@ -16,7 +16,7 @@ from rosterfold.runtime.scratch import materialize
 MATCH_PROBABILITY = 0.5
 
 # With few labels the model falls back on the hand-set rules. For agreeing on nothing, and on each
-# of these levels alone, it is shown this many pairs labelled as the rules would decide.
+# of these levels alone, it is shown a few pairs labelled as the rules would decide.
 _PRIOR_LABELS = {
     "address": True,
     "number": True,
@@ -24,11 +24,10 @@ _PRIOR_LABELS = {
     "incomparable": False,
     "given": False,
 }
-_PRIOR_PAIRS = 2
 _RIDGE = 0.2
 
 
-def _prior_patterns() -> pa.Table:
+def _prior_patterns(pairs: float) -> pa.Table:
     def sole_agreement(level: str) -> int:
         grades = (1 << FEATURES.index(f"{level}_{grade}") for grade in ("rare", "sole"))
         return implied_levels(level) + sum(grades)
@@ -38,21 +37,22 @@ def _prior_patterns() -> pa.Table:
         {
             "evidence": evidence,
             "same_person": [False, *_PRIOR_LABELS.values()],
-            "count": [_PRIOR_PAIRS] * len(evidence),
+            "count": [pairs] * len(evidence),
         }
     )
 
 
-def train(examples: DataFrame) -> LogisticRegressionModel:
+def train(examples: DataFrame, prior_pairs: float = 2) -> LogisticRegressionModel:
     """Fit a logistic regression to pairs with `evidence` and `same_person`.
 
     No weight may be negative and a pair without evidence must stay below even odds, which is what
     `Profiles.contenders` relies on. Pairs are first counted per pattern of evidence. Each level is
     in one of four states, which bounds the patterns, and fitting them in a fixed order makes the
-    model reproducible.
+    model reproducible. The hand-set rules act as a prior that weighs as much as `prior_pairs`
+    labels for each of six patterns; 0 turns it off.
     """
     counted = examples.groupBy("evidence", "same_person").count()
-    prior = examples.sparkSession.createDataFrame(_prior_patterns())
+    prior = examples.sparkSession.createDataFrame(_prior_patterns(prior_pairs))
     patterns = materialize(counted.unionByName(prior))
     regression = LogisticRegression(
         weightCol="count",
@@ -99,7 +99,7 @@ def pairs_to_label(unlabelled: DataFrame, examples: DataFrame, budget: int) -> D
 
     A label informs the model about its pattern of evidence. With n labels, a pattern's match rate
     p is known to a variance of p(1 - p) / (n + 1); `expected_gain` is the drop in that variance
-    from one more label, times the number of members whose match turns on the pattern. Each pick
+    from one more label, times the number of unlabelled pairs that have the pattern. Each pick
     counts as a label for the next, so the picks spread over patterns.
     """
     unlabelled = materialize(unlabelled)

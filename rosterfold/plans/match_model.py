@@ -47,14 +47,16 @@ def train_and_match(tables: Snapshot, cutoff: datetime) -> DataFrame:
 
 
 def next_pairs_to_label(tables: Snapshot, budget: int) -> DataFrame:
-    """Of the matches that a model trained on all labels weighs, those most worth labelling."""
+    """The unlabelled pairs most worth labelling, by a model trained on all labels.
+
+    Every member, processed or not, offers each agent that contends for it, runner-ups included.
+    """
     labels = tables.read(MATCH_LABELS)
-    profiles = _profiles(tables, with_backlog=True)
+    profiles = Profiles.of(tables.read(MEMBERS), tables.read(AGENTS))
     examples = materialize(profiles.with_evidence(settled_labels(labels)))
-    backlog = profiles.only(pending_members(tables.read(MEMBERS)))
-    likeliest = model.likeliest_agents(model.train(examples), backlog)
-    unseen = likeliest.join(labels.select(*PAIR).distinct(), list(PAIR), "left_anti")
-    return model.pairs_to_label(unseen, examples, budget)
+    unseen = profiles.contenders().distinct().join(labels, list(PAIR), "left_anti")
+    scored = model.predict(model.train(examples), profiles.with_evidence(unseen))
+    return model.pairs_to_label(scored, examples, budget)
 
 
 def _profiles(tables: Snapshot, with_backlog: bool) -> Profiles:

@@ -1,17 +1,20 @@
 from collections import Counter, defaultdict
 from itertools import product
 from math import prod
+from pathlib import Path
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from rosterfold.learning import designations, labels, model, unsupervised
+from rosterfold.learning import designations, labels, model, roles, unsupervised
 from rosterfold.learning.evidence import FEATURES, Profiles
+from rosterfold.plans import match_model
 from rosterfold.queries import learned, matching, shared_sql
-from rosterfold.schemas import AGENTS, MATCH_LABELS, MEMBERS
+from rosterfold.runtime.scratch import materialize
+from rosterfold.schemas import AGENTS, GOLDEN, MATCH_LABELS, MEMBERS, TITLE_LABELS
 from rosterfold.sources.warehouse import Warehouse, read_table
-from tests.build import frame, member, tuples
+from tests.build import day, frame, member, record, seed, tuples
 from tests.compare import run_sql
 
 
@@ -131,6 +134,79 @@ def test_picked_pairs_are_new_varied_and_uncertain(spark, data_dir):
     assert mean(0.05 < row.match_probability < 0.95 for row in picks[:40]) > 0.7
 
 
+def test_processed_members_and_runner_ups_are_offered_for_labelling(warehouse):
+    namesakes = [{"agent_uuid": key, "team_id": "t1", "full_name": "Ann Lee"} for key in "ab"]
+    seed(warehouse, AGENTS, namesakes)
+    seed(warehouse, MEMBERS, [member("1", "Ann Lee", processed=True)])
+    seed(warehouse, MATCH_LABELS, [{"label_id": 1, "member_id": "1", "agent_uuid": "a"}])
+    picks = match_model.next_pairs_to_label(warehouse.snapshot(), budget=5)
+    assert picks.select(*labels.PAIR).collect() == [("1", "b")]
+
+
+def test_picked_labels_teach_more_than_random_ones(spark, data_dir):
+    tables = Warehouse(spark, str(Path(data_dir).with_name("sf0.1"))).snapshot()
+    settled = labels.settled_labels(tables.read(MATCH_LABELS))
+    training, _ = labels.split_by_time(settled, learned.TRAINING_CUTOFF)
+    profiles = Profiles.of(tables.read(MEMBERS), tables.read(AGENTS))
+    lot = F.pmod(F.xxhash64(*labels.PAIR), F.lit(100))
+    pairs = materialize(profiles.with_evidence(training))
+    known, hidden, unseen = map(pairs.where, (lot == 0, lot.between(1, 59), lot >= 60))
+
+    def error_after(revealed) -> float:
+        fitted = model.train(known.unionByName(hidden.join(revealed, list(labels.PAIR), "semi")))
+        squared = "avg(pow(match_probability - int(same_person), 2))"
+        return model.predict(fitted, unseen).selectExpr(squared).first()[0]
+
+    picked = model.pairs_to_label(model.predict(model.train(known), hidden), known, 60)
+    at_random = (hidden.sort(F.xxhash64(F.lit(draw), *labels.PAIR)).limit(60) for draw in range(5))
+    assert error_after(picked) < mean(map(error_after, at_random))
+
+
+def title_labels(*listed: tuple[str | None, str | None, int]) -> list[dict]:
+    return [
+        {"label_id": number, "designation": title, "role": role, "labelled_at": day(when)}
+        for number, (title, role, when) in enumerate(listed)
+    ]
+
+
+def test_roles_of_labelled_similar_and_unheard_of_titles(warehouse):
+    given = title_labels(
+        *[("Agent", "sales", 0)] * 3,
+        (" AGENT ", "rentals", 0),
+        ("Leasing Agent", "rentals", 0),
+        ("Owner", "ownership", 0),
+        ("Owner", "leadership", 0),
+        ("Broker", None, 0),
+        (" ", "sales", 0),
+        *[("agent", "rentals", 273)] * 5,
+        ("Broker", "brokering", 273),
+    )
+    expected = {
+        "agent ": ("sales", "labelled", "rentals"),
+        "Owner": ("leadership", "labelled", None),
+        "Sr. Leasing Agnet | Agent Agent": ("rentals", "inferred", None),
+        "Broker": ("sales", "inferred", "brokering"),
+        " ": (None, "none", None),
+        None: (None, "none", None),
+    }
+    seed(warehouse, TITLE_LABELS, [*given, given[5]])
+    seed(warehouse, GOLDEN, [record(f"{title}", "Ann", designation=title) for title in expected])
+    found = learned.standardize_designations(warehouse.spark, warehouse.root).collect()
+    assert {row.designation: row[2:] for row in found} == expected
+
+    seed(warehouse, TITLE_LABELS, [])
+    untrained = learned.standardize_designations(warehouse.spark, warehouse.root).collect()
+    assert [row.role for row in untrained] == [None] * len(expected)
+
+
+def test_inferred_roles_agree_with_later_labels(spark, data_dir):
+    found = learned.standardize_designations(spark, str(Path(data_dir).with_name("sf0.1")))
+    checked = found.where("basis = 'inferred' AND known_role IS NOT NULL")
+    titles = checked.select(roles.title(), F.expr("role = known_role")).distinct().collect()
+    assert len(titles) > 100
+    assert mean(agrees for _, agrees in titles) > 0.93
+
+
 def test_unsupervised_weights_match_a_fit_over_every_pair(spark, awkward_dir):
     features = "email_match, phone_match, name_match OR fuzzy_match"
     listed = run_sql(awkward_dir, f"WITH {shared_sql.pair_table()} SELECT {features} FROM pairs")
