@@ -31,14 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest of a folder's names that match a glob pattern. The listing stays in the JVM."""
-    fs, location = _resolve(spark, folder)
-    if not fs.exists(location):
-        return None
-    found = fs.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    spark._jvm.java.util.Arrays.sort(found)
-    return found[len(found) - 1].getPath().getName() if len(found) else None
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest file name that a glob pattern matches. The sorted listing stays in the JVM."""
+    fs, location = _resolve(spark, pattern)
+    found = fs.globStatus(location)
+    return found[-1].getPath().getName() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -69,7 +69,7 @@ class Snapshot:
         # By table name: folders of rows, and folders of updates that supersede rows by primary key.
         self._rows: dict[str, list[str]] = {}
         self._updates: dict[str, list[str]] = {}
-        if newest := files.last_name(spark, f"{root}/manifests", "[0-9]*.json"):
+        if newest := files.last_name(spark, f"{root}/manifests/[0-9]*.json"):
             self._version = int(newest.removesuffix(".json"))
             manifest = json.loads(files.read_text(spark, f"{root}/manifests/{newest}"))
             self._rows = _rebased(manifest["rows"], ".", root)
