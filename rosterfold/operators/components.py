@@ -1,6 +1,6 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour that comes first in a pseudo-random order, and the
+In each pass every node joins a nearby one that comes early in a pseudo-random order, and the
 nodes that joined together become one. The graph shrinks by a constant share per pass, whatever
 its shape, so the passes are logarithmic in number and the first one dominates the cost (Boegeholz,
 Brand and Todor, "In-database Connected Component Analysis", 2020).
@@ -67,13 +67,13 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with the `root` it joins: the first choice of its own first choice."""
-    ends = ("node", "other")
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), e), F.col(e).alias("id")) for e in ends))
-    choices = (
-        edges.select(F.explode(F.array(*ends)).alias("node"), first.alias("first"))
-        .groupBy("node")
-        .agg(F.min("first")["id"].alias("choice"))
-    )
-    onward = choices.selectExpr("node AS choice", "choice AS root")
-    return materialize(lookup(choices, onward, ["choice"]).select("node", "root"))
+    """Each `node` with the `root` it joins: its first neighbour, or that one's if it comes earlier.
+
+    All the leaves of a hub so get the same root, and a star of any size takes a single pass.
+    """
+    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    place = F.struct(F.xxhash64(F.lit(seed), "other").alias("draw"), F.col("other").alias("id"))
+    choices = both_ways.groupBy("node").agg(F.min(place).alias("first"))
+    onward = choices.selectExpr("node AS choice", "first AS second")
+    followed = lookup(choices.withColumn("choice", F.col("first.id")), onward, ["choice"])
+    return materialize(followed.selectExpr("node", "least(first, second).id AS root"))
