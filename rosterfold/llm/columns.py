@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """A document's text as valid UTF-8. Null counts as empty."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
 def ascii_lower(text: Column) -> Column:

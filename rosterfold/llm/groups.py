@@ -15,6 +15,14 @@ from rosterfold.runtime import limits
 TILE_MEMBERS = limits.Limit("spark.rosterfold.llm.tileMembers", 128)
 
 
+def attach(texts: DataFrame, facts: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join a few `facts` per document to rows that carry text, without sorting the texts.
+
+    The facts grow with the corpus, so they are hashed partition by partition and never broadcast.
+    """
+    return texts.join(facts.hint("shuffle_hash"), list(keys), how)
+
+
 def unshared(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The other columns of the entries whose keys no second entry has.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterfold.llm.arrays import spread, text_chunks
 from rosterfold.llm.columns import boxed, document_key, unboxed, whole_text
 from rosterfold.llm.edit_join import Tolerance, lines_with_predecessor, signatures
-from rosterfold.llm.groups import unshared
+from rosterfold.llm.groups import attach, unshared
 from rosterfold.runtime.scratch import materialize, materialize_result
 
 
@@ -29,7 +29,7 @@ def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = Tolerance
     """
     keyed = boxed(documents, doc=document_key(documents), doc_id=F.col("doc_id"), text=whole_text())
     removals = materialize_result(documents.sparkSession, lambda: _removals(keyed, tolerance))
-    judged = _with_lines(keyed.join(removals, "doc", "left"))
+    judged = _with_lines(attach(keyed, removals, "doc"))
     left = F.array_join(F.transform(_places_but("places"), lambda i: F.col("lines")[i]), "\n")
     return unboxed(
         judged,
@@ -40,7 +40,7 @@ def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = Tolerance
 
 
 def _with_lines(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("lines", F.split("text", "\n"))
+    return texts.withColumn("lines", F.split(whole_text("row.text"), "\n"))
 
 
 def _places_but(places: str) -> Column:
@@ -77,7 +77,7 @@ def _suspects(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
         _places_but("alone"), lambda i: F.struct(i.alias("place"), F.col("lines")[i].alias("text"))
     )
     return (
-        _with_lines(texts.join(alone, "doc", "left"))
+        _with_lines(attach(texts, alone, "doc"))
         .select("doc_id", "doc", F.inline_outer(others))
         .where(F.col("text").rlike(r"\S"))
         .selectExpr("struct(doc_id, doc, place) AS id", "text")
