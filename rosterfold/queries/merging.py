@@ -212,7 +212,9 @@ def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.with_int_count(run_log.latest_run(read_table(spark, data_dir, MERGE_RUNS)))
 
 
-LATEST_RUN_SQL = "SELECT * FROM merge_runs ORDER BY started_at DESC, id DESC LIMIT 1"
+LATEST_RUN_SQL = """
+SELECT * REPLACE (total_processed::INT AS total_processed)
+FROM merge_runs ORDER BY started_at DESC, id DESC LIMIT 1"""
 
 
 def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterfold-"))
+    context.setCheckpointDir(TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").path)
     return context.getCheckpointDir()
 
 
