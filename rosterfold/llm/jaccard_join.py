@@ -32,7 +32,7 @@ from rosterfold.llm.arrays import (
     window_hashes,
 )
 from rosterfold.llm.columns import boxed, document_key, unboxed, whole_text
-from rosterfold.llm.groups import unshared
+from rosterfold.llm.groups import attach, unshared
 from rosterfold.llm.voronoi import MetricJoin, join_regions
 from rosterfold.operators.components import connected_components
 from rosterfold.operators.joins import lookup
@@ -92,7 +92,7 @@ class JaccardJoin:
             documents.sparkSession,
             lambda: self._labelled(texts).where("doc = leader.doc").select("doc"),
         )
-        return unboxed(texts.join(leaders, "doc", "left_semi").dropDuplicates(["doc"]))
+        return unboxed(attach(texts, leaders, "doc", how="left_semi").dropDuplicates(["doc"]))
 
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets as `node` and `other`, and each `doc_id`'s `node`.
@@ -124,7 +124,7 @@ class JaccardJoin:
         )
         probes = texts.select("doc", "text").mapInArrow(probe, "shingle long, doc long")
         owned = materialize(unshared(probes, ["shingle"]).groupBy("doc").count())
-        counted = texts.join(owned, "doc", "left").fillna(0, "count")
+        counted = attach(texts, owned, "doc").fillna(0, "count")
         sketched = materialize(
             counted.select("doc", "doc_id", "text", "count").mapInArrow(sketch, _SKETCHED)
         )
