@@ -8,7 +8,7 @@ into starting regions such that any two linked documents share one:
 2. Documents with equal sets become one node.
 3. Linked sets share one of their rarest shingles (Xiao, Wang, Lin and Yu, "Efficient Similarity
    Joins for Near Duplicate Detection", 2008). All holders of such a shingle go to the region of the
-   smallest of them.
+   most typical of them, whose shingles are commonest on average. That one is the first pivot.
 """
 
 import hashlib
@@ -146,12 +146,13 @@ class JaccardJoin:
         held = sets.select("node", "size", F.explode("elements").alias("shingle"))
         shared = materialize(held.groupBy("shingle").count().where("count > 1"))
         # If this is the rarest shingle that two sets share, they share at most `reach`.
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+        own = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+        all_own = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rarest = materialize(
             held.join(shared, "shingle")
-            .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+            .withColumns({"reach": F.row_number().over(own), "total": F.sum("count").over(all_own)})
+            .selectExpr("shingle", "node", "size", "bigint(reach)", "total / size AS typicality")
             .where(f"reach * {q} >= size * {p}")
-            .select("shingle", "node", "size", "reach")
         )
         # A pair meets in the power-of-two size band of its smaller set.
         own_band, least_band = "length(bin(size))", f"length(bin(size * {p} DIV {q}))"
@@ -161,12 +162,16 @@ class JaccardJoin:
         )
         hubs = (
             entries.groupBy("shingle", "band")
-            .agg(F.expr("min(IF(host, struct(size, node), NULL)) AS hub"), F.count("*").alias("n"))
-            .where("hub IS NOT NULL AND n > 1")
+            .agg(
+                F.expr("max(struct(typicality, node)) FILTER (WHERE host) AS hub"),
+                F.expr("min(size) FILTER (WHERE host) AS least_size"),
+                F.count("*").alias("holders"),
+            )
+            .where("hub IS NOT NULL AND holders > 1")
         )
         return materialize(
             lookup(entries, hubs, ["shingle", "band"])
-            .where(f"reach * {p + q} >= (size + hub.size) * {p}")
+            .where(f"reach * {p + q} >= (size + least_size) * {p}")
             .groupBy(F.col("hub.node").alias("region"), "node")
             .agg(F.bool_or("host").alias("host"))
         )

@@ -3,11 +3,12 @@
 A region is joined by drawing pivots, measuring every member against them, and dealing the members
 to the Voronoi cells of the pivots. By the triangle inequality, a member can only have a partner in
 another cell if that pivot is at most twice the radius further away than its own, so it is copied
-into those cells as a guest. Each cell is a region in turn, until no hosts are left (Jacox and
-Samet, "Metric Space Similarity Joins", 2008; Das Sarma, He and Chaudhuri, "ClusterJoin", 2014).
+into those cells as a guest, unless it lies more than the radius beyond all their hosts. Each cell
+is a region in turn, until no hosts are left (Jacox and Samet, "Metric Space Similarity Joins", 2008;
+Das Sarma, He and Chaudhuri, "ClusterJoin", 2014).
 
 Every link is found as the distance of a member to a pivot. Guests of a region need not meet each
-other. Crowded regions are split by Spark, one level per round; the rest recurse within a task.
+other. Crowded regions are split by Spark, level by level; the rest recurse within a task.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterfold.llm.arrays import flat_values, list_array, mix, portions
+from rosterfold.llm.arrays import bounds_of, flat_values, list_array, mix, portions
 from rosterfold.llm.groups import TILE_MEMBERS, map_groups, tiled
 from rosterfold.operators.joins import lookup
 from rosterfold.operators.windows import top_per_key
@@ -37,8 +38,8 @@ _MAX_KEPT_SHARE = 0.75
 _MARGIN = 1e-9
 _ELEMENTS_AT_A_TIME = 2**19
 _MEASURED = (
-    "region long, node long, host boolean, pivot boolean, settled boolean, "
-    "linked array<long>, home long, near array<long>"
+    "region long, size long, node long, host boolean, pivot boolean, settled boolean, "
+    "linked array<long>, home long, distances array<double>"
 )
 
 
@@ -62,13 +63,13 @@ def overlaps(sets: pa.Array, pivots: pa.Array) -> np.ndarray:
 class Placement:
     """Where the members of a region lie: one row per member, one column per pivot.
 
-    `home` is the nearest pivot, and `near` marks the cells in whose window a member lies. The
-    `settled` members are connected with the first pivot, and so with each other.
+    `home` is the nearest pivot. The `settled` members are connected with the first pivot, and so
+    with each other.
     """
 
     linked: np.ndarray
     home: np.ndarray
-    near: np.ndarray
+    distances: np.ndarray
     settled: np.ndarray
 
     @classmethod
@@ -81,9 +82,8 @@ class Placement:
         distance = 1 - shared / united
         # Members that are equally far from several pivots are spread evenly over them.
         jitter = mix(mix(nodes)[:, None] ^ mix(nodes[pivots])) * (_MARGIN / 2.0**70)
-        window = distance.min(axis=1, keepdims=True) + 2 * float(1 - threshold) + _MARGIN
         settled = linked[:, linked[pivots[0]]].any(axis=1)
-        return cls(linked, (distance + jitter).argmin(axis=1), distance <= window, settled)
+        return cls(linked, (distance + jitter).argmin(axis=1), distance, settled)
 
 
 @dataclass(frozen=True)
@@ -98,6 +98,11 @@ class MetricJoin:
     threshold: Fraction
     every_link: bool
 
+    @property
+    def radius(self) -> float:
+        """The greatest distance of a link."""
+        return float(1 - self.threshold) + _MARGIN
+
     def join_region(self, nodes: np.ndarray, hosts: np.ndarray, sets: pa.Array) -> np.ndarray:
         """The links of a region in memory, one pair of nodes per row."""
         found, pending = [np.empty((0, 2), np.int64)], [(np.arange(len(nodes)), hosts)]
@@ -115,9 +120,12 @@ class MetricJoin:
             host, unsettled = host & rest, ~placement.settled & rest
             if not self.every_link and unsettled.sum() < host.sum():
                 host = unsettled
+            window = placement.distances.min(axis=1) + 2 * self.radius
             for cell in np.unique(placement.home[host]):
-                inside = rest & placement.near[:, cell] & (~host | (placement.home <= cell))
-                pending.append((members[inside], (host & (placement.home == cell))[inside]))
+                at_home, distance = host & (placement.home == cell), placement.distances[:, cell]
+                near = distance <= np.minimum(window, distance[at_home].max() + self.radius)
+                inside = rest & near & (~host | (placement.home <= cell))
+                pending.append((members[inside], at_home[inside]))
         return np.vstack(found)
 
     def join_tiles(self, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -132,14 +140,15 @@ class MetricJoin:
             part = rows[start:end]
             nodes, pivots = part["node"].to_numpy(), np.flatnonzero(part["draw"].is_valid())
             placement = Placement.of(nodes, part["elements"], pivots, self.threshold)
+            linked = nodes[np.nonzero(placement.linked)[1]]
             measured = pa.record_batch(
                 {
-                    **{name: part[name] for name in ("region", "node", "host")},
+                    **{name: part[name] for name in ("region", "size", "node", "host")},
                     "pivot": np.isin(nodes, nodes[pivots]),
                     "settled": placement.settled,
-                    "linked": _marked(placement.linked, nodes[pivots]),
+                    "linked": list_array(linked, bounds_of(placement.linked.sum(axis=1))),
                     "home": placement.home,
-                    "near": _marked(placement.near, pivots),
+                    "distances": placement.distances.tolist(),
                 }
             )
             yield measured[len(pivots) :]
@@ -148,53 +157,59 @@ class MetricJoin:
 def join_regions(regions: DataFrame, sets: DataFrame, join: MetricJoin) -> DataFrame:
     """Pairs of `node` and a smaller `other`, perhaps repeatedly.
 
-    `regions` has distinct rows of `region` and `node`, with `host`, and `sets` has each
-    `node`'s `elements`. Both are read several times.
+    `regions` has distinct rows of `region` and `node`, with `host`, and `sets` has each `node`'s
+    `elements`. Both are read several times. A host whose number is its region's is its first pivot.
     """
-    links, leaves = [], []
+    levels = []
     regions = regions.withColumn("hosts_before", F.lit(float("inf")))
-    for level in count():
-        sizes = regions.groupBy("region").agg(
-            F.count("*").alias("size"), F.count_if("host").alias("hosts")
-        )
-        sized = materialize(lookup(regions, sizes.where("hosts > 0 AND size > 1"), ["region"]))
-        crowded = (F.col("hosts") > TILE_MEMBERS.of(sets)) & (
-            F.col("hosts") <= _MAX_KEPT_SHARE * F.col("hosts_before")
-        )
-        leaves.append(sized.where(~crowded))
-        if sized.where(crowded).isEmpty():
-            break
-        measured = materialize(_measure(sized.where(crowded), sets, join, level))
-        links.append(measured.select("node", F.explode("linked").alias("other")))
-        regions = _cells(measured, join)
-
-    members = reduce(DataFrame.unionByName, leaves).join(sets.select("node", "elements"), "node")
+    crowded = F.col("hosts").between(
+        TILE_MEMBERS.of(sets) + 1, _MAX_KEPT_SHARE * F.col("hosts_before")
+    )
+    while not (sized := _sized(regions)).where(crowded).isEmpty():
+        levels.append(materialize(_measure(sized.where(crowded), sets, join)))
+        regions = _cells(levels[-1], join).unionByName(sized.where(~crowded).drop("size", "hosts"))
+        if not join.every_link:
+            regions = _recast(regions, reduce(DataFrame.union, levels))
+
+    members = sized.join(sets.select("node", "elements"), "node")
     tiles = tiled(members, "node", F.col("hosts"), F.col("size"))
     within = map_groups(
         tiles.select("region", "tile", "node", "host", "elements"),
         ["region", "tile"],
-        [F.hash("node"), "node"],
+        _pivot_order(),
         join.join_tiles,
         "node long, other long",
     )
+    with_pivots = (level.select("node", F.explode("linked")) for level in levels)
     return (
-        reduce(DataFrame.unionByName, links, within)
+        reduce(DataFrame.union, with_pivots, within)
         .where("node != other")
         .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     )
 
 
-def _measure(regions: DataFrame, sets: DataFrame, join: MetricJoin, level: int) -> DataFrame:
+def _sized(regions: DataFrame) -> DataFrame:
+    """The regions that have any pair to compare, with their `size` and number of `hosts`."""
+    sizes = regions.groupBy("region").agg(
+        F.count("*").alias("size"), F.count_if("host").alias("hosts")
+    )
+    return materialize(lookup(regions, sizes.where("hosts > 0 AND size > 1"), ["region"]))
+
+
+def _pivot_order() -> list[Column]:
+    return [F.col("node") != F.col("region"), F.xxhash64("region", "node"), F.col("node")]
+
+
+def _measure(regions: DataFrame, sets: DataFrame, join: MetricJoin) -> DataFrame:
     """Each member's placement, computed in slices that each get a copy of the pivots."""
-    draw = [F.xxhash64(F.lit(level), "region", "node"), "node"]
     slices = F.ceil(F.col("size") / TILE_MEMBERS.of(sets))
-    pivots = top_per_key(regions.where("host"), ["region"], draw, PIVOTS, "draw")
+    pivots = top_per_key(regions.where("host"), ["region"], _pivot_order(), PIVOTS, "draw")
     copied = F.when(F.col("draw").isNotNull(), F.sequence(F.lit(0).cast("long"), slices - 1))
     sliced = (
         pivots.unionByName(regions, allowMissingColumns=True)
         .join(sets.select("node", "elements"), "node")
-        .withColumn("slice", F.explode(copied.otherwise(F.array(F.pmod(draw[0], slices)))))
-        .select("region", "slice", "draw", "node", "host", "elements")
+        .withColumn("slice", F.explode(copied.otherwise(F.array(F.pmod(F.hash("node"), slices)))))
+        .select("region", "size", "slice", "draw", "node", "host", "elements")
     )
     order = [F.asc_nulls_last("draw")]
     return map_groups(sliced, ["region", "slice"], order, join.measure_slices, _MEASURED)
@@ -203,29 +218,53 @@ def _measure(regions: DataFrame, sets: DataFrame, join: MetricJoin, level: int)
 def _cells(measured: DataFrame, join: MetricJoin) -> DataFrame:
     """The next level's regions. Of two cells, only the later takes the other's hosts as guests."""
     rest = measured.where("NOT pivot")
-    counts = rest.groupBy("region").agg(
-        F.count_if("host").alias("hosts"), F.count_if(~F.col("settled")).alias("unsettled")
+
+    def tally(hosts: Column) -> Column:
+        extents = (
+            F.max(F.when(hosts & (F.col("home") == cell), F.get("distances", cell)))
+            for cell in range(PIVOTS)
+        )
+        return F.struct(F.count_if(hosts).alias("hosts"), F.array(*extents).alias("extents"))
+
+    tallies = rest.groupBy("region").agg(
+        tally(F.col("host")).alias("kept"), tally(~F.col("settled")).alias("swapped")
     )
-    swapped = F.lit(not join.every_link) & (F.col("unsettled") < F.col("hosts"))
+    swap = f"{not join.every_link} AND swapped.hosts < kept.hosts"
     return (
-        lookup(rest, counts, ["region"])
-        .withColumn("host", F.when(swapped, ~F.col("settled")).otherwise(F.col("host")))
-        .withColumn("cell", F.explode("near"))
+        lookup(rest, tallies, ["region"])
+        .withColumn("host", F.expr(f"IF({swap}, NOT settled, host)"))
+        .selectExpr("*", "posexplode(distances) AS (cell, distance)")
         .where("NOT host OR home <= cell")
+        .where(f"distance <= array_min(distances) + {2 * join.radius}D")
+        .where(f"distance <= IF({swap}, swapped, kept).extents[cell] + {join.radius}D")
         .selectExpr(
             "xxhash64(region, cell) AS region",
             "node",
             "host AND home = cell AS host",
-            "double(hosts) AS hosts_before",
+            "double(kept.hosts) AS hosts_before",
         )
     )
 
 
-def _sizes(sets: pa.Array) -> np.ndarray:
-    return np.diff(sets.offsets.to_numpy()).astype(np.int64)
+def _recast(regions: DataFrame, measured: DataFrame) -> DataFrame:
+    """The regions with members that were settled together elsewhere as guests, if that helps."""
+    largest = F.max_by("region", F.struct("size", "region")).alias("crowd")
+    crowds = measured.where("settled").groupBy("node").agg(largest)
+    members = materialize(regions.join(crowds, "node", "left"))
+    recast = (
+        members.groupBy("region", "crowd")
+        .agg(F.count("*").alias("size"), F.count_if("host").alias("hosts"))
+        .groupBy("region")
+        .agg(
+            F.expr("max(struct(size, crowd)) FILTER (WHERE crowd IS NOT NULL) AS main"),
+            F.expr("sum(size - hosts) AS guests"),
+        )
+        .where("main.size > guests")
+    )
+    host = F.expr("IF(main IS NULL, host, crowd IS DISTINCT FROM main.crowd)")
+    judged = lookup(members, recast, ["region"], "left")
+    return judged.withColumn("host", host).select(regions.columns)
 
 
-def _marked(mask: np.ndarray, labels: np.ndarray) -> pa.Array:
-    """For each row of a mask, the labels of the columns that it marks."""
-    row, column = np.nonzero(mask)
-    return list_array(labels[column], np.searchsorted(row, np.arange(len(mask) + 1)))
+def _sizes(sets: pa.Array) -> np.ndarray:
+    return np.diff(sets.offsets.to_numpy()).astype(np.int64)

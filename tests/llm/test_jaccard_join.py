@@ -2,12 +2,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rosterfold.llm.groups import TILE_MEMBERS
+from rosterfold.llm.groups import TILE_MEMBERS, map_groups
 from rosterfold.llm.jaccard_join import JaccardJoin
 from rosterfold.llm.voronoi import PIVOTS, MetricJoin, join_regions
 from tests.build import tuples
@@ -108,6 +109,22 @@ def test_components_against_brute_force(spark, configure, join, tile):
     assert [row["component_id"] for row in result] == expected
 
 
+def test_copies_that_only_their_original_connects_do_not_meet_each_other(spark):
+    chance = random.Random(20)
+    original, new = corpus.words(chance, 150), corpus.words(chance, 50)
+    copies = [corpus.edited(chance, original, 3, new) for _ in range(3000)]
+    given = corpus.documents(spark, [" ".join(words) for words in [*copies, original]])
+    measured = []
+
+    def count_and_map(members, *arguments):
+        measured.append(members.count())
+        return map_groups(members, *arguments)
+
+    with mock.patch("rosterfold.llm.voronoi.map_groups", count_and_map):
+        assert {row["component_id"] for row in rows(JaccardJoin().components(given))} == {0}
+    assert sum(measured) < 3 * len(copies)
+
+
 def test_pairs_and_membership_give_every_link(spark):
     # The last two texts share exactly three quarters of their shingles.
     texts = [*near_copies(13), "k l m n o p q", "k l m n o p q r"]
