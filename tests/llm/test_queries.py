@@ -1,16 +1,17 @@
 """The corpus queries against SQL, on odd and empty tables, and by their plans."""
 
 import math
+import re
 import zlib
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from rosterfold.llm import queries
+from rosterfold.runtime.scratch import materialize
 from tests.build import tuples
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, rows, written_plans
 from tests.llm import corpus
 
 STATED = ["repeated_passages", "nearest_embeddings", "near_copies", "url_verdicts", "exact_copies"]
@@ -74,14 +75,7 @@ def test_shards_carry_each_text_s_size_and_checksum(spark, odd_dir):
 
 
 @pytest.mark.parametrize("name", ["mixed_shards", "url_verdicts", "exact_copies"])
-def test_some_queries_run_no_python_on_executors(spark, data_dir, name, monkeypatch, capsys):
-    write = DataFrameWriter.parquet
-
-    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
-        writer._df.explain()
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    getattr(queries, name)(spark, data_dir).explain()
-    plans = capsys.readouterr().out
-    assert not any(node in plans for node in ("Python", "Arrow", "RDD", "Cartesian", "NestedLoop"))
+def test_some_queries_run_no_python_on_executors(spark, data_dir, name):
+    with written_plans() as plans:
+        materialize(getattr(queries, name)(spark, data_dir))
+    assert not re.search("Python|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
