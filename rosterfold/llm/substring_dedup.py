@@ -35,7 +35,7 @@ from rosterfold.llm.arrays import (
     window_hashes,
 )
 from rosterfold.llm.columns import boxed, document_key, unboxed, whole_text
-from rosterfold.llm.groups import unshared
+from rosterfold.llm.groups import attach, unshared
 from rosterfold.runtime.scratch import materialize, materialize_result
 
 _STRETCH = "doc long, first long, words long, text string"
@@ -61,8 +61,8 @@ def remove_repeats(documents: DataFrame, window: int = 35, shortest: int = 8) ->
     repeats = materialize_result(
         documents.sparkSession, lambda: _repeats(keyed, level_lengths(window, shortest))
     )
-    cut = keyed.join(repeats, "doc", "left").select(
-        "row", _cutter("text", "spans.first", "spans.words").alias("cut")
+    cut = attach(keyed, repeats, "doc").select(
+        "row", _cutter(whole_text("row.text"), "spans.first", "spans.words").alias("cut")
     )
     return unboxed(
         cut,
@@ -88,9 +88,8 @@ def _repeats(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
             ", ".join(f"{name} long" for name in ["doc", "first", "place", *keys]),
         )
         single = unshared(windows, keys).groupBy("doc", "first")
-        judged = stretches.join(
-            single.agg(F.collect_list("place").alias("single")), ["doc", "first"], "left"
-        )
+        listed = single.agg(F.collect_list("place").alias("single"))
+        judged = attach(stretches, listed, "doc", "first")
         narrow = partial(_surviving_stretches, lengths=lengths, level=level)
         stretches = materialize(judged.mapInArrow(narrow, _STRETCH))
         if stretches.isEmpty():
@@ -167,7 +166,7 @@ def _surviving_stretches(
         )
 
 
-def _cutter(text: str, firsts: str, counts: str) -> Column:
+def _cutter(text: Column, firsts: str, counts: str) -> Column:
     def cut(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
         parts = text_portions(texts)
         return pa.concat_arrays([_cut(texts[part], firsts[part], counts[part]) for part in parts])
