@@ -8,7 +8,7 @@ pair to merge, so even a very long pre-token takes O(n log n).
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
@@ -26,9 +26,10 @@ from rosterfold.llm.arrays import (
     flat_bytes,
     is_space,
     portions,
+    struct_array,
     text_portions,
 )
-from rosterfold.llm.columns import whole_text
+from rosterfold.llm.columns import boxed, unboxed, whole_text
 from rosterfold.llm.perfect_hash import PerfectHash
 from rosterfold.llm.token_cache import IDS, TokenCache, concatenated, per_worker
 
@@ -37,6 +38,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Splitting a word again costs far less than merging its bytes again, so fewer words are cached.
+_COMMON_WORDS = 400_000
 _IDS_AT_A_TIME = 2**19
 
 
@@ -57,10 +60,6 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def entries(self) -> tuple[pa.Array, pa.Array]:
-        """The ids, and the token of each."""
-        return self._ids, self._tokens
-
     def encode(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of each pre-token."""
         positions = self._table.find(pre_tokens)
@@ -68,6 +67,15 @@ class Vocabulary:
         pairs = zip(whole, pre_tokens.to_numpy(zero_copy_only=False))
         return pa.array([self._merge(data) if rank < 0 else [rank] for rank, data in pairs], IDS)
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for, or null unless all its ids are known."""
+        tokens = self._tokens.take(pc.index_in(lists.flatten(), self._ids))
+        bounds = bounds_of(_lengths(lists))
+        data, token_bounds = flat_bytes(tokens.fill_null(b""))
+        unknown = np.diff(np.searchsorted(np.flatnonzero(tokens.is_null()), bounds))
+        valid = pc.and_(lists.is_valid(), unknown == 0)
+        return pc.if_else(valid, binary_array(data, token_bounds[bounds]), None)
+
     def _merge(self, data: bytes) -> list[int]:
         """Merge the neighbours of lowest rank, the leftmost first, until none are a token."""
         rank_of, size = self._ranks.get, len(data)
@@ -98,13 +106,13 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts, splitting each distinct word and merging each pre-token once."""
+    """Encodes texts, remembering the ids of common words and of merged pre-tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
         # This engine knows the same Unicode letters and digits as the one in tiktoken.
         self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
         self._pre_tokens = TokenCache(vocabulary.encode)
-        self._words = TokenCache(self._encode_words)
+        self._words = TokenCache(self._encode_words, _COMMON_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
@@ -131,13 +139,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ids. Every row is encoded by itself, whatever its other columns hold, and nothing is shuffled.
     """
     encoder = per_worker(documents.sparkSession, lambda: Encoder(vocabulary))
-
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_portions(texts):
-                yield encoder().encode(texts[part])
-
-    return documents.withColumn("token_ids", _once(encode_texts, "array<int>", whole_text()))
+    ids = _by_portions(lambda texts: encoder().encode(texts), text_portions, "array<int>")
+    return documents.withColumn("token_ids", ids(whole_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -145,22 +148,36 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     That is null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    known_ids, tokens = vocabulary.entries()
+    decoded = _by_portions(
+        vocabulary.decode, lambda lists: portions(_lengths(lists), _IDS_AT_A_TIME), "binary"
+    )
+    return rows.withColumn("decoded", decoded(F.col("token_ids")))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+    encoder = per_worker(documents.sparkSession, lambda: Encoder(vocabulary))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder().encode(texts)
+        return struct_array(token_ids=ids, decoded=vocabulary.decode(ids))
+
+    both = _by_portions(there_and_back, text_portions, "token_ids array<int>, decoded binary")
+    coded = boxed(documents, both=both(whole_text()))
+    return unboxed(coded, token_ids=F.col("both.token_ids"), decoded=F.col("both.decoded"))
+
 
-    def decode_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for part in portions(lengths, _IDS_AT_A_TIME):
-                spelled = tokens.take(pc.index_in(lists[part].flatten(), known_ids))
-                bounds = bounds_of(lengths[part])
-                data, token_bounds = flat_bytes(spelled.fill_null(b""))
-                unknown = np.diff(np.searchsorted(np.flatnonzero(spelled.is_null()), bounds))
-                valid = pc.and_(lists[part].is_valid(), unknown == 0)
-                yield pc.if_else(valid, binary_array(data, token_bounds[bounds]), None)
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
 
-    return rows.withColumn("decoded", _once(decode_lists, "binary", F.col("token_ids")))
 
+def _by_portions(
+    function: Callable[[pa.Array], pa.Array],
+    cut: Callable[[pa.Array], Iterator[slice]],
+    result_type: str,
+) -> Callable[[Column], Column]:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(values[part]) for values in batches for part in cut(values))
 
-def _once(function, result_type: str, argument: Column) -> Column:
     # The optimizer copies a deterministic call into every filter and call that uses its result.
-    return F.arrow_udf(function, result_type).asNondeterministic()(argument)
+    return F.arrow_udf(apply, result_type).asNondeterministic()

@@ -42,8 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(BYTE_VOCABULARY))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded.select("doc_id", "token_ids"), vocabulary).selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

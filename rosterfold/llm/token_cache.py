@@ -8,13 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from rosterfold.llm.arrays import binary_array, flat_values, list_array, value_hashes
+from rosterfold.llm.arrays import binary_array, flat_bytes, flat_values, list_array, value_hashes
 
 IDS = pa.list_(pa.int32())
 
-# About 80 MB. Frequent words come early, so a full cache or a taken slot simply takes no more.
-_MAX_BYTES = 2**26
-_SLOTS = 2**22
+# A cache's room for each word that it is meant to hold: about 60 bytes in all.
+_SLOTS_PER_WORD, _BYTES_PER_WORD, _IDS_PER_WORD = 3, 16, 6
 
 
 def tokenizer_file(name: str) -> str:
@@ -43,30 +42,61 @@ def concatenated(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
     return list_array(values, list_bounds[bounds])
 
 
+class _Shelf:
+    """Values of varying length in buffers of a fixed size, after a first value that is empty."""
+
+    def __init__(self, capacity: int, mean_length: int, kind: type):
+        self._values = np.empty(capacity * mean_length, kind)
+        self._bounds, self.count = np.zeros(capacity + 2, np.int32), 1
+
+    def contents(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._values, self._bounds[: self.count + 1]
+
+    def has_room(self, values: np.ndarray, bounds: np.ndarray) -> bool:
+        end = self._bounds[self.count] + len(values)
+        return end <= len(self._values) and self.count + len(bounds) <= len(self._bounds)
+
+    def add(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        start = self._bounds[self.count]
+        self._values[start : start + len(values)] = values
+        self._bounds[self.count : self.count + len(bounds)] = start + bounds
+        self.count += len(bounds) - 1
+
+
 class TokenCache:
-    """Remembers what `encode`, which maps byte strings to lists of ids, has returned."""
+    """Remembers what `encode`, which maps byte strings to lists of ids, has returned.
+
+    It holds up to `capacity` words. Frequent ones come early, so none is ever evicted.
+    """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 1_500_000):
         self._encode = encode
         # Free slots point at the first entry, the empty word.
-        self._slots = np.zeros(_SLOTS, np.int32)
-        self._words, self._ids = pa.array([b""]), pa.array([[]], IDS)
+        self._slots = np.zeros(capacity * _SLOTS_PER_WORD, np.int32)
+        self._words = _Shelf(capacity, _BYTES_PER_WORD, np.uint8)
+        self._ids = _Shelf(capacity, _IDS_PER_WORD, np.int32)
 
     def encode(self, words: pa.Array) -> pa.Array:
         """The ids of each word."""
         coded = words.dictionary_encode()
-        slots = (value_hashes(coded.dictionary) % _SLOTS).astype(np.intp)
+        distinct = coded.dictionary
+        slots = (value_hashes(distinct) % len(self._slots)).astype(np.intp)
         entries = self._slots[slots]
-        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), coded.dictionary))
-        claiming = missing[entries[missing] == 0]
-        entries[missing] = len(self._words) + np.arange(len(missing))
-
-        new_words = coded.dictionary.take(missing)
-        ids = pa.concat_arrays([self._ids, self._encode(new_words)])
-        if self._words.nbytes + ids.nbytes < _MAX_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-            self._slots[slots[claiming]] = entries[claiming]
-        return ids.take(entries[coded.indices.to_numpy()])
+        held = binary_array(*self._words.contents()).take(entries)
+        missing = np.flatnonzero(pc.not_equal(held, distinct))
+
+        known_ids = list_array(*self._ids.contents()).take(entries)
+        ids = pa.concat_arrays([known_ids, self._encode(distinct.take(missing))])
+        places = np.arange(len(distinct))
+        places[missing] = len(distinct) + np.arange(len(missing))
+
+        new = missing[entries[missing] == 0]
+        spellings, meanings = flat_bytes(distinct.take(new)), flat_values(ids.take(places[new]))
+        if self._words.has_room(*spellings) and self._ids.has_room(*meanings):
+            self._slots[slots[new]] = self._words.count + np.arange(len(new))
+            self._words.add(*spellings)
+            self._ids.add(*meanings)
+        return ids.take(places[coded.indices.to_numpy()])
 
     def encode_texts(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """The ids of whole texts, where a word also begins at each byte that `cuts` marks."""

@@ -50,13 +50,11 @@ def test_any_text_is_encoded_as_tiktoken_does(vocabulary, expected_ids):
     check()
 
 
-def test_a_full_cache_gives_the_same_ids(vocabulary, expected_ids, monkeypatch):
-    monkeypatch.setattr(token_cache, "_MAX_BYTES", 2000)
-    monkeypatch.setattr(token_cache, "_SLOTS", 16)
-    encoder, chance = bpe.Encoder(vocabulary), random.Random(1)
-    for _ in range(20):
-        text = " ".join(corpus.words(chance, 30, vocabulary=200))
-        assert encoder.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
+def test_a_full_cache_gives_the_same_ids(vocabulary):
+    cache, chance = token_cache.TokenCache(vocabulary.encode, capacity=40), random.Random(1)
+    for _ in range(30):
+        words = pa.array([*corpus.words(chance, 12, vocabulary=100), ""], pa.binary())
+        assert cache.encode(words) == vocabulary.encode(words)
 
 
 def test_a_whole_entry_wins_although_no_merges_lead_to_it():
@@ -75,6 +73,7 @@ def test_odd_and_long_texts_make_the_round_trip(spark, vocabulary, expected_ids)
         assert row["token_ids"] == expected_ids(row["text"])
         assert row["decoded"] == (row["text"] or "").encode()
     corpus.assert_keeps_clashing_columns(result, {"token_ids"})
+    assert rows(bpe.round_trip(corpus.with_clashing_columns(given_rows), vocabulary)) == result
 
 
 def test_lists_that_cannot_be_decoded_give_null(spark, vocabulary):
