@@ -10,7 +10,7 @@ from rosterfold.schemas import AGENTS, REJECTED_RECORDS, ROSTER_CSV, ROSTERS
 from rosterfold.sources import csv
 from tests import plain
 from tests.build import csv_record, day, frame, seed, uuid
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, rows, written_plans
 
 
 def roster(number: int, **cells) -> str:
@@ -123,6 +123,13 @@ def test_loading_again_skips_stored_rows_and_sets_altered_ones_aside(spark, ware
     ]
 
 
+def test_a_load_parses_its_records_once_and_finds_conflicts_once(spark, warehouse):
+    with written_plans() as plans:
+        load.load_csv(warehouse, ROSTERS, delivery(spark, roster(1), "junk").repartition(2), day(0))
+    for step in ("regexp_extract_all", "sha2"):
+        assert sum(step in plan for plan in plans) == 1
+
+
 def test_a_strict_load_writes_nothing_if_a_record_is_bad(spark, warehouse):
     with pytest.raises(ConstraintViolation, match="malformed in record 2 of a.csv"):
         load.load_csv(warehouse, ROSTERS, delivery(spark, roster(1), "junk"), day(0), strict=True)
