@@ -43,6 +43,8 @@ class _List:
 
 
 class _JsonList(_List):
+    """The same as a JSON array."""
+
     def values(self) -> Column:
         return json_array(F.col(self.column))
 
@@ -53,6 +55,8 @@ class _JsonList(_List):
 
 
 class _People(_List):
+    """A JSON array of people, each with one value under the name of its kind."""
+
     def values(self) -> Column:
         return F.transform(json_objects(F.col(self.column)), lambda e: person_fields(e)[self.kind])
 

@@ -70,8 +70,10 @@ class NameIndex:
         frequencies = materialize(held.groupBy("block_hash", "trigram").count())
 
         def sign(rows: DataFrame, probing: bool = True) -> DataFrame:
-            by_rarity = _rare_signatures(rows.where(crowded), threshold, frequencies, probing)
-            return materialize(by_part(rows.where(~crowded)).unionByName(by_rarity))
+            signed = _rare_signatures(rows.where(crowded), threshold, frequencies, probing)
+            if threshold >= TIGHT_THRESHOLD:
+                signed = signed.unionByName(by_part(rows.where(~crowded)))
+            return materialize(signed)
 
         return cls(threshold, tuple(block), sign(described, probing=False), sign, _salted=True)
 

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterfold.runtime.files import TemporaryFolder
 from rosterfold.runtime.session import overridden
 
-_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 # Nothing reads the shuffles behind a written table again, so they need not wait for a collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -69,5 +73,5 @@ def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Dat
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     with overridden(rows.sparkSession, _FREE_SHUFFLES):
-        rows.write.options(**_COMPRESSION).parquet(path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
