@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 _CALIBRATION_SHARE = 0.1
 # A language that would be left with fewer characters to learn from spares none for calibration.
 _MIN_CHARACTERS = 10_000
+# Bits per character above the median that are accepted, however few or odd the spared texts are.
+_MIN_LEEWAY = 1.0
 # The odds of a fit are 1 at the threshold and 99 at the median.
 _LOG_ODDS_AT_MEDIAN = math.log(99)
 _PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -41,7 +43,7 @@ class Calibration:
 
     def fit(self, bits: np.ndarray) -> np.ndarray:
         """How well texts fit the language, from 0 to 1; one half at the threshold."""
-        excess = (bits - self.threshold) / max(self.threshold - self.median, 0.01)
+        excess = (bits - self.threshold) / (self.threshold - self.median)
         return np.exp(-np.logaddexp(0, excess * _LOG_ODDS_AT_MEDIAN))
 
 
@@ -103,7 +105,7 @@ class LanguageIdentifier:
             F.median("bits"), F.percentile("bits", 1 - false_rejections), F.median("reversed")
         )
         calibrations = {
-            lang: Calibration(median, max(tail, (median + foreign) / 2))
+            lang: Calibration(median, max(tail, (median + foreign) / 2, median + _MIN_LEEWAY))
             for lang, median, tail, foreign in figures.collect()
         }
         return replace(self, calibrations=calibrations)
