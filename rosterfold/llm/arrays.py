@@ -48,19 +48,21 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
 
 
-def portions(sizes: np.ndarray, target: int = CHUNK_BYTES) -> Iterator[slice]:
+def portions(sizes: np.ndarray, target: int) -> Iterator[slice]:
     """Consecutive slices whose `sizes` add up to about `target`."""
     return (slice(*ends) for ends in pairwise(run_bounds(np.cumsum(sizes) // target)))
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices that hold about `CHUNK_BYTES` of whole texts."""
-    return portions(pc.binary_length(texts).to_numpy())
+def text_portions(texts: pa.Array, target: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive slices that hold about `target` bytes of whole texts."""
+    return portions(pc.binary_length(texts).to_numpy(), target)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut to about `CHUNK_BYTES` of their column `text`."""
-    return (batch[part] for batch in batches for part in text_portions(batch["text"]))
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], target: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches, cut to about `target` bytes of their column `text`."""
+    return (batch[part] for batch in batches for part in text_portions(batch["text"], target))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

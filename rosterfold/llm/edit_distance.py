@@ -24,9 +24,10 @@ def banded_distances(
     # The score is read on the diagonal that ends in the last cell, along which it never falls.
     distances = lengths[long] - lengths[short]
     live = np.flatnonzero((distances <= limit) & (lengths[short] > 0))
-    diagonal = np.uint64(1) << (limit - distances[live]).astype(np.uint64)
-    band = np.uint64(2 ** (2 * limit + 1) - 1)
-    falls = np.full(len(live), 2**limit - 1, np.uint64)
+    band = 2 ** (2 * limit + 1) - 1
+    word = np.min_scalar_type(band)
+    diagonal = 1 << (limit - distances[live]).astype(word)
+    falls = np.full(len(live), 2**limit - 1, word)
     rises, done = ~falls, 0
 
     def read(strings: np.ndarray, places: np.ndarray, outside: int) -> np.ndarray:
@@ -37,9 +38,9 @@ def banded_distances(
     while len(live):
         across = read(long[live], np.arange(done, done + _STRIDE), outside=-1)
         down = read(short[live], np.arange(done - limit, done + _STRIDE + limit), outside=-2)
-        matches = np.zeros(across.shape, np.uint64)
+        matches = np.zeros(across.shape, word)
         for bit in range(2 * limit + 1):
-            matches |= (down[bit : bit + _STRIDE] == across).astype(np.uint64) << bit
+            matches |= (down[bit : bit + _STRIDE] == across).astype(word) << bit
 
         scores = distances[live]
         for match, character in zip(matches, across):

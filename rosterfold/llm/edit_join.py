@@ -5,15 +5,19 @@ segments unchanged, at nearly the same place. Lines are indexed by length and se
 with their substrings at those places (Li, Deng, Wang and Feng, "Pass-Join", 2011). Lengths are
 rounded down and the later segments are laid out from the line's end, so that one set of probes
 serves partners of several lengths. Lines that meet in a bucket are verified in bounded tiles.
+
+Lines made from one template would all meet on its segments. They are cut again into many short
+ones and indexed by the rarest, again one more than the edits allowed, which lie where they differ.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterfold.llm.arrays import (
@@ -28,9 +32,15 @@ from rosterfold.llm.arrays import (
 from rosterfold.llm.edit_distance import MAX_EDITS, banded_distances
 from rosterfold.llm.groups import TILE_MEMBERS, map_groups, tiled
 from rosterfold.operators.joins import lookup
+from rosterfold.runtime import limits
 from rosterfold.runtime.scratch import materialize
 
-_PAIRS_AT_A_TIME = 2**14
+# Lines that meet more others than this on one segment are cut into finer ones.
+SEGMENT_LINES = limits.Limit("spark.rosterfold.llm.maxSegmentLines", 1000)
+
+_FINE_WIDTH = 5
+_BYTES_AT_A_TIME = 2**18
+_PAIRS_AT_A_TIME = 2**16
 
 
 @dataclass(frozen=True)
@@ -48,52 +58,100 @@ class Tolerance:
         return np.minimum(lengths // self.characters_per_edit, self.max_edits)
 
 
-def signatures(lines: pa.Array, tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every probe of the lines: its line, its bucket, and whether it is a segment of that line."""
-    data, byte_bounds = flat_bytes(lines)
-    byte_of = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    bounds = np.searchsorted(byte_of, byte_bounds)
+class Probes(NamedTuple):
+    """Substrings of lines: each one's `line`, its `bucket`, and whether it is an `own` segment."""
+
+    line: np.ndarray
+    bucket: np.ndarray
+    own: np.ndarray
 
-    found = [(np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0, bool))]
-    for rows, rounded, edits, own in _layouts(np.diff(bounds), tolerance):
+
+def signatures(lines: pa.Array, tolerance: Tolerance) -> Probes:
+    """The probes for lines that are cut into one segment more than the edits allowed."""
+    reader = _Reader(lines)
+    for rows, rounded, edits, own in _layouts(reader.lengths, tolerance):
         width = rounded // (edits + 1)
         for segment in range(edits + 1):
             # Some intact segment has no more edits before it, nor after it, than segments there.
             after = edits - segment
-            if segment <= after:
-                place = bounds[rows] + segment * width
-            else:
-                place = bounds[rows + 1] - (after + 1) * width
-            index = mix((rounded << 16) + (edits << 8) + segment)
-            for shift in range(-min(segment, after), min(segment, after) + 1):
-                hashes = span_hashes(data, byte_of[place + shift], byte_of[place + shift + width])
-                found.append((rows, (hashes ^ index).view(np.int64), own & (shift == 0)))
-    return tuple(map(np.concatenate, zip(*found)))
+            from_end = reader.lengths[rows] - (after + 1) * width
+            start = segment * width if segment <= after else from_end
+            index = mix(mix((rounded << 8) + edits) + segment)
+            reader.probe(rows, start, width, index, own, reach=min(segment, after))
+    return reader.probes()
+
+
+def fine_signatures(lines: pa.Array, tolerance: Tolerance) -> Probes:
+    """The probes for lines that are cut into many short segments, of which any few will do."""
+    reader = _Reader(lines)
+    for rows, rounded, edits, own in _layouts(reader.lengths, tolerance):
+        width = np.minimum(rounded // (edits + 1), _FINE_WIDTH)
+        line, segment = spread(np.maximum(reader.lengths[rows] // np.maximum(width, 1), 1))
+        index = mix(mix((rounded[line] << 8) + edits) - segment.astype(np.uint64) - 1)
+        reader.probe(rows[line], segment * width[line], width[line], index, own[line], reach=edits)
+    return reader.probes()
 
 
 def similar_lines(lines: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Every pair of similar lines once: `id`, the smaller `other` id, and the `edits` between them.
 
-    `lines` has a unique `id` of any orderable type and a `text`, neither null, and is read twice.
+    `lines`, which is read repeatedly, has a unique, orderable `id` and a `text`, neither null.
     """
     entries = _bucket_entries(lines, tolerance)
-    return _verified(entries.withColumn("host", F.lit(True)), lines, tolerance).distinct()
+    return _verified(entries.withColumn("wanted", F.lit(True)), lines, tolerance).distinct()
 
 
 def lines_with_predecessor(lines: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The distinct `id`s of `similar_lines`, found without listing all pairs of a crowd.
 
-    In a crowded bucket, every line is first compared with the earliest one. The lines that this
+    In a large bucket, every line is first compared with the earliest one. The lines that this
     settles need not meet each other any more.
     """
     entries = _bucket_entries(lines, tolerance)
-    crowded = entries.where(F.col("size") > TILE_MEMBERS.of(lines))
+    large = entries.where(F.col("size") > TILE_MEMBERS.of(lines))
     settled = lines.select("id").limit(0)
-    if not crowded.isEmpty():
-        led = _verified(crowded.withColumn("host", F.col("earliest")), lines, tolerance)
-        settled = materialize(led.select("id").distinct())
-    rest = entries.join(settled.withColumn("host", F.lit(False)), "id", "left").fillna(True, "host")
-    return _verified(rest, lines, tolerance).select("id").union(settled).distinct()
+    if not large.isEmpty():
+        led = lookup(large, large.groupBy("bucket").agg(F.min("id").alias("earliest")), ["bucket"])
+        pairs = _verified(led.withColumn("wanted", F.expr("id = earliest")), lines, tolerance)
+        settled = materialize(pairs.select("id").distinct())
+    rest = entries.join(settled.withColumn("wanted", F.lit(False)), "id", "left")
+    pairs = _verified(rest.fillna(True, "wanted"), lines, tolerance)
+    return pairs.select("id").union(settled).distinct()
+
+
+class _Reader:
+    """Gathers the probes of some lines, whose places and `lengths` count code points."""
+
+    def __init__(self, lines: pa.Array):
+        self._data, byte_bounds = flat_bytes(lines)
+        self._byte_of = np.append(np.flatnonzero((self._data & 0xC0) != 0x80), len(self._data))
+        self._bounds = np.searchsorted(self._byte_of, byte_bounds)
+        self._found = [Probes(np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0, bool))]
+        self.lengths = np.diff(self._bounds)
+
+    def probe(
+        self,
+        line: np.ndarray,
+        start: np.ndarray,
+        width: np.ndarray,
+        index: np.ndarray,
+        own: np.ndarray,
+        reach: int,
+    ) -> None:
+        """Probe each `index` with the distinct substrings within `reach` of a segment's place."""
+        earlier = []
+        for shift in sorted(range(-reach, reach + 1), key=abs):
+            place = self._bounds[line] + np.clip(start + shift, 0, self.lengths[line] - width)
+            hashes = span_hashes(self._data, self._byte_of[place], self._byte_of[place + width])
+            new = np.ones(len(line), bool)
+            for other in earlier:
+                new &= hashes != other
+            earlier.append(hashes)
+            bucket = (hashes ^ index).view(np.int64)
+            self._found.append(Probes(line[new], bucket[new], own[new] & (shift == 0)))
+
+    def probes(self) -> Probes:
+        return Probes(*map(np.concatenate, zip(*self._found)))
 
 
 def _layouts(
@@ -116,33 +174,51 @@ def _layouts(
 
 
 def _bucket_entries(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each `id` in each `bucket` in which a probe meets the segment of another line."""
+    """Each `id` in each `bucket` in which a probe meets an `indexed` segment of another line."""
+    entries = _met(_probes(lines, signatures, tolerance))
+    is_crowded = F.col("size") > SEGMENT_LINES.of(lines)
+    if entries.where(is_crowded).isEmpty():
+        return entries
+
+    fine = _probes(lines.join(entries.where(is_crowded), "id", "semi"), fine_signatures, tolerance)
+    rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "bucket"))
+    segments = lookup(fine.where("indexed"), fine.groupBy("bucket").count(), ["bucket"])
+    chosen = segments.withColumn("indexed", rarity <= tolerance.max_edits + 1).drop("count")
+    refined = _met(materialize(chosen.unionByName(fine.where("NOT indexed"))))
+    return entries.where(~is_crowded).unionByName(refined)
+
 
+def _probes(
+    lines: DataFrame, scheme: Callable[[pa.Array, Tolerance], Probes], tolerance: Tolerance
+) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            line, bucket, indexed = signatures(chunk["text"], tolerance)
-            yield pa.record_batch(dict(id=chunk["id"].take(line), bucket=bucket, indexed=indexed))
+        for chunk in text_chunks(batches, _BYTES_AT_A_TIME):
+            line, bucket, own = scheme(chunk["text"], tolerance)
+            yield pa.record_batch({"id": chunk["id"].take(line), "bucket": bucket, "indexed": own})
 
     schema = lines.selectExpr("id", "bigint(NULL) AS bucket", "boolean(NULL) AS indexed").schema
-    probes = materialize(lines.select("id", "text").mapInArrow(sign, schema))
+    return materialize(lines.select("id", "text").mapInArrow(sign, schema))
+
+
+def _met(probes: DataFrame) -> DataFrame:
     shared = (
         probes.groupBy("bucket")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("id").alias("first"),
-            F.expr("bool_or(indexed) AND min(id) != max(id) AS meets"),
-        )
-        .where("meets")
+        .agg(F.count("*").alias("size"), F.count_if("indexed").alias("segments"))
+        .where("size > 1 AND segments > 0")
     )
-    entries = lookup(probes, shared, ["bucket"]).withColumn("earliest", F.expr("id = first"))
-    return materialize(entries.select("bucket", "id", "indexed", "size", "earliest"))
+    return materialize(lookup(probes, shared, ["bucket"]))
 
 
 def _verified(entries: DataFrame, lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The similar pairs of a bucket in which at least one line is a `host`, perhaps repeatedly."""
-    hosts = entries.where("host").groupBy("bucket").agg(F.count("*").alias("hosts"))
-    members = lookup(entries, hosts, ["bucket"]).join(lines.select("id", "text"), "id")
-    tiles = tiled(members, "id", F.col("hosts"), F.col("size"))
+    """Similar pairs, perhaps repeatedly, among them all that have a `wanted` line of a bucket."""
+    wanted = entries.where("wanted").groupBy("bucket").count()
+    # Each such pair has a wanted line and an indexed one, so the fewer of those are the hosts.
+    members = (
+        lookup(entries, wanted, ["bucket"])
+        .withColumn("host", F.expr("IF(count < segments, wanted, indexed)"))
+        .join(lines.select("id", "text"), "id")
+    )
+    tiles = tiled(members, "id", F.least("count", "segments"), F.col("size"))
     return map_groups(
         tiles.select("bucket", "tile", "id", "text", "indexed", "host", "visitor"),
         ["bucket", "tile"],

@@ -2,14 +2,16 @@ import random
 from collections import Counter
 from functools import cache
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from rosterfold.llm import edit_join
 from rosterfold.llm.arrays import flat_characters
 from rosterfold.llm.edit_distance import banded_distances
-from rosterfold.llm.edit_join import Tolerance, signatures, similar_lines
+from rosterfold.llm.edit_join import SEGMENT_LINES, Tolerance, signatures, similar_lines
 from rosterfold.llm.groups import TILE_MEMBERS
 from rosterfold.llm.line_dedup import remove_repeated_lines
 from tests.build import tuples
@@ -41,6 +43,7 @@ def variant(chance: random.Random, line: str, edits: int) -> str:
 def families(seed: int, size: int) -> list[str]:
     chance = random.Random(seed)
     bases = ["".join(chance.choices(ALPHABET, k=n)) for n in (2, 9, 12, 20, 29, 32, 47, 64)]
+    bases += ["a" * 40, "ab" * 18]
     return [variant(chance, base, chance.randrange(5)) for base in bases for _ in range(size)]
 
 
@@ -64,10 +67,10 @@ def test_a_line_always_probes_a_segment_of_a_similar_shorter_one(tolerance):
             assert set(bucket[(owner == 0) & indexed]) & set(bucket[owner == 1])
 
 
-@pytest.mark.parametrize("tile", [128, 3])
-def test_the_join_finds_every_pair_once(spark, configure, tile):
-    configure({TILE_MEMBERS: tile})
-    lines = list(enumerate(families(8, 15)))
+@pytest.mark.parametrize("tile, crowd", [(128, 1000), (3, 1000), (3, 4)])
+def test_the_join_finds_every_pair_once(spark, configure, tile, crowd):
+    configure({TILE_MEMBERS: tile, SEGMENT_LINES: crowd})
+    lines = list(enumerate(families(8, 15) + [""] * 6))
     expected = [
         (j, i, levenshtein(a, b))
         for (i, a), (j, b) in combinations(lines, 2)
@@ -77,9 +80,9 @@ def test_the_join_finds_every_pair_once(spark, configure, tile):
     assert sorted(map(tuple, pairs.collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("tile", [128, 3])
-def test_against_brute_force(spark, configure, tile):
-    configure({TILE_MEMBERS: tile})
+@pytest.mark.parametrize("tile, crowd", [(128, 1000), (3, 1000), (3, 4)])
+def test_against_brute_force(spark, configure, tile, crowd):
+    configure({TILE_MEMBERS: tile, SEGMENT_LINES: crowd})
     chance = random.Random(9)
     pool = [*families(8, 15), "", " \t", *(" ".join(corpus.words(chance, 5)) for _ in range(40))]
     texts = corpus.ODD_TEXTS + ["\n".join(chance.choices(pool, k=5)) for _ in range(50)]
@@ -97,6 +100,20 @@ def test_against_brute_force(spark, configure, tile):
         assert row["text"] == (None if text is None else left)
 
 
+@pytest.mark.parametrize("varying, expected", [(30, 0), (1, 4999)], ids=["template", "near_copies"])
+def test_lines_that_share_most_of_their_text_do_not_all_meet(spark, varying, expected):
+    chance = random.Random(19)
+
+    def line(number: int) -> str:
+        filled = [chr(0x4E00 + number), *chance.choices("abcdefghij", k=varying - 1)]
+        return f"This entry was posted by {''.join(filled)} and has been filed under general news."
+
+    lines = tuples(spark, "id long, text string", [(n, line(n)) for n in range(5000)])
+    with mock.patch.object(edit_join, "map_groups", wraps=edit_join.map_groups) as verify:
+        assert edit_join.lines_with_predecessor(lines).count() == expected
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 10 * 5000
+
+
 def test_very_long_lines_and_very_many_lines(spark):
     long = " ".join(corpus.words(random.Random(10), 8_000))
     texts = [long, f"x{long}yz", f"four{long}", "again\n" * 50_000]
