@@ -1,6 +1,7 @@
 """Profiles, splits, opt-outs and metadata patterns, by hand and against plain Python."""
 
 import json
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +24,7 @@ from tests import plain
 from tests.build import agent, day, frame, member, record, seed
 from tests.compare import assert_same_rows, rows
 
+KINDS = ("emails", "phone_numbers")
 DOCUMENTS = [
     *('{"a": [{"b": 1, "c": "x"}, {"b": 2}], "d": null}', '{"a": [{"b": 2, "c": "x"}]}', "{}"),
     *('{"a": []}', '{"a": [{}]}', '{"d": null}', '{"d": "null"}', '{"D": null}', '{"a": "[]"}'),
@@ -131,14 +133,71 @@ def test_fused_records_split_by_person_and_others_stay_whole(warehouse):
     assert_same_rows(rows(warehouse.read(GOLDEN)), stored)
 
 
-def test_each_contact_of_a_sample_record_lands_in_one_part(spark, data_dir):
-    parts = linking.split_fused_records(spark, data_dir)
-    before, after = (
-        lookups.contact_holdings(table).where("trim(contact) != ''").select("agent_id", "contact")
-        for table in (read_table(spark, data_dir, GOLDEN), parts)
-    )
-    assert not parts.where("part_no = 2").isEmpty()
-    assert sorted(after.collect()) == sorted(before.collect())
+def records_with_namesakes(folder: str) -> list[tuple[dict, list[dict]]]:
+    """Each golden record with the agents of its name and team, all with their `contacts`."""
+
+    def tagged(emails: list, phones: list) -> set:
+        lists = dict(zip(KINDS, (emails, phones)))
+        return {(kind, str(v)) for kind in lists for v in lists[kind] or [] if v is not None}
+
+    named = defaultdict(list)
+    for row in pq.read_table(f"{folder}/agents.parquet").to_pylist():
+        lists = (plain.parsed(row[name], list) for name in ("email_clean", "phone_digits"))
+        if row["team_id"] is not None:
+            named[row["full_name"], row["team_id"]].append(row | {"contacts": tagged(*lists)})
+    return [
+        (
+            row | {"contacts": tagged(row["emails"], row["phone_numbers"])},
+            named[row["full_name"], row["source_team_id"]],
+        )
+        for row in pq.read_table(f"{folder}/golden.parquet").to_pylist()
+    ]
+
+
+def test_splits_of_the_sample_against_plain_python(spark, data_dir):
+    expected = []
+    for stored, namesakes in records_with_namesakes(data_dir):
+        own, *theirs = ({c for c in r["contacts"] if c[1].strip(" ")} for r in [stored, *namesakes])
+        held = {row["agent_uuid"]: found for row, found in zip(namesakes, theirs) if found & own}
+        groups = plain.components(held, [(a, b) for a in held for b in held if held[a] & held[b]])
+        persons = sorted({min(group) for group in groups.values()})
+        if len(persons) < 2:
+            expected.append(stored | {"part_no": 1, "agent_uuid": min(persons, default=None)})
+            continue
+        parts = {p: own & set().union(*(held[key] for key in groups[p])) for p in persons}
+        parts = {None: own.difference(*parts.values()), **parts}
+        for number, (person, part) in enumerate(parts.items()):
+            lists = {kind: sorted(value for of, value in part if of == kind) for kind in KINDS}
+            changes = {"part_no": number, "agent_uuid": person, "needs_review": True, **lists}
+            expected += [stored | changes] if part else []
+    found = rows(linking.split_fused_records(spark, data_dir))
+    assert any(row["part_no"] == 2 for row in found)
+    assert_same_rows(found, [{name: row[name] for name in found[0]} for row in expected])
+
+
+def test_profiles_of_the_sample_against_plain_python(spark, data_dir):
+    def strings(values) -> list[str]:
+        return [value for value in values if isinstance(value, str)]
+
+    def latest_first(row: dict) -> tuple:
+        return -(row["updated_at"] or day(-9999)).timestamp(), row["agent_uuid"]
+
+    expected = []
+    for stored, namesakes in records_with_namesakes(data_dir):
+        sharing = [row for row in namesakes if row["contacts"] & stored["contacts"]]
+        own = sorted(sharing or namesakes, key=latest_first)
+        crms = [plain.parsed(row["crm"], dict) or {} for row in own]
+        links = [plain.parsed(row["social_links"], dict) or {} for row in own]
+        tags = [crm["tags"] for crm in crms if isinstance(crm.get("tags"), list)]
+        profile = {
+            "agent_uuids": sorted(row["agent_uuid"] for row in own),
+            "brokerage": next(iter(strings(row["brokerage"] for row in own)), None),
+            "crm_stage": next(iter(strings(crm.get("stage") for crm in crms)), None),
+            "crm_tags": sorted(set(strings(sum(tags, [])))),
+            "social_urls": sorted({url for each in links for url in strings(each.values())}),
+        }
+        expected.append({name: (stored | profile)[name] for name in AGENT_PROFILES.columns})
+    assert_same_rows(rows(serving.build_agent_profiles(spark, data_dir)), expected)
 
 
 def test_a_purge_removes_whole_values_and_nothing_else(spark, warehouse):
