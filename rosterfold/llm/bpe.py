@@ -111,8 +111,8 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         # This engine knows the same Unicode letters and digits as the one in tiktoken.
         self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
-        self._pre_tokens = TokenCache(vocabulary.encode)
-        self._words = TokenCache(self._encode_words, _COMMON_WORDS)
+        self._vocabulary = vocabulary
+        self._words, self._pre_tokens = TokenCache(_COMMON_WORDS), TokenCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
@@ -122,13 +122,14 @@ class Encoder:
         following = data[spaces + 1]
         cuts = np.zeros(len(data), bool)
         cuts[spaces] = ~(is_space(following) | np.isin(following, _WIDE_SPACE_LEADS))
-        return self._words.encode_texts(data, bounds, cuts)
+        return self._words.encode_texts(data, bounds, cuts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         split = self._splitter.pre_tokenize_str
         spelled = words.view(pa.string()).to_numpy(zero_copy_only=False)
         matches = [[match for match, _ in split(word)] for word in spelled]
-        ids = self._pre_tokens.encode(pa.array(chain.from_iterable(matches), pa.binary()))
+        pre_tokens = pa.array(chain.from_iterable(matches), pa.binary())
+        ids = self._pre_tokens.encode(pre_tokens, self._vocabulary.encode)
         return concatenated(ids, bounds_of(list(map(len, matches))))
 
 

@@ -12,6 +12,9 @@ from rosterfold.llm.arrays import binary_array, flat_bytes, flat_values, list_ar
 
 IDS = pa.list_(pa.int32())
 
+# From byte strings to their lists of ids.
+Tokenize = Callable[[pa.Array], pa.Array]
+
 # A cache's room for each word that it is meant to hold: about 60 bytes in all.
 _SLOTS_PER_WORD, _BYTES_PER_WORD, _IDS_PER_WORD = 3, 16, 6
 
@@ -64,20 +67,16 @@ class _Shelf:
 
 
 class TokenCache:
-    """Remembers what `encode`, which maps byte strings to lists of ids, has returned.
-
-    It holds up to `capacity` words. Frequent ones come early, so none is ever evicted.
-    """
+    """The ids of up to `capacity` words. Frequent ones come early, so none is ever evicted."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 1_500_000):
-        self._encode = encode
+    def __init__(self, capacity: int = 1_500_000):
         # Free slots point at the first entry, the empty word.
         self._slots = np.zeros(capacity * _SLOTS_PER_WORD, np.int32)
         self._words = _Shelf(capacity, _BYTES_PER_WORD, np.uint8)
         self._ids = _Shelf(capacity, _IDS_PER_WORD, np.int32)
 
-    def encode(self, words: pa.Array) -> pa.Array:
-        """The ids of each word."""
+    def encode(self, words: pa.Array, tokenize: Tokenize) -> pa.Array:
+        """The ids of each word. Only distinct words that are not held are given to `tokenize`."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary
         slots = (value_hashes(distinct) % len(self._slots)).astype(np.intp)
@@ -86,7 +85,7 @@ class TokenCache:
         missing = np.flatnonzero(pc.not_equal(held, distinct))
 
         known_ids = list_array(*self._ids.contents()).take(entries)
-        ids = pa.concat_arrays([known_ids, self._encode(distinct.take(missing))])
+        ids = pa.concat_arrays([known_ids, tokenize(distinct.take(missing))])
         places = np.arange(len(distinct))
         places[missing] = len(distinct) + np.arange(len(missing))
 
@@ -98,10 +97,12 @@ class TokenCache:
             self._ids.add(*meanings)
         return ids.take(places[coded.indices.to_numpy()])
 
-    def encode_texts(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    def encode_texts(
+        self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, tokenize: Tokenize
+    ) -> pa.Array:
         """The ids of whole texts, where a word also begins at each byte that `cuts` marks."""
         edge = np.append(cuts, True)
         edge[bounds] = True
         word_bounds = np.flatnonzero(edge)
-        ids = self.encode(binary_array(data, word_bounds))
+        ids = self.encode(binary_array(data, word_bounds), tokenize)
         return concatenated(ids, np.searchsorted(word_bounds, bounds))

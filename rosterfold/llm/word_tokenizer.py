@@ -30,7 +30,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = TokenCache(self._encode_words)
+        self._words = TokenCache()
 
         words = _TRIAL.split()
         plain = [word for word in words if word.isascii() and word.isalpha() and word.islower()]
@@ -43,7 +43,8 @@ class WordTokenizer:
             return self._ids(texts.to_pylist())
         data, bounds = flat_bytes(texts)
         spaces = is_space(data)
-        return self._words.encode_texts(np.where(spaces, 0x20, data), bounds, spaces)
+        spaced = np.where(spaces, 0x20, data)
+        return self._words.encode_texts(spaced, bounds, spaces, self._encode_words)
 
     def _encode_words(self, spaced: pa.Array) -> pa.Array:
         # Normalizing and splitting cost more than the model does, and leave a to z as they are.

@@ -51,10 +51,10 @@ def test_any_text_is_encoded_as_tiktoken_does(vocabulary, expected_ids):
 
 
 def test_a_full_cache_gives_the_same_ids(vocabulary):
-    cache, chance = token_cache.TokenCache(vocabulary.encode, capacity=40), random.Random(1)
+    cache, chance = token_cache.TokenCache(capacity=40), random.Random(1)
     for _ in range(30):
         words = pa.array([*corpus.words(chance, 12, vocabulary=100), ""], pa.binary())
-        assert cache.encode(words) == vocabulary.encode(words)
+        assert cache.encode(words, vocabulary.encode) == vocabulary.encode(words)
 
 
 def test_a_whole_entry_wins_although_no_merges_lead_to_it():
