@@ -21,8 +21,14 @@ from rosterfold.llm.token_cache import tokenizer_file
 from rosterfold.runtime.scratch import materialize_result
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Keep Arrow's buffers small. They lie beside the heap, all of which the stages' joins fill."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or fit none of the corpus's labelled languages."""
+    _use_small_batches(spark)
     judged = train_identifier(docs).identify(boxed(docs, text=F.col("text")))
     return unboxed(judged.where("NOT rejected"))
 
@@ -34,6 +40,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents linked by a Jaccard similarity of 3/4, keep that with the smallest id."""
+    _use_small_batches(spark)
     return JaccardJoin().drop_near_copies(docs)
 
 
@@ -42,6 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars`, where there is such a column, follows the text that is left.
     """
+    _use_small_batches(spark)
     cleaned = remove_repeats(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -52,6 +60,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give every piece, with its ids, a place in a sequence."""
+    _use_small_batches(spark)
     pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
