@@ -138,6 +138,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     There are no special tokens: their spellings are ordinary text. A null or empty text has no
     ids. Every row is encoded by itself, whatever its other columns hold, and nothing is shuffled.
+    So repeated rows get equal ids and an empty table stays empty. No text is too long, and a given
+    column `token_ids` is replaced.
     """
     encoder = per_worker(documents.sparkSession, lambda: Encoder(vocabulary))
     ids = _by_portions(lambda texts: encoder().encode(texts), text_portions, "array<int>")

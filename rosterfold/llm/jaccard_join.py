@@ -69,7 +69,8 @@ class JaccardJoin:
     Words are separated by ASCII white space, with A to Z lower-cased, and shingles are compared by
     a 64-bit hash. A text with fewer words is one shingle. A text that is null or has no words has
     an empty set and is linked with nothing. Ids may be null or shared, and a repeated row is a copy
-    like any other. Columns other than `doc_id` and `text` play no part.
+    like any other. Texts of any length count whole, a pair exactly at the threshold is linked, and
+    an empty table gives no rows. Columns other than `doc_id` and `text` play no part.
     """
 
     threshold: Fraction = Fraction(3, 4)

@@ -60,7 +60,9 @@ class LanguageIdentifier:
         Ties go to the first language by name. The score, from 0 to 1, is the language's posterior
         among those learned times the text's fit to it. A rejected text still gets its nearest
         language. A text that is null or has no letter is `und` and rejected, with score 0. If no
-        language was learned, every other text is `und` too, but not rejected.
+        language was learned, every other text is `und` too, but not rejected. Texts of any length
+        are scored whole, repeated rows alike, and an empty table stays empty. Columns named like
+        the results are replaced, and the rest are kept.
         """
 
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

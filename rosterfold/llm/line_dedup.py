@@ -25,7 +25,9 @@ def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = Tolerance
 
     `text` is what is left, `n_lines` counts the lines before, and `removed_lines` lists those that
     went, counted from 0. A null or empty text is one blank line and stays as it is. Different texts
-    that share an id are ordered by a hash, and repeated rows count as one document.
+    that share an id are ordered by a hash, and repeated rows count as one document. Lines of any
+    length are compared whole, and an empty table stays empty. Columns named like the results are
+    replaced, and the rest are kept.
     """
     keyed = boxed(documents, doc=document_key(documents), doc_id=F.col("doc_id"), text=whole_text())
     removals = materialize_result(documents.sparkSession, lambda: _removals(keyed, tolerance))

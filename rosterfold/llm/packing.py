@@ -32,7 +32,8 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, window: i
 
     A piece has `doc_id`, its `start` in the document, `length`, `doc_tokens` and `ids`, which are
     unsigned little-endian 32-bit numbers. A null or empty text gives `end_id` alone. Every row is
-    a document, whatever its id, and other columns are ignored.
+    a document, even if its id is null or the row is repeated, and other columns are ignored. A very
+    long text just gives more pieces, and an empty table gives none.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = per_worker(documents.sparkSession, lambda: WordTokenizer(definition))

@@ -19,7 +19,8 @@ def assign_shards(
 
     Null is a stratum and a key like any other. Rows that share both get neighbouring ranks, in
     either order, and slots of their own. Texts play no part, so copies may part ways. With fewer
-    rows than shards, some shards stay empty. All columns are shuffled, so pass only those needed.
+    rows than shards, or none, some shards stay empty. Given columns named `shard` or `slot` are
+    replaced. All others are shuffled and returned as they are, so pass only those needed.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")

@@ -53,7 +53,8 @@ def remove_repeats(documents: DataFrame, window: int = 35, shortest: int = 8) ->
     `text` is what is left, with the white space around each cut. `n_words` counts the words before
     and `n_removed` those cut, and `removed` lists their ranges, counted from 0 with the end left
     out. A text that is null, empty or shorter than a window stays as it is. Ids may be null or
-    shared; a repeated row is a copy like any other.
+    shared; a repeated row is a copy like any other. Texts of any length are searched whole, and an
+    empty table stays empty. Columns named like the results are replaced, and the rest are kept.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")

@@ -36,7 +36,8 @@ def judge_urls(
 
     The host follows the first `://` and includes any port; A to Z are lower-cased in it. A null
     URL, or one without `://`, has an empty host and path. Repeated pages are judged alike. A rule's
-    null path is empty, and a rule without a host or a verdict is ignored.
+    null path is empty, and a rule without a host or a verdict is ignored. Either table may be
+    empty, and a URL of any length. Columns named like the results are replaced, the rest are kept.
     """
     if not 1 <= prefix_bytes <= 7:
         raise ValueError(f"a hash prefix has 1 to 7 bytes, not {prefix_bytes}")

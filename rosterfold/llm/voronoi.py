@@ -4,8 +4,8 @@ A region is joined by drawing pivots, measuring every member against them, and d
 to the Voronoi cells of the pivots. By the triangle inequality, a member can only have a partner in
 another cell if that pivot is at most twice the radius further away than its own, so it is copied
 into those cells as a guest, unless it lies more than the radius beyond all their hosts. Each cell
-is a region in turn, until no hosts are left (Jacox and Samet, "Metric Space Similarity Joins", 2008;
-Das Sarma, He and Chaudhuri, "ClusterJoin", 2014).
+is a region in turn, until no hosts are left (Jacox and Samet, "Metric Space Similarity Joins",
+2008; Das Sarma, He and Chaudhuri, "ClusterJoin", 2014).
 
 Every link is found as the distance of a member to a pivot. Guests of a region need not meet each
 other. Crowded regions are split by Spark, level by level; the rest recurse within a task.
