@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences, with the operators of `rosterfold.llm`.
 
 Each stage takes all the documents that the one before it kept, and its result is written as Parquet
-under `spark.checkpoint.dir` before the next one starts. What a stage does with nulls, repeated rows
-and other odd input is said by the operator that it calls.
+under `spark.checkpoint.dir` before the next one starts.
+
+Null, empty and letterless texts go in the first stage, and a null `lang` only keeps a document from
+teaching. Texts of any length are processed whole. Ids may be null or shared, and of repeated rows
+one is left after the second stage. An empty table stays empty. All stages but the last return every
+column that they are given, whatever its name.
 """
 
 from functools import partial
