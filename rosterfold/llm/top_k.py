@@ -46,7 +46,8 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     exact inner product, or the nearest bigint where it is beyond that range. Ties go to the smaller
     id. A query never finds its own id, and gets fewer rows if there are fewer candidates. Shorter
     vectors count as padded with zeros. Rows with a null in either column take no part. Repeated
-    candidates each take a rank, and queries that share an id share one ranking.
+    candidates each take a rank, and queries that share an id share one ranking. If either side is
+    empty, so is the result.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
