@@ -8,6 +8,7 @@ serves partners of several lengths. Lines that meet in a bucket are verified in
 
 Lines made from one template would all meet on its segments. They are cut again into many short
 ones and indexed by the rarest, again one more than the edits allowed, which lie where they differ.
+If they differ too little for that to save work, the first buckets stay.
 """
 
 from collections.abc import Callable, Iterator
@@ -177,15 +178,22 @@ def _bucket_entries(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each `id` in each `bucket` in which a probe meets an `indexed` segment of another line."""
     entries = _met(_probes(lines, signatures, tolerance))
     is_crowded = F.col("size") > SEGMENT_LINES.of(lines)
-    if entries.where(is_crowded).isEmpty():
+    crowded = entries.where(is_crowded)
+    if crowded.isEmpty():
         return entries
 
-    fine = _probes(lines.join(entries.where(is_crowded), "id", "semi"), fine_signatures, tolerance)
+    fine = _probes(lines.join(crowded, "id", "semi"), fine_signatures, tolerance)
     rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "bucket"))
     segments = lookup(fine.where("indexed"), fine.groupBy("bucket").count(), ["bucket"])
     chosen = segments.withColumn("indexed", rarity <= tolerance.max_edits + 1).drop("count")
     refined = _met(materialize(chosen.unionByName(fine.where("NOT indexed"))))
-    return entries.where(~is_crowded).unionByName(refined)
+    return entries.where(~is_crowded).unionByName(min(crowded, refined, key=_cost))
+
+
+def _cost(entries: DataFrame) -> float:
+    """The work of verifying buckets, in pairs. Sending a line to a tile counts as a row of them."""
+    pairs = F.greatest("segments", F.lit(float(TILE_MEMBERS.of(entries))))
+    return entries.agg(F.sum(pairs)).first()[0] or 0
 
 
 def _probes(

@@ -67,9 +67,17 @@ def test_a_line_always_probes_a_segment_of_a_similar_shorter_one(tolerance):
             assert set(bucket[(owner == 0) & indexed]) & set(bucket[owner == 1])
 
 
-@pytest.mark.parametrize("tile, crowd", [(128, 1000), (3, 1000), (3, 4)])
-def test_the_join_finds_every_pair_once(spark, configure, tile, crowd):
-    configure({TILE_MEMBERS: tile, SEGMENT_LINES: crowd})
+@pytest.fixture(params=["plain", "tiled", "refined"])
+def strategy(request, configure, monkeypatch):
+    """Makes the join treat a few lines as it would large buckets."""
+    if request.param != "plain":
+        configure({TILE_MEMBERS: 3})
+    if request.param == "refined":
+        configure({SEGMENT_LINES: 4})
+        monkeypatch.setattr(edit_join, "_cost", mock.Mock(side_effect=[1, 0]))
+
+
+def test_the_join_finds_every_pair_once(spark, strategy):
     lines = list(enumerate(families(8, 15) + [""] * 6))
     expected = [
         (j, i, levenshtein(a, b))
@@ -80,9 +88,7 @@ def test_the_join_finds_every_pair_once(spark, configure, tile, crowd):
     assert sorted(map(tuple, pairs.collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("tile, crowd", [(128, 1000), (3, 1000), (3, 4)])
-def test_against_brute_force(spark, configure, tile, crowd):
-    configure({TILE_MEMBERS: tile, SEGMENT_LINES: crowd})
+def test_against_brute_force(spark, strategy):
     chance = random.Random(9)
     pool = [*families(8, 15), "", " \t", *(" ".join(corpus.words(chance, 5)) for _ in range(40))]
     texts = corpus.ODD_TEXTS + ["\n".join(chance.choices(pool, k=5)) for _ in range(50)]
