@@ -47,7 +47,8 @@ def drop_copies(documents: DataFrame, normalize: TextFunction = ascii_lower) ->
 
 def _member() -> Column:
     """What stands for a row, and orders the rows of a group."""
-    return F.struct("doc_id", F.xxhash64("text").alias("spelling"))
+    # With the nullable fields that Parquet gives back, a join on it needs no cast.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, spelling: bigint>")
 
 
 def _verdicts(documents: DataFrame, normalize: TextFunction, digest: TextFunction) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterfold.llm.exact_dedup import drop_copies, find_copies, sha256
-from tests.compare import rows
+from tests.compare import executed_plan, rows
 from tests.llm import corpus
 
 
@@ -33,3 +33,9 @@ def test_one_row_stays_of_null_ids_tied_ids_and_repeated_rows(spark):
         [(-5, "a"), (None, "b"), (1, "c"), (1, "d")]
     )
     corpus.assert_keeps_clashing_columns(left)
+
+
+def test_picking_the_kept_rows_shuffles_each_side_once(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = executed_plan(drop_copies(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    assert plan.count("Exchange hashpartitioning") == 2
