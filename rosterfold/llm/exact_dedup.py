@@ -30,7 +30,8 @@ def find_copies(
 
     Of the rows whose normalized texts are equal, the one with the largest id is kept. A null text
     counts as empty and a null id as the smallest. Every row counts, repeated ones too, and exactly
-    one row of a group is kept even if its ids tie. Other columns are ignored.
+    one row of a group is kept even if its ids tie. Texts of any length are compared whole, an empty
+    table gives no rows, and other columns are ignored.
     """
     return _verdicts(documents, normalize, digest).selectExpr("member.doc_id", "* EXCEPT (member)")
 
