@@ -49,7 +49,8 @@ STREAM_MEMBERS_SQL = f"WITH {sql.added_tables()} SELECT {', '.join(_ADDED_COLUMN
 def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage 2 over arriving members, and return all of golden at the end."""
     warehouse = trial_warehouse(spark, data_dir, MEMBERS, AGENTS, GOLDEN)
-    job = partial(jobs.stream_merge, warehouse, clock=lambda: RUN_TIME)
+    index = jobs.index_agents(warehouse)
+    job = partial(jobs.stream_merge, warehouse, clock=lambda: RUN_TIME, index=index)
     replay(warehouse.read(MEMBERS), MEMBERS, ["created_at", "id"], job)
     return warehouse.read(GOLDEN)
 
@@ -57,7 +58,8 @@ def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rosters_to_golden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both stages over arriving rosters from empty tables, and return golden at the end."""
     warehouse = trial_warehouse(spark, data_dir, AGENTS)
-    job = partial(jobs.stream_rosters_to_golden, warehouse, clock=lambda: RUN_TIME)
+    index = jobs.index_agents(warehouse)
+    job = partial(jobs.stream_rosters_to_golden, warehouse, clock=lambda: RUN_TIME, index=index)
     replay(read_table(spark, data_dir, ROSTERS), ROSTERS, _ROSTER_ORDER, job)
     return warehouse.read(GOLDEN).select(*RECORD_COLUMNS)
 

@@ -41,6 +41,15 @@ Clock = Callable[[], datetime]
 BATCHES_PER_COMPACTION = 100
 
 
+def index_agents(warehouse: Warehouse, scoring: Scoring = DEFAULT_SCORING) -> AgentIndex:
+    """The agents as they are now, indexed and stored for many batches.
+
+    A merging job that is given this as its `index` uses it, with its scoring, and does not index
+    the agents again each time it resumes.
+    """
+    return AgentIndex.of(warehouse.read(AGENTS), scoring).transform(materialize)
+
+
 def stream_members(
     warehouse: Warehouse, rosters: DataFrame, clock: Clock = now, every: str | None = None
 ) -> StreamingQuery:
@@ -58,12 +67,13 @@ def stream_merge(
     clock: Clock = now,
     every: str | None = None,
     scoring: Scoring = DEFAULT_SCORING,
+    index: AgentIndex | None = None,
 ) -> StreamingQuery:
     """Stage 2 over arriving members, against the agents as they are at the start.
 
     Each batch is drained, as a stream would not deliver again a member who had to wait.
     """
-    index = AgentIndex.of(warehouse.read(AGENTS), scoring).transform(materialize)
+    index = index or index_agents(warehouse, scoring)
 
     def handle(batch: DataFrame) -> None:
         tables = warehouse.snapshot()
@@ -82,13 +92,14 @@ def stream_rosters_to_golden(
     clock: Clock = now,
     every: str | None = None,
     scoring: Scoring = DEFAULT_SCORING,
+    index: AgentIndex | None = None,
 ) -> StreamingQuery:
     """Both stages over arriving rosters, against the agents as they are at the start.
 
     The merge takes whatever is pending in the table, not just what the batch added, so members
     stored right before a stop are merged when their batch comes again.
     """
-    index = AgentIndex.of(warehouse.read(AGENTS), scoring).transform(materialize)
+    index = index or index_agents(warehouse, scoring)
 
     def handle(batch: DataFrame) -> None:
         run_time = clock()

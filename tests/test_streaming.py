@@ -4,6 +4,8 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rosterfold.operators.matching import AgentIndex
+from rosterfold.queries import streams
 from rosterfold.schemas import (
     AGENTS,
     CONSUMED_MEMBERS,
@@ -136,3 +138,9 @@ def test_a_request_is_answered_once_however_often_it_arrives(warehouse, tmp_path
     feed.run(request(1, "N/A"), request(2, None))
     answers = warehouse.read(LOOKUP_ANSWERS).select("request_id", "hit_count", "agent_id")
     assert sorted(answers.collect()) == [(1, 150, "148"), (2, 0, None)]
+
+
+def test_a_replay_indexes_the_agents_once_for_all_its_restarts(spark, awkward_dir):
+    with mock.patch.object(AgentIndex, "of", wraps=AgentIndex.of) as indexing:
+        assert not streams.stream_rosters_to_golden(spark, awkward_dir).isEmpty()
+    assert indexing.call_count == 1
