@@ -107,11 +107,16 @@ def enforce(
 
 
 def _key_clashes(table: Table, inserted: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The `constraint_name` of each key that an inserted row shares with any other row."""
+    """The `constraint_name` of each key that an inserted row shares with any other row.
+
+    Keys with different hashes differ, so the keys themselves are shuffled only if hashes clash.
+    """
     key = F.struct("*").alias("key")
     keys = _key_values(inserted, table).select(key, F.lit(True).alias("is_inserted"))
     if stored is not None:
         held = _key_values(stored, table).select(key, F.lit(False).alias("is_inserted"))
         keys = keys.unionByName(held.transform(narrowing(keys, ["key"])))
     clashes = F.expr("count(*) > 1 AND bool_or(is_inserted) AS clashes")
+    if keys.groupBy(F.xxhash64("key")).agg(clashes).where("clashes").isEmpty():
+        keys = keys.limit(0)
     return keys.groupBy("key").agg(clashes).where("clashes").select("key.constraint_name")

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterfold.runtime.files import TemporaryFolder
 from rosterfold.runtime.session import overridden
 
-_WRITE_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+# Ids and hashes in hexadecimal fill most of these tables, and Spark's default barely shrinks them.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_WRITE_OPTIONS = {**COMPRESSION, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Nothing reads the shuffles behind a written table again, so they need not wait for a collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 

@@ -29,6 +29,7 @@ from rosterfold.operators.joins import overlay
 from rosterfold.operators.members import mark_processed
 from rosterfold.operators.windows import first_per_key
 from rosterfold.runtime import files
+from rosterfold.runtime.scratch import COMPRESSION
 from rosterfold.schemas import CONSUMED_MEMBERS, MEMBERS, Table
 
 _UPDATE_NO = T.StructField("_update_no", T.IntegerType())
@@ -156,7 +157,7 @@ class Change(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         path = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**COMPRESSION).parquet(path)
         return path
 
 

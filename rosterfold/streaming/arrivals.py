@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterfold.runtime.limits import estimated_bytes
-from rosterfold.runtime.scratch import materialize, scratch_path, scratch_scope
+from rosterfold.runtime.scratch import COMPRESSION, materialize, scratch_path, scratch_scope
 from rosterfold.schemas import Table
 
 # Per replayed batch. Size estimates can be far too high for rows that come out of a join.
@@ -49,5 +49,6 @@ def replay(
         cut = materialize(in_ranges.withColumn("_batch", batch_of_range))
         folder = scratch_path(spark, table.name)
         for batch in range(batches):
-            cut.where(F.col("_batch") == batch).drop("_batch").write.mode("append").parquet(folder)
+            landing = cut.where(F.col("_batch") == batch).drop("_batch")
+            landing.write.options(**COMPRESSION).mode("append").parquet(folder)
             start(read_arrivals(spark, table, folder)).awaitTermination()

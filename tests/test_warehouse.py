@@ -7,6 +7,7 @@ from uuid import UUID
 
 import pytest
 
+from rosterfold.operators import constraints
 from rosterfold.operators.constraints import ConstraintViolation
 from rosterfold.operators.members import pending_members
 from rosterfold.plans import load, maintenance
@@ -196,3 +197,20 @@ def test_a_scope_frees_only_the_scratch_space_taken_within_it(spark):
         assert inner.count() == 3
     assert not any(files.exists(spark, path) for path in inner.inputFiles())
     assert outer.count() == 3
+
+
+def test_keys_are_shuffled_only_if_their_hashes_clash(spark):
+    stored = frame(spark, GOLDEN, [record("1", "Ann")])
+    fresh, repeated = (
+        constraints._key_clashes(GOLDEN, frame(spark, GOLDEN, [record("2", name)]), stored)
+        for name in ("Bob", "Ann")
+    )
+    assert "Exchange" not in fresh._jdf.queryExecution().executedPlan().toString()
+    assert (fresh.collect(), repeated.collect()) == ([], [("name_team",)])
+    assert "hashpartitioning(key#" in executed_plan(repeated)
+
+
+def test_tables_are_written_with_zstd(spark, warehouse):
+    with warehouse.change() as change:
+        change.append(GOLDEN, frame(spark, GOLDEN, [record("1", "Ann")]))
+    assert {path.split(".")[-2] for path in warehouse.read(GOLDEN).inputFiles()} == {"zstd"}
