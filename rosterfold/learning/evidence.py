@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterfold.learning.clues import FIELDS, LEVELS, agent_clues, level_of, member_clues
+from rosterfold.operators.blocks import gathered, in_large_block
 from rosterfold.operators.joins import lookup
+from rosterfold.runtime import limits
 from rosterfold.runtime.scratch import materialize
 
 # An agreement is on this level or a stronger one of its field; on a clue that at most two agents
@@ -38,29 +40,24 @@ class Profiles:
     Of a member's `clues`, the `shared` ones belong to several agents of its team and the `common`
     ones to more than two. Its `holders` are the agents with a rare clue of its own, and the lowest
     agent with each common one.
+
+    Only people `in_large_team` are shuffled clue by clue. The others travel as one row each.
     """
 
     members: DataFrame
     agents: DataFrame
+    in_large_team: Column
 
     @classmethod
     def of(cls, members: DataFrame, agents: DataFrame) -> Profiles:
-        known = materialize(agent_clues(agents))
-        held = _each_clue(known).groupBy(*_CLUE).agg(
-            F.count("*").alias("agents"),
-            F.expr("array(min(person_id), IF(count(*) = 2, max(person_id), NULL)) AS holders"),
-        )
-        profiles = (
-            lookup(_each_clue(member_clues(members)), held, _CLUE, "left")
-            .groupBy("person_id", "team_id")
-            .agg(
-                F.collect_list("clue").alias("clues"),
-                F.expr("collect_list(IF(agents > 1, clue, NULL)) AS shared"),
-                F.expr("collect_list(IF(agents > 2, clue, NULL)) AS common"),
-                F.expr("array_compact(array_distinct(flatten(collect_list(holders)))) AS holders"),
-            )
+        known, asking = materialize(agent_clues(agents)), materialize(member_clues(members))
+        people = asking.withColumn("is_agent", F.lit(False)).unionByName(
+            known.where("team_id IS NOT NULL").withColumn("is_agent", F.lit(True))
         )
-        return cls(materialize(profiles), known)
+        large = in_large_block(people, ["team_id"], limits.TEAM_PEOPLE.of(members))
+        in_small = _profiled(_holders_within_teams(people.where(~large)))
+        in_large = _profiled(_holders_by_join(asking.where(large), known.where(large)))
+        return cls(materialize(in_small.unionByName(in_large)), known, large)
 
     def only(self, members: DataFrame) -> Profiles:
         """The same, for just the given members."""
@@ -104,8 +101,38 @@ class Profiles:
         return joined.selectExpr(*pairs.columns, f"{evidence} AS evidence")
 
 
-def _each_clue(people: DataFrame) -> DataFrame:
-    return people.selectExpr("person_id", "team_id", "explode_outer(clues) AS clue")
+def _each_clue(people: DataFrame, *carried: str) -> DataFrame:
+    return people.selectExpr("person_id", "team_id", *carried, "explode_outer(clues) AS clue")
+
+
+def _holders_by_join(members: DataFrame, agents: DataFrame) -> DataFrame:
+    """Each member's clues, with the number of its team's `agents` that have them and `holders`."""
+    held = _each_clue(agents).groupBy(*_CLUE).agg(
+        F.count("*").alias("agents"),
+        F.expr("array(min(person_id), IF(count(*) = 2, max(person_id), NULL)) AS holders"),
+    )
+    return lookup(_each_clue(members), held, _CLUE, "left")
+
+
+def _holders_within_teams(people: DataFrame) -> DataFrame:
+    """`_holders_by_join` for the people of small teams, who are told apart by `is_agent`."""
+    agent = F.expr("IF(is_agent AND clue IS NOT NULL, person_id, NULL)")
+    same_clue = Window.partitionBy(*_CLUE)
+    agents, lowest, highest = (of(agent).over(same_clue) for of in (F.count, F.min, F.max))
+    return (
+        _each_clue(gathered(people, ["team_id"]), "is_agent")
+        .withColumns({"agents": agents, "holders": F.array(lowest, F.when(agents == 2, highest))})
+        .where("NOT is_agent")
+    )
+
+
+def _profiled(clues: DataFrame) -> DataFrame:
+    return clues.groupBy("person_id", "team_id").agg(
+        F.collect_list("clue").alias("clues"),
+        F.expr("collect_list(IF(agents > 1, clue, NULL)) AS shared"),
+        F.expr("collect_list(IF(agents > 2, clue, NULL)) AS common"),
+        F.expr("array_compact(array_distinct(flatten(collect_list(holders)))) AS holders"),
+    )
 
 
 def _combinations(people: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ ROWS_PER_SALT = Limit("spark.rosterfold.rowsPerSalt", 200)
 LISTED_PAIRS = Limit("spark.rosterfold.maxListedPairs", 40_000)
 # A block in which more names share a signature gets more selective ones.
 SIGNATURE_NAMES = Limit("spark.rosterfold.maxNamesPerSignature", 200)
+# A team with more members and agents is matched by joins on its keys, and not within one task.
+TEAM_PEOPLE = Limit("spark.rosterfold.maxGatheredTeamPeople", 2_000)
 # The keys of a batch with at most this many rows may be broadcast, at 8 bytes each.
 BROADCAST_BATCH = Limit("spark.rosterfold.maxBroadcastBatchRows", 1_000_000)
 # A smaller table is shuffled more quickly than it is narrowed to a batch's keys.

@@ -11,11 +11,12 @@ from rosterfold.learning import designations, labels, model, roles, unsupervised
 from rosterfold.learning.evidence import FEATURES, Profiles
 from rosterfold.plans import match_model
 from rosterfold.queries import learned, matching, shared_sql
+from rosterfold.runtime import limits
 from rosterfold.runtime.scratch import materialize
 from rosterfold.schemas import AGENTS, GOLDEN, MATCH_LABELS, MEMBERS, TITLE_LABELS
 from rosterfold.sources.warehouse import Warehouse, read_table
 from tests.build import day, frame, member, record, seed, tuples
-from tests.compare import run_sql
+from tests.compare import run_sql, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -277,3 +278,19 @@ def test_titles_fold_into_few_roles_without_merging_the_common_ones(spark, data_
     common = [row for row in grouped if row.uses > 0.01 * sum(other.uses for other in grouped)]
     assert all(row.role.lower() == row.designation.lower() for row in common)
     assert len({row.role for row in grouped}) < len(grouped) / 5
+
+
+def test_small_teams_get_the_same_profiles_without_a_shuffle_by_clue(spark, awkward_dir, configure):
+    members, agents = (read_table(spark, awkward_dir, table) for table in (MEMBERS, AGENTS))
+
+    def profiled() -> dict:
+        found = Profiles.of(members, agents).members.collect()
+        assert len(found) == members.count()
+        return {row[:2]: [sorted(values) for values in row[2:]] for row in found}
+
+    with written_plans() as plans:
+        within_teams = profiled()
+    assert not any("hashpartitioning(clue" in plan for plan in plans)
+    for max_people in (0, 40):
+        configure({limits.TEAM_PEOPLE: max_people})
+        assert profiled() == within_teams
