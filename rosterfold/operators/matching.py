@@ -1,8 +1,8 @@
 """Matching people with the agents of their team.
 
-Nobody is compared with a whole team. Both sides are turned into *match keys*, rows of
+Nobody is compared with all of a large team. Both sides are turned into *match keys*, rows of
 (`team_id`, `rule`, `value`), and two people match by a rule exactly when they have a key of that
-rule in common. Work is therefore partitioned by key, and a giant team spreads over all tasks.
+rule in common. A giant team is therefore partitioned by key, and spreads over all tasks.
 
 *People* are rows of `person_id`, `team_id`, `name`, `emails` and `phones`, whichever table they
 come from. To block on something other than the team, put that value in `team_id`.
@@ -13,16 +13,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterfold.functions.contacts import merge_contacts, or_empty, tagged_contacts
 from rosterfold.functions.trigrams import name_key, reaches, trigram_counts
 from rosterfold.operators.agents import teamed_agents, with_contact_lists
+from rosterfold.operators.blocks import gathered, in_large_block
 from rosterfold.operators.joins import lookup, salted_join
 from rosterfold.operators.similarity import NameIndex, similar_keys
 from rosterfold.operators.windows import first_per_key
 from rosterfold.rules import DEFAULT_SCORING, Rule, Scoring
+from rosterfold.runtime import limits
 from rosterfold.runtime.scratch import materialize
 
 MATCH_KEY = ("value", "rule", "team_id")
@@ -58,7 +60,7 @@ def contacts_of(people: DataFrame, *carried: str) -> DataFrame:
     return people.select("person_id", "team_id", *carried, contacts).where("trim(contact) != ''")
 
 
-def exact_keys(people: DataFrame) -> DataFrame:
+def exact_keys(people: DataFrame, *carried: str) -> DataFrame:
     """Each person's distinct keys for the email, phone and name rules, along with the `name`."""
     values = {
         Rule.EMAIL: F.array_distinct("emails"),
@@ -68,9 +70,10 @@ def exact_keys(people: DataFrame) -> DataFrame:
     lists = [
         F.struct(F.lit(rule.value).alias("rule"), v.alias("values")) for rule, v in values.items()
     ]
+    kept = ("person_id", "team_id", "name", *carried)
     return (
-        people.select("person_id", "team_id", "name", F.inline(F.array(*lists)))
-        .select("person_id", "team_id", "name", "rule", F.explode("values").alias("value"))
+        people.select(*kept, F.inline(F.array(*lists)))
+        .select(*kept, "rule", F.explode("values").alias("value"))
         .where("value IS NOT NULL")
     )
 
@@ -160,17 +163,42 @@ class AgentIndex:
         return AgentIndex(self.scoring, *tables, self.names.transform(step))
 
 
+def _exact_matches(people: DataFrame, index: AgentIndex) -> DataFrame:
+    """Each person with the strongest exact `rule` and its lowest `agent_uuid`, null if none holds.
+
+    Only large teams are shuffled key by key. The others are shuffled once, as one row per person.
+    """
+    everyone = people.select(*_PERSON, F.lit(False).alias("is_agent")).unionByName(
+        index.people.withColumn("is_agent", F.lit(True))
+    )
+    large = in_large_block(everyone, ["team_id"], limits.TEAM_PEOPLE.of(people))
+    lowest = F.min(F.expr("IF(is_agent, person_id, NULL)")).over(Window.partitionBy(*MATCH_KEY))
+    in_small = (
+        exact_keys(gathered(everyone.where(~large), ["team_id"]), "is_agent")
+        .withColumn("agent_uuid", lowest)
+        .where("NOT is_agent")
+    )
+    in_large = lookup(
+        exact_keys(people.where(large)), index.holders.where(large), MATCH_KEY, "left"
+    )
+
+    def best(tried: DataFrame) -> DataFrame:
+        order = [F.col("agent_uuid").isNull(), "rule", "agent_uuid"]
+        return first_per_key(tried.drop("is_agent", "value"), ["person_id", "team_id"], order)
+
+    return best(in_small).unionByName(best(in_large))
+
+
 def best_matches(people: DataFrame, index: AgentIndex) -> DataFrame:
     """The best `agent_uuid` and its `score` for each `person_id` that matches any agent.
 
     Only people whom no exact rule matches go on to the fuzzy rule, which costs most.
     """
     unmatched = F.col("agent_uuid").isNull()
-    tried = lookup(exact_keys(people), index.holders, MATCH_KEY, "left")
     exact = materialize(
-        first_per_key(tried, ["person_id"], [unmatched, "rule", "agent_uuid"])
+        _exact_matches(people, index)
         .withColumn("name_key", F.when(unmatched, name_key(F.col("name"))))
-        .drop("name", "value")
+        .drop("name")
     )
 
     rest = exact.where(unmatched).select("person_id", "team_id", "name_key")

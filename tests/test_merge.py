@@ -11,7 +11,9 @@ from rosterfold.operators import run_log
 from rosterfold.operators.constraints import ConstraintViolation
 from rosterfold.operators.matching import AgentIndex, resolve_members
 from rosterfold.plans import golden, members, merge
+from rosterfold.queries.trial import resolve_backlog
 from rosterfold.rules import Scoring
+from rosterfold.runtime import limits
 from rosterfold.runtime.scratch import scratch_path
 from rosterfold.schemas import (
     AGENTS,
@@ -234,3 +236,12 @@ def test_rehashed_members_are_recognized_by_stage_one(warehouse):
     assert warehouse.read(MEMBERS).select("id", "processed").collect() == [("oldest", True)]
     added = members.build_members(warehouse, day(2))
     assert [row.member_name for row in added.collect()] == ["Brown, Daniel"]
+
+
+def test_small_teams_get_the_same_matches_without_a_shuffle_by_key(spark, awkward_dir, configure):
+    with written_plans() as plans:
+        within_teams = rows(resolve_backlog(spark, awkward_dir))
+    assert not any("hashpartitioning(value" in plan for plan in plans)
+    for max_people in (0, 40):
+        configure({limits.TEAM_PEOPLE: max_people})
+        assert_same_rows(rows(resolve_backlog(spark, awkward_dir)), within_teams)

@@ -42,6 +42,7 @@ def large_table_strategies(configure):
             limits.ROWS_PER_SALT: 2,
             limits.LISTED_PAIRS: 6,
             limits.SIGNATURE_NAMES: 1,
+            limits.TEAM_PEOPLE: 1,
             limits.NARROWED_BYTES: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
