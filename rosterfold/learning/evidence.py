@@ -76,7 +76,7 @@ class Profiles:
         sought = _combinations(self.members).withColumnRenamed("person_id", "member_id")
         wanted = sought.selectExpr("explode(combination) AS clue", "team_id").distinct()
         holding = (
-            lookup(_each_clue(self.agents), wanted, _CLUE, "left_semi")
+            self._agents_with(wanted)
             .groupBy("person_id", "team_id")
             .agg(F.collect_list("clue").alias("common"))
         )
@@ -87,6 +87,16 @@ class Profiles:
         )
         return by_one_clue.unionByName(lookup(sought, lowest, key).select(by_one_clue.columns))
 
+    def _agents_with(self, wanted: DataFrame) -> DataFrame:
+        """Each agent once per `clue` of its own that is wanted in its team."""
+        large = self.in_large_team
+        lists = wanted.where(~large).groupBy("team_id").agg(F.collect_list("clue").alias("wanted"))
+        in_small = self.agents.where(~large).join(lists, "team_id").selectExpr(
+            "person_id", "team_id", "explode(array_intersect(clues, wanted)) AS clue"
+        )
+        held = _each_clue(self.agents.where(large))
+        return in_small.unionByName(lookup(held, wanted.where(large), _CLUE, "left_semi"))
+
     def with_evidence(self, pairs: DataFrame) -> DataFrame:
         """Add `evidence`, with one bit for each of `FEATURES`. Pairs with an unknown id go."""
         members = self.members.selectExpr("person_id AS member_id", "clues", "shared", "common")

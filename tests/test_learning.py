@@ -294,3 +294,21 @@ def test_small_teams_get_the_same_profiles_without_a_shuffle_by_clue(spark, awkw
     for max_people in (0, 40):
         configure({limits.TEAM_PEOPLE: max_people})
         assert profiled() == within_teams
+
+
+def test_small_teams_get_the_same_contenders_without_a_join_by_clue(spark, awkward_dir, configure):
+    members, agents = (read_table(spark, awkward_dir, table) for table in (MEMBERS, AGENTS))
+    # Three copies of each agent make every clue common.
+    copies = F.expr("explode(transform(array('a', 'b', 'c'), copy -> agent_uuid || copy))")
+    agents = agents.withColumn("agent_uuid", copies)
+
+    def contenders() -> list:
+        return sorted(materialize(Profiles.of(members, agents).contenders()).collect())
+
+    with written_plans() as plans:
+        within_teams = contenders()
+    assert "LeftSemi" not in plans[-1]
+    assert len(within_teams) > len(set(within_teams)) > 0
+    for max_people in (0, 40):
+        configure({limits.TEAM_PEOPLE: max_people})
+        assert contenders() == within_teams
