@@ -28,8 +28,14 @@ def build_members(
     with warehouse.change() as change:
         stored = change.read(MEMBERS)
         listed = listings(change.read(ROSTERS) if rosters is None else rosters, per_team)
-        candidates = materialize(first_listings(listed, run_time))
-        added = change.append(MEMBERS, absent_from(candidates, stored, "record_hash"), "listings")
+        candidates = first_listings(listed, run_time)
+        if rosters is None:
+            # All rosters list most stored members, so narrowing those would save nothing. Joined
+            # straight away, the candidates are still partitioned by fingerprint.
+            unseen = candidates.join(stored.select("record_hash"), "record_hash", "left_anti")
+        else:
+            unseen = absent_from(materialize(candidates), stored, "record_hash")
+        added = change.append(MEMBERS, unseen, "listings")
         enforce(MEMBERS, added, inserted=added, stored=stored)
     return added
 

@@ -245,3 +245,13 @@ def test_small_teams_get_the_same_matches_without_a_shuffle_by_key(spark, awkwar
     for max_people in (0, 40):
         configure({limits.TEAM_PEOPLE: max_people})
         assert_same_rows(rows(resolve_backlog(spark, awkward_dir)), within_teams)
+
+
+def test_stage_one_over_all_rosters_shuffles_and_writes_its_members_once(warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    seed(warehouse, MEMBERS, [member("1", "Someone Else")])
+    seed(warehouse, ROSTERS, ROSTER_ROWS)
+    with written_plans() as plans:
+        members.build_members(warehouse, day(2))
+    # One shuffle is of the listings, the other of the stored fingerprints.
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]
