@@ -1,13 +1,14 @@
-"""An exact trigram similarity join that never compares all names of a block.
+"""An exact trigram similarity join that never compares all names of a large block.
 
 Names are reduced to distinct keys, and each key gets a few signatures, chosen so that any two
 keys that reach the threshold share one. An equi-join on signatures finds the candidates, their
 sizes and a 128-bit sketch discard nearly all false ones inside the join, and the trigrams of the
 rest are counted.
 
+* A block with few indexed names is a single signature, which costs one row per name.
 * Tight thresholds allow only a few differing trigrams. The trigrams are dealt into parts so that
   some part is free of differences, and each part is a signature (Arasu, Ganti and Kaushik,
-  "Efficient Exact Set-Similarity Joins", 2006). This needs no statistics and serves most blocks.
+  "Efficient Exact Set-Similarity Joins", 2006). This needs no statistics.
 * Blocks in which too many names turn out to share a part, and all blocks under a loose threshold,
   use the trigrams that are rarest in the block (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins
   for Near Duplicate Detection", 2008). One that is not rare enough is paired with a second, and the
@@ -25,14 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterfold.functions.trigrams import reaches, trigrams
+from rosterfold.operators.blocks import among, block_hash, in_large_block
 from rosterfold.operators.joins import lookup, salted_join
 from rosterfold.runtime import limits
 from rosterfold.runtime.scratch import materialize
 
 TIGHT_THRESHOLD = Fraction(3, 4)
 
-# Bounds what is sent to every task. With more crowded blocks than this, all are treated as such.
-_MAX_CROWDED_BLOCKS = 10_000
+# Testing a name against this many sketches is cheaper than shuffling it once per signature.
+_MAX_WHOLE_BLOCK = 200
 # The sketch stands in for the trigrams as long as a pair may differ in at most this many.
 _MAX_SKETCH_ALLOWANCE = 9
 # A trigram that at most this many indexed names of a block have is a signature by itself.
@@ -61,19 +63,27 @@ class NameIndex:
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
         described = materialize(_describe(names, block))
-        crowded = _is_crowded(described, threshold, block)
-        by_part = partial(_part_signatures, threshold=threshold)
+        max_whole = min(_MAX_WHOLE_BLOCK, limits.SIGNATURE_NAMES.of(names))
+        large = in_large_block(described, block, max_whole)
+        tight = threshold >= TIGHT_THRESHOLD
+
+        def sign_uncrowded(rows: DataFrame) -> DataFrame:
+            signed = _block_signatures(rows.where(~large))
+            if tight:
+                signed = signed.unionByName(_part_signatures(rows.where(large), threshold))
+            return signed
+
+        crowded = _is_crowded(described.where(large), threshold, block) if tight else large
         if crowded is None:
-            return cls(threshold, tuple(block), by_part(described), by_part, _salted=False)
+            signatures = sign_uncrowded(described)
+            return cls(threshold, tuple(block), signatures, sign_uncrowded, _salted=False)
 
         held = _each_trigram(described.where(crowded))
         frequencies = materialize(held.groupBy("block_hash", "trigram").count())
 
         def sign(rows: DataFrame, probing: bool = True) -> DataFrame:
             signed = _rare_signatures(rows.where(crowded), threshold, frequencies, probing)
-            if threshold >= TIGHT_THRESHOLD:
-                signed = signed.unionByName(by_part(rows.where(~crowded)))
-            return materialize(signed)
+            return materialize(signed.unionByName(sign_uncrowded(rows.where(~crowded))))
 
         return cls(threshold, tuple(block), sign(described, probing=False), sign, _salted=True)
 
@@ -119,10 +129,6 @@ def similar_keys(
     return NameIndex.of(right, threshold, block).similar(left)
 
 
-def _block_hash(block: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *block).alias("block_hash")
-
-
 def _describe(names: DataFrame, block: Sequence[str]) -> DataFrame:
     """Distinct keys with their trigram hashes and a sketch in which each trigram flips one bit."""
     hashes = F.transform(trigrams(F.col("key")), lambda t: F.shiftrightunsigned(F.hash(t), 1))
@@ -131,7 +137,7 @@ def _describe(names: DataFrame, block: Sequence[str]) -> DataFrame:
     return (
         names.selectExpr(*block, "coalesce(name_key, '') AS key")
         .distinct()
-        .select("*", _block_hash(block), hashes.alias("hashes"))
+        .select("*", block_hash(block), hashes.alias("hashes"))
         .selectExpr(
             "*",
             "bigint(size(hashes)) AS size",
@@ -155,14 +161,9 @@ def _could_reach(threshold: Fraction) -> Column:
 
 def _is_crowded(names: DataFrame, threshold: Fraction, block: Sequence[str]) -> Column | None:
     """Whether a name's block is too much for the part signatures, or None if no block is."""
-    if threshold < TIGHT_THRESHOLD:
-        return F.lit(True)
-    loads = _part_signatures(names, threshold).groupBy("signature", _block_hash(block)).count()
+    loads = _part_signatures(names, threshold).groupBy("signature", block_hash(block)).count()
     heavy = loads.where(F.col("count") > limits.SIGNATURE_NAMES.of(names))
-    blocks = [row[0] for row in heavy.select("block_hash").distinct().take(_MAX_CROWDED_BLOCKS + 1)]
-    if len(blocks) > _MAX_CROWDED_BLOCKS:
-        return F.lit(True)
-    return F.col("block_hash").isin(blocks) if blocks else None
+    return among(heavy.select("block_hash").distinct(), block)
 
 
 def _signed(rows: DataFrame, names: DataFrame, *parts: Column | str) -> DataFrame:
@@ -172,6 +173,11 @@ def _signed(rows: DataFrame, names: DataFrame, *parts: Column | str) -> DataFram
     return rows.select(signature, *carried, "reach", "leading")
 
 
+def _block_signatures(names: DataFrame) -> DataFrame:
+    """One row per key, which meets every key of its block."""
+    return names.selectExpr("*", "size AS reach", "true AS leading").transform(_signed, names)
+
+
 def _part_signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per key and part of its trigrams.
 

@@ -110,3 +110,14 @@ def test_names_that_all_share_two_words_are_refined_and_salted(spark):
 def test_threshold_must_be_positive(sides):
     with pytest.raises(ValueError, match="threshold"):
         NameIndex.of(sides[0], Fraction(0))
+
+
+@pytest.mark.parametrize("threshold", ["1/2", "3/5", "4/5"])
+def test_a_name_in_a_small_block_has_a_single_signature(spark, threshold):
+    draw = random.Random(3)
+    teams = ["small"] * 50 + ["large"] * 300
+    names = keyed(spark, [(team, f"{word(draw)} {word(draw)} {word(draw)}") for team in teams])
+    signed = NameIndex.of(names, Fraction(threshold), ["team"]).signatures
+    counts = dict(signed.groupBy("team").count().collect())
+    assert counts["small"] == 50
+    assert counts["large"] > 300
