@@ -27,15 +27,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     )
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], widening: int = 1
+) -> DataFrame:
     """Inner join for keys that may be frequent on either side or both. Reads both sides twice.
 
     Such a key can be small in bytes and huge in output, which adaptive execution does not notice.
     Its pairs are cut into a grid of bounded tiles: each side's rows are dealt out over that side's
-    salts, and copied to every salt of the other side.
+    salts, and copied to every salt of the other side. Where pairs are cheap, `widening` makes the
+    tiles that many times as wide and the copies that many times fewer.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    per_salt = limits.ROWS_PER_SALT.of(left)
+    per_salt = limits.ROWS_PER_SALT.of(left) * widening
     hot_keys = F.broadcast(
         left.select(key_hash, F.lit(True).alias("is_left"))
         .union(right.select(key_hash, F.lit(False)))

@@ -41,6 +41,8 @@ _MAX_SKETCH_ALLOWANCE = 9
 _RARE_TRIGRAM = 8
 # Longer texts would have too many pairs of trigrams, and keep to single ones.
 _MAX_PAIRED_SIZE = 96
+# Nearly all pairs end at the sketch, inside the join, so a tile can hold far more than if listed.
+_TILE_WIDENING = 16
 
 # What a signature row says about its name. Equal keys share all their signatures, so they are
 # paired only on the `leading` ones.
@@ -101,8 +103,9 @@ class NameIndex:
             signed.withColumnsRenamed({name: f"{side}_{name}" for name in _SIGNED})
             for side, signed in (("left", probes), ("right", self.signatures))
         )
+        salted = partial(salted_join, left, widening=_TILE_WIDENING)
         # Signatures multiply rows in a way that size estimates miss, so a broadcast is ruled out.
-        join = partial(salted_join, left) if self._salted else left.hint("merge").join
+        join = salted if self._salted else left.hint("merge").join
         candidates = (
             join(right, ["signature", *self.block])
             .where(_could_reach(self.threshold) & F.expr("left_leading OR left_key != right_key"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterfold.functions.trigrams import name_key
-from rosterfold.operators import similarity
+from rosterfold.operators import joins, similarity
 from rosterfold.operators.similarity import NameIndex
 from rosterfold.runtime.limits import SIGNATURE_NAMES
 from tests import plain
@@ -121,3 +121,14 @@ def test_a_name_in_a_small_block_has_a_single_signature(spark, threshold):
     counts = dict(signed.groupBy("team").count().collect())
     assert counts["small"] == 50
     assert counts["large"] > 300
+
+
+def test_a_signature_of_some_hundred_names_is_not_copied(spark):
+    draw = random.Random(4)
+    texts = ("".join(draw.choices("abc", k=12)) for _ in range(1500))
+    names = keyed(spark, [("a", text) for text in texts])
+    index = NameIndex.of(names, Fraction(1, 2), ["team"])
+    assert not index.signatures.groupBy("signature").count().where("count > 200").isEmpty()
+    with mock.patch.object(joins, "lookup", wraps=joins.lookup) as join:
+        index.similar(names)
+    assert join.call_args.args[1].count() == index.signatures.count()
